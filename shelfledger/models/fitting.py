@@ -38,7 +38,9 @@ def fit_probability(training: DataFrame, outcome: str, features: Sequence[str])
 
 def assign_clusters(rows: DataFrame, profile: str, clusters: int, seed: int) -> DataFrame:
     """Add ``cluster_no`` by k-means on the array column ``profile``. ``rows`` are read often."""
-    if clusters < 2 or rows.isEmpty():
+    # MLlib fails when it is asked for more clusters than there are distinct points.
+    clusters = rows.select(profile).distinct().limit(clusters).count()
+    if clusters < 2:
         return rows.withColumn("cluster_no", F.lit(0))
     points = rows.withColumn("features", array_to_vector(profile))
     estimator = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.products import merge_snapshots, unseen_products
+from shelfledger.sources import filesystem
 from shelfledger.sources.parquet_tables import BUCKET, PartitionedTable, key_bucket
 
 
@@ -13,6 +14,10 @@ class StoredProducts:
         self._spark = spark
         self._path = path
 
+    def exists(self) -> bool:
+        """Whether the dimension has been created."""
+        return filesystem.has_partitions(self._spark, self._path)
+
     def read(self) -> DataFrame:
         """All products ever seen, with ``last_seen_dt`` and ``is_active``."""
         return self._spark.read.parquet(self._path).drop(BUCKET)

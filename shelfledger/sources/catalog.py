@@ -61,6 +61,10 @@ class Warehouse:
         write_tables(tables, self.root)
         self.register(tables)
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table is registered."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def table(self, name: str) -> DataFrame:
         """Scan a registered table by its qualified name."""
         return self.spark.table(self.qualified(name))
@@ -79,13 +83,14 @@ class Warehouse:
         catalog, table = self.spark.catalog, self.qualified(name)
         file_system, location = filesystem.resolve(self.spark, self.path(name))
         path = file_system.makeQualified(location).toString()
-        schema = self.spark.read.parquet(path).schema
-        if catalog.tableExists(table):
+        if not file_system.exists(location):
+            raise ValueError(f"Nothing is published at {path}.")
+        if self.has_table(name):
             # A refresh would miss changed columns, so the entry is made anew. Dropping a managed
             # table would delete its data.
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table.")
             self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, path=path, source="parquet", schema=schema)
+        catalog.createTable(table, path=path, source="parquet")
         if filesystem.has_partitions(self.spark, path):
             catalog.recoverPartitions(table)

@@ -102,7 +102,7 @@ def first_line(spark: SparkSession, path: str) -> str:
         line = getattr(spark._jvm, "java.io.BufferedReader")(text).readLine()
     finally:
         stream.close()
-    return (line or "").removeprefix("﻿")
+    return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _entry(status) -> Entry:

@@ -27,16 +27,17 @@ ARROW_TYPES = {
 }
 
 
-def local_session() -> SparkSession:
+def local_session(catalog_folder: Path) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
+        "spark.sql.warehouse.dir": str(catalog_folder),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.retainedExecutions": "20",
-        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
     }
     return open_session("shelfledger-tests", settings)
 
@@ -118,3 +119,21 @@ def _sorted(rows: pa.Table) -> pa.Table:
     exact = [f'"{field.name}"' for field in rows.schema if not pa.types.is_floating(field.type)]
     close = [f'round("{field.name}", 6)' for field in rows.schema if pa.types.is_floating(field.type)]
     return duckdb.connect().from_arrow(rows).order(", ".join(exact + close)).to_arrow_table()
+
+
+def file_states(folder: str) -> dict[Path, int]:
+    """The Parquet files below ``folder`` with the time each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def land_text(landing_root: str, relative_path: str, text: str) -> str:
+    """Put a hand-written file below the landing area's data folder."""
+    path = Path(landing_root) / "data" / relative_path
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. After ``collect`` it is the plan that adaptive execution settled on."""
+    return result._jdf.queryExecution().executedPlan().toString()
