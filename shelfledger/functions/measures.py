@@ -39,24 +39,35 @@ def stock_pressure() -> dict[str, Column]:
     }
 
 
+def weighted_total(name: str) -> Column:
+    """Aggregate: the sum over positions that each stand for ``copies`` equal counts."""
+    # Most counts occur once, and multiplying wide decimals is slow.
+    return F.expr(f"sum(if(copies = 1, {name}, {name} * copies))")
+
+
+def weighted_mean(name: str) -> Column:
+    """Aggregate: the mean of the non-null values of such positions."""
+    return F.expr(f"sum({name} * copies) / sum(copies) FILTER (WHERE {name} IS NOT NULL)")
+
+
 def weekly_aggregates(days_per_week: int = DAYS_PER_WEEK) -> dict[str, Column]:
-    """The fact's measures as aggregates over daily positions, in published order."""
-    units = F.sum("sales_qty")
-    revenue = F.sum("sales_amt")
-    closing_stock = F.avg("eow_stock_level")
-    days_out = F.sum("out_of_stock_flg")
+    """The fact's measures as aggregates over distinct daily positions, in published order."""
+    units = weighted_total("sales_qty")
+    revenue = weighted_total("sales_amt")
+    closing_stock = weighted_mean("eow_stock_level")
+    days_out = weighted_total("out_of_stock_flg")
     return {
         "total_sales_qty": units,
         "total_sales_amt": as_money(revenue),
         "avg_sales_price": ratio(revenue, units),
         "eow_stock_level": closing_stock,
-        "eow_stock_on_order": F.avg("eow_stock_on_order"),
-        "total_sales_cost": as_money("sum(sales_cost)"),
+        "eow_stock_on_order": weighted_mean("eow_stock_on_order"),
+        "total_sales_cost": as_money(weighted_total("sales_cost")),
         "percentage_store_out_of_stock": days_out / days_per_week,
-        "total_low_stock_impact": F.sum("low_stock_impact"),
-        "potential_low_stock_impact": F.sum("potential_low_stock_impact"),
-        "no_stock_impact": as_money("sum(no_stock_impact)"),
-        "low_stock_instances": F.sum("low_stock_flg"),
+        "total_low_stock_impact": weighted_total("low_stock_impact"),
+        "potential_low_stock_impact": weighted_total("potential_low_stock_impact"),
+        "no_stock_impact": as_money(weighted_total("no_stock_impact")),
+        "low_stock_instances": weighted_total("low_stock_flg"),
         "no_stock_instances": days_out,
         "weeks_on_hand_stock_can_supply": F.try_divide(closing_stock, units),
     }

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.measures import weekly_aggregates
 from shelfledger.functions.values import as_money, filled, money_sum, ratio, sum_or_zero
 from shelfledger.operators.calendar import attach_calendar, on_weekday
 from shelfledger.operators.coverage import grid_size, row_count
@@ -127,39 +128,32 @@ def source_audit(
     )
 
 
-def derived_missing_rates(position: DataFrame) -> DataFrame:
-    """How often the derived measures are missing, per daily position and per fact row.
+def derived_missing_rates(positions: DataFrame) -> DataFrame:
+    """How often derived measures are null or NaN in ``distinct_positions`` and in their fact.
 
     The price is judged before its zero fill. Both stages are tallied in one aggregation, so the
     positions are computed once.
     """
-    no_units = "sum(sales_qty) = 0"
-    no_closing_stock = "nanvl(avg(eow_stock_level), NULL) IS NULL"
-    missing_per_fact_row = {
-        ("daily", "eow_stock_level"): "count_if(nanvl(eow_stock_level, NULL) IS NULL)",
-        ("daily", "eow_stock_on_order"): "count_if(nanvl(eow_stock_on_order, NULL) IS NULL)",
-        ("fact", "eow_stock_level"): no_closing_stock,
-        ("fact", "eow_stock_on_order"): "nanvl(avg(eow_stock_on_order), NULL) IS NULL",
-        ("fact", "avg_sales_price"): no_units,
-        ("fact", "weeks_on_hand_stock_can_supply"): f"{no_units} OR {no_closing_stock}",
-    }
-    weeks = position.groupBy(FACT_KEY).agg(
-        F.count("*").alias("daily_rows"),
-        F.lit(1).alias("fact_rows"),
-        *[
-            F.expr(f"bigint({missing}) AS {stage}_{name}")
-            for (stage, name), missing in missing_per_fact_row.items()
-        ],
+    daily = ["eow_stock_level", "eow_stock_on_order"]
+    weekly = [*daily, "avg_sales_price", "weeks_on_hand_stock_can_supply"]
+    measures = weekly_aggregates()
+    weeks = positions.groupBy(FACT_KEY).agg(
+        F.sum("copies").alias("counts"),
+        *[F.expr(f"sum(copies * {_is_unknown(name)}) AS missing_{name}") for name in daily],
+        *[measures[name].alias(name) for name in weekly],
     )
+    tallies = [("daily", name, "sum(counts)", f"missing_{name}") for name in daily]
+    tallies += [("fact", name, "count(*)", _is_unknown(name)) for name in weekly]
     reports = [
-        F.expr(
-            f"""struct('{stage}' AS stage, '{name}' AS column_name,
-                       coalesce(sum({stage}_rows), 0) AS row_count,
-                       sum({stage}_{name}) / sum({stage}_rows) AS missing_rate)"""
-        )
-        for stage, name in missing_per_fact_row
+        f"""struct('{stage}' AS stage, '{name}' AS column_name, coalesce({rows}, 0) AS row_count,
+                   try_divide(sum({missing}), {rows}) AS missing_rate)"""
+        for stage, name, rows, missing in tallies
     ]
-    return weeks.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return weeks.agg(F.array(*map(F.expr, reports)).alias("reports")).select(F.inline("reports"))
+
+
+def _is_unknown(name: str) -> str:
+    return f"int(nanvl({name}, NULL) IS NULL)"
 
 
 def orphan_keys(rows: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:

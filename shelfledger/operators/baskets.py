@@ -6,8 +6,8 @@ that can still reach the threshold, found by prefix filtering (Chaudhuri, Ganti
 ICDE 2006).
 
 The working tables hold *members*: ``item`` is in ``basket`` together with all products of
-``stem``. ``width`` is the basket's number of products, and ``needed`` the baskets that the item
-must share with a partner.
+``stem``. ``width`` is the basket's number of products, ``copies`` the number of receipts that it
+stands for, and ``needed`` the baskets that the item must share with a partner.
 """
 
 from functools import reduce
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled
-from shelfledger.operators.coverage import row_count
 from shelfledger.operators.graph import both_directions, connected_components
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.ranking import top_per_group
@@ -25,19 +24,26 @@ from shelfledger.sources.workspace import materialize
 NARROW_WIDTH = 32
 ITEMS_PER_LANE = 256
 
+_BASKET = ["basket", "width", "copies"]
 _PAIR = ["stem", "low", "high"]
 _MEMBER = ["basket", "stem", "item"]
 
 
-def basket_contents(sales: DataFrame) -> DataFrame:
-    """A stored table with one row per ``basket`` and distinct ``item``, and the basket's width."""
-    items = (
-        sales.where(filled("prod_key"))
-        .selectExpr("trans_id AS basket", "prod_key AS item")
-        .distinct()
+def basket_contents(sales: DataFrame, narrow_width: int = NARROW_WIDTH) -> DataFrame:
+    """A stored table with one row per basket and product. Equal narrow baskets are combined."""
+    items = sales.where(filled("prod_key")).selectExpr("trans_id AS basket", "prod_key AS item")
+    widths = items.distinct().groupBy("basket").agg(F.count("*").alias("width"))
+    wide = materialize(widths.where(F.col("width") > narrow_width), "wide-receipts")
+    narrow = (
+        items.join(wide, "basket", "left_anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        .selectExpr("basket", "size(items) AS width", "copies", "explode(items) AS item")
     )
-    widths = items.groupBy("basket").agg(F.count("*").alias("width"))
-    return materialize(lookup(items, widths, ["basket"], "inner"), "baskets")
+    in_wide = items.join(wide, "basket").distinct().withColumn("copies", F.lit(1))
+    return materialize(narrow.unionByName(in_wide), "baskets")
 
 
 def frequent_product_sets(
@@ -48,17 +54,18 @@ def frequent_product_sets(
     Sets grow one product at a time, and only where a basket holds two frequent sets that differ
     in their last product. ``narrow_width`` selects a method and never changes the result.
     """
-    contents = basket_contents(sales)
-    has_wide = _has_wide_baskets(contents, narrow_width)
+    contents = basket_contents(sales, narrow_width)
+    wide_count = _count_wide_baskets(contents, narrow_width)
     members = contents.selectExpr("*", "cast(array() AS array<bigint>) AS stem")
     levels = []
     while not levels or not levels[-1].isEmpty():
         members = members.withColumn("needed", F.lit(min_baskets))
-        pairs = materialize(_shared_baskets(members, min_baskets, narrow_width, has_wide), "pairs")
+        pairs = _shared_baskets(members, min_baskets, narrow_width, wide_count)
+        pairs = materialize(pairs, "basket-pairs")
         frequent = materialize(_count_pairs(pairs, min_baskets), "frequent-sets")
         levels.append(frequent)
         members = pairs.join(frequent, _PAIR, "left_semi").selectExpr(
-            "basket", "width", "array_append(stem, low) AS stem", "high AS item"
+            *_BASKET, "array_append(stem, low) AS stem", "high AS item"
         )
     sets = reduce(DataFrame.unionByName, levels).selectExpr(
         "concat(stem, array(low, high)) AS prod_keys", "shared AS basket_count"
@@ -74,13 +81,14 @@ def product_affinity_groups(
     Two products are linked if they share ``min_baskets`` baskets that make up ``min_percent`` of
     the baskets of each, so a carrier bag does not tie everything together.
     """
-    contents = basket_contents(sales)
+    contents = basket_contents(sales, narrow_width)
     products = _baskets_per_item(contents).selectExpr(
         "item", f"greatest({min_baskets}, (baskets * {min_percent} + 99) DIV 100) AS needed"
     )
     members = lookup(contents, products, ["item"]).selectExpr("*", "0 AS stem")
-    has_wide = _has_wide_baskets(contents, narrow_width)
-    links = _count_pairs(_shared_baskets(members, min_baskets, narrow_width, has_wide), min_baskets)
+    wide_count = _count_wide_baskets(contents, narrow_width)
+    pairs = _shared_baskets(members, min_baskets, narrow_width, wide_count)
+    links = _count_pairs(pairs, min_baskets)
     for end in ("low", "high"):
         links = lookup(links, products.toDF(end, "needed"), [end], "inner")
         links = links.where("shared >= needed").drop("needed")
@@ -106,48 +114,45 @@ def product_affinity_groups(
     )
 
 
-def _has_wide_baskets(contents: DataFrame, narrow_width: int) -> bool:
-    return not contents.where(F.col("width") > narrow_width).isEmpty()
+def _count_wide_baskets(contents: DataFrame, narrow_width: int) -> int:
+    return contents.where(F.col("width") > narrow_width).select("basket").distinct().count()
 
 
 def _baskets_per_item(contents: DataFrame) -> DataFrame:
-    return contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    return contents.groupBy("item").agg(F.sum("copies").alias("baskets"))
 
 
 def _count_pairs(pairs: DataFrame, min_baskets: int) -> DataFrame:
-    counted = pairs.groupBy(_PAIR).agg(F.count("*").alias("shared"))
+    counted = pairs.groupBy(_PAIR).agg(F.sum("copies").alias("shared"))
     return counted.where(F.col("shared") >= min_baskets)
 
 
 def _shared_baskets(
-    members: DataFrame, min_baskets: int, narrow_width: int, has_wide: bool
+    members: DataFrame, min_baskets: int, narrow_width: int, wide_count: int
 ) -> DataFrame:
     """One row per pair and basket that holds it; complete for every pair that meets its need."""
-    is_narrow = F.col("width") <= narrow_width
     pairs = (
-        members.where(is_narrow & F.expr("width > 1"))
-        .groupBy("basket", "width", "stem")
+        members.where(F.col("width").between(2, narrow_width))
+        .groupBy(*_BASKET, "stem")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .selectExpr("*", "posexplode(items) AS (position, low)")
-        .selectExpr(
-            "basket", "width", "stem", "low", "explode(slice(items, position + 2, size(items))) AS high"
-        )
+        .selectExpr("*", "posexplode(items) AS (place, low)")
+        .selectExpr("*", "explode(slice(items, place + 2, size(items))) AS high")
+        .select(*_BASKET, *_PAIR)
     )
-    if not has_wide:
+    if wide_count == 0:
         return pairs
-    return pairs.unionByName(_pairs_in_wide_baskets(members.where(~is_narrow), pairs, min_baskets))
-
 
-def _pairs_in_wide_baskets(wide: DataFrame, narrow_pairs: DataFrame, min_baskets: int) -> DataFrame:
-    """Look up, in the wide baskets, each pair that could meet its need with their help."""
-    wide = materialize(wide, "wide-baskets")
+    wide = materialize(members.where(F.col("width") > narrow_width), "wide-members")
     reach = wide.groupBy("stem", "item", "needed").agg(F.count("*").alias("reach"))
-    candidates = (
-        narrow_pairs.selectExpr(*_PAIR, "1 AS shared")
-        .unionByName(_wide_only_pairs(wide, reach, min_baskets).selectExpr("*", "0 AS shared"))
-        .groupBy(_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-    )
+    proposed = pairs.select(*_PAIR, "copies")
+    if wide_count >= min_baskets:
+        wide_only = _wide_only_pairs(wide, reach, min_baskets)
+        proposed = proposed.unionByName(wide_only.withColumn("copies", F.lit(0)))
+    return pairs.unionByName(_find_in_wide_baskets(_count_pairs(proposed, 0), wide, reach))
+
+
+def _find_in_wide_baskets(candidates: DataFrame, wide: DataFrame, reach: DataFrame) -> DataFrame:
+    """Look up the pairs that could meet their need; ``reach`` counts an item's wide baskets."""
     for end in ("low", "high"):
         ends = reach.toDF("stem", end, f"{end}_needed", f"{end}_reach")
         candidates = candidates.join(ends, ["stem", end])
@@ -159,7 +164,7 @@ def _pairs_in_wide_baskets(wide: DataFrame, narrow_pairs: DataFrame, min_baskets
         probes.join(wide, ["stem", "item"])
         .withColumn("item", F.expr("if(item = low, high, low)"))
         .join(wide.select(_MEMBER), _MEMBER, "left_semi")
-        .select("basket", "width", *_PAIR)
+        .select(*_BASKET, *_PAIR)
     )
 
 
@@ -185,12 +190,13 @@ def _wide_only_pairs(wide: DataFrame, reach: DataFrame, min_baskets: int) -> Dat
 
 def _with_lift(sets: DataFrame, contents: DataFrame) -> DataFrame:
     """Add ``set_size`` and ``lift``. Logarithms keep the product of many shares in range."""
+    all_baskets = contents.select(_BASKET).distinct().agg(F.sum("copies")).scalar()
     items = sets.withColumn("item", F.explode("prod_keys"))
     return (
         lookup(items, _baskets_per_item(contents), ["item"], "inner")
         .groupBy("prod_keys", "basket_count")
         .agg(F.expr("sum(ln(baskets)) AS log_baskets"))
-        .withColumn("all_baskets", row_count(contents.select("basket").distinct()))
+        .withColumn("all_baskets", all_baskets)
         .selectExpr(
             "prod_keys",
             "size(prod_keys) AS set_size",

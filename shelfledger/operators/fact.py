@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfledger.functions import measures
 from shelfledger.functions.values import as_money
 from shelfledger.operators.calendar import attach_calendar
-from shelfledger.operators.joins import lookup
 from shelfledger.schemas import (
     DAY_KEY,
     DAYS_PER_WEEK,
@@ -21,7 +20,8 @@ from shelfledger.schemas import (
     WEEK_END_DAY,
 )
 
-STOCK_COLUMNS = ["inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg", "waste_qty"]
+COUNTED_VALUES = ["inventory_on_hand_qty", "inventory_on_order_qty", "out_of_stock_flg"]
+STOCK_COLUMNS = [*COUNTED_VALUES, "waste_qty"]
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
@@ -33,28 +33,50 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def attach_sales(inventory: DataFrame, daily: DataFrame) -> DataFrame:
-    """Give every count its day's totals. An absent, null or NaN total becomes 0."""
-    totals = daily.withColumnRenamed("trans_dt", "cal_dt")
-    counts = inventory.select(*DAY_KEY, *STOCK_COLUMNS)
-    return lookup(counts, totals, DAY_KEY).fillna(0, SALES_MEASURES)
+def combine_copies(inventory: DataFrame) -> DataFrame:
+    """The counts that are alike as far as the fact can tell, once each with their ``copies``."""
+    return inventory.groupBy(*DAY_KEY, *COUNTED_VALUES).agg(F.count("*").alias("copies"))
+
+
+def attach_sales(counts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Give every count its day's totals. An absent, null or NaN total becomes 0.
+
+    The join is keyed by product, store and Sunday-to-Saturday stretch, and picks the day among
+    those seven. A week's days thus meet in one task and are combined before any weekly shuffle.
+    Both sides also come straight from a shuffle, so adaptive execution can split a hot key.
+    """
+    totals = daily.selectExpr(
+        "trans_dt", "prod_key AS sold_product", "store_key AS selling_store", *SALES_MEASURES
+    )
+    # ``datediff`` in place of an equality keeps the day from becoming a key of the shuffle.
+    same_day = F.expr(
+        """prod_key = sold_product AND store_key = selling_store
+           AND next_day(cal_dt, 'Sunday') = next_day(trans_dt, 'Sunday')
+           AND datediff(cal_dt, trans_dt) = 0"""
+    )
+    joined = counts.join(totals, same_day, "left").drop("trans_dt", "sold_product", "selling_store")
+    return joined.fillna(0, SALES_MEASURES)
 
 
 def daily_position(
-    daily: DataFrame, inventory: DataFrame, calendar: DataFrame, week_end_day: int = WEEK_END_DAY
+    daily: DataFrame, counts: DataFrame, calendar: DataFrame, week_end_day: int = WEEK_END_DAY
 ) -> DataFrame:
-    """Every count beside its day's sales totals, its week and the daily stock measures."""
-    return (
-        attach_calendar(attach_sales(inventory, daily), calendar)
-        .select(*DAY_KEY, *SALES_MEASURES, *STOCK_COLUMNS, "day_of_wk_num", "yr_wk_num")
-        .withColumns(measures.week_end_stock(week_end_day) | measures.stock_pressure())
-    )
+    """Add to every count its day's sales totals, its week and the daily stock measures."""
+    position = attach_calendar(attach_sales(counts, daily), calendar)
+    return position.withColumns(measures.week_end_stock(week_end_day) | measures.stock_pressure())
+
+
+def distinct_positions(
+    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, week_end_day: int = WEEK_END_DAY
+) -> DataFrame:
+    """The daily positions with repeated counts combined, so that copies never reach a join."""
+    return daily_position(daily_sales(sales), combine_copies(inventory), calendar, week_end_day)
 
 
-def weekly_measures(position: DataFrame, days_per_week: int = DAYS_PER_WEEK) -> DataFrame:
-    """The thirteen measures per week, product and store; the price is null at zero units."""
+def weekly_measures(positions: DataFrame, days_per_week: int = DAYS_PER_WEEK) -> DataFrame:
+    """The thirteen measures of ``distinct_positions``; the price is null at zero units."""
     aggregates = measures.weekly_aggregates(days_per_week)
-    return position.groupBy(FACT_KEY).agg(*[agg.alias(name) for name, agg in aggregates.items()])
+    return positions.groupBy(FACT_KEY).agg(*[agg.alias(name) for name, agg in aggregates.items()])
 
 
 def fill_missing_price(fact: DataFrame) -> DataFrame:
@@ -70,5 +92,5 @@ def weekly_fact(
     Dates that the calendar does not list share a null week. The fact stays sparse, because stock
     that was not counted is unknown and not zero.
     """
-    position = daily_position(daily_sales(sales), inventory, calendar, week_end_day)
-    return fill_missing_price(weekly_measures(position))
+    positions = distinct_positions(sales, inventory, calendar, week_end_day)
+    return fill_missing_price(weekly_measures(positions))

@@ -21,7 +21,8 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     a hot key to one task. Joining on the keys' hash as well gives the summary a shuffle of its
     own, and gives the join's sorts a nearly unique prefix.
     """
-    key_hash = F.xxhash64(*keys)
+    types = dict(summary.dtypes)
+    key_hash = F.xxhash64(*[F.expr(f"try_cast({quoted(key)} AS {types[key]})") for key in keys])
     joined = rows.withColumn("_key_hash", key_hash).join(
         summary.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
     )
@@ -33,14 +34,11 @@ def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, *names: str
     return rows.join(dimension.select(key, *names), key, "left")
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``. Null equals null and NaN equals NaN."""
-    return _filter_by_keys(rows, wanted, keys, "left_semi")
-
-
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``unwanted``. Null equals null and NaN equals NaN."""
-    return _filter_by_keys(rows, unwanted, keys, "left_anti")
+    others = {quoted(key): f"_other_{index}" for index, key in enumerate(keys)}
+    same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in others.items()))
+    return rows.join(unwanted.select(*others).toDF(*others.values()), same, "left_anti")
 
 
 def as_of_join(
@@ -68,9 +66,3 @@ def as_of_join(
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Count a table and mark it for broadcast if it has at most ``max_rows`` rows."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
-
-
-def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    others = {quoted(key): f"_other_{index}" for index, key in enumerate(keys)}
-    same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in others.items()))
-    return rows.join(other.select(*others).toDF(*others.values()), same, how)

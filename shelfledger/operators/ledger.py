@@ -31,6 +31,9 @@ _DAY_MEASURES = {
     "on_order": "coalesce(max(nanvl(inventory_on_order_qty, NULL)), 0)",
     "waste": "coalesce(max(nanvl(waste_qty, NULL)), 0)",
     "next_delivery_dt": "min(next_delivery_dt)",
+    # The parts of the mean stock as the fact takes it, in which NaN spreads.
+    "stock_total": "sum(inventory_on_hand_qty)",
+    "stock_readings": "count(inventory_on_hand_qty)",
 }
 
 

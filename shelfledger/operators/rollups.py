@@ -5,19 +5,28 @@ Dimensions are joined after aggregation wherever possible, and windows only see
 one per state, month or store.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.measures import state_code
-from shelfledger.functions.values import as_money, filled, money_sum, month_start, ratio
+from shelfledger.functions.values import (
+    as_money,
+    filled,
+    money_sum,
+    month_start,
+    ratio,
+    sum_or_zero,
+)
+from shelfledger.operators.calendar import in_calendar_weeks
 from shelfledger.operators.joins import with_attributes
-from shelfledger.operators.ledger import day_ledger
-from shelfledger.schemas import FACT_KEY
+from shelfledger.operators.ledger import counted_days, day_ledger
+from shelfledger.schemas import FACT_KEY, WEEK_END_DAY
 
-CUBE_ATTRIBUTES = ["sales_year", "category_name", "prov_state_cd"]
+# The attributes of the cube, and what totalling over each adds to ``total_level``.
+CUBE_LEVELS = {"sales_year": 4, "category_name": 2, "prov_state_cd": 1}
 
 
-def _fact_totals(sales: DataFrame, inventory: DataFrame, group) -> DataFrame:
+def _fact_totals(sales: DataFrame, inventory: DataFrame, group: Column | str) -> DataFrame:
     return (
         day_ledger(sales, inventory)
         .where("counts > 0")
@@ -78,20 +87,22 @@ def store_scorecard(sales: DataFrame, inventory: DataFrame, store: DataFrame) ->
     return scores.withColumn("state_rank", F.rank().over(in_state))
 
 
-def product_week_rollup(position: DataFrame) -> DataFrame:
-    """Each product's chain-wide week, from daily positions.
+def product_week_rollup(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each product's chain-wide week: sales, stores out of stock, closing stock and supply.
 
     Weeks of supply compare closing stock with the sales of only those stores that counted it;
     dividing by all stores' sales would make skipped counts look like a shortage.
     """
+    at_week_end = f"FILTER (WHERE day_of_wk_num = {WEEK_END_DAY})"
+    mean_stock = ratio(f"sum(stock_total) {at_week_end}", f"sum(stock_readings) {at_week_end}")
     by_store = (
-        position.where(filled(*FACT_KEY))
+        in_calendar_weeks(counted_days(sales, inventory), calendar)
         .groupBy(FACT_KEY)
         .agg(
-            F.sum("sales_qty").alias("units"),
-            F.sum("sales_amt").alias("revenue"),
-            F.expr("bool_or(out_of_stock_flg = 1) AS was_out"),
-            F.expr("nanvl(avg(eow_stock_level), NULL) AS closing"),
+            sum_or_zero("nanvl(sales_qty, NULL) * counts").alias("units"),
+            F.expr("sum(sales_amt * counts) AS revenue"),
+            F.bool_or("is_out").alias("was_out"),
+            F.nanvl(mean_stock, F.lit(None)).alias("closing"),
         )
     )
     counted_units = "sum(units) FILTER (WHERE closing IS NOT NULL)"
@@ -110,17 +121,38 @@ def category_state_cube(sales: DataFrame, product: DataFrame, store: DataFrame)
     """Till revenue, profit and distinct receipts for every subset of year, category and state.
 
     ``total_level`` adds 4 where years are totalled, 2 for categories and 1 for states.
+
+    A cube with a distinct count would shuffle every line eight times. Here a receipt is reduced to
+    the set of cube cells it touches, which the cube's size bounds, and receipts with the same set
+    are counted together. Only those patterns and the cells' money are expanded to eight levels.
     """
     lines = with_attributes(sales, product, "prod_key", "category_name")
     lines = with_attributes(lines, store, "store_key", "prov_state_cd")
+    lines = lines.withColumn("sales_year", F.year("trans_dt"))
+    cell = F.struct(*CUBE_LEVELS)
+    patterns = (
+        lines.groupBy("trans_id")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("receipts"))
+    )
+    money = (
+        lines.groupBy(*CUBE_LEVELS)
+        .agg(money_sum("sales_amt").alias("sales_amt"), money_sum("sales_cost").alias("sales_cost"))
+        .select(F.array(cell).alias("cells"), "sales_amt", "sales_cost")
+    )
+    at_level = ", ".join(
+        f"if(total_level & {level} = 0, cell.{name}, NULL) AS {name}"
+        for name, level in CUBE_LEVELS.items()
+    )
     return (
-        lines.withColumn("sales_year", F.year("trans_dt"))
-        .cube(*CUBE_ATTRIBUTES)
+        patterns.unionByName(money, allowMissingColumns=True)
+        .selectExpr("*", f"explode(sequence(0, {sum(CUBE_LEVELS.values())})) AS total_level")
+        .selectExpr("*", f"inline(array_distinct(transform(cells, cell -> struct({at_level}))))")
+        .groupBy("total_level", *CUBE_LEVELS)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            money_sum("sales_amt").alias("sales_amt"),
-            as_money(money_sum("sales_amt") - money_sum("sales_cost")).alias("profit"),
-            F.count_distinct("trans_id").alias("receipts"),
+            F.sum("sales_amt").alias("sales_amt"),
+            money_sum("sales_amt - sales_cost").alias("profit"),
+            F.sum("receipts").alias("receipts"),
         )
-        .select("total_level", *CUBE_ATTRIBUTES, "sales_amt", "profit", "receipts")
     )

@@ -7,19 +7,18 @@ product's days in one store. A day without a count is unknown and is never fille
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.functions.measures import stock_pressure
+from shelfledger.functions.measures import stock_pressure, weighted_total
 from shelfledger.functions.values import (
     as_money,
     filled,
     is_positive,
-    money_sum,
     month_start,
     ratio,
     sum_or_zero,
     without_nan,
 )
 from shelfledger.operators.calendar import in_calendar_weeks
-from shelfledger.operators.fact import attach_sales, daily_sales
+from shelfledger.operators.fact import attach_sales, combine_copies, daily_sales
 from shelfledger.operators.joins import with_attributes
 from shelfledger.operators.ledger import counted_days, product_days, stack_feeds
 from shelfledger.operators.ranking import top_per_group
@@ -65,13 +64,13 @@ def low_stock_hotspots(
 ) -> DataFrame:
     """Each state's product and store pairs that sold the most units beyond their stock."""
     pairs = (
-        attach_sales(inventory.where(filled(*DAY_KEY)), daily_sales(sales))
+        attach_sales(combine_copies(inventory).where(filled(*DAY_KEY)), daily_sales(sales))
         .withColumns(stock_pressure())
         .groupBy(PAIR_KEY)
         .agg(
-            F.sum("low_stock_flg").alias("low_stock_instances"),
-            F.sum("potential_low_stock_impact").alias("potential_low_stock_impact"),
-            money_sum("no_stock_impact").alias("no_stock_impact"),
+            weighted_total("low_stock_flg").alias("low_stock_instances"),
+            weighted_total("potential_low_stock_impact").alias("potential_low_stock_impact"),
+            weighted_total("no_stock_impact").alias("no_stock_impact"),
         )
         .where("low_stock_instances > 0")
     )

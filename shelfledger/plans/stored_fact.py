@@ -1,32 +1,32 @@
 """The weekly fact as a table partitioned by week, kept current without rebuilding its history.
 
 A late sale can turn an old day into a low-stock day, so the measures cannot be added up increment
-by increment. Affected rows are computed again from the source rows instead, which also makes
-every operation here safe to repeat.
+by increment. The weeks that an increment touches are computed again from the source rows instead.
+A week's files must be rewritten as a whole anyway, and as nothing is taken from the stored rows,
+an update that stopped at any point is repaired by running it again.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled, loaded_between
-from shelfledger.operators.calendar import attach_calendar
 from shelfledger.operators.fact import weekly_fact
-from shelfledger.operators.joins import with_keys
-from shelfledger.schemas import DAY_KEY, FACT_COLUMNS, FACT_KEY, SALES_DAY_KEY
+from shelfledger.schemas import FACT_COLUMNS, SALES_DAY_KEY
 from shelfledger.sources.parquet_tables import PartitionedTable
-from shelfledger.sources.workspace import cached
+
+Weeks = set[int | None]
 
 
 class StoredFact:
-    """The fact at ``path``, in the weeks of ``calendar``."""
+    """The fact at ``path``, in the weeks of ``calendar``, which has one row per date."""
 
     def __init__(self, path: str, calendar: DataFrame):
         self._table = PartitionedTable(calendar.sparkSession, path, FACT_COLUMNS, "yr_wk_num")
         self._calendar = calendar
-        self._week_of_day = calendar.select("cal_dt", "yr_wk_num").where(filled("cal_dt")).collect()
+        self._week_of_day = dict(calendar.select("cal_dt", "yr_wk_num").collect())
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -39,25 +39,14 @@ class StoredFact:
     def merge(
         self, new_sales: DataFrame, new_inventory: DataFrame, sales: DataFrame, inventory: DataFrame
     ) -> None:
-        """Insert or replace the fact rows that newly arrived rows affect.
+        """Insert and replace the rows of the weeks that new rows fall in; keep all other weeks.
 
         ``sales`` and ``inventory`` hold all rows so far, the new ones included. Only the dates of
-        affected weeks are read from them, and only those weeks are rewritten.
+        the affected weeks are read from them.
         """
-        new_days = new_inventory.select(DAY_KEY).union(
-            new_sales.select(SALES_DAY_KEY).where(filled(*SALES_DAY_KEY))
-        )
-        with cached(attach_calendar(new_days, self._calendar).select(FACT_KEY).distinct()) as keys:
-            weeks = self._table.touched_by(keys)
-
-            def affected(rows: DataFrame, day: str) -> DataFrame:
-                dated = attach_calendar(rows.where(self._in_weeks(day, weeks)), self._calendar, day)
-                return with_keys(dated, keys, FACT_KEY)
-
-            fact = weekly_fact(
-                affected(sales, "trans_dt"), affected(inventory, "cal_dt"), self._calendar
-            )
-            self._table.replace_keys(keys, fact, weeks)
+        matchable_sales = new_sales.where(filled(*SALES_DAY_KEY))
+        new_days = new_inventory.select("cal_dt").union(matchable_sales.select("trans_dt"))
+        self._rebuild(sales, inventory, self._weeks_of(new_days))
 
     def merge_loads(
         self, sales: DataFrame, inventory: DataFrame, start: date, end: date | None = None
@@ -70,21 +59,30 @@ class StoredFact:
         self, sales: DataFrame, inventory: DataFrame, first_week: int, last_week: int
     ) -> None:
         """Rebuild the weeks from ``first_week`` to ``last_week``; other weeks' files stay."""
-        weeks = {week for _, week in self._week_of_day if week is not None}
-        weeks = {week for week in weeks if first_week <= week <= last_week}
-        counts = inventory.where(self._in_weeks("cal_dt", weeks))
-        lines = sales.where(self._in_weeks("trans_dt", weeks))
-        self._table.replace_partitions(weekly_fact(lines, counts, self._calendar))
-        rebuilt = self._table.touched_by(attach_calendar(counts, self._calendar))
-        self._table.empty_partitions(weeks.difference(rebuilt))
-
-    def _in_weeks(self, day: str, weeks: Collection[int | None]) -> Column:
+        listed = set(self._week_of_day.values()) - {None}
+        weeks = {week for week in listed if first_week <= week <= last_week}
+        counted = self._weeks_of(inventory.where(self._in_weeks("cal_dt", weeks)))
+        self._rebuild(sales, inventory, counted)
+        self._table.empty_partitions(weeks - counted)
+
+    def _rebuild(self, sales: DataFrame, inventory: DataFrame, weeks: Weeks) -> None:
+        if weeks:
+            lines = sales.where(self._in_weeks("trans_dt", weeks))
+            counts = inventory.where(self._in_weeks("cal_dt", weeks))
+            self._table.replace_partitions(weekly_fact(lines, counts, self._calendar))
+
+    def _weeks_of(self, rows: DataFrame) -> Weeks:
+        days = rows.select("cal_dt").distinct().collect()
+        return {self._week_of_day.get(row.cal_dt) for row in days}
+
+    def _in_weeks(self, name: str, weeks: Weeks) -> Column:
         """The dates of ``weeks`` as ranges, which a scan can use to skip files and row groups."""
+        listed = self._week_of_day.items()
         if None not in weeks:
-            return _within(day, [listed for listed, week in self._week_of_day if week in weeks])
+            return _within(name, [day for day, week in listed if week in weeks])
         # The null week holds every date that is not in another week.
-        elsewhere = [listed for listed, week in self._week_of_day if week not in weeks]
-        return F.col(day).isNull() | ~_within(day, elsewhere)
+        elsewhere = [day for day, week in listed if week not in weeks]
+        return F.col(name).isNull() | ~_within(name, elsewhere)
 
 
 def _within(name: str, days: Iterable[date]) -> Column:

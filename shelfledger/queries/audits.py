@@ -145,8 +145,8 @@ FROM grid LEFT JOIN counted USING (yr_wk_num, prod_key, store_key)
 def derived_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often derived measures are missing, to tell expected gaps from calculation errors."""
     tables = RetailTables(spark, data_dir)
-    daily = fact.daily_sales(tables.sales)
-    return audits.derived_missing_rates(fact.daily_position(daily, tables.inventory, tables.calendar))
+    positions = fact.distinct_positions(tables.sales, tables.inventory, tables.calendar)
+    return audits.derived_missing_rates(positions)
 
 
 DERIVED_MISSING_RATES_SQL = f"WITH {FACT} " + " UNION ALL ".join(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators import rollups, views
-from shelfledger.operators.fact import daily_position, daily_sales, weekly_fact
+from shelfledger.operators.fact import weekly_fact
 from shelfledger.queries.common_sql import FACT, POSITIONS
 from shelfledger.schemas import FACT_KEY
 from shelfledger.sources.catalog import Warehouse
@@ -143,8 +143,7 @@ FROM store_dim LEFT JOIN positions USING (store_key) GROUP BY 1, 2
 def product_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's chain-wide weekly sales, availability and weeks of supply."""
     tables = RetailTables(spark, data_dir)
-    position = daily_position(daily_sales(tables.sales), tables.inventory, tables.calendar)
-    return rollups.product_week_rollup(position)
+    return rollups.product_week_rollup(tables.sales, tables.inventory, tables.calendar)
 
 
 PRODUCT_WEEK_ROLLUP_SQL = f"""

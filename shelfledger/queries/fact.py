@@ -5,10 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.operators import fact
 from shelfledger.operators.calendar import on_weekday
 from shelfledger.queries.common_sql import DAY_TOTALS, FACT, POSITIONS
+from shelfledger.schemas import DAY_KEY, SALES_MEASURES
 from shelfledger.sources.parquet_tables import write_table
 from shelfledger.sources.tables import RetailTables
 from shelfledger.sources.workspace import output_path
 
+POSITION_COLUMNS = [
+    *DAY_KEY,
+    *SALES_MEASURES,
+    *fact.STOCK_COLUMNS,
+    "day_of_wk_num",
+    "yr_wk_num",
+    "eow_stock_level",
+    "eow_stock_on_order",
+    "low_stock_flg",
+    "low_stock_impact",
+    "potential_low_stock_impact",
+    "no_stock_impact",
+]
+
 
 def weekly_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store the weekly sales and inventory fact per product and store."""
@@ -31,7 +46,8 @@ DAILY_SALES_SQL = f"WITH {DAY_TOTALS} SELECT * FROM day_totals"
 def daily_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock count beside its day's sales, to trace a weekly figure back to its days."""
     tables = RetailTables(spark, data_dir)
-    return fact.daily_position(fact.daily_sales(tables.sales), tables.inventory, tables.calendar)
+    daily = fact.daily_sales(tables.sales)
+    return fact.daily_position(daily, tables.inventory, tables.calendar).select(POSITION_COLUMNS)
 
 
 DAILY_STOCK_POSITION_SQL = f"WITH {POSITIONS} SELECT * FROM positions"
@@ -43,7 +59,7 @@ def saturday_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     saturdays = on_weekday(tables.calendar).selectExpr("cal_dt", "cal_dt AS trans_dt")
     daily = fact.daily_sales(tables.sales.join(saturdays, "trans_dt", "left_semi"))
     counts = tables.inventory.join(saturdays, "cal_dt", "left_semi")
-    return fact.daily_position(daily, counts, tables.calendar)
+    return fact.daily_position(daily, counts, tables.calendar).select(POSITION_COLUMNS)
 
 
 SATURDAY_POSITIONS_SQL = f"WITH {POSITIONS} SELECT * FROM positions WHERE day_of_wk_num = 6"

@@ -48,7 +48,7 @@ class BatchReadyStream(StreamingJob):
 
     def start(self, listing: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of file arrivals in the order in which they happened."""
-        return [self._for_each_batch(ready_batches(listing), "announcements", self.apply)]
+        return [self._apply_to_batches(ready_batches(listing), "announcements")]
 
     def apply(self, ready: DataFrame, _batch_no: int) -> None:
         """Announce the ready batches that are new; a file that is sent again announces nothing."""

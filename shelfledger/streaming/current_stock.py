@@ -37,7 +37,10 @@ def latest_counts(inventory: DataFrame) -> DataFrame:
 
 
 class CurrentStockStream(StreamingJob):
-    """Holds one row of state per product and store, and upserts the rows that a batch changes."""
+    """Holds one row of state per product and store, and writes the table from that state.
+
+    A day's counts change nearly every row, so merging into the old files would save nothing.
+    """
 
     inputs = ("inventory",)
 
@@ -47,11 +50,11 @@ class CurrentStockStream(StreamingJob):
 
     def start(self, inventory: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of stock counts, in any order."""
-        return [self._for_each_batch(latest_counts(inventory), "current_stock", self.apply)]
+        return [self._apply_to_batches(latest_counts(inventory), "current_stock", "complete")]
 
-    def apply(self, changed: DataFrame, _batch_no: int) -> None:
-        """Store the changed rows. They are whole values and not differences."""
-        self._table.upsert(changed.withColumn(BUCKET, key_bucket(*PAIR_KEY)), PAIR_KEY)
+    def apply(self, stock: DataFrame, _batch_no: int) -> None:
+        """Replace the stored stock. The old files stay readable until the new ones are whole."""
+        self._table.replace_partitions(stock.withColumn(BUCKET, key_bucket(*PAIR_KEY)))
 
     def read(self) -> DataFrame:
         """The current stock as of the last finished batch."""

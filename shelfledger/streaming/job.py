@@ -40,6 +40,10 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
         """Start or resume the job."""
 
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_no: int, /) -> None:
+        """Store one batch."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main table, as of its last finished batch."""
@@ -61,10 +65,8 @@ class StreamingJob(ABC):
         progress = self.path("progress", name)
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)
 
-    def _for_each_batch(
-        self, rows: DataFrame, name: str, handler: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        return self._writer(rows, name).outputMode("update").foreachBatch(handler).start()
+    def _apply_to_batches(self, rows: DataFrame, name: str, mode: str = "update") -> StreamingQuery:
+        return self._writer(rows, name).outputMode(mode).foreachBatch(self.apply).start()
 
 
 def wait_for(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:

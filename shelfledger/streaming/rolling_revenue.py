@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.values import money_sum, month_start
+from shelfledger.functions.values import money_sum
 from shelfledger.schemas import MONEY_TOTAL, TABLE_COLUMNS
-from shelfledger.sources.parquet_tables import PartitionedTable, read_or_empty
+from shelfledger.sources.parquet_tables import read_or_empty, write_table
 from shelfledger.streaming.job import StreamingJob
 
 WINDOW_DAYS = 7
@@ -20,7 +20,7 @@ _COLUMNS = {
     "end_dt": "date",
     "line_count": "bigint",
     "sales_amt": MONEY_TOTAL,
-    "month_start": "date",
+    "batch_no": "bigint",
 }
 
 
@@ -45,29 +45,27 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
 
 
 class RollingRevenueStream(StreamingJob):
-    """Upserts the windows that a batch changes, and sets aside the lines that do not count."""
+    """Logs the windows that each batch changes, and sets aside the lines that do not count."""
 
     inputs = ("sales_txn",)
 
-    @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path("revenue"), _COLUMNS, "month_start")
-
     def start(self, sales: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of receipt lines that arrive in order of load date."""
         set_aside = self._writer(sales.where(f"NOT ({_IS_ACCEPTED})"), "set_aside")
         return [
-            self._for_each_batch(rolling_revenue(sales), "revenue", self.apply),
+            self._apply_to_batches(rolling_revenue(sales), "revenue"),
             set_aside.start(self.path("set_aside"), format="parquet"),
         ]
 
-    def apply(self, changed: DataFrame, _batch_no: int) -> None:
+    def apply(self, changed: DataFrame, batch_no: int) -> None:
         """Store the changed windows. They are whole values and not differences."""
-        self._table.upsert(changed.select("*", month_start("end_dt")), ["store_key", "end_dt"])
+        write_table(changed, self.path("revenue", f"batch_no={batch_no}"))
 
     def read(self) -> DataFrame:
-        """All windows so far, those still open included."""
-        return self._table.read().drop("month_start")
+        """The latest value of every window, those still open included."""
+        log = read_or_empty(self.spark, self.path("revenue"), _COLUMNS)
+        latest = [F.max_by(name, "batch_no").alias(name) for name in ("line_count", "sales_amt")]
+        return log.groupBy("store_key", "end_dt").agg(*latest)
 
     def read_set_aside(self) -> DataFrame:
         """The lines without store or date, and those loaded too late or before their sale."""

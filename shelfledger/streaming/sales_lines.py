@@ -30,7 +30,7 @@ class SalesLineStream(StreamingJob):
 
     def start(self, sales: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of receipt lines."""
-        return [self._for_each_batch(sales.select(LINE_COLUMNS), "lines", self.apply)]
+        return [self._apply_to_batches(sales.select(LINE_COLUMNS), "lines")]
 
     def apply(self, batch: DataFrame, _batch_no: int) -> None:
         """Store the new lines of one batch."""

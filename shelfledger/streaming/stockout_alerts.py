@@ -80,7 +80,7 @@ class StockoutAlertStream(StreamingJob):
     def start(self, inventory: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of stock counts."""
         counts = inventory.select(*DAY_KEY, "load_dt", "out_of_stock_flg")
-        return [self._for_each_batch(counts, "alerts", self.apply)]
+        return [self._apply_to_batches(counts, "alerts")]
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Store the alerts of one batch and the status after it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.operators.fact import STOCK_COLUMNS, daily_sales
+from shelfledger.operators.fact import COUNTED_VALUES, daily_sales
 from shelfledger.operators.ledger import stack_feeds
 from shelfledger.plans.stored_fact import StoredFact
 from shelfledger.schemas import DAY_KEY, SALES_MEASURES
@@ -15,8 +15,8 @@ class WeeklyFactStream(StreamingJob):
     """Merges each batch into the stored fact, whichever feed is ahead and however late a row is.
 
     A stream-to-stream join would need a watermark, and so would drop late rows. Instead each batch
-    is added to a Parquet history, with sales already summed per day, and the fact rows that it
-    affects are computed again from that history. No state is held in memory.
+    is added to a Parquet history, with sales already summed per day, and the weeks that it
+    touches are computed again from that history. No state is held in memory.
     """
 
     inputs = ("sales_txn", "inventory")
@@ -30,15 +30,15 @@ class WeeklyFactStream(StreamingJob):
     def start(self, sales: DataFrame, inventory: DataFrame) -> list[StreamingQuery]:
         """Consume both streams in one query, so that the fact has a single writer."""
         rows = stack_feeds(sales, inventory)
-        rows = rows.select("is_count", *DAY_KEY, *SALES_MEASURES, *STOCK_COLUMNS)
-        return [self._for_each_batch(rows, "fact", self.apply)]
+        rows = rows.select("is_count", *DAY_KEY, *SALES_MEASURES, *COUNTED_VALUES)
+        return [self._apply_to_batches(rows, "fact")]
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Record one batch in the history and merge it into the fact."""
         lines = batch.where("NOT is_count").withColumnRenamed("cal_dt", "trans_dt")
         arrived = {
             f"sales/batch_no={batch_no}": daily_sales(lines),
-            f"counts/batch_no={batch_no}": batch.where("is_count").select(*DAY_KEY, *STOCK_COLUMNS),
+            f"counts/batch_no={batch_no}": batch.where("is_count").select(*DAY_KEY, *COUNTED_VALUES),
         }
         new_sales, new_counts = write_tables(arrived, self.path("history")).values()
         self._fact.merge(
