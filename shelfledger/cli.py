@@ -23,8 +23,8 @@ from shelfledger.schemas import FEEDS, KEY_LINKS
 from shelfledger.session import open_session
 from shelfledger.sources.catalog import Warehouse
 from shelfledger.sources.csv_files import load_tables
+from shelfledger.sources.filesystem import join
 from shelfledger.sources.landing_area import LandingArea
-from shelfledger.sources.parquet_tables import write_table
 from shelfledger.sources.tables import RetailTables
 from shelfledger.streaming.batch_ready import BatchReadyStream
 from shelfledger.streaming.current_stock import CurrentStockStream
@@ -53,6 +53,7 @@ _SHARED_OPTIONS = {
     "database": {"help": "database in which the published tables are registered"},
     "run-date": {"help": "date of the batch, as yyyy-MM-dd", "type": date.fromisoformat},
 }
+_OPTION_TYPES = {int: int, str: str, date: date.fromisoformat, type(None): str}
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +65,7 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Show which of a day's five files have landed."""
     landing = LandingArea(spark, args.landing)
-    status = batch_status(landing.listing(), args.run_date)
+    status = batch_status(landing.listing(args.run_date.isoformat()), args.run_date)
     status.show(truncate=False)
     if not status.first().batch_complete:
         return EXIT_INCOMPLETE_BATCH
@@ -100,7 +101,7 @@ def _load_sales(spark: SparkSession, args: Namespace) -> None:
 def _merge_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge recent loads into the fact stored by week, or build it from all loads."""
     tables = RetailTables(spark, args.data)
-    stored = StoredFact(args.output, tables.calendar)
+    stored = StoredFact(join(args.output, "fact_by_week"), tables.calendar)
     if args.since is None:
         stored.build(tables.sales, tables.inventory)
     else:
@@ -110,19 +111,21 @@ def _merge_fact(spark: SparkSession, args: Namespace) -> None:
 def _backfill_fact(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of weeks in the fact stored by week."""
     tables = RetailTables(spark, args.data)
-    StoredFact(args.output, tables.calendar).backfill(tables.sales, tables.inventory, *args.weeks)
+    stored = StoredFact(join(args.output, "fact_by_week"), tables.calendar)
+    stored.backfill(tables.sales, tables.inventory, *args.weeks)
 
 
 def _upsert_counts(spark: SparkSession, args: Namespace) -> None:
     """Apply one day's load of stock counts, letting recounts replace earlier counts."""
     inventory = RetailTables(spark, args.data).inventory
-    loaded = inventory.where(inventory.load_dt == args.run_date)
-    StoredCounts(spark, args.output).upsert(loaded, increment=args.run_date.isoformat())
+    stored = StoredCounts(spark, join(args.output, "latest_counts"))
+    stored.upsert(inventory.where(inventory.load_dt == args.run_date), args.run_date.isoformat())
 
 
 def _upsert_products(spark: SparkSession, args: Namespace) -> None:
     """Merge the product snapshots into the stored product dimension."""
-    tables, stored = RetailTables(spark, args.data), StoredProducts(spark, args.output)
+    tables = RetailTables(spark, args.data)
+    stored = StoredProducts(spark, join(args.output, "all_products"))
     if not stored.exists():
         stored.create(tables.product)
     stored.apply(tables.product_snapshots)
@@ -147,7 +150,14 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made reports."""
-    _deliver(all_reports()[args.name](spark, args.data), args)
+    options = {option.name: getattr(args, option.name) for option in _options(args.report)}
+    _deliver(args.report(spark, args.data, **options), args)
+
+
+def _options(report: Callable) -> list[inspect.Parameter]:
+    """The parameters of a report that the command line can set."""
+    parameters = inspect.signature(report).parameters.values()
+    return [parameter for parameter in parameters if type(parameter.default) in _OPTION_TYPES]
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -163,7 +173,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save_to is None:
         result.show(args.rows)
     else:
-        write_table(result, args.save_to)
+        result.write.parquet(args.save_to)
 
 
 def _manifest(text: str) -> dict[str, str]:
@@ -173,59 +183,75 @@ def _manifest(text: str) -> dict[str, str]:
     return manifest
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
-    parser = ArgumentParser(prog="shelfledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _add_command(commands, name: str, job: Callable, *required: str, about=None) -> ArgumentParser:
+    about = about or job.__doc__
+    command = commands.add_parser(name, help=about, description=about)
+    command.set_defaults(run=job)
+    command.add_argument("--app-name", default=f"shelfledger {name}", help="Spark application name")
+    for option in required:
+        command.add_argument(f"--{option}", required=True, **_SHARED_OPTIONS[option])
+    return command
 
-    def command(name: str, job: Callable, *options: str, **settings) -> ArgumentParser:
-        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, **settings)
-        sub.set_defaults(run=job)
-        sub.add_argument("--app-name", default=f"shelfledger {name}", help="Spark application name")
-        for option in options:
-            sub.add_argument(f"--{option}", required=True, **_SHARED_OPTIONS[option])
-        return sub
 
-    command("stage", _stage, "data", "landing", "run-date")
-    check = command("check", _check, "landing", "run-date")
+def _add_batch_commands(commands) -> None:
+    _add_command(commands, "stage", _stage, "data", "landing", "run-date")
+    check = _add_command(commands, "check", _check, "landing", "run-date")
     check.add_argument("--key-types", action="store_true", help="also compare join key types")
 
-    daily = command("refresh", _refresh, "landing", "output", "database", "run-date")
-    command("refresh-newest", _refresh_newest, "landing", "output", "database")
-    publish = command("publish", _publish, "output", "database")
+    target = ("output", "database")
+    daily = _add_command(commands, "refresh", _refresh, "landing", *target, "run-date")
+    _add_command(commands, "refresh-newest", _refresh_newest, "landing", *target)
+    publish = _add_command(commands, "publish", _publish, *target)
     publish.add_argument("--manifest", required=True, type=_manifest, help="JSON: table to file")
-    for sub in (daily, publish):
-        sub.add_argument("--infer-types", action="store_true", help="ignore the declared types")
+    for command in (daily, publish):
+        command.add_argument("--infer-types", action="store_true", help="ignore the declared types")
+    _add_command(commands, "load-sales", _load_sales, "landing", "output")
 
-    command("load-sales", _load_sales, "landing", "output")
-    merge = command("merge-fact", _merge_fact, "data", "output")
+
+def _add_update_commands(commands) -> None:
+    merge = _add_command(commands, "merge-fact", _merge_fact, "data", "output")
     merge.add_argument("--since", type=date.fromisoformat, help="first load date to merge")
-    backfill = command("backfill-fact", _backfill_fact, "data", "output")
+    backfill = _add_command(commands, "backfill-fact", _backfill_fact, "data", "output")
     backfill.add_argument("--weeks", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"))
-    command("upsert-counts", _upsert_counts, "data", "output", "run-date")
-    command("upsert-products", _upsert_products, "data", "output")
+    _add_command(commands, "upsert-counts", _upsert_counts, "data", "output", "run-date")
+    _add_command(commands, "upsert-products", _upsert_products, "data", "output")
 
-    stream = command("stream", _stream, "output")
+    stream = _add_command(commands, "stream", _stream, "output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which files arrive")
     stream.add_argument("--data", help="folder of calendar_dim.parquet, if it is not the inbox")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
 
-    sql = command("sql", _sql, "output", "database")
+
+def _add_query_commands(commands) -> None:
+    sql = _add_command(commands, "sql", _sql, "output", "database")
     sql.add_argument("text", help="the query")
-    reports = all_reports()
-    summaries = [f"  {name}\n      {inspect.getdoc(report)}" for name, report in reports.items()]
-    report = command(
-        "report",
-        _report,
-        "data",
-        epilog="\n".join(["reports:", *summaries]),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    report.add_argument("name", choices=reports, metavar="NAME", help="one of the reports below")
-    for sub in (sql, report):
-        sub.add_argument("--save-to", help="write the whole result to this Parquet folder")
-        sub.add_argument("--rows", type=int, default=20, help="rows to print without --save-to")
+    queries = [sql]
+
+    reports = commands.add_parser("report", help=_report.__doc__)
+    names = reports.add_subparsers(required=True, metavar="NAME")
+    for name, report in all_reports().items():
+        command = _add_command(names, name, _report, "data", about=report.__doc__)
+        command.set_defaults(report=report)
+        for option in _options(report):
+            flag, parse = option.name.replace("_", "-"), _OPTION_TYPES[type(option.default)]
+            command.add_argument(
+                f"--{flag}", type=parse, default=option.default, help="default: %(default)s"
+            )
+        queries.append(command)
+
+    for command in queries:
+        command.add_argument("--save-to", help="write the whole result to a new Parquet folder")
+        command.add_argument("--rows", type=int, default=20, help="rows to print without --save-to")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="shelfledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_batch_commands(commands)
+    _add_update_commands(commands)
+    _add_query_commands(commands)
     return parser
 
 

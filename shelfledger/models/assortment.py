@@ -22,6 +22,8 @@ MAX_PEER_GROUPS = 100
 # Appeal is estimated as if the product had also spent this many weeks unsold, which keeps one
 # lucky week from topping the list.
 CAUTION_WEEKS = 4
+# What sells in a single store may be a local taste.
+MIN_PEER_STORES = 2
 
 _OFFER = ["peer_group", "prod_key"]
 
@@ -53,8 +55,9 @@ def recommend_assortment(
         )
     )
     stores = materialize(stores, "store-levels")
+    appeal = _appeal(shelves.join(stores.drop("peer_group"), "store_key"))
     charts = running_totals(
-        _appeal(shelves.join(stores.drop("peer_group"), "store_key")).where("appeal > 0"),
+        appeal.where(f"appeal > 0 AND peer_stores >= {MIN_PEER_STORES}"),
         group=["peer_group"],
         order=[F.desc("appeal"), "prod_key"],
         values={"place": F.lit(1)},
@@ -80,7 +83,9 @@ def recommend_assortment(
     )
 
 
-def _shelves(sales: DataFrame, inventory: DataFrame, product: DataFrame, store: DataFrame) -> DataFrame:
+def _shelves(
+    sales: DataFrame, inventory: DataFrame, product: DataFrame, store: DataFrame
+) -> DataFrame:
     """Per listed product and store: net revenue, and the weeks with a sale or a count."""
     return (
         stack_feeds(sales, inventory)

@@ -8,7 +8,7 @@ from shelfledger.models.fitting import FEATURE_LIMIT, fit_linear
 from shelfledger.operators.calendar import in_calendar_weeks, week_numbers
 from shelfledger.operators.joins import with_attributes
 from shelfledger.operators.ledger import stack_feeds
-from shelfledger.schemas import DAYS_PER_WEEK, FACT_KEY, PAIR_KEY
+from shelfledger.schemas import DAYS_PER_WEEK, FACT_KEY, PAIR_KEY, WEEK_END_DAY
 from shelfledger.sources.workspace import materialize
 
 # How many earlier counted weeks each horizon of the forecast looks back on.
@@ -30,6 +30,7 @@ def weekly_demand(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -
             F.expr("bool_or(out_of_stock_flg <=> 1) AS had_stockout"),
             F.expr("bool_or(promotion_flg <=> true) AS promoted"),
             F.expr("datediff(max(cal_dt), min(cal_dt)) + 1 AS trading_days"),
+            F.max("day_of_wk_num").alias("last_weekday"),
             F.bool_or("is_count").alias("counted"),
         )
         .where("counted")
@@ -67,16 +68,17 @@ def backtest_forecast(demand: DataFrame, calendar: DataFrame, first_test_week: i
     """Forecast each week's units from ``first_test_week`` on, beside last week's as a yardstick.
 
     One regression, learned from earlier weeks, serves all shelves. It sees the shelf's rate of
-    sale over three horizons, how much of each was promoted or out of stock, and whether the coming
-    week is promoted. Working in logarithms makes it aim at the median, so that a bulk order does
-    not distort it.
+    sale over three horizons, how much of each was promoted or out of stock, whether the shelf fell
+    silent before last week ended, and whether the coming week is promoted. Working in logarithms
+    keeps a bulk order from distorting it, and busy shelves weigh more since their errors do.
     """
     timeline = Window.partitionBy(PAIR_KEY).orderBy("week_no")
     history = {
         "naive_units": F.lag("units").over(timeline),
         "previous_week_no": F.lag("week_no").over(timeline),
+        "fell_silent": F.lag("last_weekday").over(timeline) < WEEK_END_DAY - 1,
     }
-    features = ["promoted"]
+    features = ["promoted", "fell_silent"]
     for name, weeks in HORIZONS.items():
         before = timeline.rowsBetween(-weeks, -1)
         units, days = (F.sum(value).over(before) for value in ("net_units", "trading_days"))
@@ -97,7 +99,8 @@ def backtest_forecast(demand: DataFrame, calendar: DataFrame, first_test_week: i
     if training.isEmpty():
         log_units = F.col("month_rate")
     else:
-        log_units = fit_linear(training, "log1p(net_units)", features)
+        volume = f"exp(least(quarter_rate, {FEATURE_LIMIT}))"
+        log_units = fit_linear(training, "log1p(net_units)", features, weight=volume)
     forecast = F.greatest(F.expm1(F.least(log_units, F.lit(FEATURE_LIMIT))), F.lit(0.0))
     return examples.where(is_test).select(
         *FACT_KEY,

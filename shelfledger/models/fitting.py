@@ -1,4 +1,7 @@
-"""Thin helpers around MLlib. Fitted regressions come back as plain column expressions."""
+"""Thin helpers around MLlib. Fitted regressions come back as plain column expressions.
+
+Labels, features and weights are SQL expression text. A null feature counts as 0.
+"""
 
 from collections.abc import Sequence
 
@@ -17,10 +20,11 @@ RIDGE = 1e-4
 FEATURE_LIMIT = 50
 
 
-def fit_linear(training: DataFrame, label: str, features: Sequence[str]) -> Column:
-    """Fit least squares in one pass over non-empty ``training`` and return the prediction."""
-    estimator = LinearRegression(solver="normal", regParam=RIDGE)
-    return _linear_score(estimator.fit(_examples(training, label, features)), features)
+def fit_linear(training: DataFrame, label: str, features: Sequence[str], weight: str) -> Column:
+    """Fit weighted least squares in one pass over non-empty rows and return the prediction."""
+    estimator = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
+    examples = _examples(training, label, features).withColumn("weight", as_column(weight))
+    return _linear_score(estimator.fit(examples), features)
 
 
 def fit_probability(training: DataFrame, outcome: str, features: Sequence[str]) -> Column:
@@ -48,13 +52,13 @@ def assign_clusters(rows: DataFrame, profile: str, clusters: int, seed: int) ->
 
 
 def _bounded(expression: str) -> Column:
-    value = f"coalesce(nanvl(double({expression}), NULL), 0)"
+    value = f"nanvl(coalesce(double({expression}), 0), 0)"
     return as_column(f"greatest(-{FEATURE_LIMIT}, least({FEATURE_LIMIT}, {value}))")
 
 
 def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     vector = array_to_vector(F.array(*map(_bounded, features)))
-    return rows.select(_bounded(label).alias("label"), vector.alias("features"))
+    return rows.withColumns({"label": _bounded(label), "features": vector})
 
 
 def _linear_score(model, features: Sequence[str]) -> Column:

@@ -38,7 +38,8 @@ def seasonal_indices(
             F.expr(_per_month("sum(if(month(cal_dt) = {m}, gross_units, 0))")).alias("units"),
             F.sum("gross_units").alias("total_units"),
         )
-        .join(product.where(filled("category_name")).select("prod_key", "category_name"), "prod_key")
+        .join(product.select("prod_key", "category_name"), "prod_key")
+        .where(filled("category_name"))
     )
     products = materialize(products, "product-months")
 
@@ -64,9 +65,8 @@ def seasonal_indices(
         categories.selectExpr("*", "posexplode(indices) AS (position, index)")
         .selectExpr("*", "position + 1 AS month_no", "day_counts[position] AS day_count")
         .where("day_count > 0")
-        .select(
-            "category_name", "month_no", "day_count", ratio("index", mean_index).alias("seasonal_index")
-        )
+        .withColumn("seasonal_index", ratio("index", mean_index))
+        .select("category_name", "month_no", "day_count", "seasonal_index")
     )
 
 

@@ -13,13 +13,16 @@ from shelfledger.sources.workspace import materialize
 
 RECENT_COUNTS = 7
 
+# Near 1 when the stock lasts a day or less at the usual rate of sale, near 0 beyond a week.
+_RUNNING_LOW = "exp(-known_stock / (usual_rate + 0.1) / 3)"
+
 FEATURES = [
     "log1p(known_stock)",
     "log1p(recent_rate)",
     "log1p(usual_rate)",
-    # Days of cover, squashed so that the last few days before running out weigh the most.
-    "exp(-known_stock / (recent_rate + 0.1) / 3)",
-    "exp(-known_stock / (usual_rate + 0.1) / 3)",
+    _RUNNING_LOW,
+    f"{_RUNNING_LOW} * int(days_to_delivery <= 1)",
+    f"{_RUNNING_LOW} * int(days_to_delivery > 3)",
     "known_stock IS NULL",
     "out_share",
     "promoted",

@@ -33,26 +33,28 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``malformed`` for broken quoting or a wrong number of fields, ``invalid`` for a field that is
     no value of its type, and null for a good line. ``bad_column`` is the leftmost invalid field.
     """
-    slots = [(slot, name, sql_type) for slot, (name, sql_type) in enumerate(columns.items())]
-    bad_positions = ", ".join(
-        f"if(text_{slot} IS NOT NULL AND value_{slot} IS NULL, at_{slot}, NULL)"
-        for slot, _, _ in slots
+    # Working columns are numbered, because names from a header may hold any character.
+    slots = range(len(columns))
+    places = {f"at_{slot}": F.array_position("names", name) for slot, name in enumerate(columns)}
+    texts = [f"nullif(get(fields, int(at_{slot}) - 1), '') AS text_{slot}" for slot in slots]
+    values = {
+        f"value_{slot}": typed_value(f"text_{slot}", sql_type)
+        for slot, sql_type in enumerate(columns.values())
+    }
+    invalid_places = ", ".join(
+        f"if(text_{slot} IS NOT NULL AND value_{slot} IS NULL, at_{slot}, NULL)" for slot in slots
     )
     parsed = (
         lines.where("line_text <> ''")
-        .withColumns({"names": split_record("lower(header_text)"), "fields": split_record("line_text")})
-        .withColumns({f"at_{slot}": F.array_position("names", name) for slot, name, _ in slots})
-        .selectExpr(
-            "*",
-            *[f"nullif(get(fields, int(at_{slot}) - 1), '') AS text_{slot}" for slot, _, _ in slots],
-        )
-        .withColumns(
-            {f"value_{slot}": typed_value(f"text_{slot}", sql_type) for slot, _, sql_type in slots}
-        )
+        .withColumn("names", split_record("lower(header_text)"))
+        .withColumn("fields", split_record("line_text"))
+        .withColumns(places)
+        .selectExpr("*", *texts)
+        .withColumns(values)
         .selectExpr(
             "*",
             "(array_size(fields) = array_size(names)) <=> true AS well_formed",
-            f"get(names, int(least(NULL, {bad_positions})) - 1) AS first_invalid",
+            f"get(names, int(least(NULL, {invalid_places})) - 1) AS first_invalid",
         )
     )
     # The verdict comes out of a one-row generator. Otherwise a filter on it would be pushed below
@@ -61,7 +63,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         CASE WHEN NOT well_formed THEN 'malformed'
              WHEN first_invalid IS NOT NULL THEN 'invalid' END AS reason,
         if(well_formed, first_invalid, NULL) AS bad_column)))"""
-    record = F.struct(*[F.expr(f"value_{slot}").alias(name) for slot, name, _ in slots])
+    record = F.struct(*[F.col(f"value_{slot}").alias(name) for slot, name in enumerate(columns)])
     return parsed.select(*lines.columns, record.alias("record"), F.expr(verdict))
 
 

@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not edges.isEmpty():
-        choices = both_directions(edges).selectExpr("node", "explode(array(node, neighbour)) AS host")
+        choices = both_directions(edges).withColumn("host", F.explode(F.array("node", "neighbour")))
         lot = F.xxhash64(F.lit(len(merges)), "host")
         merge = choices.groupBy("node").agg(F.min_by("host", lot).alias("host"))
         merges.append(merge)

@@ -13,7 +13,9 @@ from shelfledger.functions.values import filled
 from shelfledger.schemas import quoted
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by the same ``keys``.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a

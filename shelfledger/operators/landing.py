@@ -52,5 +52,5 @@ def batch_status(listing: DataFrame, run_date: date | None = None) -> DataFrame:
 
 def complete_batches(listing: DataFrame) -> DataFrame:
     """The dates for which every required table has a file."""
-    tables = batch_files(listing).groupBy("batch_date").agg(F.collect_set("table_name").alias("seen"))
-    return tables.where(F.size("seen") == len(FEEDS)).select("batch_date")
+    tables = chosen_files(listing).groupBy("batch_date").count()
+    return tables.where(F.col("count") == len(FEEDS)).select("batch_date")

@@ -24,9 +24,8 @@ def merge_snapshots(dimension: DataFrame, snapshots: DataFrame) -> DataFrame:
         dimension.agg(F.max("last_seen_dt")).scalar(), snapshots.agg(F.max("snapshot_dt")).scalar()
     )
     is_newer = "latest.last_seen_dt >= coalesce(last_seen_dt, latest.last_seen_dt)"
-    updates = {
-        name: F.expr(f"if({is_newer}, latest.{name}, {name})") for name in [*TRACKED, "last_seen_dt"]
-    }
+    replaced = [*TRACKED, "last_seen_dt"]
+    updates = {name: F.expr(f"if({is_newer}, latest.{name}, {name})") for name in replaced}
     return (
         dimension.join(latest, "prod_key", "full")
         .withColumns(updates)
@@ -40,8 +39,8 @@ def product_history(snapshots: DataFrame) -> DataFrame:
 
     Absence from a snapshot ends a period even if the product returns as it was.
     """
-    dates = snapshots.select("snapshot_dt").distinct()
-    following = dates.withColumn("next_dt", F.lead("snapshot_dt").over(Window.orderBy("snapshot_dt")))
+    next_date = F.lead("snapshot_dt").over(Window.orderBy("snapshot_dt"))
+    following = snapshots.select("snapshot_dt").distinct().withColumn("next_dt", next_date)
 
     timeline = Window.partitionBy("prod_key").orderBy("snapshot_dt")
     if_unchanged = F.lag(F.struct(F.col("next_dt").alias("snapshot_dt"), *TRACKED)).over(timeline)

@@ -48,17 +48,19 @@ def stock_transfer_plan(cover: DataFrame, keep_weeks: int = 2) -> DataFrame:
 
     market = Window.partitionBy("cal_dt", "prod_key")
     queue = market.orderBy(F.desc("quantity"), "store_key")
-    line_end = F.when(F.col("gives"), F.sum(F.expr("if(gives, quantity, 0)")).over(queue)).otherwise(
-        F.sum(F.expr("if(gives, 0, quantity)")).over(queue)
-    )
+    surplus_so_far = F.sum(F.expr("if(gives, quantity, 0)")).over(queue)
+    need_so_far = F.sum(F.expr("if(gives, 0, quantity)")).over(queue)
+
     backwards = market.orderBy(F.desc("line_end"), "gives")
+    giver = F.last(F.expr("if(gives, store_key, NULL)"), ignorenulls=True).over(backwards)
+    receiver = F.last(F.expr("if(gives, NULL, store_key)"), ignorenulls=True).over(backwards)
     return (
-        offers.withColumn("line_end", line_end)
+        offers.withColumn("line_end", F.when(F.col("gives"), surplus_so_far).otherwise(need_so_far))
         .select(
             "cal_dt",
             "prod_key",
-            F.last(F.expr("if(gives, store_key, NULL)"), True).over(backwards).alias("from_store_key"),
-            F.last(F.expr("if(gives, NULL, store_key)"), True).over(backwards).alias("to_store_key"),
+            giver.alias("from_store_key"),
+            receiver.alias("to_store_key"),
             (F.col("line_end") - F.lead("line_end", 1, 0.0).over(backwards)).alias("transfer_qty"),
         )
         .where(filled("from_store_key", "to_store_key") & F.expr("transfer_qty > 0"))
@@ -68,7 +70,8 @@ def stock_transfer_plan(cover: DataFrame, keep_weeks: int = 2) -> DataFrame:
 def delivery_reliability(inventory: DataFrame) -> DataFrame:
     """Per store and month due: promised deliveries, and those still open on or after their date."""
     deliveries = (
-        inventory.where(is_positive("inventory_on_order_qty") & filled(*DAY_KEY, "next_delivery_dt"))
+        inventory.where(filled(*DAY_KEY, "next_delivery_dt"))
+        .where(is_positive("inventory_on_order_qty"))
         .groupBy(*PAIR_KEY, "next_delivery_dt")
         .agg(
             F.expr(

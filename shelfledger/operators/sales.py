@@ -179,17 +179,21 @@ def store_sales_anomalies(
 
 def sales_by_category_as_sold(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Monthly revenue and list value under the category and price in force on the day of sale."""
-    lines = sales.where(filled("trans_dt")).select("prod_key", "trans_dt", "sales_qty", "sales_amt")
+    lines = (
+        sales.where(filled("trans_dt"))
+        .groupBy("prod_key", "trans_dt", "sales_qty")
+        .agg(F.count("*").alias("lines"), F.sum("sales_amt").alias("sales_amt"))
+    )
     versions = snapshots.select("prod_key", "snapshot_dt", "category_name", "list_price")
-    # Decimal arithmetic rounds half cents the same way on every line.
-    list_value = "round(try_cast(sales_qty AS decimal(19, 6)) * list_price, 2)"
+    # In decimals, half a cent goes the same way on every line.
+    line_value = "round(try_cast(sales_qty AS decimal(19, 6)) * list_price, 2)"
     return (
         as_of_join(lines, versions, "prod_key", "trans_dt", "snapshot_dt")
         .groupBy(month_start("trans_dt"), "category_name")
         .agg(
-            F.count("*").alias("line_count"),
-            F.expr("count_if(snapshot_dt IS NULL) AS unmatched_lines"),
+            F.sum("lines").alias("line_count"),
+            F.expr("sum(if(snapshot_dt IS NULL, lines, 0)) AS unmatched_lines"),
             money_sum("sales_amt").alias("sales_amt"),
-            money_sum(list_value).alias("list_value"),
+            money_sum(f"{line_value} * lines").alias("list_value"),
         )
     )

@@ -57,9 +57,8 @@ def supply_quantiles(fact: DataFrame, product: DataFrame, accuracy: int = 1000)
             F.count("*").alias("value_count"),
             F.percentile_approx("weeks", [0.1, 0.5, 0.9], accuracy).alias("points"),
         )
-        .selectExpr(
-            "category_name", "value_count", "points[0] AS p10", "points[1] AS p50", "points[2] AS p90"
-        )
+        .selectExpr("*", "points[0] AS p10", "points[1] AS p50", "points[2] AS p90")
+        .drop("points")
     )
 
 
@@ -69,7 +68,8 @@ def column_profile(rows: DataFrame, names: Sequence[str], accuracy: int = 4000)
     for name in names:
         value = F.expr(f"nanvl(double({quoted(name)}), NULL)")
         points = F.percentile_approx(value, [0.5, 0.99], accuracy)
-        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
+        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
+        distinct = F.hll_sketch_agg(fingerprint, DISTINCT_PRECISION)
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),

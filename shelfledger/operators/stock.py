@@ -184,7 +184,7 @@ def dead_stock(sales: DataFrame, inventory: DataFrame, min_idle_days: int = 56)
             "array_max(filter(sale_days, day -> day <= last_count.cal_dt)) AS last_sale_dt",
             "first_counted_dt",
         )
-        .withColumn("idle_days", F.datediff("counted_dt", F.coalesce("last_sale_dt", "first_counted_dt")))
+        .selectExpr("*", "datediff(counted_dt, nvl(last_sale_dt, first_counted_dt)) AS idle_days")
         .where(F.col("idle_days") >= min_idle_days)
         .drop("first_counted_dt")
     )

@@ -12,7 +12,9 @@ from shelfledger.schemas import FACT_KEY
 VIEW_DECIMALS = 5
 
 
-def fact_with_geography(fact: DataFrame, store: DataFrame, country_prefix: str = "US-") -> DataFrame:
+def fact_with_geography(
+    fact: DataFrame, store: DataFrame, country_prefix: str = "US-"
+) -> DataFrame:
     """Each fact row's revenue and stock-out days with the state code of its store."""
     return with_attributes(fact, store, "store_key", "prov_state_cd").select(
         *FACT_KEY, "total_sales_amt", "no_stock_instances", state_code(country_prefix)

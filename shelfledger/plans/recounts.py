@@ -61,6 +61,5 @@ class StoredCounts:
                         old_versions, new_versions) AS versions_by_increment""",
         )
         versions = "aggregate(map_values(versions_by_increment), 0L, (all, n) -> all + n)"
-        self._table.replace_partitions(
-            merged.select("*", "winner.*", F.expr(versions).alias("versions"), month_start("cal_dt"))
-        )
+        rows = merged.select("*", "winner.*", month_start("cal_dt"))
+        self._table.replace_partitions(rows.withColumn("versions", F.expr(versions)))

@@ -52,8 +52,9 @@ class StoredFact:
         self, sales: DataFrame, inventory: DataFrame, start: date, end: date | None = None
     ) -> None:
         """Merge the rows loaded since ``start``, as if nothing had been loaded from ``end`` on."""
-        new, known = loaded_between(start, end), loaded_between(None, end)
-        self.merge(sales.where(new), inventory.where(new), sales.where(known), inventory.where(known))
+        is_known, is_new = loaded_between(None, end), loaded_between(start, None)
+        sales, inventory = sales.where(is_known), inventory.where(is_known)
+        self.merge(sales.where(is_new), inventory.where(is_new), sales, inventory)
 
     def backfill(
         self, sales: DataFrame, inventory: DataFrame, first_week: int, last_week: int

@@ -236,7 +236,9 @@ FROM days LEFT JOIN weeks USING (store_key) GROUP BY ALL
 """
 
 
-def inventory_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def inventory_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Split the stock counts into a clean and a quarantine table, and list the latter."""
     inventory = RetailTables(spark, data_dir).inventory
     stored = quarantine_counts(inventory, output_path(spark, output, "counts"))
@@ -247,7 +249,8 @@ def inventory_quarantine(spark: SparkSession, data_dir: str, output: str | None
 
 INVENTORY_QUARANTINE_SQL = """
 WITH counts AS (
-  SELECT *, if(isnan(inventory_on_hand_qty), NULL, inventory_on_hand_qty) AS stock, out_of_stock_flg AS flag,
+  SELECT *, if(isnan(inventory_on_hand_qty), NULL, inventory_on_hand_qty) AS stock,
+         out_of_stock_flg AS flag,
          cal_dt IS NULL OR prod_key IS NULL OR store_key IS NULL AS keyless,
          count(*) OVER (PARTITION BY cal_dt, prod_key, store_key) AS copies
   FROM inventory

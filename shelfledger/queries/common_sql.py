@@ -58,8 +58,8 @@ fact AS (
 # Both feeds with whole keys and without NaN, and one row per counted day.
 COUNTED_DAYS = """
 lines AS (
-  SELECT * REPLACE (if(isnan(sales_qty), NULL, sales_qty) AS sales_qty), trans_dt AS cal_dt FROM sales_txn
-  WHERE trans_dt IS NOT NULL AND prod_key IS NOT NULL AND store_key IS NOT NULL
+  SELECT * REPLACE (if(isnan(sales_qty), NULL, sales_qty) AS sales_qty), trans_dt AS cal_dt
+  FROM sales_txn WHERE trans_dt IS NOT NULL AND prod_key IS NOT NULL AND store_key IS NOT NULL
 ),
 counts AS (
   SELECT *, if(isnan(inventory_on_hand_qty), NULL, inventory_on_hand_qty) AS on_hand FROM inventory
@@ -70,7 +70,8 @@ counted_days AS (
          coalesce(revenue, 0) AS revenue
   FROM (
     SELECT cal_dt, prod_key, store_key, min(on_hand) AS stock,
-           coalesce(max(if(isnan(inventory_on_order_qty), NULL, inventory_on_order_qty)), 0) AS on_order,
+           coalesce(max(if(isnan(inventory_on_order_qty), NULL, inventory_on_order_qty)), 0)
+             AS on_order,
            coalesce(max(if(isnan(waste_qty), NULL, waste_qty)), 0) AS waste,
            coalesce(bool_or(out_of_stock_flg = 1), false) AS is_out,
            coalesce(bool_or(promotion_flg), false) AS promoted
@@ -128,10 +129,9 @@ def typed(text: str, sql_type: str) -> str:
 
 def good_lines(feed: str) -> str:
     """A query on ``SPLIT_LINES`` for the batch date and typed columns of a feed's good lines."""
-    fields = {name: f"nullif(fields[list_position(names, '{name}')], '')" for name in FEED_COLUMNS[feed]}
-    values = {name: typed(fields[name], sql_type) for name, sql_type in FEED_COLUMNS[feed].items()}
-    columns = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    valid = " AND ".join(f"({fields[name]} IS NULL OR {values[name]} IS NOT NULL)" for name in values)
-    return f"""
-      SELECT batch_date, {columns} FROM split_lines
-      WHERE table_name = '{feed}' AND line_text <> '' AND len(fields) = len(names) AND {valid}"""
+    columns, checks = [], [f"table_name = '{feed}'", "line_text <> ''", "len(fields) = len(names)"]
+    for name, sql_type in FEED_COLUMNS[feed].items():
+        field = f"nullif(fields[list_position(names, '{name}')], '')"
+        columns.append(f"{typed(field, sql_type)} AS {name}")
+        checks.append(f"({field} IS NULL OR {name} IS NOT NULL)")
+    return f"SELECT batch_date, {', '.join(columns)} FROM split_lines WHERE {' AND '.join(checks)}"

@@ -101,7 +101,8 @@ INVENTORY_RECOUNT_UPSERT_SQL = """
 WITH counts AS (
   SELECT cal_dt, prod_key, store_key,
          if(isnan(inventory_on_hand_qty), NULL, inventory_on_hand_qty) AS inventory_on_hand_qty,
-         if(isnan(inventory_on_order_qty), NULL, inventory_on_order_qty) AS inventory_on_order_qty, out_of_stock_flg, load_dt,
+         if(isnan(inventory_on_order_qty), NULL, inventory_on_order_qty) AS inventory_on_order_qty,
+         out_of_stock_flg, load_dt,
          count(*) OVER (PARTITION BY cal_dt, prod_key, store_key) AS versions
   FROM inventory WHERE cal_dt IS NOT NULL AND prod_key IS NOT NULL AND store_key IS NOT NULL
 )

@@ -42,7 +42,8 @@ VALUE_DOMAINS_SQL = " UNION ALL ".join(
 def weekday_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the calendar gives each weekday number, to confirm that 6 is Saturday."""
     calendar = RetailTables(spark, data_dir).read("calendar_dim")
-    labels = profiling.code_labels(calendar, "day_of_wk_num", "day_of_wk_desc", range(DAYS_PER_WEEK))
+    weekdays = range(DAYS_PER_WEEK)
+    labels = profiling.code_labels(calendar, "day_of_wk_num", "day_of_wk_desc", weekdays)
     return labels.withColumnRenamed("row_count", "day_count")
 
 

@@ -15,7 +15,8 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 STOCKOUT_EPISODES_SQL = f"""
 WITH {COUNTED_DAYS},
 out_days AS (
-  SELECT *, cal_dt - row_number() OVER (PARTITION BY prod_key, store_key ORDER BY cal_dt)::INT AS run
+  SELECT *,
+         cal_dt - row_number() OVER (PARTITION BY prod_key, store_key ORDER BY cal_dt)::INT AS run
   FROM counted_days WHERE is_out
 ),
 episodes AS (
@@ -139,7 +140,8 @@ sides AS (
   SELECT *, false, weekly_demand - stock FROM cover
 ),
 queues AS (
-  SELECT *, sum(qty) OVER (PARTITION BY cal_dt, prod_key, gives ORDER BY qty DESC, store_key) AS upto
+  SELECT *,
+         sum(qty) OVER (PARTITION BY cal_dt, prod_key, gives ORDER BY qty DESC, store_key) AS upto
   FROM sides WHERE qty > 0
 )
 SELECT cal_dt, prod_key, g.store_key AS from_store_key, r.store_key AS to_store_key,
@@ -241,7 +243,9 @@ DELIVERY_RELIABILITY_SQL = f"""
 WITH {COUNTED_DAYS},
 promised AS (
   SELECT prod_key, store_key, next_delivery_dt AS due, max(cal_dt) AS last_open
-  FROM counts WHERE if(isnan(inventory_on_order_qty), NULL, inventory_on_order_qty) > 0 AND next_delivery_dt IS NOT NULL
+  FROM counts
+  WHERE inventory_on_order_qty > 0 AND NOT isnan(inventory_on_order_qty)
+    AND next_delivery_dt IS NOT NULL
   GROUP BY ALL
 )
 SELECT store_key, date_trunc('month', due)::DATE AS month_start, count(*) AS deliveries,

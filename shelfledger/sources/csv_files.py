@@ -96,7 +96,10 @@ def read_validated(
         columns = {**columns, **{name: "string" for name in named if name not in columns}}
     files = small_table(
         spark,
-        [(filesystem.as_uri(spark, file), snapshot_of[file], header_of[file]) for file in header_of],
+        [
+            (filesystem.as_uri(spark, file), snapshot, header_of[file])
+            for file, snapshot in snapshot_of.items()
+        ],
         dict.fromkeys(["file_uri", "file_name", "header_text"], "string"),
     )
     lines = (

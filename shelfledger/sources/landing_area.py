@@ -35,23 +35,24 @@ class LandingArea:
         side_by_side(self.spark, lambda name: write_csv(tables[name], manifest[name]), tables)
         return manifest
 
-    def listing(self) -> DataFrame:
+    def listing(self, name_part: str = "") -> DataFrame:
         """``file_path`` (relative to the root), ``size_bytes`` and ``modified_at`` of all entries.
 
         A snapshot that is a folder is listed as one file once it has its success marker. Until
         then it is listed as a folder, with a trailing slash, and counts as not landed.
+        Snapshots whose name lacks ``name_part`` are left out without being looked into.
         """
-        entries = list(self._walk(DATA_FOLDER))
+        entries = list(self._walk(DATA_FOLDER, name_part))
         return small_table(self.spark, entries, TABLE_COLUMNS["landing_files"])
 
     def manifest(self, run_date: date) -> dict[str, str]:
         """The location of each table that has landed for ``run_date``."""
-        files = chosen_files(self.listing()).where(F.col("batch_date") == run_date)
+        files = chosen_files(self.listing(f"_{run_date.isoformat()}."))
         return {row.table_name: self._locate(row.file_path) for row in files.collect()}
 
     def snapshots(self, table: str) -> dict[date, str]:
         """The location of one table's snapshot for each date on which it has landed."""
-        files = chosen_files(self.listing()).where(F.col("table_name") == table)
+        files = chosen_files(self.listing(f"{table}_"))
         return {row.batch_date: self._locate(row.file_path) for row in files.collect()}
 
     def newest_complete_date(self) -> date | None:
@@ -61,13 +62,15 @@ class LandingArea:
     def _locate(self, file_path: str) -> str:
         return filesystem.join(self.root, file_path)
 
-    def _walk(self, folder: str) -> Iterator[tuple]:
+    def _walk(self, folder: str, name_part: str) -> Iterator[tuple]:
         for entry in filesystem.list_folder(self.spark, self._locate(folder)):
             path = f"{folder}/{entry.name}"
-            if not entry.is_folder:
+            if entry.is_folder and not entry.name.endswith(".csv"):
+                yield from self._walk(path, name_part)
+            elif name_part not in entry.name:
+                continue
+            elif not entry.is_folder:
                 yield path, entry.size_bytes, entry.modified_at
-            elif not entry.name.endswith(".csv"):
-                yield from self._walk(path)
             elif filesystem.is_complete(self.spark, entry.path):
                 yield path, filesystem.total_size(self.spark, entry.path), entry.modified_at
             else:

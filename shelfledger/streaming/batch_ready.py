@@ -23,7 +23,7 @@ _COLUMNS = {
 
 def ready_batches(listing: DataFrame, scheduled_hour: int = SCHEDULED_HOUR) -> DataFrame:
     """Per complete batch: when it became ready, which table came last, and if that was in time."""
-    arrivals = [f"min(modified_at) FILTER (WHERE table_name = '{feed}') AS {feed}" for feed in FEEDS]
+    arrivals = [f"min(if(table_name = '{feed}', modified_at, NULL)) AS {feed}" for feed in FEEDS]
     last_table = " ".join(f"WHEN {feed} THEN '{feed}'" for feed in sorted(FEEDS))
     deadline = f"CAST(batch_date AS timestamp_ntz) + INTERVAL {scheduled_hour} HOURS"
     return (

@@ -1,7 +1,6 @@
 """What all streaming jobs share: their source, their folder and how they are triggered."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery

@@ -90,7 +90,8 @@ class StockoutAlertStream(StreamingJob):
         with cached(follow_flags(status, batch)) as readings:
             alerts = readings.where(filled("alert_type")).select(*ALERT_COLUMNS)
             status = readings.where("is_status").select(*STATUS_COLUMNS)
-            write_tables({f"alerts/batch_no={batch_no}": alerts, _status(batch_no): status}, self.root)
+            tables = {f"alerts/batch_no={batch_no}": alerts, _status(batch_no): status}
+            write_tables(tables, self.root)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

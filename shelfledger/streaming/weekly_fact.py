@@ -36,9 +36,10 @@ class WeeklyFactStream(StreamingJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Record one batch in the history and merge it into the fact."""
         lines = batch.where("NOT is_count").withColumnRenamed("cal_dt", "trans_dt")
+        counts = batch.where("is_count").select(*DAY_KEY, *COUNTED_VALUES)
         arrived = {
             f"sales/batch_no={batch_no}": daily_sales(lines),
-            f"counts/batch_no={batch_no}": batch.where("is_count").select(*DAY_KEY, *COUNTED_VALUES),
+            f"counts/batch_no={batch_no}": counts,
         }
         new_sales, new_counts = write_tables(arrived, self.path("history")).values()
         self._fact.merge(

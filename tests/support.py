@@ -116,8 +116,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _sorted(rows: pa.Table) -> pa.Table:
-    exact = [f'"{field.name}"' for field in rows.schema if not pa.types.is_floating(field.type)]
-    close = [f'round("{field.name}", 6)' for field in rows.schema if pa.types.is_floating(field.type)]
+    doubles = [field.name for field in rows.schema if pa.types.is_floating(field.type)]
+    exact = [f'"{name}"' for name in rows.schema.names if name not in doubles]
+    close = [f'round("{name}", 6)' for name in doubles]
     return duckdb.connect().from_arrow(rows).order(", ".join(exact + close)).to_arrow_table()
 
 

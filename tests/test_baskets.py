@@ -17,7 +17,9 @@ def baskets():
     chance = random.Random(5)
     mixed = [chance.sample(range(14), chance.randint(1, 7)) for _ in range(90)]
     # Products 20 and 21 meet only in wide baskets; 22 and 23 fall one basket short there.
-    wide = [[20, 21, *([22, 23] if n else []), *range(100 * n + 100, 100 * n + 106)] for n in range(6)]
+    wide = [[20, 21, *range(start, start + 6)] for start in range(100, 700, 100)]
+    for basket in wide[1:]:
+        basket += [22, 23]
     return [*mixed, *wide, [22], [23], [None], [3, 3, None]]
 
 

@@ -94,7 +94,7 @@ def test_compressed_files_are_read(spark, tmp_path):
     "second_part",
     ["store_key,store_name\nn/a,B\n", "store_key,store_name\n2\n", "store_name,store_key\n3,2\n"],
 )
-def test_typed_read_fails_on_a_bad_value_a_short_line_or_another_header(spark, landing, second_part):
+def test_typed_read_fails_on_bad_values_short_lines_and_other_headers(spark, landing, second_part):
     land_text(landing.root, "store.csv/1.csv", "store_key,store_name\n1,A\n")
     land_text(landing.root, "store.csv/2.csv", second_part)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -49,7 +49,10 @@ def test_distinct_rollup(spark, any_tables):
 
 def test_summaries_stay_small_when_a_store_week_is_large(spark, example):
     sales = spark.range(600_000).selectExpr(
-        "id AS trans_id", "id % 70000 AS prod_key", "1L AS store_key", "DATE '2024-01-22' AS trans_dt"
+        "id AS trans_id",
+        "id % 70000 AS prod_key",
+        "1L AS store_key",
+        "DATE '2024-01-22' AS trans_dt",
     )
     summaries = store_week_summaries(sales, example.calendar)
     assert len(summaries.first().receipts) < 17_000
@@ -105,7 +108,8 @@ def test_best_sellers(spark, any_tables):
         """SELECT store_key, prod_key, count(*), sum(count(*)) OVER (PARTITION BY store_key)
            FROM sales_txn WHERE store_key IS NOT NULL AND prod_key IS NOT NULL GROUP BY 1, 2"""
     )
-    found = {row[:2]: row for row in estimates.approx_best_sellers(spark, any_tables.folder).collect()}
+    reported = estimates.approx_best_sellers(spark, any_tables.folder).collect()
+    found = {(row.store_key, row.prod_key): row for row in reported}
     for store, product, lines, store_lines in exact.fetchall():
         row = found.pop((store, product), None)
         if row is None:
@@ -132,7 +136,8 @@ def test_extract_holds_all_rows_of_a_tenth_of_each_stores_pairs(spark, any_table
         FROM (FROM sales_txn UNION ALL BY NAME FROM inventory)
         WHERE prod_key IS NOT NULL AND store_key IS NOT NULL GROUP BY 1, 2"""
     assert_matches_sql(pairs.drop("sampled"), all_pairs, any_tables.folder)
-    for _, total, drawn in pairs.groupBy("store_key").agg(F.count("*"), F.count_if("sampled")).collect():
+    per_store = pairs.groupBy("store_key").agg(F.count("*"), F.count_if("sampled"))
+    for _, total, drawn in per_store.collect():
         assert drawn == math.ceil(total / 10)
     chosen = pairs.where("sampled").select(PAIR_KEY)
     for name, rows in [("sales", any_tables.sales), ("inventory", any_tables.inventory)]:

@@ -48,11 +48,10 @@ def test_forecast_covers_every_cell_with_a_usable_number(spark, any_tables):
 
 
 def test_forecast_beats_repeating_last_week(spark, realistic):
-    model_error, naive_error = (
-        models.weekly_demand_forecast(spark, realistic.folder)
-        .selectExpr("sum(abs(forecast_units - actual_units))", "sum(abs(naive_units - actual_units))")
-        .first()
-    )
+    forecast = models.weekly_demand_forecast(spark, realistic.folder)
+    model_error, naive_error = forecast.selectExpr(
+        "sum(abs(forecast_units - actual_units))", "sum(abs(naive_units - actual_units))"
+    ).first()
     assert model_error <= 0.95 * naive_error
 
 
@@ -165,14 +164,16 @@ def test_advice_finds_the_held_out_product_that_suits_the_kind_of_store(spark, e
             if product not in (first_gap, first_gap + 1):
                 for week in range(20):
                     amount = f"{rate * chance.uniform(0.8, 1.2):.2f}"
-                    lines.append((store, product, day("2024-01-01") + timedelta(weeks=week), amount))
+                    monday = day("2024-01-01") + timedelta(weeks=week)
+                    lines.append((store, product, monday, amount))
             elif product % 2 == store % 2:
                 held_out[store] = (product, pytest.approx(rate, rel=0.15))
 
+    categories = [(product, str(product % 2)) for product in range(12)]
     advice = recommend_assortment(
         table(spark, "sales_txn", "store_key prod_key trans_dt sales_amt", *lines),
         empty.inventory,
-        spark.range(12).selectExpr("id AS prod_key", "'' AS prod_name", "string(id % 2) AS category_name"),
+        table(spark, "product_dim", "prod_key category_name", *categories),
         spark.range(24).toDF("store_key"),
         count=1,
     )

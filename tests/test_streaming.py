@@ -1,4 +1,4 @@
-"""Streaming jobs end with the batch answer, across restarts and a batch that is handed over twice."""
+"""Streaming jobs end with the batch answer, across restarts and repeated batches."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -91,7 +91,8 @@ def test_late_count_never_replaces_a_newer_one(spark, awkward, tmp_path):
             (row.cal_dt, row.load_dt, row.inventory_on_hand_qty)
         )
     stored = run_with_a_crash(CurrentStockStream(spark, str(tmp_path)), awkward, IN_ANY_ORDER)
-    assert rows_of(stored) == sorted((*pair, *max(seen), len(seen)) for pair, seen in counts.items())
+    expected = [(*pair, *max(seen), len(seen)) for pair, seen in counts.items()]
+    assert rows_of(stored) == sorted(expected)
 
 
 def test_alerts_follow_the_flag_through_accepted_counts(spark, awkward, tmp_path):
