@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.landing import batch_status
 from shelfledger.operators.profiling import key_types
+from shelfledger.operators.views import fact_with_geography, fact_with_month
 from shelfledger.plans import refresh
 from shelfledger.plans.loads import load_sales
 from shelfledger.plans.product_dimension import StoredProducts
@@ -142,10 +143,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer SQL over the published fact, calendar, product and store."""
+    """Answer SQL over the four published tables, fact_with_geography and fact_with_month."""
     warehouse = _warehouse(spark, args)
     warehouse.register(name for name in refresh.PUBLISHED_TABLES if not warehouse.has_table(name))
-    _deliver(warehouse.sql(args.text), args)
+    fact = warehouse.table("fact")
+    answer = warehouse.sql(
+        args.text,
+        fact_with_geography=fact_with_geography(fact, warehouse.table("store")),
+        fact_with_month=fact_with_month(fact, warehouse.table("calendar")),
+    )
+    _deliver(answer, args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled
 from shelfledger.models.fitting import assign_clusters
-from shelfledger.operators.joins import lookup, with_attributes
+from shelfledger.operators.joins import lookup, spread, with_attributes
 from shelfledger.operators.ledger import stack_feeds
 from shelfledger.operators.ranking import running_totals, top_per_group
 from shelfledger.schemas import PAIR_KEY
@@ -66,7 +66,8 @@ def recommend_assortment(
     # A group's stores all rank products alike. A store that carries n of them therefore finds its
     # best new ones within the first n + count places, and need not be paired with the rest.
     shortlist = (
-        stores.selectExpr("*", f"explode(sequence(1L, carried + {count})) AS running_place")
+        spread(stores, "store_key")
+        .selectExpr("*", f"explode(sequence(1L, carried + {count})) AS running_place")
         .join(charts, ["peer_group", "running_place"])
         .join(shelves.select(PAIR_KEY), PAIR_KEY, "left_anti")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled
 from shelfledger.operators.graph import both_directions, connected_components
-from shelfledger.operators.joins import lookup
+from shelfledger.operators.joins import lookup, spread
 from shelfledger.operators.ranking import top_per_group
 from shelfledger.sources.workspace import materialize
 
@@ -185,7 +185,8 @@ def _wide_only_pairs(wide: DataFrame, reach: DataFrame, min_baskets: int) -> Dat
     highs = rest.selectExpr(
         "basket", "stem", "item AS high", f"explode(sequence(0L, {last_lane})) AS lane"
     )
-    return lows.join(highs, ["basket", "stem", "lane"]).where("low < high").select(_PAIR)
+    lane = ["basket", "stem", "lane"]
+    return spread(lows, *lane).join(spread(highs, *lane), lane).where("low < high").select(_PAIR)
 
 
 def _with_lift(sets: DataFrame, contents: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ def on_weekday(rows: DataFrame, day: int = WEEK_END_DAY) -> DataFrame:
 
 
 def week_numbers(calendar: DataFrame) -> DataFrame:
-    """Number the weeks from 1 as ``week_no``, so that distances hold across year ends."""
+    """Number the weeks from 1 as ``week_no``, so that distances hold across year ends.
+
+    The window is not partitioned, which is fine for 53 rows a year.
+    """
     weeks = calendar.select("yr_wk_num").where(filled("yr_wk_num")).distinct()
     return weeks.withColumn("week_no", F.row_number().over(Window.orderBy("yr_wk_num")))

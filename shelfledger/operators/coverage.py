@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled, ratio
 from shelfledger.operators.calendar import in_calendar_weeks
+from shelfledger.operators.joins import spread, task_count
 from shelfledger.schemas import FACT_KEY, PAIR_KEY
 
 
@@ -38,16 +39,14 @@ def key_grid(
 ) -> DataFrame:
     """Every combination of week, product and store, with ``has_fact`` where stock was counted.
 
-    The result is as large as the three dimensions multiplied, so prefer ``grid_coverage`` when
-    the share is enough. Products are dealt into lanes that each meet the stores, which spreads
-    the work evenly. Weeks are expanded last, so the full grid is never shuffled.
+    The result is the Cartesian product of three dimensions, each with one row per key, so prefer
+    ``grid_coverage`` when the share is enough. Products are dealt into lanes that each meet the
+    stores, which spreads the work. Weeks are expanded last, so the full grid is never shuffled.
     """
-    lanes = int(product.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    products = product.select("prod_key").distinct()
-    stores = store.select("store_key").distinct()
-    pairs = products.selectExpr("prod_key", f"pmod(hash(prod_key), {lanes}) AS lane").join(
-        stores.selectExpr("store_key", f"explode(sequence(0, {lanes - 1})) AS lane"), "lane"
-    )
+    lanes = task_count(product)
+    products = product.selectExpr("prod_key", f"pmod(hash(prod_key), {lanes}) AS lane")
+    stores = store.selectExpr("store_key", f"explode(sequence(0, {lanes - 1})) AS lane")
+    pairs = spread(products, "lane").join(stores, "lane")
     counted_weeks = (
         in_calendar_weeks(inventory.where(filled(*PAIR_KEY)), calendar)
         .select(FACT_KEY)
@@ -57,7 +56,7 @@ def key_grid(
     )
     weeks = calendar.agg(F.collect_set(F.struct("yr_wk_num"))).scalar()
     return (
-        pairs.repartition(lanes, *PAIR_KEY)
+        spread(pairs, *PAIR_KEY)
         .join(counted_weeks, PAIR_KEY, "left")
         .withColumn("weeks", weeks)
         .select(F.inline("weeks"), *PAIR_KEY, "counted_weeks")

@@ -65,6 +65,19 @@ def as_of_join(
     return rows.join(resolved, [key, row_date], "left")
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all tasks before a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would leave a small table's large output to one task.
+    """
+    return rows.repartition(task_count(rows), *keys)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Count a table and mark it for broadcast if it has at most ``max_rows`` rows."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,15 +70,19 @@ class Warehouse:
         """Scan a registered table by its qualified name."""
         return self.spark.table(self.qualified(name))
 
-    def sql(self, text: str) -> DataFrame:
-        """Answer SQL in which the warehouse's tables go by their plain names."""
+    def sql(self, text: str, **views: DataFrame) -> DataFrame:
+        """Answer SQL in which the warehouse's tables, and any ``views``, go by plain names.
+
+        The session's current database and its own views are as before when this returns.
+        """
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quoted(self.database))
-        try:
+        with ExitStack() as restore:
+            restore.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
+            catalog.setCurrentDatabase(quoted(self.database))
+            for name, rows in views.items():
+                rows.createTempView(name)
+                restore.callback(catalog.dropTempView, name)
             return self.spark.sql(text)
-        finally:
-            catalog.setCurrentDatabase(previous)
 
     def _register(self, name: str) -> None:
         catalog, table = self.spark.catalog, self.qualified(name)

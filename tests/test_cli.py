@@ -31,6 +31,8 @@ def test_a_day_from_staging_to_sql(example, landing, warehouse, capsys):
 
     assert run("sql", "SELECT sum(total_sales_amt) FROM fact", **target) == 0
     assert "215.00" in capsys.readouterr().out
+    assert run("sql", "SELECT max(state_code) FROM fact_with_geography", **target) == 0
+    assert "US-NY" in capsys.readouterr().out
 
 
 def test_other_ways_to_load_a_batch(spark, example, landing, warehouse, tmp_path):

@@ -148,7 +148,9 @@ def test_a_managed_table_is_never_replaced(example, warehouse):
     assert_same_rows(warehouse.table("store"), example.product)
 
 
-def test_sql_uses_plain_names_and_restores_the_current_database(spark, example, warehouse):
+def test_sql_uses_plain_names_and_leaves_the_session_as_it_was(spark, example, warehouse):
     warehouse.publish({"store": example.store})
-    assert rows_of(warehouse.sql("SELECT count(prov_state_cd) AS n FROM store")) == [(2,)]
+    question = "SELECT count(*) FROM store JOIN sold USING (store_key)"
+    assert rows_of(warehouse.sql(question, sold=example.sales)) == [(7,)]
     assert spark.catalog.currentDatabase() == "default"
+    assert not spark.catalog.tableExists("sold")
