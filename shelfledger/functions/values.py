@@ -3,8 +3,6 @@
 Arguments are columns or SQL expression text. Nothing here depends on the session's ANSI mode.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
@@ -59,12 +57,6 @@ def month_start(name: str) -> Column:
     return F.trunc(name, "month").alias("month_start")
 
 
-def loaded_between(start: date | None, end: date | None) -> Column:
-    """True for rows loaded on or after ``start`` and before ``end``; None leaves a side open."""
-    after_start = F.lit(True) if start is None else F.col("load_dt") >= start
-    return after_start if end is None else after_start & (F.col("load_dt") < end)
-
-
 def is_missing(field: StructField) -> Column:
     """True for null, for a NaN number and for text that reads NaN. Empty text is a value."""
     name = quoted(field.name)

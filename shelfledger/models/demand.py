@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.values import filled, is_positive, sum_or_zero, without_nan
+from shelfledger.functions.values import filled, is_positive, ratio, sum_or_zero, without_nan
 from shelfledger.models.fitting import FEATURE_LIMIT, fit_linear
 from shelfledger.operators.calendar import in_calendar_weeks, week_numbers
 from shelfledger.operators.joins import with_attributes
@@ -13,6 +13,10 @@ from shelfledger.sources.workspace import materialize
 
 # How many earlier counted weeks each horizon of the forecast looks back on.
 HORIZONS = {"last": 1, "month": 4, "quarter": 13}
+# The limits between demand patterns (Syntetos, Boylan and Croston, 2005): mean weeks from sale to
+# sale, and the squared coefficient of variation of the amounts sold.
+REGULAR_INTERVAL = 1.32
+STEADY_VARIATION = 0.49
 # With less price variation than this, a slope would only fit rounding noise.
 MIN_PRICE_VARIATION = 1e-6
 
@@ -64,6 +68,31 @@ def smoothed_demand(demand: DataFrame, weight: float = 0.3) -> DataFrame:
     )
 
 
+def demand_patterns(demand: DataFrame) -> DataFrame:
+    """Class each shelf by how often it sells and how much the amounts vary, in in-stock weeks.
+
+    Smooth demand can be forecast; intermittent and lumpy demand is better served by a buffer.
+    """
+    return (
+        demand.where("NOT had_stockout")
+        .selectExpr(*PAIR_KEY, "if(units > 0, units, NULL) AS sold")
+        .groupBy(PAIR_KEY)
+        .agg(
+            F.count("*").alias("weeks"),
+            ratio("count(*)", "count(sold)").alias("weeks_per_sale"),
+            ratio("var_pop(sold)", "avg(sold) * avg(sold)").alias("size_variation"),
+        )
+        .selectExpr(
+            "*",
+            f"""CASE WHEN weeks_per_sale IS NULL THEN 'none'
+                WHEN weeks_per_sale < {REGULAR_INTERVAL}
+                  THEN if(size_variation < {STEADY_VARIATION}, 'smooth', 'erratic')
+                ELSE if(size_variation < {STEADY_VARIATION}, 'intermittent', 'lumpy')
+                END AS pattern""",
+        )
+    )
+
+
 def backtest_forecast(demand: DataFrame, calendar: DataFrame, first_test_week: int) -> DataFrame:
     """Forecast each week's units from ``first_test_week`` on, beside last week's as a yardstick.
 

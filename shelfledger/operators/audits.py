@@ -16,6 +16,7 @@ from shelfledger.operators.ledger import day_ledger, product_days, stack_feeds
 from shelfledger.schemas import (
     DAY_KEY,
     FACT_KEY,
+    FEED_COLUMNS,
     PAIR_KEY,
     SALES_DAY_KEY,
     SALES_MEASURES,
@@ -285,3 +286,35 @@ def fact_restatements(sales: DataFrame, inventory: DataFrame, calendar: DataFram
         .where("first_amt IS DISTINCT FROM final_amt")
         .selectExpr("*", "if(first_amt IS NULL, 'added', 'restated') AS change_type")
     )
+
+
+def cleaning_impact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per week: the fact's revenue as published, and without resent lines and repeated counts.
+
+    Lines are the same if they differ in nothing but their load date.
+    """
+    lines = (
+        sales.groupBy(*FEED_COLUMNS["sales"])
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(*SALES_DAY_KEY, "sales_amt", "sales_amt * (copies - 1) AS resent_amt")
+    )
+    days = (
+        stack_feeds(lines.where(filled(*SALES_DAY_KEY)), inventory)
+        .groupBy(DAY_KEY)
+        .agg(
+            F.count_if("is_count").alias("counts"),
+            sum_or_zero("sales_amt").alias("once"),
+            sum_or_zero("resent_amt").alias("resent"),
+        )
+        .where("counts > 0")
+    )
+    return (
+        attach_calendar(days, calendar)
+        .groupBy("yr_wk_num")
+        .agg(
+            money_sum("(once + resent) * counts").alias("published_amt"),
+            money_sum("resent").alias("resent_lines_amt"),
+            money_sum("(once + resent) * (counts - 1)").alias("repeated_counts_amt"),
+            money_sum("once").alias("clean_amt"),
+        )
+    )

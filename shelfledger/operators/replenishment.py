@@ -1,11 +1,13 @@
 """Getting stock to where it is needed: reorders, transfers between stores, and deliveries."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled, is_positive, month_start
 from shelfledger.operators.calendar import on_weekday
-from shelfledger.operators.ledger import product_days
+from shelfledger.operators.ledger import counted_days, product_days
 from shelfledger.operators.stock import shelf_timeline
 from shelfledger.schemas import DAY_KEY, DAYS_PER_WEEK, PAIR_KEY
 
@@ -67,22 +69,57 @@ def stock_transfer_plan(cover: DataFrame, keep_weeks: int = 2) -> DataFrame:
     )
 
 
-def delivery_reliability(inventory: DataFrame) -> DataFrame:
-    """Per store and month due: promised deliveries, and those still open on or after their date."""
-    deliveries = (
+def promised_deliveries(inventory: DataFrame) -> DataFrame:
+    """Per shelf and promised date: the days its order was seen open, and its ``delay`` if late."""
+    return (
         inventory.where(filled(*DAY_KEY, "next_delivery_dt"))
         .where(is_positive("inventory_on_order_qty"))
         .groupBy(*PAIR_KEY, "next_delivery_dt")
+        .agg(F.min("cal_dt").alias("first_open"), F.max("cal_dt").alias("last_open"))
+        .selectExpr(
+            *PAIR_KEY,
+            "next_delivery_dt",
+            "datediff(last_open, first_open) + 1 AS open_days",
+            "nullif(greatest(datediff(last_open, next_delivery_dt) + 1, 0), 0) AS delay",
+        )
+    )
+
+
+def delivery_reliability(inventory: DataFrame) -> DataFrame:
+    """Per store and month due: promised deliveries, and those still open on or after their date."""
+    return (
+        promised_deliveries(inventory)
+        .groupBy("store_key", month_start("next_delivery_dt"))
         .agg(
-            F.expr(
-                """max(datediff(cal_dt, next_delivery_dt) + 1)
-                   FILTER (WHERE cal_dt >= next_delivery_dt) AS delay"""
-            )
+            F.count("*").alias("deliveries"),
+            F.count("delay").alias("late_deliveries"),
+            F.avg("delay").alias("mean_delay_days"),
+            F.max("delay").alias("max_delay_days"),
         )
     )
-    return deliveries.groupBy("store_key", month_start("next_delivery_dt")).agg(
-        F.count("*").alias("deliveries"),
-        F.count("delay").alias("late_deliveries"),
-        F.avg("delay").alias("mean_delay_days"),
-        F.max("delay").alias("max_delay_days"),
+
+
+def reorder_points(sales: DataFrame, inventory: DataFrame, service_percent: int = 95) -> DataFrame:
+    """Per shelf: the stock at which to reorder so that ``service_percent`` of orders come in time.
+
+    Demand is measured on in-stock days only, since an empty shelf hides it. The safety stock covers
+    the variation of both demand and lead time, taking their combined effect as normal.
+    """
+    demand = (
+        counted_days(sales, inventory)
+        .where("NOT is_out")
+        .groupBy(PAIR_KEY)
+        .agg(F.avg("gross_units").alias("daily_units"), F.var_pop("gross_units").alias("units_var"))
+    )
+    lead_times = (
+        promised_deliveries(inventory)
+        .groupBy(PAIR_KEY)
+        .agg(F.avg("open_days").alias("lead_days"), F.var_pop("open_days").alias("lead_var"))
+    )
+    deviation = F.expr("sqrt(lead_days * units_var + daily_units * daily_units * lead_var)")
+    return (
+        demand.join(lead_times, PAIR_KEY)
+        .withColumn("safety_stock", NormalDist().inv_cdf(service_percent / 100) * deviation)
+        .selectExpr("*", "daily_units * lead_days + safety_stock AS reorder_point")
+        .drop("units_var", "lead_var")
     )

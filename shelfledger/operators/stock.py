@@ -116,6 +116,38 @@ def lost_sales_estimate(sales: DataFrame, inventory: DataFrame, lookback: int =
     )
 
 
+def phantom_stock(sales: DataFrame, inventory: DataFrame, max_chance: float = 0.0005) -> DataFrame:
+    """Runs of in-stock days without a sale that are too long to be luck: stock-outs never flagged.
+
+    ``chance`` is the probability of so many quiet days in a row, given how often the shelf has
+    one. Days that were not counted, or had no stock, neither extend nor end a run.
+    """
+    sold = F.expr("gross_units > 0")
+    timeline = shelf_timeline()
+    whole_history = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        counted_days(sales, inventory)
+        .where("stock > 0 AND NOT is_out")
+        .withColumns(
+            {
+                "run_no": F.count_if(sold).over(timeline),
+                "quiet_share": F.avg((~sold).cast("int")).over(whole_history),
+            }
+        )
+        .where(~sold)
+        .groupBy(*PAIR_KEY, "run_no")
+        .agg(
+            F.min("cal_dt").alias("start_dt"),
+            F.max("cal_dt").alias("end_dt"),
+            F.count("*").alias("quiet_days"),
+            F.min("stock").alias("least_stock"),
+            F.expr("pow(max(quiet_share), count(*)) AS chance"),
+        )
+        .where(F.col("chance") < max_chance)
+        .drop("run_no")
+    )
+
+
 def week_closing_stock(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """End-of-week stock, estimated as the week's last count less the units sold after it."""
     last_count = F.max(F.expr("if(stock IS NULL, NULL, cal_dt)")).over(Window.partitionBy(FACT_KEY))

@@ -6,13 +6,13 @@ A week's files must be rewritten as a whole anyway, and as nothing is taken from
 an update that stopped at any point is repaired by running it again.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.values import filled, loaded_between
+from shelfledger.functions.dates import loaded_between, on_days
+from shelfledger.functions.values import filled
 from shelfledger.operators.fact import weekly_fact
 from shelfledger.schemas import FACT_COLUMNS, SALES_DAY_KEY
 from shelfledger.sources.parquet_tables import PartitionedTable
@@ -80,18 +80,7 @@ class StoredFact:
         """The dates of ``weeks`` as ranges, which a scan can use to skip files and row groups."""
         listed = self._week_of_day.items()
         if None not in weeks:
-            return _within(name, [day for day, week in listed if week in weeks])
+            return on_days(name, [day for day, week in listed if week in weeks])
         # The null week holds every date that is not in another week.
         elsewhere = [day for day, week in listed if week not in weeks]
-        return F.col(name).isNull() | ~_within(name, elsewhere)
-
-
-def _within(name: str, days: Iterable[date]) -> Column:
-    ranges: list[list[date]] = []
-    for day in sorted(set(days)):
-        if ranges and day - ranges[-1][1] == timedelta(days=1):
-            ranges[-1][1] = day
-        else:
-            ranges.append([day, day])
-    tests = [f"{name} >= DATE '{first}' AND {name} <= DATE '{last}'" for first, last in ranges]
-    return F.expr(" OR ".join(tests) or "false")
+        return F.col(name).isNull() | ~on_days(name, elsewhere)

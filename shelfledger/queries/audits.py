@@ -310,3 +310,27 @@ FROM counts c JOIN calendar_dim USING (cal_dt) JOIN weeks USING (yr_wk_num)
 LEFT JOIN lines l USING (cal_dt, prod_key, store_key)
 GROUP BY 1, 2, 3 HAVING first_amt IS DISTINCT FROM final_amt
 """
+
+
+def fact_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's fact revenue is due to resent lines and repeated counts."""
+    tables = RetailTables(spark, data_dir)
+    return audits.cleaning_impact(tables.sales, tables.inventory, tables.calendar)
+
+
+FACT_CLEANING_IMPACT_SQL = f"""
+WITH {FACT},
+clean_totals AS (
+  SELECT trans_dt AS cal_dt, prod_key, store_key, sum(sales_amt) AS clean
+  FROM (SELECT DISTINCT * EXCLUDE (load_dt) FROM sales_txn) GROUP BY ALL
+),
+days AS (
+  SELECT yr_wk_num, sum(sales_amt) AS published, max(sales_amt) AS once,
+         coalesce(max(clean), 0) AS clean
+  FROM positions LEFT JOIN clean_totals USING (cal_dt, prod_key, store_key)
+  GROUP BY yr_wk_num, cal_dt, prod_key, store_key
+)
+SELECT yr_wk_num, sum(published) AS published_amt, sum(once - clean) AS resent_lines_amt,
+       sum(published - once) AS repeated_counts_amt, sum(clean) AS clean_amt
+FROM days GROUP BY 1
+"""

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.functions.values import loaded_between
+from shelfledger.functions.dates import loaded_between
 from shelfledger.operators import products
 from shelfledger.plans.product_dimension import StoredProducts
 from shelfledger.plans.recounts import StoredCounts

@@ -9,16 +9,7 @@ from shelfledger.models.stockout_risk import backtest_stockout_risk
 from shelfledger.queries.common_sql import COUNTED_DAYS
 from shelfledger.sources.tables import RetailTables
 
-
-def smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running weekly demand level per product and store that stock-outs cannot drag down."""
-    tables = RetailTables(spark, data_dir)
-    weeks = demand.weekly_demand(tables.sales, tables.inventory, tables.calendar)
-    return demand.smoothed_demand(weeks)
-
-
-SMOOTHED_DEMAND_SQL = f"""
-WITH RECURSIVE {COUNTED_DAYS},
+_WEEKS = f"""{COUNTED_DAYS},
 counted_weeks AS (
   SELECT yr_wk_num, prod_key, store_key, bool_or(is_out) AS had_stockout
   FROM counted_days JOIN calendar_dim USING (cal_dt) WHERE yr_wk_num IS NOT NULL GROUP BY ALL
@@ -31,7 +22,18 @@ weeks AS MATERIALIZED (
   SELECT yr_wk_num, prod_key, store_key, greatest(coalesce(qty, 0), 0) AS units, had_stockout,
          row_number() OVER (PARTITION BY prod_key, store_key ORDER BY yr_wk_num) AS n
   FROM counted_weeks LEFT JOIN sold USING (yr_wk_num, prod_key, store_key)
-),
+)"""
+
+
+def smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running weekly demand level per product and store that stock-outs cannot drag down."""
+    tables = RetailTables(spark, data_dir)
+    weeks = demand.weekly_demand(tables.sales, tables.inventory, tables.calendar)
+    return demand.smoothed_demand(weeks)
+
+
+SMOOTHED_DEMAND_SQL = f"""
+WITH RECURSIVE {_WEEKS},
 levels AS (
   SELECT *, units AS demand_level FROM weeks WHERE n = 1
   UNION ALL
@@ -43,6 +45,24 @@ SELECT * EXCLUDE (n) FROM levels
 """
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product and store classed as smooth, erratic, intermittent or lumpy in its demand."""
+    tables = RetailTables(spark, data_dir)
+    weeks = demand.weekly_demand(tables.sales, tables.inventory, tables.calendar)
+    return demand.demand_patterns(weeks)
+
+
+DEMAND_PATTERNS_SQL = f"""
+WITH {_WEEKS}
+SELECT prod_key, store_key, count(*) AS weeks,
+       count(*) / nullif(count(*) FILTER (units > 0), 0) AS weeks_per_sale,
+       var_pop(nullif(units, 0)) / avg(nullif(units, 0)) ^ 2 AS size_variation,
+       coalesce(['smooth', 'erratic', 'intermittent', 'lumpy']
+         [1 + (size_variation >= 0.49)::INT + 2 * (weeks_per_sale >= 1.32)::INT], 'none') AS pattern
+FROM weeks WHERE NOT had_stockout GROUP BY 1, 2
+"""
+
+
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly seasonality, apart from changes in what was on the shelf."""
     tables = RetailTables(spark, data_dir)

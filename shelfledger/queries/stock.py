@@ -254,3 +254,50 @@ SELECT store_key, date_trunc('month', due)::DATE AS month_start, count(*) AS del
        (max(last_open - due + 1) FILTER (last_open >= due))::INT AS max_delay_days
 FROM promised GROUP BY 1, 2
 """
+
+
+def reorder_points(spark: SparkSession, data_dir: str, service_percent: int = 95) -> DataFrame:
+    """Safety stock and reorder level per product and store, from observed demand and lead times."""
+    tables = RetailTables(spark, data_dir)
+    return replenishment.reorder_points(tables.sales, tables.inventory, service_percent)
+
+
+REORDER_POINTS_SQL = f"""
+WITH {COUNTED_DAYS},
+orders AS (
+  SELECT prod_key, store_key, next_delivery_dt, max(cal_dt) - min(cal_dt) + 1 AS days
+  FROM counts
+  WHERE inventory_on_order_qty > 0 AND NOT isnan(inventory_on_order_qty)
+    AND next_delivery_dt IS NOT NULL
+  GROUP BY ALL
+),
+leads AS (
+  SELECT prod_key, store_key, avg(days) AS lead_days, var_pop(days) AS v FROM orders GROUP BY ALL
+)
+SELECT prod_key, store_key, avg(gross_units) AS daily_units, lead_days,
+       1.644853626951 * sqrt(lead_days * var_pop(gross_units) + daily_units ^ 2 * v)
+         AS safety_stock,
+       daily_units * lead_days + safety_stock AS reorder_point
+FROM counted_days JOIN leads USING (prod_key, store_key) WHERE NOT is_out
+GROUP BY prod_key, store_key, lead_days, v
+"""
+
+
+def phantom_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a steady seller showed stock but sold nothing: is the shelf empty?"""
+    tables = RetailTables(spark, data_dir)
+    return stock.phantom_stock(tables.sales, tables.inventory)
+
+
+PHANTOM_STOCK_SQL = f"""
+WITH {COUNTED_DAYS},
+stocked AS (
+  SELECT *, avg((gross_units = 0)::INT) OVER (PARTITION BY prod_key, store_key) AS quiet_share
+  FROM counted_days WHERE stock > 0 AND NOT is_out
+)
+SELECT d.prod_key, d.store_key, min(d.cal_dt) AS start_dt, max(d.cal_dt) AS end_dt,
+       count(*) AS quiet_days, min(d.stock) AS least_stock, product(d.quiet_share) AS chance
+FROM stocked d ASOF LEFT JOIN (FROM stocked WHERE gross_units > 0) sale
+  ON sale.prod_key = d.prod_key AND sale.store_key = d.store_key AND d.cal_dt > sale.cal_dt
+WHERE d.gross_units = 0 GROUP BY 1, 2, sale.cal_dt HAVING chance < 0.0005
+"""

@@ -1,9 +1,9 @@
 """Receipt lines stored once, although the feed sends some of them again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfledger.functions.dates import on_days
 from shelfledger.functions.values import month_start
 from shelfledger.operators.joins import without_keys
 from shelfledger.schemas import FEED_COLUMNS
@@ -35,9 +35,8 @@ class SalesLineStream(StreamingJob):
     def apply(self, batch: DataFrame, _batch_no: int) -> None:
         """Store the new lines of one batch."""
         dates = batch.select("trans_dt", month_start("trans_dt")).distinct().collect()
-        same_dates = F.col("trans_dt").isin([day for day, _ in dates if day is not None])
-        stored = self._table.read({month for _, month in dates})
-        stored = stored.where(same_dates | F.col("trans_dt").isNull())
+        stored = self._table.read({row.month_start for row in dates})
+        stored = stored.where(on_days("trans_dt", [row.trans_dt for row in dates]))
         new_lines = without_keys(batch.distinct(), stored, LINE_COLUMNS)
         self._table.append(new_lines.select("*", month_start("trans_dt")))
 
