@@ -18,6 +18,7 @@ from shelfledger.plans import refresh
 from shelfledger.plans.loads import load_sales
 from shelfledger.plans.product_dimension import StoredProducts
 from shelfledger.plans.recounts import StoredCounts
+from shelfledger.plans.status import table_status, week_status
 from shelfledger.plans.stored_fact import StoredFact
 from shelfledger.queries import all_reports
 from shelfledger.schemas import FEEDS, KEY_LINKS
@@ -79,7 +80,10 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Publish the fact and the dimensions from one day's batch, if all its files have landed."""
     landing, warehouse = LandingArea(spark, args.landing), _warehouse(spark, args)
-    return _announce(refresh.refresh_warehouse(landing, warehouse, args.run_date, args.infer_types))
+    outcome = refresh.refresh_warehouse(
+        landing, warehouse, args.run_date, infer_types=args.infer_types, by_week=args.by_week
+    )
+    return _announce(outcome)
 
 
 def _refresh_newest(spark: SparkSession, args: Namespace) -> int:
@@ -91,7 +95,14 @@ def _refresh_newest(spark: SparkSession, args: Namespace) -> int:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the fact and the dimensions from five CSV files of any name."""
     tables = load_tables(spark, args.manifest, args.infer_types)
-    refresh.publish_batch(tables, _warehouse(spark, args))
+    refresh.publish_batch(tables, _warehouse(spark, args), by_week=args.by_week)
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show the size of the published tables and the fact's latest weeks."""
+    warehouse = _published_warehouse(spark, args)
+    table_status(warehouse).show()
+    week_status(warehouse).orderBy("yr_wk_num", ascending=False).show()
 
 
 def _load_sales(spark: SparkSession, args: Namespace) -> None:
@@ -144,8 +155,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over the four published tables, fact_with_geography and fact_with_month."""
-    warehouse = _warehouse(spark, args)
-    warehouse.register(name for name in refresh.PUBLISHED_TABLES if not warehouse.has_table(name))
+    warehouse = _published_warehouse(spark, args)
     fact = warehouse.table("fact")
     answer = warehouse.sql(
         args.text,
@@ -171,6 +181,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.output, args.database)
 
 
+def _published_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """Without a persistent catalog, a new application must register the folders again."""
+    warehouse = _warehouse(spark, args)
+    warehouse.register(name for name in refresh.PUBLISHED_TABLES if not warehouse.has_table(name))
+    return warehouse
+
+
 def _announce(outcome: refresh.RefreshOutcome) -> int:
     print(json.dumps(asdict(outcome), default=str))
     return 0 if outcome.published else EXIT_INCOMPLETE_BATCH
@@ -212,6 +229,8 @@ def _add_batch_commands(commands) -> None:
     publish.add_argument("--manifest", required=True, type=_manifest, help="JSON: table to file")
     for command in (daily, publish):
         command.add_argument("--infer-types", action="store_true", help="ignore the declared types")
+        command.add_argument("--by-week", action="store_true", help="partition the fact by week")
+    _add_command(commands, "status", _status, *target)
     _add_command(commands, "load-sales", _load_sales, "landing", "output")
 
 

@@ -1,7 +1,7 @@
 """From receipt lines and stock counts to the weekly fact.
 
 Stock counts drive the fact: a count without sales sold nothing, and sales without a count are
-left out. Nothing is deduplicated, so a repeated count takes its day's sales twice.
+left out. No repeat is discarded, so a repeated count takes its day's sales twice.
 ``operators.audits`` measures both effects.
 """
 

@@ -49,6 +49,17 @@ def missing_rates(rows: DataFrame) -> DataFrame:
     )
 
 
+def cells(rows: DataFrame) -> DataFrame:
+    """One row per cell, as text under the first column's value, for comparing copies of a table.
+
+    Empty text is shown as null, because CSV does not keep the two apart.
+    """
+    key, *names = map(quoted, rows.columns)
+    texts = [f"nullif(string({name}), '') AS {name}" for name in names]
+    wide = rows.selectExpr(f"string({key}) AS row_key", *texts)
+    return wide.unpivot("row_key", names, "column_name", "cell_value")
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its position from 1, its type and the rows in which it is not null."""
     columns = [

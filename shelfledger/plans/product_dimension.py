@@ -25,10 +25,7 @@ class StoredProducts:
     def create(self, product: DataFrame) -> None:
         """Start the dimension afresh from a product list."""
         rows = unseen_products(product).withColumn(BUCKET, key_bucket("prod_key"))
-        table = self._table(rows)
-        table.replace_all(rows)
-        if product.isEmpty():
-            table.write_empty_partition(0)
+        self._table(rows).replace_all(rows)
 
     def apply(self, snapshots: DataFrame) -> None:
         """Merge one or many full snapshots. Applying one again changes nothing."""

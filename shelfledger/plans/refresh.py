@@ -49,7 +49,9 @@ def refresh_warehouse(
     landing: LandingArea,
     warehouse: Warehouse,
     run_date: date,
+    *,
     infer_types: bool = False,
+    by_week: bool = False,
     on_written: Callable[[str], None] = log_written,
 ) -> RefreshOutcome:
     """Publish the batch of ``run_date``. If one of its files is missing, change nothing."""
@@ -58,7 +60,8 @@ def refresh_warehouse(
     if missing:
         log.warning("The batch of %s lacks %s; nothing is published", run_date, ", ".join(missing))
         return RefreshOutcome(run_date, missing=missing)
-    publish_batch(load_tables(landing.spark, manifest, infer_types), warehouse, on_written)
+    tables = load_tables(landing.spark, manifest, infer_types)
+    publish_batch(tables, warehouse, by_week=by_week, on_written=on_written)
     return RefreshOutcome(run_date, published=PUBLISHED_TABLES)
 
 
@@ -84,14 +87,20 @@ def refresh_from_newest_batch(landing: LandingArea, warehouse: Warehouse) -> Ref
 def publish_batch(
     tables: Mapping[str, DataFrame],
     warehouse: Warehouse,
+    *,
+    by_week: bool = False,
     on_written: Callable[[str], None] = log_written,
 ) -> None:
-    """Write the dimensions and the fact of one loaded batch, then register all four."""
+    """Write the dimensions and the fact of one loaded batch, then register all four.
+
+    ``by_week`` partitions the fact, so that a query on a few weeks reads only those.
+    """
     dimensions = write_dimensions(tables, warehouse.root)
     for name in dimensions:
         on_written(name)
     calendar = broadcast_if_small(dimensions["calendar"], MAX_BROADCAST_DAYS)
-    warehouse.write("fact", weekly_fact(tables["sales"], tables["inventory"], calendar))
+    fact = weekly_fact(tables["sales"], tables["inventory"], calendar)
+    warehouse.write("fact", fact, partition_by="yr_wk_num" if by_week else None)
     on_written("fact")
     warehouse.register(PUBLISHED_TABLES)
 

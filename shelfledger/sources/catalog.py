@@ -45,9 +45,9 @@ class Warehouse:
         else:
             self.spark.sql(f"{statement} LOCATION :location", args={"location": location})
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table's folder, leaving the catalog as it is, and return the new rows."""
-        return write_table(rows, self.path(name))
+        return write_table(rows, self.path(name), partition_by)
 
     def register(self, names: Iterable[str]) -> None:
         """Register or refresh folders as external tables, with the schemas of their files.
@@ -85,17 +85,19 @@ class Warehouse:
             return self.spark.sql(text)
 
     def _register(self, name: str) -> None:
-        catalog, table = self.spark.catalog, self.qualified(name)
-        file_system, location = filesystem.resolve(self.spark, self.path(name))
-        path = file_system.makeQualified(location).toString()
-        if not file_system.exists(location):
-            raise ValueError(f"Nothing is published at {path}.")
+        spark, table = self.spark, self.qualified(name)
+        path = filesystem.absolute(spark, self.path(name))
+        is_partitioned = filesystem.has_partitions(spark, path)
         if self.has_table(name):
-            # A refresh would miss changed columns, so the entry is made anew. Dropping a managed
-            # table would delete its data.
-            if catalog.getTable(table).tableType != "EXTERNAL":
+            # Dropping a managed table would delete its data.
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table.")
-            self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, path=path, source="parquet")
-        if filesystem.has_partitions(self.spark, path):
-            catalog.recoverPartitions(table)
+            if spark.read.parquet(path).dtypes == self.table(name).dtypes and not is_partitioned:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
+                spark.catalog.refreshTable(table)
+                return
+            # A refresh would miss changed columns and partitions, so the entry is made anew.
+            spark.sql(f"DROP TABLE {table}")
+        spark.catalog.createTable(table, path=path, source="parquet")
+        if is_partitioned:
+            spark.catalog.recoverPartitions(table)

@@ -6,6 +6,7 @@ so tasks can be retried even though they read the table they replace. A table ha
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from shelfledger.schemas import ddl, quoted
 from shelfledger.sources import filesystem
 from shelfledger.sources.workspace import side_by_side
 
+Partition = int | date | None
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Tables without a date are partitioned by a hash of their key. A bucket holds any number of files.
@@ -26,8 +29,12 @@ def key_bucket(*keys: str) -> Column:
     return F.pmod(F.hash(*keys), F.lit(BUCKETS))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return a scan of what was written."""
+    if partition_by is not None:
+        table = PartitionedTable(rows.sparkSession, path, dict(rows.dtypes), partition_by)
+        table.replace_all(rows)
+        return table.read()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -62,11 +69,11 @@ class PartitionedTable:
     columns: Mapping[str, str]
     partition_by: str
 
-    def touched_by(self, rows: DataFrame) -> list:
+    def touched_by(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Scan the table, or only some partitions without listing the others."""
         if partitions is None:
             return read_or_empty(self.spark, self.path, self.columns)
@@ -77,8 +84,10 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*map(quoted, self.columns))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. Without rows it gets one empty file that holds its schema."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
+        if not filesystem.has_partitions(self.spark, self.path):
+            self._write_empty(None)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``; the files of all others stay."""
@@ -88,21 +97,20 @@ class PartitionedTable:
         """Add rows as new files."""
         self._write(rows, "append")
 
-    def empty_partitions(self, partitions: Iterable) -> None:
+    def empty_partitions(self, partitions: Iterable[Partition]) -> None:
         """Leave no rows in those of ``partitions`` that exist."""
         for partition in self._stored(partitions):
-            self.write_empty_partition(partition)
+            self._write_empty(partition)
 
-    def write_empty_partition(self, partition) -> None:
-        """Replace a partition with a file that holds the schema and no rows."""
+    def _write_empty(self, partition: Partition) -> None:
         empty = no_rows(self.spark, self.columns).drop(self.partition_by)
         write_table(empty, self._folder(partition))
 
-    def _folder(self, partition) -> str:
+    def _folder(self, partition: Partition) -> str:
         value = NULL_PARTITION if partition is None else partition
         return filesystem.join(self.path, f"{self.partition_by}={value}")
 
-    def _stored(self, partitions: Iterable) -> list:
+    def _stored(self, partitions: Iterable[Partition]) -> list[Partition]:
         return [value for value in partitions if filesystem.exists(self.spark, self._folder(value))]
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:

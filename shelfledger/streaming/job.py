@@ -71,8 +71,9 @@ class StreamingJob(ABC):
 def wait_for(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(poll_seconds) for query in queries]):
-            continue
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(poll_seconds)]
     finally:
         for query in queries:
             query.stop()

@@ -37,7 +37,10 @@ def local_session(catalog_folder: Path) -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.retainedExecutions": "20",
+        # The tables are tiny, so a small heap that is reused is faster than one that grows.
         "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=400m",
     }
     return open_session("shelfledger-tests", settings)
 

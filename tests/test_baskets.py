@@ -2,15 +2,19 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations
 
 import pytest
 
 from shelfledger.operators.baskets import frequent_product_sets, product_affinity_groups
 from shelfledger.operators.graph import connected_components
-from shelfledger.sources.workspace import small_table
+from shelfledger.sources.workspace import side_by_side, small_table
 from tests.support import rows_of, table
 
+# With these limits nearly all, some and none of the baskets count as wide.
+NARROW_WIDTHS = [1, 4, 32]
+
 
 @pytest.fixture(scope="module")
 def baskets():
@@ -44,8 +48,7 @@ def groups_of(nodes, edges):
     return group
 
 
-@pytest.mark.parametrize("narrow_width", [1, 4, 32])
-def test_frequent_sets_are_exact_however_baskets_are_classed(spark, baskets, narrow_width):
+def test_frequent_sets_are_exact_however_baskets_are_classed(spark, baskets):
     held = {item: found for item, found in baskets_per_product(baskets).items() if len(found) >= 6}
     expected = [
         (list(items), shared)
@@ -53,13 +56,13 @@ def test_frequent_sets_are_exact_however_baskets_are_classed(spark, baskets, nar
         for items in combinations(sorted(held), size)
         if (shared := len(set.intersection(*map(held.get, items)))) >= 6
     ]
-    found = frequent_product_sets(sales_of(spark, baskets), 6, narrow_width)
     assert ([20, 21], 6) in expected
-    assert rows_of(found, "prod_keys", "basket_count") == sorted(expected)
+    mine = partial(frequent_product_sets, sales_of(spark, baskets), 6)
+    for width, found in side_by_side(spark, mine, NARROW_WIDTHS).items():
+        assert rows_of(found, "prod_keys", "basket_count") == sorted(expected), width
 
 
-@pytest.mark.parametrize("narrow_width", [4, 32])
-def test_affinity_groups_are_exact_however_baskets_are_classed(spark, baskets, narrow_width):
+def test_affinity_groups_are_exact_however_baskets_are_classed(spark, baskets):
     held = baskets_per_product(baskets)
     links = [
         (low, high)
@@ -70,8 +73,9 @@ def test_affinity_groups_are_exact_however_baskets_are_classed(spark, baskets, n
         (item, min(group), len(group), sum(item in link for link in links))
         for item, group in groups_of(held, links).items()
     ]
-    found = product_affinity_groups(sales_of(spark, baskets), 6, 35, narrow_width)
-    assert rows_of(found) == sorted(expected)
+    mine = partial(product_affinity_groups, sales_of(spark, baskets), 6, 35)
+    for width, found in side_by_side(spark, mine, NARROW_WIDTHS).items():
+        assert rows_of(found) == sorted(expected), width
 
 
 def test_giant_baskets_count_without_being_paired_out(spark):

@@ -29,6 +29,8 @@ def test_a_day_from_staging_to_sql(example, landing, warehouse, capsys):
     assert run("refresh", app_name="nightly", **batch, **target) == 0
     assert rows_of(warehouse.table("fact")) == FACT
 
+    assert run("status", **target) == 0
+    assert "215.00" in capsys.readouterr().out
     assert run("sql", "SELECT sum(total_sales_amt) FROM fact", **target) == 0
     assert "215.00" in capsys.readouterr().out
     assert run("sql", "SELECT max(state_code) FROM fact_with_geography", **target) == 0

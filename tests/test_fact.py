@@ -98,6 +98,19 @@ def test_nan_counts_as_missing_in_numbers_and_text_under_any_column_name(spark):
     ]
 
 
+def test_cells_and_column_descriptions(example):
+    store = example.store.select("store_key", "prov_state_cd")
+    assert rows_of(profiling.cells(store), "row_key", "cell_value") == [
+        ("1", "NY"),
+        ("2", None),
+        ("4", "CA"),
+    ]
+    assert rows_of(profiling.describe_columns(store)) == [
+        ("prov_state_cd", 2, "string", 2),
+        ("store_key", 1, "bigint", 3),
+    ]
+
+
 def test_key_types_flag_a_differing_and_an_absent_column(example):
     feeds = example.feeds()
     feeds["store"] = feeds["store"].selectExpr("string(store_key) AS STORE_KEY")

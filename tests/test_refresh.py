@@ -11,7 +11,8 @@ from shelfledger.plans.refresh import (
     refresh_from_newest_batch,
     refresh_warehouse,
 )
-from shelfledger.schemas import DIMENSIONS, FEEDS
+from shelfledger.plans.status import feed_status
+from shelfledger.schemas import DIMENSIONS, FACT_COLUMNS, FEEDS
 from tests.support import assert_same_rows, day, file_states, land_text, rows_of
 from tests.worked_example import FACT
 
@@ -35,7 +36,7 @@ def test_refresh_replaces_all_tables_from_its_own_date(
     landing.stage(example.feeds(), TODAY)
     refresh_warehouse(landing, warehouse, YESTERDAY)
 
-    outcome = refresh_warehouse(landing, warehouse, TODAY, infer_types)
+    outcome = refresh_warehouse(landing, warehouse, TODAY, infer_types=infer_types)
 
     assert (outcome.published, outcome.missing) == (PUBLISHED_TABLES, ())
     assert rows_of(warehouse.table("fact")) == FACT
@@ -56,6 +57,8 @@ def test_incomplete_batch_changes_nothing(example, landing, warehouse):
     assert (outcome.published, outcome.missing) == ((), ("sales", "store"))
     assert file_states(warehouse.root) == before
     assert rows_of(warehouse.table("fact")) == FACT
+    status = feed_status(warehouse, outcome).where("NOT present")
+    assert rows_of(status, "table_name", "published_rows") == [("sales", 5), ("store", 3)]
     absent = batch_status(landing.listing(), TODAY).where("NOT present")
     assert rows_of(absent, "table_name", "batch_complete") == [("sales", False), ("store", False)]
 
@@ -134,10 +137,24 @@ def test_registering_again_follows_changed_columns_and_writes_no_data(example, w
     assert file_states(warehouse.root) == before
 
 
-def test_partitioned_folders_can_be_registered(example, warehouse):
-    example.read("calendar_dim").write.partitionBy("yr_wk_num").parquet(warehouse.path("calendar"))
-    warehouse.register(["calendar"])
-    assert warehouse.table("calendar").where("yr_wk_num = 202404").count() == 7
+def test_fact_can_switch_to_and_from_weekly_partitions(example, empty, landing, warehouse):
+    landing.stage(empty.feeds(), YESTERDAY)
+    landing.stage(example.feeds(), TODAY)
+    refresh_warehouse(landing, warehouse, YESTERDAY, by_week=True)
+    assert warehouse.table("fact").isEmpty()
+    for by_week in (False, True, False):
+        refresh_warehouse(landing, warehouse, TODAY, by_week=by_week)
+        assert Path(warehouse.path("fact"), "yr_wk_num=202404").exists() == by_week
+        assert rows_of(warehouse.table("fact"), *FACT_COLUMNS) == FACT
+
+
+def test_unchanged_columns_keep_the_catalog_entry(spark, example, warehouse):
+    warehouse.publish({"store": example.store})
+    warehouse.table("store").collect()
+    spark.sql(f"COMMENT ON TABLE {warehouse.qualified('store')} IS 'All stores'")
+    warehouse.publish({"store": example.store.limit(1)})
+    assert warehouse.table("store").count() == 1
+    assert spark.catalog.getTable(warehouse.qualified("store")).description == "All stores"
 
 
 def test_a_managed_table_is_never_replaced(example, warehouse):

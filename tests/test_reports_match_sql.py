@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from shelfledger.queries import all_reports
+from shelfledger.sources.workspace import side_by_side
 from tests.support import assert_matches_sql
 
 REPORTS = all_reports()
@@ -16,5 +17,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, any_tables, name):
-    assert_matches_sql(REPORTS[name](spark, any_tables.folder), STATEMENTS[name], any_tables.folder)
+def test_report_matches_its_sql(spark, realistic, awkward, empty, name):
+    def compare(folder):
+        assert_matches_sql(REPORTS[name](spark, folder), STATEMENTS[name], folder)
+
+    side_by_side(spark, compare, [realistic.folder, awkward.folder, empty.folder])
