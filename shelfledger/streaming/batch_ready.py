@@ -45,6 +45,7 @@ class BatchReadyStream(StreamingJob):
     """Holds five arrival times per date, and appends a batch to the announcements once."""
 
     inputs = ("landing_files",)
+    state_partitions = 2
 
     def start(self, listing: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of file arrivals in the order in which they happened."""
@@ -53,8 +54,7 @@ class BatchReadyStream(StreamingJob):
     def apply(self, ready: DataFrame, _batch_no: int) -> None:
         """Announce the ready batches that are new; a file that is sent again announces nothing."""
         new_batches = ready.join(self.read(), "batch_date", "left_anti")
-        # There is at most one row per date, so one file per batch is enough.
-        new_batches.repartition(1).write.mode("append").parquet(self.path("announcements"))
+        new_batches.write.mode("append").parquet(self.path("announcements"))
 
     def read(self) -> DataFrame:
         """All announcements so far."""

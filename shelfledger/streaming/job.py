@@ -30,6 +30,9 @@ class StreamingJob(ABC):
     inputs: tuple[str, ...]
     """The source tables whose streams ``start`` takes, in order."""
 
+    state_partitions: int | None = None
+    """Set by jobs whose state stays small at any volume; others use the session's partitions."""
+
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
         self.spark = spark
         self.root = root
@@ -65,7 +68,17 @@ class StreamingJob(ABC):
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)
 
     def _apply_to_batches(self, rows: DataFrame, name: str, mode: str = "update") -> StreamingQuery:
-        return self._writer(rows, name).outputMode(mode).foreachBatch(self.apply).start()
+        writer = self._writer(rows, name).outputMode(mode).foreachBatch(self.apply)
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, so the change is undone at once.
+        settings, key = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+        before = settings.get(key)
+        settings.set(key, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(key, before)
 
 
 def wait_for(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:

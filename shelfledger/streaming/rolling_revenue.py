@@ -48,6 +48,8 @@ class RollingRevenueStream(StreamingJob):
     """Logs the windows that each batch changes, and sets aside the lines that do not count."""
 
     inputs = ("sales_txn",)
+    # A store has about two weeks of open windows, and lines are summed before they are shuffled.
+    state_partitions = 8
 
     def start(self, sales: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of receipt lines that arrive in order of load date."""

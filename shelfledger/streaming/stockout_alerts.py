@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.functions.values import filled
 from shelfledger.schemas import DAY_KEY, PAIR_KEY
-from shelfledger.sources.parquet_tables import no_rows, read_or_empty, write_tables
-from shelfledger.sources.workspace import cached
+from shelfledger.sources.parquet_tables import no_rows, read_or_empty, write_table
 from shelfledger.streaming.job import StreamingJob
 
 STATUS_COLUMNS = {
@@ -84,19 +83,19 @@ class StockoutAlertStream(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Store the alerts of one batch and the status after it."""
-        status = no_rows(self.spark, STATUS_COLUMNS)
-        if batch_no > 0:
-            status = self.spark.read.schema(status.schema).parquet(self.path(_status(batch_no - 1)))
-        with cached(follow_flags(status, batch)) as readings:
-            alerts = readings.where(filled("alert_type")).select(*ALERT_COLUMNS)
-            status = readings.where("is_status").select(*STATUS_COLUMNS)
-            tables = {f"alerts/batch_no={batch_no}": alerts, _status(batch_no): status}
-            write_tables(tables, self.root)
+        if batch_no == 0:
+            status = no_rows(self.spark, STATUS_COLUMNS)
+        else:
+            before = self.spark.read.parquet(self._status_path(batch_no - 1))
+            status = before.where("is_status").select(*STATUS_COLUMNS)
+        readings = follow_flags(status, batch).where("is_status OR alert_type IS NOT NULL")
+        readings = write_table(readings, self._status_path(batch_no))
+        alerts = readings.where(filled("alert_type")).select(*ALERT_COLUMNS)
+        write_table(alerts, self.path("alerts", f"batch_no={batch_no}"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return read_or_empty(self.spark, self.path("alerts"), ALERT_COLUMNS)
 
-
-def _status(batch_no: int) -> str:
-    return f"status/{'odd' if batch_no % 2 else 'even'}"
+    def _status_path(self, batch_no: int) -> str:
+        return self.path("status", "odd" if batch_no % 2 else "even")

@@ -145,7 +145,9 @@ def test_each_complete_batch_is_announced_once(spark, awkward, tmp_path):
         "modified_at >= '2023-01-20 05:00' AND modified_at < '2023-02-10 09:30'",
         "modified_at >= '2023-02-10 09:30'",
     ]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     stored = run_with_a_crash(BatchReadyStream(spark, str(tmp_path)), awkward, instalments)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
     assert rows_of(stored, "batch_date", "ready_at", "last_table") == expected
     for row in stored.collect():
         assert row.on_time == (row.ready_at.isoformat() <= f"{row.batch_date}T09:00:00")
