@@ -6,8 +6,8 @@ that can still reach the threshold, found by prefix filtering (Chaudhuri, Ganti
 ICDE 2006).
 
 The working tables hold *members*: ``item`` is in ``basket`` together with all products of
-``stem``. ``width`` is the basket's number of products, ``copies`` the number of receipts that it
-stands for, and ``needed`` the baskets that the item must share with a partner.
+``stem``. ``width`` bounds the basket's members with that stem, ``copies`` is the number of receipts
+that the basket stands for, and ``needed`` the baskets that the item must share with a partner.
 """
 
 from functools import reduce
@@ -30,20 +30,20 @@ _MEMBER = ["basket", "stem", "item"]
 
 
 def basket_contents(sales: DataFrame, narrow_width: int = NARROW_WIDTH) -> DataFrame:
-    """A stored table with one row per basket and product. Equal narrow baskets are combined."""
+    """A stored table with one row per basket and product. Equal short receipts are combined."""
     items = sales.where(filled("prod_key")).selectExpr("trans_id AS basket", "prod_key AS item")
-    widths = items.distinct().groupBy("basket").agg(F.count("*").alias("width"))
-    wide = materialize(widths.where(F.col("width") > narrow_width), "wide-receipts")
-    narrow = (
-        items.join(wide, "basket", "left_anti")
+    lengths = items.groupBy("basket").count().where(F.col("count") > narrow_width)
+    long_receipts = materialize(lengths.select("basket"), "long-receipts")
+    short = (
+        items.join(long_receipts, "basket", "left_anti")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .groupBy("items")
         .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
         .selectExpr("basket", "size(items) AS width", "copies", "explode(items) AS item")
     )
-    in_wide = items.join(wide, "basket").distinct().withColumn("copies", F.lit(1))
-    return materialize(narrow.unionByName(in_wide), "baskets")
+    long = _with_width(items.join(long_receipts, "basket", "left_semi").distinct(), ["basket"])
+    return materialize(short.unionByName(long.withColumn("copies", F.lit(1))), "baskets")
 
 
 def frequent_product_sets(
@@ -67,6 +67,9 @@ def frequent_product_sets(
         members = pairs.join(frequent, _PAIR, "left_semi").selectExpr(
             *_BASKET, "array_append(stem, low) AS stem", "high AS item"
         )
+        if wide_count:
+            members = _narrowed(members, narrow_width)
+            wide_count = _count_wide_baskets(members, narrow_width)
     sets = reduce(DataFrame.unionByName, levels).selectExpr(
         "concat(stem, array(low, high)) AS prod_keys", "shared AS basket_count"
     )
@@ -114,6 +117,18 @@ def product_affinity_groups(
     )
 
 
+def _with_width(members: DataFrame, group: list[str]) -> DataFrame:
+    widths = members.groupBy(group).agg(F.count("*").alias("width"))
+    return lookup(members, widths, group, "inner")
+
+
+def _narrowed(members: DataFrame, narrow_width: int) -> DataFrame:
+    """Measure wide baskets again per stem. Few of their products are left beside a longer stem."""
+    is_wide = F.col("width") > narrow_width
+    measured = _with_width(members.where(is_wide).drop("width"), ["basket", "stem"])
+    return members.where(~is_wide).unionByName(materialize(measured, "narrowed-baskets"))
+
+
 def _count_wide_baskets(contents: DataFrame, narrow_width: int) -> int:
     return contents.where(F.col("width") > narrow_width).select("basket").distinct().count()
 

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.operators.fact import daily_position, daily_sales, weekly_fact
+from shelfledger.functions.dates import on_days
+from shelfledger.operators.fact import daily_position, daily_sales, distinct_positions, weekly_fact
 from shelfledger.operators.ledger import day_ledger
 from shelfledger.operators.ranking import running_totals
 from shelfledger.queries import audits, dashboard, landing, profiling, sales, stock
 from shelfledger.sources.workspace import materialize, shared_root
-from tests.support import physical_plan, rows_of
+from tests.support import day, physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -44,6 +45,21 @@ def test_ledger_takes_one_shuffle_and_reads_only_the_measures_in_use(realistic):
     assert not re.search("Join|sales_amt|inventory_on_hand_qty", plan)
 
 
+def test_copies_of_a_count_weigh_in_without_reaching_the_join(example):
+    saturday = example.inventory.where("cal_dt = '2024-01-27' AND prod_key = 10")
+    copies = saturday.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    assert distinct_positions(example.sales, copies, example.calendar).count() == 1
+    fact = weekly_fact(example.sales, copies, example.calendar)
+    assert rows_of(fact, "total_sales_amt", "eow_stock_level") == [(3_600_000, 4)]
+
+
+def test_date_filters_reach_the_scan_as_ranges(realistic):
+    days = [day("2024-03-01"), day("2024-03-02"), day("2024-03-03"), None]
+    plan = physical_plan(realistic.sales.where(on_days("trans_dt", days)))
+    pushed = plan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(trans_dt,2024-03-01),LessThanOrEqual(trans_dt,2024-03-03)" in pushed
+
+
 def test_a_hot_daily_key_is_split_over_tasks(spark, example, configure):
     configure(
         {
