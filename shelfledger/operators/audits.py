@@ -46,9 +46,12 @@ def reconcile(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     """Daily sales beside stock counts, with the unmatched rows and the keys of both sides.
 
     This is a full outer join. It is written as a left and an anti join because Spark cannot split
-    a hot key of a full outer join.
+    a hot key of a full outer join. Totals with a null key bypass both joins, which lets the two
+    share one aggregation of the sales.
     """
-    totals = daily.selectExpr("trans_dt AS cal_dt", *SALES_DAY_KEY, *SALES_MEASURES)
+    is_keyed = filled(*SALES_DAY_KEY)
+    keyed = daily.where(is_keyed)
+    totals = keyed.selectExpr("trans_dt AS cal_dt", *SALES_DAY_KEY, *SALES_MEASURES)
     counted = lookup(inventory.select(*DAY_KEY, *STOCK_COLUMNS), totals, DAY_KEY).selectExpr(
         "trans_dt",
         *[f"if(trans_dt IS NULL, NULL, {name}) AS {name}" for name in PAIR_KEY],
@@ -58,7 +61,8 @@ def reconcile(daily: DataFrame, inventory: DataFrame) -> DataFrame:
         *STOCK_COLUMNS,
     )
     counted_keys = inventory.select(DAY_KEY).distinct().toDF(*SALES_DAY_KEY)
-    uncounted = daily.join(counted_keys, SALES_DAY_KEY, "left_anti")
+    uncounted = keyed.join(counted_keys, SALES_DAY_KEY, "left_anti")
+    uncounted = uncounted.unionByName(daily.where(~is_keyed))
     return counted.unionByName(uncounted, allowMissingColumns=True)
 
 

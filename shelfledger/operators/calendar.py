@@ -1,6 +1,6 @@
 """Weeks and weekdays. They are data, so they always come from the calendar table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled
@@ -23,10 +23,18 @@ def on_weekday(rows: DataFrame, day: int = WEEK_END_DAY) -> DataFrame:
     return rows.where(F.col("day_of_wk_num") == day)
 
 
-def week_numbers(calendar: DataFrame) -> DataFrame:
-    """Number the weeks from 1 as ``week_no``, so that distances hold across year ends.
+def periods(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct dates or weeks of a column, each with its ``period_no`` and the ``next`` one.
 
-    The window is not partitioned, which is fine for 53 rows a year.
+    Time bounds their number, so they fit in one array and are marked for broadcast.
     """
-    weeks = calendar.select("yr_wk_num").where(filled("yr_wk_num")).distinct()
-    return weeks.withColumn("week_no", F.row_number().over(Window.orderBy("yr_wk_num")))
+    listed = rows.select(name).distinct().agg(F.sort_array(F.collect_list(name)).alias("periods"))
+    numbered = listed.selectExpr("periods", f"posexplode(periods) AS (index, {name})")
+    return F.broadcast(
+        numbered.selectExpr(name, "index + 1 AS period_no", "get(periods, index + 1) AS next")
+    )
+
+
+def week_numbers(calendar: DataFrame) -> DataFrame:
+    """Number the weeks from 1 as ``week_no``, so that distances hold across year ends."""
+    return periods(calendar, "yr_wk_num").selectExpr("yr_wk_num", "period_no AS week_no")

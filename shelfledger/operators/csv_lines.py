@@ -7,12 +7,13 @@ huge file is spread over as many tasks as it has splits.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.csv_text import split_record, typed_value
 from shelfledger.functions.file_names import batch_of
 from shelfledger.functions.values import filled, money_sum
+from shelfledger.operators.calendar import periods
 from shelfledger.schemas import FEED_COLUMNS, SALES_DAY_KEY
 
 
@@ -95,29 +96,16 @@ def sales_snapshot_changes(lines: DataFrame) -> DataFrame:
     parsed once and null keys meet without a join. A file without good lines still takes its turn.
     """
     sales_lines = feed_lines(lines, "sales")
-    by_date = Window.orderBy("batch_date")
-    neighbours = (
-        sales_lines.select("batch_date")
-        .distinct()
-        .withColumns(
-            {
-                "previous_date": F.lag("batch_date").over(by_date),
-                "next_date": F.lead("batch_date").over(by_date),
-            }
-        )
-    )
     totals = (
         accepted_records(parse_lines(sales_lines, FEED_COLUMNS["sales"]), "batch_date")
         .groupBy("batch_date", *SALES_DAY_KEY)
         .agg(F.count("*").alias("lines"), money_sum("sales_amt").alias("amount"))
     )
-    # ``neighbours`` has one row per date, which bounds its size.
-    compared = totals.join(F.broadcast(neighbours), "batch_date").selectExpr(
+    compared = totals.join(periods(sales_lines, "batch_date"), "batch_date").selectExpr(
         *SALES_DAY_KEY,
         "lines",
         "amount",
-        """stack(2, if(previous_date IS NULL, NULL, batch_date), true, next_date, false)
-           AS (batch_date, is_new)""",
+        "stack(2, if(period_no > 1, batch_date, NULL), true, next, false) AS (batch_date, is_new)",
     )
     return (
         compared.where(filled("batch_date"))

@@ -71,11 +71,12 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all tasks before a step that multiplies them.
+    """Prepare rows for a step that multiplies them, such as an explode before a join.
 
-    Spark sizes tasks by their input, so it would leave a small table's large output to one task.
+    Spark judges by the size of the input. It would leave a small table's large output to one task,
+    and might broadcast it. The rows are therefore dealt out and their next join must shuffle.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows), *keys).hint("merge")
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.operators.calendar import periods
+
 TRACKED = ["prod_name", "category_name", "list_price"]
 
 
@@ -39,17 +41,14 @@ def product_history(snapshots: DataFrame) -> DataFrame:
 
     Absence from a snapshot ends a period even if the product returns as it was.
     """
-    next_date = F.lead("snapshot_dt").over(Window.orderBy("snapshot_dt"))
-    following = snapshots.select("snapshot_dt").distinct().withColumn("next_dt", next_date)
-
+    following = periods(snapshots, "snapshot_dt").selectExpr("snapshot_dt", "next AS next_dt")
     timeline = Window.partitionBy("prod_key").orderBy("snapshot_dt")
     if_unchanged = F.lag(F.struct(F.col("next_dt").alias("snapshot_dt"), *TRACKED)).over(timeline)
     opens_version = ~F.struct("snapshot_dt", *TRACKED).eqNullSafe(if_unchanged)
     return (
         snapshots.select("prod_key", "snapshot_dt", *TRACKED)
         .distinct()
-        # ``following`` has one row per date, which bounds its size.
-        .join(F.broadcast(following), "snapshot_dt")
+        .join(following, "snapshot_dt")
         .withColumn("opens_version", opens_version)
         .withColumn("version_no", F.count_if("opens_version").over(timeline).cast("int"))
         .groupBy("prod_key", "version_no", *TRACKED)

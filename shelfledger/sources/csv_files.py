@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ DIALECT = {
 }
 
 
+class _TextFile(NamedTuple):
+    """One file of the snapshot that landed as ``file_name``."""
+
+    path: str
+    file_uri: str
+    file_name: str
+    header_text: str
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the snapshot at ``path``. A success marker, written last, shows that it is whole."""
     writer = rows.write.mode("overwrite").options(**DIALECT, emptyValue="")
@@ -51,10 +61,10 @@ def read_csv(
     # first counts; the others get placeholders, which rules out checking each file's header.
     fields = {}
     for position, name in enumerate(names):
-        is_usable = name and name not in fields
-        fields[name if is_usable else f"_unused_{position}"] = (
-            columns.get(name, "string") if is_usable else "string"
-        )
+        if name and name not in fields:
+            fields[name] = columns.get(name, "string")
+        else:
+            fields[f"_unused_{position}"] = "string"
     rows = reader.options(columnPruning=False).csv(
         path, schema=ddl(fields), mode="FAILFAST", enforceSchema=list(fields) != names
     )
@@ -85,27 +95,15 @@ def read_validated(
     serves both the accepted and the rejected side, and keeps raw text only for the latter.
     With ``keep_extra`` the record also holds the headers' other columns, as text.
     """
-    snapshot_of = {
-        file: filesystem.base_name(path)
-        for path in paths
-        for file in filesystem.data_files(spark, path)
-    }
-    header_of = side_by_side(spark, lambda file: filesystem.first_line(spark, file), snapshot_of)
+    files = _text_files(spark, paths)
     if keep_extra:
-        named = [name for header in header_of.values() for name in header_names(header) if name]
+        named = [name for file in files for name in header_names(file.header_text) if name]
         columns = {**columns, **{name: "string" for name in named if name not in columns}}
-    files = small_table(
-        spark,
-        [
-            (filesystem.as_uri(spark, file), snapshot, header_of[file])
-            for file, snapshot in snapshot_of.items()
-        ],
-        dict.fromkeys(["file_uri", "file_name", "header_text"], "string"),
-    )
+    headers = small_table(spark, files, dict.fromkeys(_TextFile._fields, "string"))
     lines = (
-        spark.read.text(list(snapshot_of))
+        spark.read.text([file.path for file in files])
         .selectExpr("_metadata.file_path AS file_uri", "value AS line_text")
-        .join(files, "file_uri", "left")
+        .join(headers, "file_uri", "left")
     )
     parsed = parse_lines(lines, columns).selectExpr(
         "file_name",
@@ -123,6 +121,20 @@ def header_names(header_text: str) -> list[str]:
     return next(csv.reader([header_text.lower()]), [])
 
 
+def _text_files(spark: SparkSession, snapshots: Iterable[str]) -> list[_TextFile]:
+    name_of = {
+        path: filesystem.base_name(snapshot)
+        for snapshot in snapshots
+        for path in filesystem.data_files(spark, snapshot)
+    }
+
+    def describe(path: str) -> _TextFile:
+        uri, header = filesystem.as_uri(spark, path), filesystem.first_line(spark, path)
+        return _TextFile(path, uri, name_of[path], header)
+
+    return list(side_by_side(spark, describe, name_of).values())
+
+
 def _without_header_lines(parsed: DataFrame) -> DataFrame:
     """Drop one header per file. A header that recurs further down is a line like any other."""
     copy_no = F.row_number().over(Window.partitionBy("header_of").orderBy("file_name"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import on_days
 from shelfledger.operators.fact import daily_position, daily_sales, distinct_positions, weekly_fact
+from shelfledger.operators.joins import spread
 from shelfledger.operators.ledger import day_ledger
 from shelfledger.operators.ranking import running_totals
 from shelfledger.queries import audits, dashboard, landing, profiling, sales, stock
@@ -113,6 +114,12 @@ def test_no_nested_loops(spark, realistic, report):
     assert not re.search("Cartesian|NestedLoop", physical_plan(report(spark, realistic.folder)))
 
 
+def test_a_small_table_is_not_broadcast_once_it_has_been_multiplied(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    places = spread(spark.range(10), "id").selectExpr("explode(sequence(1L, 1000000L)) AS place")
+    assert "Broadcast" not in physical_plan(places.join(spark.range(10**9).toDF("place"), "place"))
+
+
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_running_totals_carry_over_from_slice_to_slice(spark, configure, group):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
