@@ -1,9 +1,9 @@
 """Products that are bought together, counted exactly for baskets of any size.
 
 An ordinary basket is small enough to pair its products in place. A wide one, such as a store's
-whole day rung up on one receipt, is neither gathered nor paired out. It is only asked about pairs
-that can still reach the threshold, found by prefix filtering (Chaudhuri, Ganti and Kaushik,
-ICDE 2006).
+whole day rung up on one receipt, is never gathered in one task. It is only asked about pairs that
+can still reach the threshold, found by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+That work grows quadratically only where many wide baskets hold the same products.
 
 The working tables hold *members*: ``item`` is in ``basket`` together with all products of
 ``stem``. ``width`` bounds the basket's members with that stem, ``copies`` is the number of receipts
