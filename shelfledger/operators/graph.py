@@ -17,15 +17,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass a node merges into whichever of itself and its neighbours draws the lowest lot.
     The graph shrinks by a constant share per pass, so even a long chain needs only a logarithmic
-    number of them. Every pass is written to the shared folder, which keeps lineage short.
+    number of them. Lots are drawn anew only every other pass, because any star then vanishes in
+    two. Every pass is written to the shared folder, which keeps lineage short.
     """
     merges = []
     while not edges.isEmpty():
         choices = both_directions(edges).withColumn("host", F.explode(F.array("node", "neighbour")))
-        lot = F.xxhash64(F.lit(len(merges)), "host")
+        lot = F.xxhash64(F.lit(len(merges) // 2), "host")
         merge = choices.groupBy("node").agg(F.min_by("host", lot).alias("host"))
-        merges.append(merge)
-        edges = materialize(_contract(edges, merge), "contracted-edges")
+        merges.append(materialize(merge, "merged-nodes"))
+        edges = materialize(_contract(edges, merges[-1]), "contracted-edges")
 
     labels = edges.selectExpr("low AS node", "low AS component")
     for merge in reversed(merges):
