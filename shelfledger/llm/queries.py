@@ -1,20 +1,45 @@
 """Ready-made corpus jobs. Each is a function of a session and the folder of the corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.llm.corpus import read_table
+from shelfledger.llm.corpus import labelled_sample, read_table
 from shelfledger.llm.decontamination import flag_contaminated
 from shelfledger.llm.exact_dedup import exact_duplicates
+from shelfledger.llm.licenses import scan_licenses
+from shelfledger.llm.mixing import DomainClassifier, Mixture
+from shelfledger.llm.simhash import SimHash
 from shelfledger.llm.token_counts import count_tokens
 from shelfledger.llm.token_store import TokenStore
 from shelfledger.llm.tokenizer import tokenizer_path
+from shelfledger.llm.toxicity import ToxicityModel
+from shelfledger.llm.url_filter import Rule, judge_urls
 from shelfledger.sources.workspace import output_path
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+TOXICITY_THRESHOLD = 0.3
+NEAR_COPIES = SimHash(shingle_words=3, radius=3)
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+
+# The most labelled documents that each classifier learns from.
+TOXICITY_TRAINING_ROWS = 20_000
+DOMAIN_TRAINING_ROWS = 10_000
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule, else by its likeness to ruled URLs."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
 
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it overflows a context of 4,096."""
@@ -22,6 +47,11 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     return count_tokens(read_table(spark, sf_dir, "documents"), tokenizer, limit=4096)
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The license notices of every document, and the strictest terms that they set."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of byte-identical texts, of which the largest id stays."""
     return exact_duplicates(read_table(spark, sf_dir, "documents"), keep="largest")
@@ -35,6 +65,47 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    scores = toxicity_model(spark, sf_dir).score(docs, TOXICITY_THRESHOLD)
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "trigger")
+
+
+def toxicity_model(
+    spark: SparkSession, sf_dir: str, max_rows: int = TOXICITY_TRAINING_ROWS
+) -> ToxicityModel:
+    """Learn from up to ``max_rows`` labels. A quarter of all ids is held out for evaluation."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    usable = labels.where(~_held_out()).selectExpr("doc_id", "toxic AS label")
+    return ToxicityModel.train(labelled_sample(docs, usable, max_rows))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to use each document so that the languages get their weights at the same size."""
+    mixture = Mixture(language_classifier(spark, sf_dir), LANGUAGE_WEIGHTS)
+    return mixture.rates(read_table(spark, sf_dir, "documents"))
+
+
+def language_classifier(
+    spark: SparkSession, sf_dir: str, max_rows: int = DOMAIN_TRAINING_ROWS
+) -> DomainClassifier:
+    """Learn ``lang`` from up to ``max_rows`` of the documents that are labelled as good."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    languages = docs.selectExpr("doc_id", "lang AS label")
+    vetted = languages.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return DomainClassifier.train(labelled_sample(docs, vetted, max_rows))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near copies."""
+    return NEAR_COPIES.groups(read_table(spark, sf_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document: whether it holds a benchmark passage, even with a few words changed."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
