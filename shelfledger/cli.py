@@ -15,15 +15,18 @@ from shelfledger.operators.landing import batch_status
 from shelfledger.operators.profiling import key_types
 from shelfledger.operators.views import fact_with_geography, fact_with_month
 from shelfledger.plans import refresh
+from shelfledger.plans.evolving_feeds import publish_feeds
 from shelfledger.plans.loads import load_sales
 from shelfledger.plans.product_dimension import StoredProducts
 from shelfledger.plans.recounts import StoredCounts
+from shelfledger.plans.sales_history import TARGET_FILE_BYTES, SalesHistory
 from shelfledger.plans.status import table_status, week_status
 from shelfledger.plans.stored_fact import StoredFact
 from shelfledger.queries import all_reports
 from shelfledger.schemas import FEEDS, KEY_LINKS
 from shelfledger.session import open_session
 from shelfledger.sources.catalog import Warehouse
+from shelfledger.sources.commits import CommitLog
 from shelfledger.sources.csv_files import load_tables
 from shelfledger.sources.filesystem import join
 from shelfledger.sources.landing_area import LandingArea
@@ -110,6 +113,11 @@ def _load_sales(spark: SparkSession, args: Namespace) -> None:
     load_sales(LandingArea(spark, args.landing), args.output)
 
 
+def _publish_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Publish all landed batches as one typed table per feed, whatever columns they have."""
+    publish_feeds(LandingArea(spark, args.landing), _warehouse(spark, args))
+
+
 def _merge_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge recent loads into the fact stored by week, or build it from all loads."""
     tables = RetailTables(spark, args.data)
@@ -143,6 +151,17 @@ def _upsert_products(spark: SparkSession, args: Namespace) -> None:
     stored.apply(tables.product_snapshots)
 
 
+def _compact_sales(spark: SparkSession, args: Namespace) -> None:
+    """Compact the small files of the stored sales history."""
+    SalesHistory(spark, join(args.output, "sales_history")).compact(args.file_bytes).show()
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a warehouse or stored table that were replaced or never published."""
+    for folder in CommitLog(spark, args.output).unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in <inbox>/<table>."""
     if args.job == "weekly-fact":
@@ -182,9 +201,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _published_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    """Without a persistent catalog, a new application must register the folders again."""
+    """Register the current folders: the catalog may be new, or behind after a stopped refresh."""
     warehouse = _warehouse(spark, args)
-    warehouse.register(name for name in refresh.PUBLISHED_TABLES if not warehouse.has_table(name))
+    warehouse.register(refresh.PUBLISHED_TABLES)
     return warehouse
 
 
@@ -232,6 +251,7 @@ def _add_batch_commands(commands) -> None:
         command.add_argument("--by-week", action="store_true", help="partition the fact by week")
     _add_command(commands, "status", _status, *target)
     _add_command(commands, "load-sales", _load_sales, "landing", "output")
+    _add_command(commands, "publish-feeds", _publish_feeds, "landing", *target)
 
 
 def _add_update_commands(commands) -> None:
@@ -241,6 +261,9 @@ def _add_update_commands(commands) -> None:
     backfill.add_argument("--weeks", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"))
     _add_command(commands, "upsert-counts", _upsert_counts, "data", "output", "run-date")
     _add_command(commands, "upsert-products", _upsert_products, "data", "output")
+    compact = _add_command(commands, "compact-sales", _compact_sales, "output")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
+    _add_command(commands, "unused", _unused, "output")
 
     stream = _add_command(commands, "stream", _stream, "output")
     stream.add_argument("job", choices=STREAMS)

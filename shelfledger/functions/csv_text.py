@@ -5,10 +5,12 @@ the feed's format forbids: unclosed quotes, padded numbers, ``1,250`` as money.
 give null instead, so that the line can be quarantined. Arguments are SQL expression text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfledger.schemas import MONEY
+from shelfledger.schemas import MONEY, quoted
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
@@ -22,6 +24,11 @@ VALUE_PATTERNS = {
     "boolean": "true|false",
 }
 
+# A program that writes doubles also uses exponents, and names those that are no numbers.
+WRITER_PATTERNS = {**VALUE_PATTERNS, "double": r"-?\d+(?:\.\d+)?(?:[Ee][-+]?\d+)?|NaN|-?Infinity"}
+
+Patterns = Mapping[str, str]
+
 # The types that inference chooses from. Each of the first three holds those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
 
@@ -48,21 +55,31 @@ def split_record(text: str) -> Column:
     )
 
 
-def typed_value(text: str, sql_type: str) -> Column:
+def typed_value(text: str, sql_type: str, patterns: Patterns = VALUE_PATTERNS) -> Column:
     """A field as ``sql_type``, or null if the feed would not write such a value that way."""
     if sql_type == "string":
         return F.expr(text)
-    well_written = _matches(text, VALUE_PATTERNS[sql_type])
+    well_written = _matches(text, patterns[sql_type])
     return F.expr(f"CASE WHEN {well_written} THEN try_cast({text} AS {sql_type}) END")
 
 
-def narrowest_type(text: str) -> Column:
+def required_value(name: str, sql_type: str, patterns: Patterns = VALUE_PATTERNS) -> Column:
+    """The text column ``name`` as ``sql_type``. A field that is no such value fails the job."""
+    text = F.col(quoted(name))
+    if sql_type == "string":
+        return text
+    complaint = F.concat(F.lit(f"Not a value of {name} {sql_type}: "), text)
+    refusal = F.when(text != "", F.raise_error(complaint))
+    return F.coalesce(typed_value(quoted(name), sql_type, patterns), refusal).alias(name)
+
+
+def narrowest_type(text: str, patterns: Patterns = VALUE_PATTERNS) -> Column:
     """The index of the first of ``INFERRED_TYPES`` that holds a field; null if it is empty."""
     code = INFERRED_TYPES.index
     return F.expr(
         f"""CASE
-          WHEN {text} = '' THEN NULL
-          WHEN {_matches(text, VALUE_PATTERNS["double"])} THEN CASE
+          WHEN {text} IS NULL OR {text} = '' THEN NULL
+          WHEN {_matches(text, patterns["double"])} THEN CASE
             WHEN contains({text}, '.') THEN {code("double")}
             WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {code("int")}
             WHEN try_cast({text} AS bigint) IS NOT NULL THEN {code("bigint")}

@@ -4,7 +4,7 @@ The input has ``file_name``, ``header_text`` and ``line_text``. Parsing needs no
 huge file is spread over as many tasks as it has splits.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,14 +26,22 @@ def feed_lines(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: Mapping[str, str], header: Sequence[str] | None = None
+) -> DataFrame:
     """Add each non-empty line's typed ``record`` and, if it is faulty, why.
 
     ``columns`` maps lower-case names to SQL types. Header names match in any case and order, the
     first of a repeated name counts, and absent columns and empty fields are null. ``reason`` is
     ``malformed`` for broken quoting or a wrong number of fields, ``invalid`` for a field that is
     no value of its type, and null for a good line. ``bad_column`` is the leftmost invalid field.
+
+    If all lines share one ``header``, pass its lower-case names; positions are then constants.
     """
+    if header is None:
+        names = split_record("lower(header_text)")
+    else:
+        names = F.lit(list(header)).cast("array<string>")
     # Working columns are numbered, because names from a header may hold any character.
     slots = range(len(columns))
     places = {f"at_{slot}": F.array_position("names", name) for slot, name in enumerate(columns)}
@@ -47,7 +55,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
     parsed = (
         lines.where("line_text <> ''")
-        .withColumn("names", split_record("lower(header_text)"))
+        .withColumn("names", names)
         .withColumn("fields", split_record("line_text"))
         .withColumns(places)
         .selectExpr("*", *texts)

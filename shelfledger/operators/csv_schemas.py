@@ -3,13 +3,21 @@
 The input has ``line_id``, ``file_name``, ``header_text`` and ``line_text``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.csv_text import common_type, narrowest_type, split_record
+from shelfledger.functions.csv_text import (
+    WRITER_PATTERNS,
+    Patterns,
+    common_type,
+    narrowest_type,
+    split_record,
+)
 from shelfledger.functions.file_names import batch_of
 from shelfledger.functions.values import filled
-from shelfledger.schemas import KEY_LINKS
+from shelfledger.schemas import KEY_LINKS, quoted
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -31,6 +39,21 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     return _typed_columns(lines).where(filled("column_no"))
 
 
+def with_inferred_types(
+    rows: DataFrame, names: Sequence[str], patterns: Patterns = WRITER_PATTERNS
+) -> DataFrame:
+    """Give the text columns ``names`` of any table their narrowest types, as ``infer_schemas`` would.
+
+    This reads those columns once, unless there are none.
+    """
+    if not names:
+        return rows
+    codes = {f"code_{no}": narrowest_type(quoted(name), patterns) for no, name in enumerate(names)}
+    coded = rows.select(*[code.alias(alias) for alias, code in codes.items()])
+    types = zip(names, coded.agg(*map(common_type, codes)).first(), strict=True)
+    return rows.withColumns({name: F.col(quoted(name)).cast(found) for name, found in types})
+
+
 def join_key_types(lines: DataFrame) -> DataFrame:
     """Per batch with an inventory file: whether its ``KEY_LINKS`` agree in inferred type."""
     linked = sorted({name for link in KEY_LINKS for name in link})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
-from shelfledger.sources.workspace import materialize
+from shelfledger.sources.workspace import discard, materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lot = F.xxhash64(F.lit(len(merges) // 2), "host")
         merge = choices.groupBy("node").agg(F.min_by("host", lot).alias("host"))
         merges.append(materialize(merge, "merged-nodes"))
-        edges = materialize(_contract(edges, merges[-1]), "contracted-edges")
+        contracted = materialize(_contract(edges, merges[-1]), "contracted-edges")
+        if len(merges) > 1:
+            discard(edges)
+        edges = contracted
 
     labels = edges.selectExpr("low AS node", "low AS component")
     for merge in reversed(merges):

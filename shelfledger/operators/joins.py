@@ -36,11 +36,20 @@ def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, *names: str
     return rows.join(dimension.select(key, *names), key, "left")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``. Null equals null and NaN equals NaN."""
+    return _filter_by_keys(rows, wanted, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``unwanted``. Null equals null and NaN equals NaN."""
+    return _filter_by_keys(rows, unwanted, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     others = {quoted(key): f"_other_{index}" for index, key in enumerate(keys)}
     same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in others.items()))
-    return rows.join(unwanted.select(*others).toDF(*others.values()), same, "left_anti")
+    return rows.join(listed.select(*others).toDF(*others.values()), same, how)
 
 
 def as_of_join(

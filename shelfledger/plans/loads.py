@@ -10,7 +10,7 @@ from shelfledger.operators.profiling import duplicate_keys
 from shelfledger.operators.sampling import rows_of_sample, sample_pairs
 from shelfledger.schemas import DAY_KEY, FEED_COLUMNS
 from shelfledger.sources import filesystem
-from shelfledger.sources.csv_files import read_validated
+from shelfledger.sources.csv_files import find_layouts, read_validated
 from shelfledger.sources.landing_area import LandingArea
 from shelfledger.sources.parquet_tables import write_table, write_tables
 from shelfledger.sources.workspace import materialize
@@ -18,8 +18,8 @@ from shelfledger.sources.workspace import materialize
 
 def load_sales(landing: LandingArea, root: str) -> dict[str, DataFrame]:
     """Load all landed sales snapshots into ``sales``, and their bad lines into ``quarantine``."""
-    paths = landing.snapshots("sales").values()
-    parsed = read_validated(landing.spark, paths, FEED_COLUMNS["sales"])
+    layouts = find_layouts(landing.spark, landing.snapshots("sales").values())
+    parsed = read_validated(landing.spark, layouts, FEED_COLUMNS["sales"])
     accepted = accepted_records(parsed.withColumns(batch_of("file_name")), "batch_date")
     return write_tables({"sales": accepted, "quarantine": rejected_lines(parsed)}, root)
 

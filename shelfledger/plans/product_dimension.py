@@ -3,34 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.products import merge_snapshots, unseen_products
-from shelfledger.sources import filesystem
-from shelfledger.sources.parquet_tables import BUCKET, PartitionedTable, key_bucket
+from shelfledger.sources.catalog import StoredTables
+
+_TABLE = "product"
 
 
 class StoredProducts:
-    """The dimension at ``path``. Its columns are those of the product list it starts from."""
+    """The dimension at ``path``. Its columns are those of the product list it starts from.
+
+    Each change is written beside the current rows and then switched in, so a stop loses nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+        self._tables = StoredTables(spark, path)
 
     def exists(self) -> bool:
         """Whether the dimension has been created."""
-        return filesystem.has_partitions(self._spark, self._path)
+        return _TABLE in self._tables.paths()
 
     def read(self) -> DataFrame:
         """All products ever seen, with ``last_seen_dt`` and ``is_active``."""
-        return self._spark.read.parquet(self._path).drop(BUCKET)
+        return self._tables.spark.read.parquet(self._tables.path(_TABLE))
 
     def create(self, product: DataFrame) -> None:
         """Start the dimension afresh from a product list."""
-        rows = unseen_products(product).withColumn(BUCKET, key_bucket("prod_key"))
-        self._table(rows).replace_all(rows)
+        self._tables.replace({_TABLE: unseen_products(product)})
 
     def apply(self, snapshots: DataFrame) -> None:
         """Merge one or many full snapshots. Applying one again changes nothing."""
-        rows = merge_snapshots(self.read(), snapshots).withColumn(BUCKET, key_bucket("prod_key"))
-        self._table(rows).replace_partitions(rows)
-
-    def _table(self, rows: DataFrame) -> PartitionedTable:
-        return PartitionedTable(self._spark, self._path, dict(rows.dtypes), BUCKET)
+        self._tables.replace({_TABLE: merge_snapshots(self.read(), snapshots)})

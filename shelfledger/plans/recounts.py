@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled, month_start, without_nan
 from shelfledger.schemas import DAY_KEY, STOCK_QUANTITIES, TABLE_COLUMNS
-from shelfledger.sources.parquet_tables import PartitionedTable
+from shelfledger.sources.partitioned_table import PartitionedTable
 
 # The columns of a count in the order that decides between two of them: greatest wins, null loses.
 PRECEDENCE = [
@@ -39,7 +39,7 @@ class StoredCounts:
         """Apply the counts of one named increment; rows without a whole key are left out.
 
         Each row remembers how many versions every increment brought. Increments can therefore be
-        applied in any order, and applying one again changes nothing.
+        applied in any order, and applying one again, as after a stop, changes nothing.
         """
         usable = counts.where(filled(*DAY_KEY)).withColumns(
             {name: without_nan(name) for name in STOCK_QUANTITIES}
@@ -62,4 +62,4 @@ class StoredCounts:
         )
         versions = "aggregate(map_values(versions_by_increment), 0L, (all, n) -> all + n)"
         rows = merged.select("*", "winner.*", month_start("cal_dt"))
-        self._table.replace_partitions(rows.withColumn("versions", F.expr(versions)))
+        self._table.replace_partitions(rows.withColumn("versions", F.expr(versions)), months)

@@ -1,7 +1,8 @@
 """The daily refresh: from a batch of landed CSV snapshots to the registered star schema.
 
-Every run replaces all four tables from one full batch and touches the catalog last. A run that
-stops halfway is therefore repaired by starting it again with the same arguments.
+Every run writes all four tables from one full batch into a folder of its own, and only then
+switches the warehouse over to it. A run that fails or stops leaves the published tables as they
+were, and can be started again with the same arguments.
 """
 
 import logging
@@ -12,14 +13,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from shelfledger.functions.csv_text import VALUE_PATTERNS
 from shelfledger.operators.csv_lines import accepted_records, rejected_lines
+from shelfledger.operators.csv_schemas import with_inferred_types
 from shelfledger.operators.fact import weekly_fact
 from shelfledger.operators.joins import broadcast_if_small
 from shelfledger.schemas import DIMENSIONS, FEED_COLUMNS, FEEDS
 from shelfledger.sources.catalog import Warehouse
-from shelfledger.sources.csv_files import load_tables, read_validated
+from shelfledger.sources.csv_files import column_names, find_layouts, load_tables, read_validated
 from shelfledger.sources.landing_area import LandingArea
-from shelfledger.sources.parquet_tables import write_tables
 from shelfledger.sources.workspace import side_by_side
 
 PUBLISHED_TABLES = (*DIMENSIONS, "fact")
@@ -73,14 +75,17 @@ def refresh_from_newest_batch(landing: LandingArea, warehouse: Warehouse) -> Ref
         return RefreshOutcome(None)
     manifest = landing.manifest(run_date)
 
-    def validate(feed: str) -> DataFrame:
-        columns = FEED_COLUMNS[feed]
-        return read_validated(landing.spark, [manifest[feed]], columns, feed in DIMENSIONS)
-
-    parsed = side_by_side(landing.spark, validate, FEEDS)
-    rejected = reduce(DataFrame.unionByName, map(rejected_lines, parsed.values()))
-    warehouse.write(QUARANTINE_TABLE, rejected)
-    publish_batch({feed: accepted_records(lines) for feed, lines in parsed.items()}, warehouse)
+    def validate(feed: str) -> tuple[DataFrame, DataFrame]:
+        layouts, declared = find_layouts(landing.spark, [manifest[feed]]), FEED_COLUMNS[feed]
+        named = column_names(layouts) if feed in DIMENSIONS else []
+        extra = [name for name in named if name not in declared]
+        parsed = read_validated(landing.spark, layouts, declared | dict.fromkeys(extra, "string"))
+        accepted = with_inferred_types(accepted_records(parsed), extra, VALUE_PATTERNS)
+        return accepted, rejected_lines(parsed)
+
+    accepted, rejected = zip(*side_by_side(landing.spark, validate, FEEDS).values(), strict=True)
+    tables = dict(zip(FEEDS, accepted, strict=True))
+    publish_batch(tables, warehouse, rejected=reduce(DataFrame.unionByName, rejected))
     return RefreshOutcome(run_date, published=PUBLISHED_TABLES)
 
 
@@ -88,23 +93,30 @@ def publish_batch(
     tables: Mapping[str, DataFrame],
     warehouse: Warehouse,
     *,
+    rejected: DataFrame | None = None,
     by_week: bool = False,
     on_written: Callable[[str], None] = log_written,
 ) -> None:
-    """Write the dimensions and the fact of one loaded batch, then register all four.
+    """Write the dimensions and the fact of one loaded batch, then switch to and register all four.
 
-    ``by_week`` partitions the fact, so that a query on a few weeks reads only those.
+    Any ``rejected`` lines are stored with them. ``by_week`` partitions the fact, so that a query on
+    a few weeks reads only those.
     """
-    dimensions = write_dimensions(tables, warehouse.root)
-    for name in dimensions:
+    draft = warehouse.draft()
+    small_tables = {name: tables[name] for name in DIMENSIONS}
+    if rejected is not None:
+        small_tables[QUARANTINE_TABLE] = rejected
+    written = draft.write_all(small_tables)
+    for name in written:
         on_written(name)
-    calendar = broadcast_if_small(dimensions["calendar"], MAX_BROADCAST_DAYS)
+    calendar = broadcast_if_small(written["calendar"], MAX_BROADCAST_DAYS)
     fact = weekly_fact(tables["sales"], tables["inventory"], calendar)
-    warehouse.write("fact", fact, partition_by="yr_wk_num" if by_week else None)
+    draft.write("fact", fact, partition_by="yr_wk_num" if by_week else None)
     on_written("fact")
+    draft.commit()
     warehouse.register(PUBLISHED_TABLES)
 
 
-def write_dimensions(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Replace the three dimension folders, with every column and value as loaded."""
-    return write_tables({name: tables[name] for name in DIMENSIONS}, root)
+def publish_dimensions(manifest: Mapping[str, str], warehouse: Warehouse) -> None:
+    """Publish only the three dimension files, with every column and value as landed."""
+    warehouse.publish(load_tables(warehouse.spark, {name: manifest[name] for name in DIMENSIONS}))

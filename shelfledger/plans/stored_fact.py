@@ -1,11 +1,11 @@
 """The weekly fact as a table partitioned by week, kept current without rebuilding its history.
 
 A late sale can turn an old day into a low-stock day, so the measures cannot be added up increment
-by increment. The weeks that an increment touches are computed again from the source rows instead.
-A week's files must be rewritten as a whole anyway, and as nothing is taken from the stored rows,
-an update that stopped at any point is repaired by running it again.
+by increment. The fact rows that an increment touches are computed again from their source rows
+instead, and the other rows of their weeks are carried over. Doing so twice changes nothing.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from shelfledger.functions.dates import loaded_between, on_days
 from shelfledger.functions.values import filled
 from shelfledger.operators.fact import weekly_fact
-from shelfledger.schemas import FACT_COLUMNS, SALES_DAY_KEY
-from shelfledger.sources.parquet_tables import PartitionedTable
+from shelfledger.operators.joins import with_keys, without_keys
+from shelfledger.operators.ledger import stack_feeds
+from shelfledger.schemas import FACT_COLUMNS, FACT_KEY, SALES_DAY_KEY
+from shelfledger.sources.partitioned_table import PartitionedTable
 
-Weeks = set[int | None]
+Weeks = Collection[int | None]
 
 
 class StoredFact:
@@ -36,17 +38,22 @@ class StoredFact:
         """Replace the whole table."""
         self._table.replace_all(weekly_fact(sales, inventory, self._calendar))
 
+    def source_rows(self, sales: DataFrame, inventory: DataFrame) -> DataFrame:
+        """The rows of both feeds that can affect the fact, stacked and with their week."""
+        stacked = stack_feeds(sales.where(filled(*SALES_DAY_KEY)), inventory)
+        return stacked.join(self._calendar.select("cal_dt", "yr_wk_num"), "cal_dt", "left")
+
     def merge(
         self, new_sales: DataFrame, new_inventory: DataFrame, sales: DataFrame, inventory: DataFrame
     ) -> None:
-        """Insert and replace the rows of the weeks that new rows fall in; keep all other weeks.
+        """Insert and replace the fact rows that new rows belong to; keep all others.
 
         ``sales`` and ``inventory`` hold all rows so far, the new ones included. Only the dates of
         the affected weeks are read from them.
         """
-        matchable_sales = new_sales.where(filled(*SALES_DAY_KEY))
-        new_days = new_inventory.select("cal_dt").union(matchable_sales.select("trans_dt"))
-        self._rebuild(sales, inventory, self._weeks_of(new_days))
+        new_rows = self.source_rows(new_sales, new_inventory)
+        weeks = self._table.touched_by(new_rows)
+        self.recompute(new_rows, self.source_rows(*self._in_weeks(sales, inventory, weeks)), weeks)
 
     def merge_loads(
         self, sales: DataFrame, inventory: DataFrame, start: date, end: date | None = None
@@ -56,27 +63,33 @@ class StoredFact:
         sales, inventory = sales.where(is_known), inventory.where(is_known)
         self.merge(sales.where(is_new), inventory.where(is_new), sales, inventory)
 
+    def recompute(self, new_rows: DataFrame, history: DataFrame, weeks: Weeks) -> None:
+        """Recompute the fact rows of ``new_rows`` from all ``source_rows`` of their ``weeks``."""
+        if not weeks:
+            return
+        keys = new_rows.select(FACT_KEY).distinct()
+        affected = with_keys(history, keys, FACT_KEY)
+        lines = affected.where("NOT is_count").withColumnRenamed("cal_dt", "trans_dt")
+        recomputed = weekly_fact(lines, affected.where("is_count"), self._calendar)
+        unchanged = without_keys(self._table.read(weeks), keys, FACT_KEY)
+        self._table.replace_partitions(unchanged.unionByName(recomputed), weeks)
+
     def backfill(
         self, sales: DataFrame, inventory: DataFrame, first_week: int, last_week: int
     ) -> None:
         """Rebuild the weeks from ``first_week`` to ``last_week``; other weeks' files stay."""
         listed = set(self._week_of_day.values()) - {None}
         weeks = {week for week in listed if first_week <= week <= last_week}
-        counted = self._weeks_of(inventory.where(self._in_weeks("cal_dt", weeks)))
-        self._rebuild(sales, inventory, counted)
-        self._table.empty_partitions(weeks - counted)
-
-    def _rebuild(self, sales: DataFrame, inventory: DataFrame, weeks: Weeks) -> None:
-        if weeks:
-            lines = sales.where(self._in_weeks("trans_dt", weeks))
-            counts = inventory.where(self._in_weeks("cal_dt", weeks))
-            self._table.replace_partitions(weekly_fact(lines, counts, self._calendar))
+        rebuilt = weekly_fact(*self._in_weeks(sales, inventory, weeks), self._calendar)
+        self._table.replace_partitions(rebuilt, weeks)
 
-    def _weeks_of(self, rows: DataFrame) -> Weeks:
-        days = rows.select("cal_dt").distinct().collect()
-        return {self._week_of_day.get(row.cal_dt) for row in days}
+    def _in_weeks(
+        self, sales: DataFrame, inventory: DataFrame, weeks: Weeks
+    ) -> tuple[DataFrame, DataFrame]:
+        lines = sales.where(self._is_in_weeks("trans_dt", weeks))
+        return lines, inventory.where(self._is_in_weeks("cal_dt", weeks))
 
-    def _in_weeks(self, name: str, weeks: Weeks) -> Column:
+    def _is_in_weeks(self, name: str, weeks: Weeks) -> Column:
         """The dates of ``weeks`` as ranges, which a scan can use to skip files and row groups."""
         listed = self._week_of_day.items()
         if None not in weeks:

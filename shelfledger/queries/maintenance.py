@@ -9,6 +9,7 @@ from shelfledger.functions.dates import loaded_between
 from shelfledger.operators import products
 from shelfledger.plans.product_dimension import StoredProducts
 from shelfledger.plans.recounts import StoredCounts
+from shelfledger.plans.sales_history import TARGET_FILE_BYTES, SalesHistory
 from shelfledger.plans.stored_fact import StoredFact
 from shelfledger.queries.common_sql import FACT
 from shelfledger.schemas import DAY_KEY, FACT_KEY
@@ -174,3 +175,23 @@ SELECT prod_key, row_number() OVER (PARTITION BY prod_key ORDER BY valid_from)::
        snapshot_dt IS NULL AS is_current
 FROM runs LEFT JOIN dates USING (n)
 """
+
+
+def compact_sales_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Store the sales in the small files of their daily loads, then compact them month by month."""
+    history = SalesHistory(spark, output_path(spark, output, "sales_history"))
+    history.store(RetailTables(spark, data_dir).sales)
+    return history.compact(file_bytes)
+
+
+# What the compacted months must hold. The numbers and sizes of their files are beyond SQL.
+MONTHS_OF_SALES_SQL = """
+SELECT date_trunc('month', trans_dt)::DATE AS month_start, count(*) AS row_count,
+       count(DISTINCT load_dt) AS load_count, coalesce(sum(sales_amt), 0) AS sales_amt
+FROM sales_txn GROUP BY 1
+"""

@@ -9,16 +9,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.schemas import quoted
 from shelfledger.sources import filesystem
-from shelfledger.sources.parquet_tables import write_table, write_tables
+from shelfledger.sources.commits import CommitLog
+from shelfledger.sources.parquet_tables import write_table
 from shelfledger.sources.workspace import scratch_folder, side_by_side
 
 
+class Draft:
+    """New versions of some tables. No reader sees them before ``commit``."""
+
+    def __init__(self, log: CommitLog):
+        self._log = log
+        self._run = log.new_run()
+        self._written: list[str] = []
+
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write one table and return a scan of what was written."""
+        stored = write_table(rows, filesystem.join(self._log.root, self._run, name), partition_by)
+        self._written.append(name)
+        return stored
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side."""
+        return side_by_side(self._log.spark, lambda name: self.write(name, tables[name]), tables)
+
+    def commit(self) -> None:
+        """Let all written tables replace their earlier versions at once."""
+        folders = {name: [f"{self._run}/{name}"] for name in self._written}
+        self._log.append(self._log.current().next(folders))
+
+
 @dataclass(frozen=True)
-class Warehouse:
-    """Tables stored at ``<root>/<name>`` and known to SQL as ``<database>.<name>``."""
+class StoredTables:
+    """Tables of one Parquet folder each below ``root``, replaced together or not at all."""
 
     spark: SparkSession
     root: str
+
+    def paths(self) -> dict[str, str]:
+        """The current folder of every table."""
+        log = CommitLog(self.spark, self.root)
+        return {name: log.locate(folders)[0] for name, folders in log.current().folders.items()}
+
+    def path(self, name: str) -> str:
+        """The current folder of a table."""
+        if name not in (paths := self.paths()):
+            raise ValueError(f"No table {name} has been published at {self.root}.")
+        return paths[name]
+
+    def draft(self) -> Draft:
+        """Begin new versions in a folder of their own."""
+        return Draft(CommitLog(self.spark, self.root))
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables, and switch them in once every write has succeeded."""
+        draft = self.draft()
+        draft.write_all(tables)
+        draft.commit()
+
+
+@dataclass(frozen=True)
+class Warehouse(StoredTables):
+    """Stored tables that are known to SQL as ``<database>.<name>``."""
+
     database: str
 
     @classmethod
@@ -29,10 +81,6 @@ class Warehouse:
         warehouse.create_database(location=filesystem.join(root, "database"))
         return warehouse
 
-    def path(self, name: str) -> str:
-        """The folder of a table."""
-        return filesystem.join(self.root, name)
-
     def qualified(self, name: str) -> str:
         """The name of a table as it is written in SQL."""
         return f"{quoted(self.database)}.{quoted(name)}"
@@ -45,12 +93,8 @@ class Warehouse:
         else:
             self.spark.sql(f"{statement} LOCATION :location", args={"location": location})
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table's folder, leaving the catalog as it is, and return the new rows."""
-        return write_table(rows, self.path(name), partition_by)
-
     def register(self, names: Iterable[str]) -> None:
-        """Register or refresh folders as external tables, with the schemas of their files.
+        """Point external tables at the current folders, with the schemas of their files.
 
         No data file is changed.
         """
@@ -59,7 +103,7 @@ class Warehouse:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Write all tables and register them once every write has succeeded."""
-        write_tables(tables, self.root)
+        self.replace(tables)
         self.register(tables)
 
     def has_table(self, name: str) -> bool:

@@ -1,16 +1,24 @@
-"""CSV snapshots. A snapshot is one file, or a folder of files that each start with a header."""
+"""CSV snapshots. A snapshot is one file, or a folder of files that each start with a header.
 
-import csv
-from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+The files of a snapshot need not agree in their header. One Spark job first skims them as plain
+text and groups them by layout; each group is then read under its own column names.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.csv_text import WRITER_PATTERNS, required_value, split_record
 from shelfledger.operators.csv_lines import parse_lines
-from shelfledger.schemas import TABLE_COLUMNS, TABLE_OF_FEED, ddl, quoted
+from shelfledger.operators.csv_schemas import with_inferred_types
+from shelfledger.schemas import DIMENSIONS, TABLE_COLUMNS, TABLE_OF_FEED, quoted
 from shelfledger.sources import filesystem
-from shelfledger.sources.workspace import materialize, side_by_side, small_table
+from shelfledger.sources.parquet_tables import no_rows
+from shelfledger.sources.workspace import materialize
 
 # Inner quotes are doubled, a backslash is plain text and nothing is trimmed.
 DIALECT = {
@@ -20,14 +28,28 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FILE_ID = "xxhash64(_metadata.file_path)"
+
 
-class _TextFile(NamedTuple):
-    """One file of the snapshot that landed as ``file_name``."""
+@dataclass(frozen=True)
+class Layout:
+    """The files of a ``snapshot`` that are read alike; ``file_ids`` is None if those are all.
+
+    ``names`` are in lower case, and there are none if the header's quoting is broken.
+    ``has_line_breaks`` says that a quoted field runs on over the end of a line.
+    """
 
-    path: str
-    file_uri: str
-    file_name: str
+    snapshot: str
     header_text: str
+    names: tuple[str, ...]
+    has_line_breaks: bool
+    file_ids: tuple[int, ...] | None
+
+    def own_rows(self, scan: DataFrame) -> DataFrame:
+        """Restrict a scan of the snapshot to these files. Spark does not open the others."""
+        if self.file_ids is None:
+            return scan
+        return scan.where(f"{_FILE_ID} IN ({', '.join(f'{each}L' for each in self.file_ids)})")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -36,78 +58,111 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str] | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """Read a snapshot with lower-case column names, in the order of its header.
-
-    ``columns`` gives types by name; other columns stay text, and a row that does not fit fails
-    the read. Without ``columns`` types are inferred, which costs a pass and loses leading zeros.
-    ``multiline`` allows line breaks in quoted text, but Spark then cannot split a file.
-    """
-    reader = spark.read.options(**DIALECT, multiLine=multiline)
-    if columns is None:
-        inferred = reader.csv(path, inferSchema=True)
-        return inferred.toDF(*[name.lower() for name in inferred.columns])
-
-    first_file = next(filesystem.data_files(spark, path), None)
-    if first_file is None:
-        raise ValueError(f"{path} is missing or has no header.")
-    names = header_names(filesystem.first_line(spark, first_file))
-    # A schema binds by position, so it is built in the header's order. Of a repeated name the
-    # first counts; the others get placeholders, which rules out checking each file's header.
-    fields = {}
-    for position, name in enumerate(names):
-        if name and name not in fields:
-            fields[name] = columns.get(name, "string")
-        else:
-            fields[f"_unused_{position}"] = "string"
-    rows = reader.options(columnPruning=False).csv(
-        path, schema=ddl(fields), mode="FAILFAST", enforceSchema=list(fields) != names
+def find_layouts(spark: SparkSession, snapshots: Iterable[str]) -> list[Layout]:
+    """Group the non-empty files of each snapshot. Only one row per file is shuffled."""
+    snapshots = list(dict.fromkeys(snapshots))
+    if not snapshots:
+        return []
+    scans = [
+        _text(spark, path).selectExpr(
+            f"{number} AS snapshot_no",
+            f"{_FILE_ID} AS file_id",
+            "value",
+            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
+            """contains(value, '"') AND regexp_count(value, '"') % 2 = 1 AS ends_in_quotes""",
+        )
+        for number, path in enumerate(snapshots)
+    ]
+    # With a set among its aggregates Spark groups in a hash map; otherwise it would sort the lines.
+    files = (
+        reduce(DataFrame.union, scans)
+        .groupBy("snapshot_no", "file_id")
+        .agg(
+            F.min_by("value", "place").alias("header_text"),
+            F.array_max(F.collect_set("ends_in_quotes")).alias("has_line_breaks"),
+        )
     )
-    return rows.select(*[quoted(name) for name in fields if name in names])
+    groups = (
+        files.groupBy("snapshot_no", "header_text", "has_line_breaks")
+        .agg(F.collect_list("file_id").alias("file_ids"))
+        .withColumn("names", split_record("lower(header_text)"))
+    )
+    by_snapshot = defaultdict(list)
+    for group in sorted(groups.collect()):
+        by_snapshot[snapshots[group.snapshot_no]].append(group)
+    return [
+        Layout(
+            snapshot,
+            group.header_text,
+            tuple(group.names or ()),
+            group.has_line_breaks,
+            tuple(group.file_ids) if len(own) > 1 else None,
+        )
+        for snapshot, own in by_snapshot.items()
+        for group in own
+    ]
+
+
+def column_names(layouts: Iterable[Layout]) -> list[str]:
+    """Every non-empty name of the headers once, in the order in which they first occur."""
+    return list(dict.fromkeys(name for layout in layouts for name in layout.names if name))
+
+
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a snapshot by header name, in any order and case; of a repeated name the first counts.
+
+    ``columns`` declares types by lower-case name. Reading a field that is no value of its type
+    fails, and so does a record with too few or too many fields. All other columns take the
+    narrowest type that holds their values, which costs a pass and loses leading zeros.
+    """
+    rows = _read_declared(spark, path, find_layouts(spark, [path]), columns or {})
+    return with_inferred_types(rows, [name for name in rows.columns if name not in (columns or {})])
 
 
 def load_tables(
     spark: SparkSession, manifest: Mapping[str, str], infer_types: bool = False
 ) -> dict[str, DataFrame]:
-    """Read every snapshot of a manifest, which maps feed names to locations.
+    """Read every snapshot of a manifest, which maps feed names to locations, as ``read_csv`` does.
 
-    Only feeds with text columns are read as multi-line, so that the two large ones can be split.
+    Undeclared columns of the two large feeds are not published, so they stay text and cost no pass.
+    With ``infer_types`` no type is taken as declared.
     """
-    tables = {}
+    layouts, tables = find_layouts(spark, manifest.values()), {}
     for feed, path in manifest.items():
-        columns = TABLE_COLUMNS[TABLE_OF_FEED[feed]]
-        has_text = "string" in columns.values()
-        tables[feed] = read_csv(spark, path, None if infer_types else columns, has_text)
+        columns = {} if infer_types else TABLE_COLUMNS[TABLE_OF_FEED[feed]]
+        rows = _read_declared(spark, path, layouts, columns)
+        if infer_types or feed in DIMENSIONS:
+            rows = with_inferred_types(rows, [name for name in rows.columns if name not in columns])
+        tables[feed] = rows
     return tables
 
 
 def read_validated(
-    spark: SparkSession, paths: Iterable[str], columns: Mapping[str, str], keep_extra: bool = False
+    spark: SparkSession, layouts: Sequence[Layout], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Read snapshots of one record per line, and judge every line as ``parse_lines`` does.
+    """Read files of one record per line, and judge every line as ``parse_lines`` does.
 
-    Each file is read under its own header. The text is parsed once into a scratch table that
-    serves both the accepted and the rejected side, and keeps raw text only for the latter.
-    With ``keep_extra`` the record also holds the headers' other columns, as text.
+    Positions are resolved once per distinct header, and no line is shuffled. The text is parsed
+    once into a scratch table that serves both the accepted and the rejected side, and keeps raw
+    text only for the latter.
     """
-    files = _text_files(spark, paths)
-    if keep_extra:
-        named = [name for file in files for name in header_names(file.header_text) if name]
-        columns = {**columns, **{name: "string" for name in named if name not in columns}}
-    headers = small_table(spark, files, dict.fromkeys(_TextFile._fields, "string"))
-    lines = (
-        spark.read.text([file.path for file in files])
-        .selectExpr("_metadata.file_path AS file_uri", "value AS line_text")
-        .join(headers, "file_uri", "left")
-    )
-    parsed = parse_lines(lines, columns).selectExpr(
+    scans = defaultdict(list)
+    for layout in layouts:
+        scans[layout.names].append(
+            layout.own_rows(_text(spark, layout.snapshot)).select(
+                F.expr(f"{_FILE_ID} AS file_id"),
+                F.lit(filesystem.base_name(layout.snapshot)).alias("file_name"),
+                F.lit(layout.header_text).alias("header_text"),
+                F.col("value").alias("line_text"),
+            )
+        )
+    if not scans:
+        texts = dict.fromkeys(["file_name", "header_text", "line_text"], "string")
+        scans[()].append(no_rows(spark, {"file_id": "bigint", **texts}))
+    parts = [parse_lines(reduce(DataFrame.union, own), columns, key) for key, own in scans.items()]
+    parsed = reduce(DataFrame.union, parts).selectExpr(
         "file_name",
-        "if(line_text = header_text, file_uri, NULL) AS header_of",
+        "if(line_text = header_text, file_id, NULL) AS header_of",
         *[f"if(reason IS NULL, NULL, {name}) AS {name}" for name in ("header_text", "line_text")],
         "record",
         "reason",
@@ -116,23 +171,37 @@ def read_validated(
     return _without_header_lines(materialize(parsed, "parsed-lines"))
 
 
-def header_names(header_text: str) -> list[str]:
-    """The lower-case names of a header line."""
-    return next(csv.reader([header_text.lower()]), [])
+def _text(spark: SparkSession, snapshot: str) -> DataFrame:
+    return spark.read.text(snapshot, recursiveFileLookup=True)
 
 
-def _text_files(spark: SparkSession, snapshots: Iterable[str]) -> list[_TextFile]:
-    name_of = {
-        path: filesystem.base_name(snapshot)
-        for snapshot in snapshots
-        for path in filesystem.data_files(spark, snapshot)
-    }
+def _read_declared(
+    spark: SparkSession, path: str, layouts: Iterable[Layout], columns: Mapping[str, str]
+) -> DataFrame:
+    """A snapshot with its declared ``columns`` typed and all others as text."""
+    own = [layout for layout in layouts if layout.snapshot == path]
+    if not own or not all(any(layout.names) for layout in own):
+        raise ValueError(f"{path} has a file without a usable header, or no file at all.")
+    names = column_names(own)
+    texts = reduce(DataFrame.union, [_read_fields(spark, layout, names) for layout in own])
+    return texts.select(
+        *[required_value(name, columns.get(name, "string"), WRITER_PATTERNS) for name in names]
+    )
 
-    def describe(path: str) -> _TextFile:
-        uri, header = filesystem.as_uri(spark, path), filesystem.first_line(spark, path)
-        return _TextFile(path, uri, name_of[path], header)
 
-    return list(side_by_side(spark, describe, name_of).values())
+def _read_fields(spark: SparkSession, layout: Layout, names: Sequence[str]) -> DataFrame:
+    """The fields of ``names`` as text. Only files with line breaks in quotes cannot be split."""
+    scan = spark.read.options(**DIALECT, columnPruning=False).csv(
+        layout.snapshot,
+        schema=", ".join(f"field_{position} string" for position in range(len(layout.names))),
+        mode="FAILFAST",
+        multiLine=layout.has_line_breaks,
+        recursiveFileLookup=True,
+    )
+    fields = {name: f"field_{layout.names.index(name)}" for name in layout.names}
+    return layout.own_rows(scan).selectExpr(
+        *[f"{fields.get(name, 'string(NULL)')} AS {quoted(name)}" for name in names]
+    )
 
 
 def _without_header_lines(parsed: DataFrame) -> DataFrame:

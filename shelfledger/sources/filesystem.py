@@ -1,11 +1,10 @@
-"""Folder listings and header lines, on any file system that the session can reach.
+"""Folder listings and commit files, on any file system that the session can reach.
 
 Only metadata passes through here. Rows are always read and written by Spark tasks.
 """
 
-from collections.abc import Iterator
+import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +13,10 @@ SUCCESS_MARKER = "_SUCCESS"
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder. ``modified_at`` is on the UTC clock."""
+    """A file or folder."""
 
     path: str
     is_folder: bool
-    size_bytes: int
-    modified_at: datetime
 
     @property
     def name(self) -> str:
@@ -59,10 +56,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER))
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at or below ``path``."""
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path``, and their bytes."""
     file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def has_partitions(spark: SparkSession, path: str) -> bool:
@@ -76,46 +74,30 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
-    entries = [_entry(status) for status in file_system.listStatus(location)]
+    statuses = file_system.listStatus(location)
+    entries = [Entry(status.getPath().toString(), status.isDirectory()) for status in statuses]
     visible = [entry for entry in entries if not entry.name.startswith(("_", "."))]
     return sorted(visible, key=lambda entry: entry.name)
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """The non-empty files at or below ``path``."""
-    for entry in list_folder(spark, path):
-        if entry.is_folder:
-            yield from data_files(spark, entry.path)
-        elif entry.size_bytes:
-            yield entry.path
-
-
-def as_uri(spark: SparkSession, path: str) -> str:
-    """A listed path in the escaped form in which scans report it."""
-    return resolve(spark, path)[1].toUri().toString()
-
-
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed, without a byte order mark."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, location = resolve(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(file_system.getConf()).getCodec(location)
     stream = file_system.open(location)
     try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-        line = getattr(spark._jvm, "java.io.BufferedReader")(text).readLine()
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-    return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
 
-def _entry(status) -> Entry:
-    modified = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
-    return Entry(
-        path=status.getPath().toString(),
-        is_folder=status.isDirectory(),
-        size_bytes=status.getLen(),
-        modified_at=modified.replace(tzinfo=None),
-    )
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    file_system, location = resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)

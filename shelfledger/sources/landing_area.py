@@ -1,6 +1,6 @@
 """The folder in which the daily CSV snapshots land."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.file_names import DATA_FOLDER, batch_file_name
 from shelfledger.operators.landing import chosen_files, complete_batches
-from shelfledger.schemas import TABLE_COLUMNS
+from shelfledger.schemas import FEEDS
 from shelfledger.sources import filesystem
 from shelfledger.sources.csv_files import write_csv
 from shelfledger.sources.workspace import side_by_side, small_table
@@ -36,14 +36,18 @@ class LandingArea:
         return manifest
 
     def listing(self, name_part: str = "") -> DataFrame:
-        """``file_path`` (relative to the root), ``size_bytes`` and ``modified_at`` of all entries.
+        """The ``file_path``, relative to the root, of all entries whose name has ``name_part``.
 
         A snapshot that is a folder is listed as one file once it has its success marker. Until
-        then it is listed as a folder, with a trailing slash, and counts as not landed.
-        Snapshots whose name lacks ``name_part`` are left out without being looked into.
+        then it counts as not landed. Its own files are never listed.
         """
-        entries = list(self._walk(DATA_FOLDER, name_part))
-        return small_table(self.spark, entries, TABLE_COLUMNS["landing_files"])
+        landed = [
+            path
+            for path, entry in self._walk(DATA_FOLDER)
+            if name_part in entry.name
+            if not entry.is_folder or filesystem.is_complete(self.spark, entry.path)
+        ]
+        return self._as_listing(landed)
 
     def manifest(self, run_date: date) -> dict[str, str]:
         """The location of each table that has landed for ``run_date``."""
@@ -56,22 +60,24 @@ class LandingArea:
         return {row.batch_date: self._locate(row.file_path) for row in files.collect()}
 
     def newest_complete_date(self) -> date | None:
-        """The latest date for which all required tables have landed."""
-        return complete_batches(self.listing()).agg(F.max("batch_date")).first()[0]
+        """The latest date for which all required tables have landed.
+
+        Names rule out most dates, so only the newest batches are checked for their markers.
+        """
+        named = complete_batches(self._as_listing(path for path, _ in self._walk(DATA_FOLDER)))
+        days = sorted((row.batch_date for row in named.collect()), reverse=True)
+        return next((day for day in days if len(self.manifest(day)) == len(FEEDS)), None)
 
     def _locate(self, file_path: str) -> str:
         return filesystem.join(self.root, file_path)
 
-    def _walk(self, folder: str, name_part: str) -> Iterator[tuple]:
+    def _as_listing(self, paths: Iterable[str]) -> DataFrame:
+        return small_table(self.spark, [(path,) for path in paths], {"file_path": "string"})
+
+    def _walk(self, folder: str) -> Iterator[tuple[str, filesystem.Entry]]:
         for entry in filesystem.list_folder(self.spark, self._locate(folder)):
             path = f"{folder}/{entry.name}"
             if entry.is_folder and not entry.name.endswith(".csv"):
-                yield from self._walk(path, name_part)
-            elif name_part not in entry.name:
-                continue
-            elif not entry.is_folder:
-                yield path, entry.size_bytes, entry.modified_at
-            elif filesystem.is_complete(self.spark, entry.path):
-                yield path, filesystem.total_size(self.spark, entry.path), entry.modified_at
+                yield from self._walk(path)
             else:
-                yield f"{path}/", 0, entry.modified_at
+                yield path, entry

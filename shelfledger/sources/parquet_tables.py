@@ -1,42 +1,31 @@
-"""Parquet sinks: replacing a whole table, or only the partitions that a change touches.
+"""Plain Parquet folders, for results that can always be written again from their source."""
 
-Partition replacement is Spark's dynamic overwrite. Old files stay in place until the job commits,
-so tasks can be retried even though they read the table they replace. A table has one writer.
-"""
+from collections.abc import Mapping
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.schemas import ddl, quoted
 from shelfledger.sources import filesystem
 from shelfledger.sources.workspace import side_by_side
 
-Partition = int | date | None
-
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Tables without a date are partitioned by a hash of their key. A bucket holds any number of files.
-BUCKET = "key_bucket"
-BUCKETS = 8
-
-
-def key_bucket(*keys: str) -> Column:
-    """The partition of a row in a table that has no natural one."""
-    return F.pmod(F.hash(*keys), F.lit(BUCKETS))
-
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return a scan of what was written."""
-    if partition_by is not None:
-        table = PartitionedTable(rows.sparkSession, path, dict(rows.dtypes), partition_by)
-        table.replace_all(rows)
-        return table.read()
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    if partition_by is None:
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    if not filesystem.has_partitions(spark, path):
+        # Without rows, one empty file holds the schema.
+        empty = no_rows(spark, dict(rows.dtypes)).drop(partition_by)
+        empty.write.parquet(filesystem.join(path, f"{partition_by}={NULL_PARTITION}"))
+    return read_or_empty(spark, path, dict(rows.dtypes))
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
@@ -58,68 +47,3 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in columns.items()]
     return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A table of ``columns``, partitioned by a date or integer of few values, such as a week."""
-
-    spark: SparkSession
-    path: str
-    columns: Mapping[str, str]
-    partition_by: str
-
-    def touched_by(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Scan the table, or only some partitions without listing the others."""
-        if partitions is None:
-            return read_or_empty(self.spark, self.path, self.columns)
-        folders = [self._folder(partition) for partition in self._stored(partitions)]
-        if not folders:
-            return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*map(quoted, self.columns))
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table. Without rows it gets one empty file that holds its schema."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-        if not filesystem.has_partitions(self.spark, self.path):
-            self._write_empty(None)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``; the files of all others stay."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self._write(rows, "append")
-
-    def empty_partitions(self, partitions: Iterable[Partition]) -> None:
-        """Leave no rows in those of ``partitions`` that exist."""
-        for partition in self._stored(partitions):
-            self._write_empty(partition)
-
-    def _write_empty(self, partition: Partition) -> None:
-        empty = no_rows(self.spark, self.columns).drop(self.partition_by)
-        write_table(empty, self._folder(partition))
-
-    def _folder(self, partition: Partition) -> str:
-        value = NULL_PARTITION if partition is None else partition
-        return filesystem.join(self.path, f"{self.partition_by}={value}")
-
-    def _stored(self, partitions: Iterable[Partition]) -> list[Partition]:
-        return [value for value in partitions if filesystem.exists(self.spark, self._folder(value))]
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        typed = rows.selectExpr(
-            *[
-                f"CAST({quoted(name)} AS {sql_type}) AS {quoted(name)}"
-                for name, sql_type in self.columns.items()
-            ]
-        )
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = typed.hint("rebalance", self.partition_by).write.mode(mode).options(**options)
-        writer.partitionBy(self.partition_by).parquet(self.path)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
@@ -28,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfledger-"))
     return context.getCheckpointDir()
@@ -55,9 +58,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size.
     """
     spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, label), "rows")
+    folder = scratch_folder(spark, label)
+    path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of_table[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free a table from ``materialize`` that nothing reads any more. Any other is left alone."""
+    if folder := _folder_of_table.pop(table, None):
+        file_system, location = filesystem.resolve(table.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 def small_table(

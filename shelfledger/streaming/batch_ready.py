@@ -45,7 +45,6 @@ class BatchReadyStream(StreamingJob):
     """Holds five arrival times per date, and appends a batch to the announcements once."""
 
     inputs = ("landing_files",)
-    state_partitions = 2
 
     def start(self, listing: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of file arrivals in the order in which they happened."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.functions.values import filled, without_nan
 from shelfledger.schemas import DAY_KEY, PAIR_KEY
-from shelfledger.sources.parquet_tables import BUCKET, PartitionedTable, key_bucket
+from shelfledger.sources.partitioned_table import BUCKET, PartitionedTable, key_bucket
 from shelfledger.streaming.job import StreamingJob
 
 _COLUMNS = {
@@ -37,9 +37,9 @@ def latest_counts(inventory: DataFrame) -> DataFrame:
 
 
 class CurrentStockStream(StreamingJob):
-    """Holds one row of state per product and store, and writes the table from that state.
+    """Holds one row of state per product and store, and appends the rows that a batch changes.
 
-    A day's counts change nearly every row, so merging into the old files would save nothing.
+    A shelf's ``counts_seen`` only grows, so it tells which of its stored rows is the current one.
     """
 
     inputs = ("inventory",)
@@ -50,12 +50,18 @@ class CurrentStockStream(StreamingJob):
 
     def start(self, inventory: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of stock counts, in any order."""
-        return [self._apply_to_batches(latest_counts(inventory), "current_stock", "complete")]
+        return [self._apply_to_batches(latest_counts(inventory), "current_stock")]
 
-    def apply(self, stock: DataFrame, _batch_no: int) -> None:
-        """Replace the stored stock. The old files stay readable until the new ones are whole."""
-        self._table.replace_partitions(stock.withColumn(BUCKET, key_bucket(*PAIR_KEY)))
+    def apply(self, changed: DataFrame, _batch_no: int) -> None:
+        """Store the shelves that one batch has changed."""
+        self._table.append(changed.select("*", key_bucket(*PAIR_KEY)))
+        self._table.merge_appends(_current_rows)
 
     def read(self) -> DataFrame:
         """The current stock as of the last finished batch."""
-        return self._table.read().drop(BUCKET)
+        return _current_rows(self._table.read()).drop(BUCKET)
+
+
+def _current_rows(stored: DataFrame) -> DataFrame:
+    current = F.max_by(F.struct(*_COLUMNS), "counts_seen").alias("current")
+    return stored.groupBy(PAIR_KEY).agg(current).select("current.*")

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.schemas import TABLE_COLUMNS, ddl
 from shelfledger.sources import filesystem
@@ -30,9 +30,6 @@ class StreamingJob(ABC):
     inputs: tuple[str, ...]
     """The source tables whose streams ``start`` takes, in order."""
 
-    state_partitions: int | None = None
-    """Set by jobs whose state stays small at any volume; others use the session's partitions."""
-
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
         self.spark = spark
         self.root = root
@@ -62,23 +59,10 @@ class StreamingJob(ABC):
         """A location inside the job's folder."""
         return filesystem.join(self.root, *names)
 
-    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
+    def _apply_to_batches(self, rows: DataFrame, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = self.path("progress", name)
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)
-
-    def _apply_to_batches(self, rows: DataFrame, name: str, mode: str = "update") -> StreamingQuery:
-        writer = self._writer(rows, name).outputMode(mode).foreachBatch(self.apply)
-        if self.state_partitions is None:
-            return writer.start()
-        # A query copies the session's settings as it starts, so the change is undone at once.
-        settings, key = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
-        before = settings.get(key)
-        settings.set(key, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(key, before)
+        writer = rows.writeStream.trigger(**trigger).outputMode("update").foreachBatch(self.apply)
+        return writer.start(checkpointLocation=self.path("progress", name))
 
 
 def wait_for(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:

@@ -4,71 +4,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.values import money_sum
+from shelfledger.functions.values import money_sum, month_start
 from shelfledger.schemas import MONEY_TOTAL, TABLE_COLUMNS
-from shelfledger.sources.parquet_tables import read_or_empty, write_table
+from shelfledger.sources.partitioned_table import PartitionedTable
 from shelfledger.streaming.job import StreamingJob
 
 WINDOW_DAYS = 7
 MAX_DELAY_DAYS = 7
 
-_SECONDS_PER_DAY = 86_400
 _IS_ACCEPTED = f"""store_key IS NOT NULL
     AND (datediff(load_dt, trans_dt) BETWEEN 0 AND {MAX_DELAY_DAYS}) <=> true"""
-_COLUMNS = {
+_DAY_COLUMNS = {
+    "month_start": "date",
     "store_key": "bigint",
-    "end_dt": "date",
+    "trans_dt": "date",
     "line_count": "bigint",
     "sales_amt": MONEY_TOTAL,
-    "batch_no": "bigint",
 }
 
 
-def rolling_revenue(sales: DataFrame) -> DataFrame:
-    """Lines and revenue per store and sliding window, from the lines that arrived in time.
+class RollingRevenueStream(StreamingJob):
+    """Stores each batch's totals per store and day, and sets aside the lines that do not count.
 
-    A line is judged by its own load date before it reaches the watermark. A till with a wrong
-    clock therefore cannot push the watermark ahead, and as long as loads arrive in order the
-    watermark only clears finished windows and never drops an accepted line. Dates are mapped to
-    UTC midnights so that the session's time zone plays no part.
+    A line is judged by its own load date alone. There is no watermark and no state, so every line
+    ends in seven windows or in the side table, whatever its date and whenever it arrives.
     """
-    sold_at = F.expr(f"timestamp_seconds({_SECONDS_PER_DAY}L * unix_date(trans_dt))")
-    end_dt = f"date_from_unix_date(int(unix_seconds(window.end) DIV {_SECONDS_PER_DAY}) - 1)"
-    return (
-        sales.where(_IS_ACCEPTED)
-        .select("store_key", "sales_amt", sold_at.alias("sold_at"))
-        .withWatermark("sold_at", f"{MAX_DELAY_DAYS} days")
-        .groupBy("store_key", F.window("sold_at", f"{WINDOW_DAYS} days", "1 day"))
-        .agg(F.count("*").alias("line_count"), money_sum("sales_amt").alias("sales_amt"))
-        .selectExpr("store_key", f"{end_dt} AS end_dt", "line_count", "sales_amt")
-    )
 
+    inputs = ("sales_txn",)
 
-class RollingRevenueStream(StreamingJob):
-    """Logs the windows that each batch changes, and sets aside the lines that do not count."""
+    @property
+    def _days(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path("store_days"), _DAY_COLUMNS, "month_start")
 
-    inputs = ("sales_txn",)
-    # A store has about two weeks of open windows, and lines are summed before they are shuffled.
-    state_partitions = 8
+    @property
+    def _set_aside(self) -> PartitionedTable:
+        columns = {**TABLE_COLUMNS["sales_txn"], "month_start": "date"}
+        return PartitionedTable(self.spark, self.path("set_aside"), columns, "month_start")
 
     def start(self, sales: DataFrame) -> list[StreamingQuery]:
-        """Consume a stream of receipt lines that arrive in order of load date."""
-        set_aside = self._writer(sales.where(f"NOT ({_IS_ACCEPTED})"), "set_aside")
-        return [
-            self._apply_to_batches(rolling_revenue(sales), "revenue"),
-            set_aside.start(self.path("set_aside"), format="parquet"),
-        ]
+        """Consume a stream of receipt lines, in any order."""
+        return [self._apply_to_batches(sales, "revenue")]
 
-    def apply(self, changed: DataFrame, batch_no: int) -> None:
-        """Store the changed windows. They are whole values and not differences."""
-        write_table(changed, self.path("revenue", f"batch_no={batch_no}"))
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Add one batch to the day totals and to the side table."""
+        refused = batch.where(f"NOT ({_IS_ACCEPTED})")
+        self._set_aside.append(refused.select("*", month_start("load_dt")), batch_no)
+        accepted = batch.where(_IS_ACCEPTED).withColumn("line_count", F.lit(1))
+        self._days.append(_store_days(accepted), batch_no)
+        self._set_aside.merge_appends()
+        self._days.merge_appends(_store_days)
 
     def read(self) -> DataFrame:
-        """The latest value of every window, those still open included."""
-        log = read_or_empty(self.spark, self.path("revenue"), _COLUMNS)
-        latest = [F.max_by(name, "batch_no").alias(name) for name in ("line_count", "sales_amt")]
-        return log.groupBy("store_key", "end_dt").agg(*latest)
+        """Lines and revenue per store and window, those still open included."""
+        end_dt = F.date_add("trans_dt", F.col("days_later")).alias("end_dt")
+        days = _store_days(self._days.read())
+        windows = days.withColumn("days_later", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+        return _totals(windows, "store_key", end_dt)
 
     def read_set_aside(self) -> DataFrame:
         """The lines without store or date, and those loaded too late or before their sale."""
-        return read_or_empty(self.spark, self.path("set_aside"), TABLE_COLUMNS["sales_txn"])
+        return self._set_aside.read().drop("month_start")
+
+
+def _store_days(rows: DataFrame) -> DataFrame:
+    return _totals(rows, "store_key", "trans_dt").select("*", month_start("trans_dt"))
+
+
+def _totals(rows: DataFrame, *keys) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.sum("line_count").alias("line_count"), money_sum("sales_amt").alias("sales_amt")
+    )

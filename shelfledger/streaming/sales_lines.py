@@ -7,7 +7,7 @@ from shelfledger.functions.dates import on_days
 from shelfledger.functions.values import month_start
 from shelfledger.operators.joins import without_keys
 from shelfledger.schemas import FEED_COLUMNS
-from shelfledger.sources.parquet_tables import PartitionedTable
+from shelfledger.sources.partitioned_table import PartitionedTable
 from shelfledger.streaming.job import StreamingJob
 
 LINE_COLUMNS = list(FEED_COLUMNS["sales"])
@@ -39,6 +39,7 @@ class SalesLineStream(StreamingJob):
         stored = stored.where(on_days("trans_dt", [row.trans_dt for row in dates]))
         new_lines = without_keys(batch.distinct(), stored, LINE_COLUMNS)
         self._table.append(new_lines.select("*", month_start("trans_dt")))
+        self._table.merge_appends()
 
     def read(self) -> DataFrame:
         """Every distinct line so far."""

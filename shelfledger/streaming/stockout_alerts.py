@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.functions.values import filled
 from shelfledger.schemas import DAY_KEY, PAIR_KEY
-from shelfledger.sources.parquet_tables import no_rows, read_or_empty, write_table
+from shelfledger.sources.partitioned_table import BUCKET, PartitionedTable, key_bucket
 from shelfledger.streaming.job import StreamingJob
 
 STATUS_COLUMNS = {
@@ -69,33 +69,43 @@ def follow_flags(status: DataFrame, counts: DataFrame) -> DataFrame:
 class StockoutAlertStream(StreamingJob):
     """Follows the out-of-stock flag through counts that arrive in order of whole load dates.
 
-    The status is a table of at most two rows per shelf, so repeated counts are combined before
-    the shuffle and the work stays in the JVM. Batches take turns in two status folders: a batch
-    that is handed over again still finds the status of the one before it.
+    A shelf's status is at most two stored rows, so repeated counts are combined before the shuffle
+    and the work stays in the JVM. A batch appends its alerts and the new status of its own shelves
+    to one table in one commit. Statuses lie in the bucket of their shelf, and alerts in none.
     """
 
     inputs = ("inventory",)
 
+    @property
+    def _table(self) -> PartitionedTable:
+        columns = {**STATUS_COLUMNS, **ALERT_COLUMNS, "batch_no": "bigint", BUCKET: "int"}
+        return PartitionedTable(self.spark, self.path("alerts"), columns, BUCKET)
+
     def start(self, inventory: DataFrame) -> list[StreamingQuery]:
         """Consume a stream of stock counts."""
         counts = inventory.select(*DAY_KEY, "load_dt", "out_of_stock_flg")
         return [self._apply_to_batches(counts, "alerts")]
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Store the alerts of one batch and the status after it."""
-        if batch_no == 0:
-            status = no_rows(self.spark, STATUS_COLUMNS)
-        else:
-            before = self.spark.read.parquet(self._status_path(batch_no - 1))
-            status = before.where("is_status").select(*STATUS_COLUMNS)
-        readings = follow_flags(status, batch).where("is_status OR alert_type IS NOT NULL")
-        readings = write_table(readings, self._status_path(batch_no))
-        alerts = readings.where(filled("alert_type")).select(*ALERT_COLUMNS)
-        write_table(alerts, self.path("alerts", f"batch_no={batch_no}"))
+        """Store the alerts of one batch and the status of its shelves after it."""
+        shelves = batch.select(*PAIR_KEY, key_bucket(*PAIR_KEY)).distinct()
+        stored = self._table.read(self._table.touched_by(shelves))
+        status = _without_old_statuses(stored.join(shelves, PAIR_KEY, "left_semi"))
+        readings = follow_flags(status.select(*STATUS_COLUMNS), batch)
+        buckets = F.concat(
+            F.array_repeat(key_bucket(*PAIR_KEY), F.expr("int(is_status)")),
+            F.array_repeat(F.lit(None), F.expr("int(alert_type IS NOT NULL)")),
+        )
+        rows = readings.withColumn(BUCKET, F.explode(buckets))
+        self._table.append(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
+        self._table.merge_appends(_without_old_statuses)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return read_or_empty(self.spark, self.path("alerts"), ALERT_COLUMNS)
+        return self._table.read([None]).select(*ALERT_COLUMNS)
+
 
-    def _status_path(self, batch_no: int) -> str:
-        return self.path("status", "odd" if batch_no % 2 else "even")
+def _without_old_statuses(stored: DataFrame) -> DataFrame:
+    last_batch = F.max("batch_no").over(Window.partitionBy(PAIR_KEY))
+    marked = stored.withColumn("last_batch", last_batch)
+    return marked.where(f"{BUCKET} IS NULL OR batch_no = last_batch").drop("last_batch")

@@ -1,22 +1,31 @@
 """The weekly fact, kept current from streams of sales and stock counts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.operators.fact import COUNTED_VALUES, daily_sales
-from shelfledger.operators.ledger import stack_feeds
+from shelfledger.operators.fact import COUNTED_VALUES
 from shelfledger.plans.stored_fact import StoredFact
-from shelfledger.schemas import DAY_KEY, SALES_MEASURES
-from shelfledger.sources.parquet_tables import write_tables
+from shelfledger.schemas import DAY_KEY, FEED_COLUMNS, MONEY_TOTAL, SALES_MEASURES
+from shelfledger.sources.partitioned_table import PartitionedTable
 from shelfledger.streaming.job import StreamingJob
 
+_HISTORY_COLUMNS = {
+    "yr_wk_num": "int",
+    "is_count": "boolean",
+    **{name: FEED_COLUMNS["inventory"][name] for name in (*DAY_KEY, *COUNTED_VALUES)},
+    "sales_qty": "double",
+    "sales_amt": MONEY_TOTAL,
+    "sales_cost": MONEY_TOTAL,
+}
+
 
 class WeeklyFactStream(StreamingJob):
     """Merges each batch into the stored fact, whichever feed is ahead and however late a row is.
 
     A stream-to-stream join would need a watermark, and so would drop late rows. Instead each batch
-    is added to a Parquet history, with sales already summed per day, and the weeks that it
-    touches are computed again from that history. No state is held in memory.
+    is added to a history that is partitioned by week, with sales already summed per day. The fact
+    rows that it touches are computed again from their own weeks. No state is held in memory.
     """
 
     inputs = ("sales_txn", "inventory")
@@ -26,29 +35,26 @@ class WeeklyFactStream(StreamingJob):
     ):
         super().__init__(spark, root, interval)
         self._fact = StoredFact(self.path("fact"), calendar)
+        self._history = PartitionedTable(spark, self.path("history"), _HISTORY_COLUMNS, "yr_wk_num")
 
     def start(self, sales: DataFrame, inventory: DataFrame) -> list[StreamingQuery]:
         """Consume both streams in one query, so that the fact has a single writer."""
-        rows = stack_feeds(sales, inventory)
-        rows = rows.select("is_count", *DAY_KEY, *SALES_MEASURES, *COUNTED_VALUES)
+        rows = self._fact.source_rows(sales, inventory).select(*_HISTORY_COLUMNS)
         return [self._apply_to_batches(rows, "fact")]
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Record one batch in the history and merge it into the fact."""
-        lines = batch.where("NOT is_count").withColumnRenamed("cal_dt", "trans_dt")
-        counts = batch.where("is_count").select(*DAY_KEY, *COUNTED_VALUES)
-        arrived = {
-            f"sales/batch_no={batch_no}": daily_sales(lines),
-            f"counts/batch_no={batch_no}": counts,
-        }
-        new_sales, new_counts = write_tables(arrived, self.path("history")).values()
-        self._fact.merge(
-            new_sales,
-            new_counts,
-            self.spark.read.schema(new_sales.schema).parquet(self.path("history", "sales")),
-            self.spark.read.schema(new_counts.schema).parquet(self.path("history", "counts")),
-        )
+        self._history.append(_with_sales_summed(batch), batch_no)
+        weeks = self._history.touched_by(batch)
+        self._fact.recompute(batch, self._history.read(weeks), weeks)
+        self._history.merge_appends(_with_sales_summed)
 
     def read(self) -> DataFrame:
         """The fact as of the last finished batch."""
         return self._fact.read()
+
+
+def _with_sales_summed(rows: DataFrame) -> DataFrame:
+    days = rows.where("NOT is_count").groupBy("yr_wk_num", "is_count", *DAY_KEY)
+    totals = days.agg(*[F.sum(name).alias(name) for name in SALES_MEASURES])
+    return rows.where("is_count").unionByName(totals, allowMissingColumns=True)

@@ -4,8 +4,12 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from shelfledger.cli import EXIT_INCOMPLETE_BATCH, main
+from shelfledger.plans.product_dimension import StoredProducts
+from shelfledger.plans.recounts import StoredCounts
+from shelfledger.plans.sales_history import SalesHistory
 from shelfledger.plans.stored_fact import StoredFact
 from shelfledger.queries import all_reports
 from tests.support import day, rows_of
@@ -46,6 +50,8 @@ def test_other_ways_to_load_a_batch(spark, example, landing, warehouse, tmp_path
     assert rows_of(warehouse.table("fact")) == FACT
     assert run("load-sales", landing=landing.root, output=tmp_path) == 0
     assert spark.read.parquet(str(tmp_path / "sales")).count() == len(SALES)
+    assert run("publish-feeds", landing=landing.root, **target) == 0
+    assert warehouse.table("sales").count() == len(SALES)
 
 
 def test_commands_that_update_stored_tables(spark, example, tmp_path):
@@ -56,8 +62,19 @@ def test_commands_that_update_stored_tables(spark, example, tmp_path):
     run("upsert-counts", run_date="2025-01-05", **folders)
     run("upsert-products", **folders)
     assert rows_of(StoredFact(str(tmp_path / "fact_by_week"), example.calendar).read()) == FACT
-    assert spark.read.parquet(str(tmp_path / "latest_counts")).count() == 8
-    assert spark.read.parquet(str(tmp_path / "all_products")).count() == 3
+    assert StoredCounts(spark, str(tmp_path / "latest_counts")).read().count() == 8
+    assert StoredProducts(spark, str(tmp_path / "all_products")).read().count() == 3
+
+
+def test_history_is_compacted_and_its_old_folders_are_listed(spark, example, tmp_path, capsys):
+    history = SalesHistory(spark, str(tmp_path / "sales_history"))
+    history.store(example.sales.withColumn("load_dt", F.col("trans_dt")))
+    assert run("compact-sales", output=tmp_path) == 0
+    assert len(history.read().inputFiles()) == 3
+    capsys.readouterr()
+    assert run("unused", output=tmp_path / "sales_history") == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.endswith("part=2024-01-01")
 
 
 def test_stream_catches_up_and_ends(example, tmp_path):

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import math
 import random
 from decimal import Decimal
 
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.csv_text import split_record, typed_value
 from shelfledger.operators.csv_lines import accepted_records, rejected_lines
+from shelfledger.plans.evolving_feeds import feed_columns_report, publish_feeds
 from shelfledger.plans.loads import load_sales
 from shelfledger.schemas import FEED_COLUMNS, MONEY
-from shelfledger.sources.csv_files import load_tables, read_csv, read_validated
+from shelfledger.sources import csv_files, filesystem
+from shelfledger.sources.csv_files import find_layouts, load_tables, read_csv, read_validated
 from shelfledger.sources.workspace import small_table
-from tests.support import assert_same_rows, day, land_text, rows_of
+from tests.support import assert_same_rows, day, land_text, physical_plan, rows_of
 
 RUN_DATE = day("2025-03-01")
 STORE = FEED_COLUMNS["store"]
@@ -67,11 +70,11 @@ def test_staged_tables_come_back_unchanged(spark, awkward, landing):
         assert_same_rows(staged[name], expected)
 
 
-def test_columns_bind_by_name_and_extra_ones_survive(spark, landing):
+def test_columns_bind_by_name_and_extra_ones_get_inferred_types(spark, landing):
     text = "\N{BYTE ORDER MARK}POSTAL_CD,Floor.No,Store_Key,store_key\r\n02134,01,7,junk\r\n"
     rows = read_csv(spark, land_text(landing.root, "store.csv", text), STORE)
-    assert rows.dtypes == [("postal_cd", "string"), ("floor.no", "string"), ("store_key", "bigint")]
-    assert rows_of(rows) == [("02134", "01", 7)]
+    assert rows.dtypes == [("postal_cd", "string"), ("floor.no", "int"), ("store_key", "bigint")]
+    assert rows_of(rows) == [("02134", 1, 7)]
 
 
 def test_types_can_be_inferred(spark, landing):
@@ -91,22 +94,94 @@ def test_compressed_files_are_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "second_part",
-    ["store_key,store_name\nn/a,B\n", "store_key,store_name\n2\n", "store_name,store_key\n3,2\n"],
+    ("line", "error"),
+    [("n/a,B", "Not a value"), ("2", "FAILED_READ_FILE"), ("2,B,C", "FAILED_READ_FILE")],
 )
-def test_typed_read_fails_on_bad_values_short_lines_and_other_headers(spark, landing, second_part):
+def test_typed_read_fails_on_bad_values_and_wrong_field_counts(spark, landing, line, error):
     land_text(landing.root, "store.csv/1.csv", "store_key,store_name\n1,A\n")
-    land_text(landing.root, "store.csv/2.csv", second_part)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    land_text(landing.root, "store.csv/2.csv", f"store_key,store_name\n{line}\n")
+    with pytest.raises(Exception, match=error):
         read_csv(spark, f"{landing.root}/data/store.csv", STORE).select("store_key").collect()
 
 
+def test_every_part_is_read_under_its_own_header(spark, landing):
+    parts = [
+        "prod_key,store_key\n10,1\n",
+        "STORE_KEY,PROD_KEY\n2,20\n",
+        "store_key,,prod_key\n3,junk,30\n",
+        "store_key,prod_key,store_key\n4,40,junk\n",
+        'note,prod_key,store_key\n"two\nlines",50,5\n',
+        "prod_key\n60\n",
+        "",
+    ]
+    for number, text in enumerate(parts):
+        land_text(landing.root, f"sales.csv/{number}.csv", text)
+    rows = read_csv(spark, f"{landing.root}/data/sales.csv", FEED_COLUMNS["sales"])
+    assert rows_of(rows, "prod_key", "store_key", "note") == [
+        *[(10 * key, key, None) for key in range(1, 5)],
+        (50, 5, "two\nlines"),
+        (60, None, None),
+    ]
+
+
+@pytest.mark.parametrize("amount", ['"12,50"', "1.005", " 1.00"])
+def test_money_is_never_coerced(spark, landing, amount):
+    path = land_text(landing.root, "sales.csv", f"sales_qty,sales_amt\n1,{amount}\n")
+    with pytest.raises(Exception, match="Not a value of sales_amt"):
+        read_csv(spark, path, FEED_COLUMNS["sales"]).collect()
+
+
+def test_quantities_may_be_written_as_programs_write_them(spark, landing):
+    path = land_text(landing.root, "sales.csv", "sales_qty\n1.0E10\nNaN\n")
+    large, unknown = [row[0] for row in read_csv(spark, path, FEED_COLUMNS["sales"]).collect()]
+    assert large == 1e10 and math.isnan(unknown)
+
+
+def test_parts_are_opened_only_by_tasks_and_their_lines_are_not_shuffled(
+    spark, landing, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for key in range(2000):
+        text = f"store_key,store_name\n{key},A\n" if key % 2 else f"store_name,store_key\nB,{key}\n"
+        land_text(landing.root, f"store.csv/{key}.csv", text)
+    plans = []
+    monkeypatch.delattr(filesystem, "resolve")
+    monkeypatch.setattr(
+        csv_files, "materialize", lambda rows, _: plans.append(physical_plan(rows)) or rows
+    )
+    layouts = find_layouts(spark, [f"{landing.root}/data/store.csv"])
+    records = accepted_records(read_validated(spark, layouts, STORE))
+    assert rows_of(records, "store_key") == [(key,) for key in range(2000)]
+    assert len(layouts) == 2 and "Exchange" not in plans[0]
+
+
+def test_feeds_are_published_typed_while_their_columns_change(landing, warehouse):
+    land_text(landing.root, "store_2025-03-01.csv", "store_key,area\n1,20\n2,\nx,big\n")
+    land_text(landing.root, "store_2025-03-02.csv", "AREA,STORE_KEY,Open\n2.5,3,true\n")
+    land_text(landing.root, "store_2025-03-03.csv", "store_key\nn/a\n")
+    for _ in range(2):
+        publish_feeds(landing, warehouse)
+    report = feed_columns_report(warehouse).withColumn("batch_date", F.day("batch_date"))
+    assert rows_of(report.drop("table_name")) == [
+        (1, "area", "double", False, 2, 1, 20),
+        (1, "open", "boolean", False, 2, 0, None),
+        (1, "store_key", "bigint", True, 2, 2, 3),
+        (2, "area", "double", False, 1, 1, 2.5),
+        (2, "open", "boolean", False, 1, 1, None),
+        (2, "store_key", "bigint", True, 1, 1, 3),
+        (3, "area", "double", False, 0, 0, None),
+        (3, "open", "boolean", False, 0, 0, None),
+        (3, "store_key", "bigint", True, 0, 0, None),
+    ]
+
+
 def test_validated_read_follows_each_files_header_across_splits(spark, landing, configure):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     body = "".join(f"{key},s{key}\n" for key in range(200))
     land_text(landing.root, "s.csv/a b.csv", f"\N{BYTE ORDER MARK}store_key,store_name\n{body}")
     land_text(landing.root, "s.csv/100%.csv", "ZONE,STORE_KEY\r\nnorth,200\r\nZONE,STORE_KEY\r\n")
-    parsed = read_validated(spark, [f"{landing.root}/data/s.csv"], STORE, keep_extra=True)
+    layouts = find_layouts(spark, [f"{landing.root}/data/s.csv"])
+    parsed = read_validated(spark, layouts, STORE | {"zone": "string"})
     assert rows_of(accepted_records(parsed), "store_key", "store_name", "zone") == [
         *[(key, f"s{key}", None) for key in range(200)],
         (200, None, "north"),

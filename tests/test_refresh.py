@@ -8,11 +8,15 @@ from shelfledger.operators.landing import batch_status
 from shelfledger.plans.refresh import (
     PUBLISHED_TABLES,
     QUARANTINE_TABLE,
+    publish_dimensions,
     refresh_from_newest_batch,
     refresh_warehouse,
 )
 from shelfledger.plans.status import feed_status
 from shelfledger.schemas import DIMENSIONS, FACT_COLUMNS, FEEDS
+from shelfledger.sources import filesystem
+from shelfledger.sources.catalog import Warehouse
+from shelfledger.sources.commits import CommitLog
 from tests.support import assert_same_rows, day, file_states, land_text, rows_of
 from tests.worked_example import FACT
 
@@ -75,8 +79,9 @@ def test_stopped_refresh_registers_nothing_and_can_be_restarted(example, landing
     with pytest.raises(Interrupted):
         refresh_warehouse(landing, warehouse, TODAY, on_written=stop_after_dimensions)
     assert not any(warehouse.has_table(name) for name in PUBLISHED_TABLES)
-    Path(warehouse.path("fact")).mkdir()
-    Path(warehouse.path("fact"), "part-0.parquet").write_text("half a file")
+    (abandoned,) = Path(warehouse.root).glob("run-*")
+    (abandoned / "fact").mkdir()
+    (abandoned / "fact" / "part-0.parquet").write_text("half a file")
 
     refresh_warehouse(landing, warehouse, TODAY)
 
@@ -90,12 +95,72 @@ def test_unreadable_feed_leaves_the_published_fact_readable(example, landing, wa
     header = "trans_dt,prod_key,store_key,sales_qty,sales_amt,sales_cost"
     land_text(landing.root, "sales_2025-03-01.csv", f"{header}\n2024-01-22,10,1,n/a,1,1\n")
 
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Not a value of sales_qty double: n/a"):
         refresh_warehouse(landing, warehouse, TODAY)
 
     assert rows_of(warehouse.table("fact")) == FACT
 
 
+def published_rows(warehouse):
+    return {name: rows_of(warehouse.table(name)) for name in PUBLISHED_TABLES}
+
+
+def assert_still_serves(warehouse, expected):
+    """Both for readers of the catalog and for a new application that registers the folders."""
+    assert published_rows(warehouse) == expected
+    reopened = Warehouse(warehouse.spark, warehouse.root, f"{warehouse.database}_again")
+    reopened.register(PUBLISHED_TABLES)
+    assert published_rows(reopened) == expected
+
+
+def test_bad_dimension_value_leaves_all_published_tables_unchanged(example, landing, warehouse):
+    landing.stage(example.feeds(), YESTERDAY)
+    refresh_warehouse(landing, warehouse, YESTERDAY)
+    before = published_rows(warehouse)
+    landing.stage({name: rows.limit(1) for name, rows in example.feeds(FEEDS[:-1]).items()}, TODAY)
+    land_text(landing.root, "store_2025-03-01.csv", "store_key,store_name\n1,A\nn/a,B\n")
+
+    with pytest.raises(Exception, match="Not a value of store_key"):
+        refresh_warehouse(landing, warehouse, TODAY)
+    with pytest.raises(Exception, match="Not a value of store_key"):
+        publish_dimensions(landing.manifest(TODAY), warehouse)
+
+    assert_still_serves(warehouse, before)
+
+
+def test_stop_leaves_the_published_tables_and_a_restart_equals_a_clean_run(
+    example, landing, warehouse
+):
+    landing.stage({name: rows.limit(2) for name, rows in example.feeds().items()}, YESTERDAY)
+    landing.stage(example.feeds(), TODAY)
+    refresh_warehouse(landing, warehouse, YESTERDAY)
+    before, old_folders = published_rows(warehouse), set(warehouse.paths().values())
+
+    with pytest.raises(Interrupted):
+        refresh_warehouse(landing, warehouse, TODAY, on_written=stop_after_dimensions)
+    assert_still_serves(warehouse, before)
+
+    refresh_warehouse(landing, warehouse, TODAY)
+    dimensions = {name: rows_of(rows) for name, rows in example.feeds(DIMENSIONS).items()}
+    assert published_rows(warehouse) == {**dimensions, "fact": FACT}
+    unused = CommitLog(warehouse.spark, warehouse.root).unused_folders()
+    unused = {folder.removeprefix("file:") for folder in unused}
+    assert len(unused) == 7 and old_folders < unused and unused.isdisjoint(warehouse.paths().values())
+
+
+def test_only_the_newest_batches_are_checked_for_completeness(landing, monkeypatch):
+    for number in range(1, 21):
+        for feed in FEEDS:
+            name = "_SUCCESS" if (number, feed) != (20, "sales") else "part-0.csv"
+            land_text(landing.root, f"{feed}_2025-03-{number:02}.csv/{name}", "")
+    checked, is_complete = [], filesystem.is_complete
+    monkeypatch.setattr(
+        filesystem, "is_complete", lambda *args: checked.append(args) or is_complete(*args)
+    )
+    assert landing.newest_complete_date() == day("2025-03-19")
+    assert len(checked) == 2 * len(FEEDS)
+
+
 def test_staging_a_date_again_replaces_only_that_date(spark, example, landing):
     for run_date in (YESTERDAY, TODAY):
         landing.stage({"store": example.store}, run_date)
@@ -128,7 +193,7 @@ def test_newest_complete_batch_is_published_without_its_bad_lines(
 def test_registering_again_follows_changed_columns_and_writes_no_data(example, warehouse):
     warehouse.publish({"store": example.store.drop("postal_cd")})
     warehouse.table("store").collect()
-    warehouse.write("store", example.store.drop("store_name"))
+    warehouse.replace({"store": example.store.drop("store_name")})
     before = file_states(warehouse.root)
 
     warehouse.register(["store"])

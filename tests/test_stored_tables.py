@@ -1,14 +1,23 @@
 """Stored tables change only where they must, and repeating an update changes nothing."""
 
+import math
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 
 from shelfledger.operators.fact import weekly_fact
 from shelfledger.plans.loads import quarantine_counts
 from shelfledger.plans.product_dimension import StoredProducts
 from shelfledger.plans.recounts import StoredCounts
+from shelfledger.plans.sales_history import SalesHistory
 from shelfledger.plans.stored_fact import StoredFact
+from shelfledger.queries.maintenance import MONTHS_OF_SALES_SQL, compact_sales_history
 from shelfledger.schemas import FACT_KEY
-from tests.support import assert_same_rows, day, file_states, rows_of
+from shelfledger.sources import partitioned_table
+from shelfledger.sources.commits import Commit, CommitLog
+from shelfledger.sources.partitioned_table import PartitionedTable
+from tests.support import assert_matches_sql, assert_same_rows, day, file_states, rows_of
 from tests.worked_example import FACT
 
 
@@ -18,7 +27,24 @@ def stored_fact(example, tmp_path):
 
 
 def rewritten_partitions(before, after):
-    return {path.parent.name for path, _ in before.items() ^ after.items()}
+    return {path.parent.name.removeprefix("part=") for path, _ in before.items() ^ after.items()}
+
+
+def current_files(stored):
+    paths = [Path(uri.removeprefix("file://")) for uri in stored.read().inputFiles()]
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
+@contextmanager
+def stop_before_commit():
+    """Let a job write all its files and then die, as if it were killed."""
+
+    def die(*_):
+        raise RuntimeError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(CommitLog, "append", die)
+        yield
 
 
 def test_late_sale_rewrites_only_its_own_week(example, stored_fact, tmp_path):
@@ -32,7 +58,7 @@ def test_late_sale_rewrites_only_its_own_week(example, stored_fact, tmp_path):
         stored_fact.merge(example.sales.where(is_late), no_counts, example.sales, example.inventory)
         assert rows_of(stored_fact.read()) == FACT
 
-    assert rewritten_partitions(before, file_states(tmp_path)) == {"yr_wk_num=202403"}
+    assert rewritten_partitions(before, file_states(tmp_path)) == {"202403"}
 
 
 def test_merged_increments_give_all_measures_of_a_full_build(awkward, tmp_path):
@@ -46,7 +72,7 @@ def test_backfill_rebuilds_its_range_and_empties_weeks_without_counts(
     example, stored_fact, tmp_path
 ):
     stored_fact.build(example.sales.limit(0), example.inventory)
-    before = file_states(tmp_path)
+    before = current_files(stored_fact)
 
     stored_fact.backfill(example.sales, example.inventory.where("store_key <> 2"), 202403, 202410)
 
@@ -56,8 +82,7 @@ def test_backfill_rebuilds_its_range_and_empties_weeks_without_counts(
         (202452, 20, 3, 0),
         (None, 10, 1, 0),
     ]
-    rewritten = rewritten_partitions(before, file_states(tmp_path))
-    assert rewritten == {"yr_wk_num=202403", "yr_wk_num=202404"}
+    assert rewritten_partitions(before, current_files(stored_fact)) == {"202403", "202404"}
 
 
 def test_recounts_do_not_depend_on_cuts_order_or_repeats(spark, awkward, tmp_path):
@@ -87,3 +112,78 @@ def test_every_count_ends_in_exactly_one_of_clean_and_quarantine(awkward, tmp_pa
     assert not stored["clean"].isEmpty()
     both = stored["clean"].unionByName(stored["quarantine"].drop("broken_rules"))
     assert_same_rows(both, awkward.inventory)
+
+
+def test_a_merge_recomputes_only_the_keys_of_its_increment(example, stored_fact):
+    """The history also holds a change to another key of that week, which must not be picked up."""
+    stored_fact.build(example.sales.where("sales_qty <> 5"), example.inventory)
+    late, no_counts = example.sales.where("sales_qty = 5"), example.inventory.limit(0)
+    tampered = example.inventory.replace(12.0, 99.0, "inventory_on_hand_qty")
+    stored_fact.merge(late, no_counts, example.sales, tampered)
+    assert rows_of(stored_fact.read()) == FACT
+
+
+def test_stopped_upserts_lose_no_stored_row_and_can_be_run_again(spark, awkward, tmp_path):
+    counts, products = StoredCounts(spark, f"{tmp_path}/a"), StoredProducts(spark, f"{tmp_path}/b")
+    counts.upsert(awkward.inventory, "first")
+    products.create(awkward.product)
+    for stored, update in [
+        (counts, lambda: counts.upsert(awkward.inventory, "second")),
+        (products, lambda: products.apply(awkward.product_snapshots)),
+    ]:
+        before = rows_of(stored.read())
+        with stop_before_commit():
+            update()
+        assert rows_of(stored.read()) == before
+        update()
+        after = rows_of(stored.read())
+        assert after != before and {row[0] for row in before} <= {row[0] for row in after}
+
+
+def test_the_latest_commit_is_found_and_a_second_writer_is_refused(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(1, 12):
+        log.append(log.current().next({"rows": [f"folder {number}"]}))
+        assert log.current() == Commit(number, {"rows": [f"folder {number}"]})
+    with pytest.raises(FileExistsError):
+        log.append(Commit(11))
+
+
+def test_small_appends_are_merged_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned_table, "MAX_FOLDERS", 3)
+    stored = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "week": "int"}, "week")
+    stored.append(spark.range(50_000).selectExpr("id", "1 AS week"), batch_no=0)
+    large = current_files(stored)
+    for batch_no in (1, 2, 2, 3):
+        stored.append(spark.range(1).selectExpr("id", "1 AS week"), batch_no)
+        stored.merge_appends()
+    assert stored.read().count() == 50_003
+    assert len(current_files(stored)) == 2 and large.items() < current_files(stored).items()
+
+
+@pytest.mark.parametrize("tables", ["example", "awkward", "empty"])
+def test_compaction_leaves_one_file_per_small_month(spark, request, tables):
+    folder = request.getfixturevalue(tables).folder
+    report = compact_sales_history(spark, folder)
+    assert_matches_sql(report.select(report.columns[:4]), MONTHS_OF_SALES_SQL, folder)
+    for month in report.collect():
+        assert month.files_before >= month.load_count and month.files_after == 1
+        assert month.bytes_after > 0
+
+
+def test_compaction_survives_a_stop_meets_its_size_and_then_rests(spark, realistic, tmp_path):
+    sales = realistic.sales.where("trans_dt BETWEEN '2024-02-28' AND '2024-03-31'")
+    history, target = SalesHistory(spark, str(tmp_path)), 16_000
+    history.store(sales)
+    with stop_before_commit():
+        history.compact(target)
+    assert_same_rows(history.read(), sales)
+
+    for month in history.compact(target).collect():
+        fewest, most = (math.ceil(month.bytes_after / size) for size in (2 * target, target / 2))
+        assert fewest <= month.files_after <= most < month.files_before
+    assert_same_rows(history.read(), sales)
+
+    compacted = current_files(history)
+    history.compact(target)
+    assert current_files(history) == compacted

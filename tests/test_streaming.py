@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfledger.operators.fact import weekly_fact
 from shelfledger.operators.landing import batch_files
 from shelfledger.schemas import DAY_KEY, FEEDS
+from shelfledger.sources import partitioned_table
 from shelfledger.streaming.batch_ready import BatchReadyStream
 from shelfledger.streaming.current_stock import CurrentStockStream
 from shelfledger.streaming.job import wait_for
@@ -16,7 +18,8 @@ from shelfledger.streaming.rolling_revenue import RollingRevenueStream
 from shelfledger.streaming.sales_lines import SalesLineStream
 from shelfledger.streaming.stockout_alerts import StockoutAlertStream
 from shelfledger.streaming.weekly_fact import WeeklyFactStream
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, file_states, rows_of, table
+from tests.worked_example import FACT
 
 IN_LOAD_ORDER = [
     "load_dt < '2023-07-01'",
@@ -27,6 +30,11 @@ IN_LOAD_ORDER = [
 IN_ANY_ORDER = [f"pmod(hash(load_dt), 3) = {piece}" for piece in range(3)]
 
 
+@pytest.fixture(autouse=True)
+def appends_are_merged_early(monkeypatch):
+    monkeypatch.setattr(partitioned_table, "MAX_FOLDERS", 2)
+
+
 def deliver(tables, inbox, name, condition):
     tables.read(name).where(condition).write.mode("append").parquet(f"{inbox}/{name}")
 
@@ -151,3 +159,44 @@ def test_each_complete_batch_is_announced_once(spark, awkward, tmp_path):
     assert rows_of(stored, "batch_date", "ready_at", "last_table") == expected
     for row in stored.collect():
         assert row.on_time == (row.ready_at.isoformat() <= f"{row.batch_date}T09:00:00")
+
+
+def test_ancient_and_out_of_order_lines_still_count(spark, tmp_path):
+    job, inbox = RollingRevenueStream(spark, str(tmp_path)), str(tmp_path / "inbox")
+    for sold in ("2024-06-01", "2024-01-01", "1969-07-20"):
+        line = table(spark, "sales_txn", "trans_dt load_dt", (sold, sold), store_key=1, sales_amt=2)
+        line.write.mode("append").parquet(f"{inbox}/sales_txn")
+        wait_for(job.watch(inbox))
+    assert rows_of(job.read(), "line_count", "sales_amt") == [(1, 2)] * 21
+    assert job.read_set_aside().isEmpty()
+
+
+def test_a_late_sale_opens_no_history_of_other_weeks(spark, example, tmp_path):
+    job, inbox = WeeklyFactStream(spark, str(tmp_path), example.calendar), str(tmp_path / "inbox")
+    deliver(example, inbox, "sales_txn", "sales_qty <> 5")
+    deliver(example, inbox, "inventory", "true")
+    wait_for(job.watch(inbox))
+    for path in file_states(job.path("history")):
+        if path.parent.name != "part=202403":
+            path.write_text("damage made up for the test")
+
+    deliver(example, inbox, "sales_txn", "sales_qty = 5")
+    wait_for(job.watch(inbox))
+
+    assert rows_of(job.read()) == FACT
+
+
+@pytest.mark.parametrize("stream", [CurrentStockStream, StockoutAlertStream])
+def test_a_batch_writes_only_its_own_shelves(spark, example, tmp_path, stream):
+    job, inbox = stream(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    deliver(example, inbox, "inventory", "store_key <> 3")
+    wait_for(job.watch(inbox))
+    before = file_states(job.root)
+
+    deliver(example, inbox, "inventory", "store_key = 3")
+    wait_for(job.watch(inbox))
+
+    after = file_states(job.root)
+    assert before.items() < after.items()
+    for path in after.keys() - before.keys():
+        assert pq.read_table(path)["store_key"].to_pylist() == [3]
