@@ -27,6 +27,12 @@ def without_nan(name: str) -> Column:
     return F.expr(f"nanvl({quoted(name)}, NULL)")
 
 
+def finite(value: Expression) -> Column:
+    """A number with NaN and the infinities turned into null, as a model needs its inputs."""
+    number = as_column(value)
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def is_positive(name: str) -> Column:
     """True for quantities above 0. Spark sorts NaN above all numbers; here it is not positive."""
     return F.expr(f"{quoted(name)} > 0 AND NOT isnan({quoted(name)})")

@@ -4,21 +4,17 @@ Stores are grouped by their mix of categories. Within such a peer group, weekly
 as the store's level times the product's appeal.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled
-from shelfledger.models.fitting import assign_clusters
+from shelfledger.models.fitting import assign_clusters, sparse_vector
 from shelfledger.operators.joins import lookup, spread, with_attributes
 from shelfledger.operators.ledger import stack_feeds
 from shelfledger.operators.ranking import running_totals, top_per_group
 from shelfledger.schemas import PAIR_KEY
 from shelfledger.sources.workspace import materialize
 
-# Categories are hashed into a fixed number of slots, so a store's profile has a bounded size.
-PROFILE_SLOTS = 256
-STORES_PER_GROUP = 12
-MAX_PEER_GROUPS = 100
 # Appeal is estimated as if the product had also spent this many weeks unsold, which keeps one
 # lucky week from topping the list.
 CAUTION_WEEKS = 4
@@ -34,6 +30,7 @@ def recommend_assortment(
     product: DataFrame,
     store: DataFrame,
     count: int = 10,
+    peer_groups: int = 5,
     seed: int = 1,
 ) -> DataFrame:
     """Each listed store's ``count`` most promising listed products that it never sold or counted.
@@ -41,9 +38,12 @@ def recommend_assortment(
     ``expected_weekly_amt`` is the revenue that the model expects per week on the shelf, and
     ``peer_stores`` the number of similar stores it was learned from. A store that sells nothing
     has no peers and gets no advice.
+
+    ``peer_groups`` is the number of kinds of store to tell apart. Each should have several stores,
+    and there are fewer groups only if fewer stores differ.
     """
     shelves = materialize(_shelves(sales, inventory, product, store), "shelves")
-    shelves = shelves.join(_peer_groups(shelves, seed), "store_key")
+    shelves = shelves.join(_peer_groups(shelves, peer_groups, seed), "store_key")
 
     appeal = _appeal(shelves.withColumn("level", F.lit(1.0)))
     stores = (
@@ -100,26 +100,31 @@ def _shelves(
     )
 
 
-def _peer_groups(shelves: DataFrame, seed: int) -> DataFrame:
-    """Cluster stores by the square roots of their category shares (the Hellinger distance)."""
-    profiles = (
+def category_profiles(shelves: DataFrame) -> DataFrame:
+    """Per store with revenue: the square roots of its category shares, as a sparse ``profile``.
+
+    Every category has a dimension of its own. Distances between profiles are Hellinger distances.
+    """
+    revenues = (
         shelves.where("revenue > 0")
-        .groupBy("store_key", F.expr(f"pmod(hash(category_name), {PROFILE_SLOTS}) AS slot"))
+        .groupBy("store_key", F.struct("category_name").alias("category"))
         .agg(F.sum("revenue").alias("revenue"))
+    )
+    categories = revenues.select("category").distinct()
+    numbered = running_totals(categories, [], ["category"], {"place": F.lit(1)})
+    share = F.col("revenue") / F.sum("revenue").over(Window.partitionBy("store_key"))
+    entry = F.struct(F.expr("running_place - 1 AS index"), F.sqrt(share).alias("value"))
+    return (
+        revenues.join(numbered, "category")
+        .select("store_key", entry.alias("entry"))
         .groupBy("store_key")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(slot, revenue))) AS mix"),
-            F.sum("revenue").alias("total"),
-        )
-        .selectExpr(
-            "store_key",
-            f"""transform(sequence(0, {PROFILE_SLOTS - 1}),
-                slot -> sqrt(coalesce(try_element_at(mix, slot), 0) / total)) AS profile""",
-        )
+        .agg(sparse_vector(numbered.count(), F.collect_list("entry")).alias("profile"))
     )
-    profiles = materialize(profiles, "store-profiles")
-    groups = min(profiles.count() // STORES_PER_GROUP, MAX_PEER_GROUPS)
-    assigned = assign_clusters(profiles, "profile", groups, seed)
+
+
+def _peer_groups(shelves: DataFrame, groups: int, seed: int) -> DataFrame:
+    profiles = materialize(category_profiles(shelves), "store-profiles")
+    assigned = assign_clusters(profiles, F.col("profile"), groups, seed)
     return assigned.selectExpr("store_key", "cluster_no AS peer_group")
 
 

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.values import filled, is_positive, ratio, sum_or_zero, without_nan
-from shelfledger.models.fitting import FEATURE_LIMIT, fit_linear
+from shelfledger.functions.values import (
+    filled,
+    finite,
+    is_positive,
+    ratio,
+    sum_or_zero,
+    without_nan,
+)
+from shelfledger.models.fitting import fit_linear
 from shelfledger.operators.calendar import in_calendar_weeks, week_numbers
 from shelfledger.operators.joins import with_attributes
 from shelfledger.operators.ledger import stack_feeds
@@ -72,19 +79,19 @@ def demand_patterns(demand: DataFrame) -> DataFrame:
     """Class each shelf by how often it sells and how much the amounts vary, in in-stock weeks.
 
     Smooth demand can be forecast; intermittent and lumpy demand is better served by a buffer.
+    A shelf that never sold has the pattern ``none``, and one that ran out every week ``unknown``.
     """
     return (
-        demand.where("NOT had_stockout")
-        .selectExpr(*PAIR_KEY, "if(units > 0, units, NULL) AS sold")
+        demand.selectExpr("*", "if(units > 0 AND NOT had_stockout, units, NULL) AS sold")
         .groupBy(PAIR_KEY)
         .agg(
-            F.count("*").alias("weeks"),
-            ratio("count(*)", "count(sold)").alias("weeks_per_sale"),
+            F.expr("count_if(NOT had_stockout) AS weeks"),
+            ratio("count_if(NOT had_stockout)", "count(sold)").alias("weeks_per_sale"),
             ratio("var_pop(sold)", "avg(sold) * avg(sold)").alias("size_variation"),
         )
         .selectExpr(
             "*",
-            f"""CASE WHEN weeks_per_sale IS NULL THEN 'none'
+            f"""CASE WHEN weeks = 0 THEN 'unknown' WHEN weeks_per_sale IS NULL THEN 'none'
                 WHEN weeks_per_sale < {REGULAR_INTERVAL}
                   THEN if(size_variation < {STEADY_VARIATION}, 'smooth', 'erratic')
                 ELSE if(size_variation < {STEADY_VARIATION}, 'intermittent', 'lumpy')
@@ -100,6 +107,7 @@ def backtest_forecast(demand: DataFrame, calendar: DataFrame, first_test_week: i
     sale over three horizons, how much of each was promoted or out of stock, whether the shelf fell
     silent before last week ended, and whether the coming week is promoted. Working in logarithms
     keeps a bulk order from distorting it, and busy shelves weigh more since their errors do.
+    A week of infinite units is taken as unknown.
     """
     timeline = Window.partitionBy(PAIR_KEY).orderBy("week_no")
     history = {
@@ -118,19 +126,19 @@ def backtest_forecast(demand: DataFrame, calendar: DataFrame, first_test_week: i
 
     examples = materialize(
         demand.join(week_numbers(calendar), "yr_wk_num")
-        .selectExpr("*", "greatest(units, 0) AS net_units")
+        .withColumn("net_units", finite("greatest(units, 0)"))
         .withColumns(history)
         .where("previous_week_no = week_no - 1"),
         "forecast-examples",
     )
     is_test = F.col("yr_wk_num") >= first_test_week
-    training = examples.where(~is_test)
+    training = examples.where(~is_test & filled("net_units"))
     if training.isEmpty():
         log_units = F.col("month_rate")
     else:
-        volume = f"exp(least(quarter_rate, {FEATURE_LIMIT}))"
+        volume = "exp(coalesce(quarter_rate, 0))"
         log_units = fit_linear(training, "log1p(net_units)", features, weight=volume)
-    forecast = F.greatest(F.expm1(F.least(log_units, F.lit(FEATURE_LIMIT))), F.lit(0.0))
+    forecast = F.greatest(F.expm1(log_units), F.lit(0.0))
     return examples.where(is_test).select(
         *FACT_KEY,
         F.col("units").alias("actual_units"),

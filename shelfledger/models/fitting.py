@@ -1,6 +1,7 @@
 """Thin helpers around MLlib. Fitted regressions come back as plain column expressions.
 
-Labels, features and weights are SQL expression text. A null feature counts as 0.
+Labels, features and weights are SQL expression text. A null feature counts as 0. Values are used
+as they are, so callers turn what is not finite into null.
 """
 
 from collections.abc import Sequence
@@ -8,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger.functions.values import as_column
 
 # A slight ridge keeps the fit defined when features are constant or move together.
 RIDGE = 1e-4
-# Features are logarithms and shares. Beyond this size they can only come from broken quantities.
-FEATURE_LIMIT = 50
 
 
 def fit_linear(training: DataFrame, label: str, features: Sequence[str], weight: str) -> Column:
@@ -40,28 +41,41 @@ def fit_probability(training: DataFrame, outcome: str, features: Sequence[str])
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
-def assign_clusters(rows: DataFrame, profile: str, clusters: int, seed: int) -> DataFrame:
-    """Add ``cluster_no`` by k-means on the array column ``profile``. ``rows`` are read often."""
+def sparse_vector(size: int, entries: Column) -> Column:
+    """An MLlib vector from an array of ``index`` and ``value``, built inside the JVM."""
+    entries = F.sort_array(entries)
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    # Only Spark's readers make a vector out of its stored form, so it takes a turn through JSON.
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def assign_clusters(rows: DataFrame, vector: Column, clusters: int, seed: int) -> DataFrame:
+    """Add ``cluster_no`` by k-means on a vector of each row. ``rows`` are read often."""
+    points = rows.withColumn("features", vector)
     # MLlib fails when it is asked for more clusters than there are distinct points.
-    clusters = rows.select(profile).distinct().limit(clusters).count()
+    clusters = points.select("features").distinct().limit(clusters).count()
     if clusters < 2:
         return rows.withColumn("cluster_no", F.lit(0))
-    points = rows.withColumn("features", array_to_vector(profile))
     estimator = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no")
     return estimator.fit(points).transform(points).drop("features")
 
 
-def _bounded(expression: str) -> Column:
-    value = f"nanvl(coalesce(double({expression}), 0), 0)"
-    return as_column(f"greatest(-{FEATURE_LIMIT}, least({FEATURE_LIMIT}, {value}))")
+def _number(expression: str) -> Column:
+    return as_column(f"coalesce(double({expression}), 0)")
 
 
 def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    vector = array_to_vector(F.array(*map(_bounded, features)))
-    return rows.withColumns({"label": _bounded(label), "features": vector})
+    vector = array_to_vector(F.array(*map(_number, features)))
+    return rows.withColumns({"label": _number(label), "features": vector})
 
 
 def _linear_score(model, features: Sequence[str]) -> Column:
     weights = model.coefficients.toArray().tolist()
-    terms = [_bounded(feature) * weight for feature, weight in zip(features, weights, strict=True)]
+    terms = [_number(feature) * weight for feature, weight in zip(features, weights, strict=True)]
     return sum(terms, F.lit(model.intercept))

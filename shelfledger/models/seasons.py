@@ -1,5 +1,6 @@
 """The shape of the selling year, per category and per product."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,8 @@ def product_season_clusters(sales: DataFrame, clusters: int = 6, seed: int = 1)
             f"{_per_month('element_at(cents, {m}) / total_cents')} AS profile",
         )
     )
-    assigned = assign_clusters(materialize(profiles, "season-profiles"), "profile", clusters, seed)
+    profiles = materialize(profiles, "season-profiles")
+    assigned = assign_clusters(profiles, array_to_vector("profile"), clusters, seed)
     centres = assigned.groupBy("cluster_no").agg(
         F.expr(_per_month("avg(element_at(profile, {m}))")).alias("centre")
     )

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.values import finite
 from shelfledger.models.fitting import fit_probability
 from shelfledger.operators.ledger import counted_days
 from shelfledger.operators.stock import shelf_timeline
@@ -50,9 +51,9 @@ def shelf_outlook(sales: DataFrame, inventory: DataFrame, horizon_days: int) ->
             "promoted",
             "on_order",
             F.datediff("next_delivery_dt", "cal_dt").alias("days_to_delivery"),
-            F.last(F.expr("if(stock < 0, 0, stock)"), True).over(so_far).alias("known_stock"),
-            F.avg("gross_units").over(recently).alias("recent_rate"),
-            F.avg("gross_units").over(so_far).alias("usual_rate"),
+            F.last(finite("if(stock < 0, 0, stock)"), True).over(so_far).alias("known_stock"),
+            F.avg(finite("gross_units")).over(recently).alias("recent_rate"),
+            F.avg(finite("gross_units")).over(so_far).alias("usual_rate"),
             F.avg(F.expr("int(is_out)")).over(so_far).alias("out_share"),
             F.max("is_out").over(timeline.rangeBetween(1, horizon_days)).alias("went_out"),
         )

@@ -178,22 +178,30 @@ def store_sales_anomalies(
 
 
 def sales_by_category_as_sold(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Monthly revenue and list value under the category and price in force on the day of sale."""
+    """Monthly revenue and list value under the category and price in force on the day of sale.
+
+    A null or NaN quantity has no list value. One too large for money fails the report.
+    """
     lines = (
         sales.where(filled("trans_dt"))
         .groupBy("prod_key", "trans_dt", "sales_qty")
         .agg(F.count("*").alias("lines"), F.sum("sales_amt").alias("sales_amt"))
     )
     versions = snapshots.select("prod_key", "snapshot_dt", "category_name", "list_price")
-    # In decimals, half a cent goes the same way on every line.
-    line_value = "round(try_cast(sales_qty AS decimal(19, 6)) * list_price, 2)"
+    # In decimals, half a cent goes the same way on every line. Whole units and the fraction are
+    # priced apart, because Spark would round a product of more than 38 digits.
+    units = """coalesce(try_cast(nanvl(sales_qty, 0) AS decimal(37, 18)),
+        if(sales_qty IS NULL OR list_price IS NULL, 0, raise_error('Too large: ' || sales_qty)))"""
+    line_value = """cast(units - units % 1 AS decimal(19, 0)) * list_price
+        + round(units % 1 * list_price, 2)"""
     return (
         as_of_join(lines, versions, "prod_key", "trans_dt", "snapshot_dt")
+        .selectExpr("*", f"{units} AS units")
         .groupBy(month_start("trans_dt"), "category_name")
         .agg(
             F.sum("lines").alias("line_count"),
             F.expr("sum(if(snapshot_dt IS NULL, lines, 0)) AS unmatched_lines"),
             money_sum("sales_amt").alias("sales_amt"),
-            money_sum(f"{line_value} * lines").alias("list_value"),
+            money_sum(f"({line_value}) * lines").alias("list_value"),
         )
     )

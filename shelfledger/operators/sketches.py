@@ -1,5 +1,6 @@
 """Estimates from mergeable sketches: each task sends a summary of bounded size, not its rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from shelfledger.schemas import PAIR_KEY, quoted
 
 # 2^14 registers: at most 8 KB per sketch and a standard error below 1 percent.
 DISTINCT_PRECISION = 14
-# A frequent-items sketch of this size is off by less than 0.35 percent of its rows.
-TRACKED_PRODUCTS = 750
+# A frequent-items sketch that tracks n items is off by less than this share of its rows, over n.
+SKETCH_ERROR = 2.625
 
 
 def store_week_summaries(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -87,9 +88,11 @@ def column_profile(rows: DataFrame, names: Sequence[str], accuracy: int = 4000)
 def best_sellers(sales: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The products on about ``min_share`` or more of a store's lines, with estimated counts.
 
-    By default every product at 2 percent is reported and none below 1 percent.
+    The sketch is sized to be off by less than a quarter of ``min_share``. By default every product
+    at 2 percent is therefore reported, and none below 1 percent.
     """
-    leaders = f"approx_top_k(prod_key, {int(2 / min_share)}, {TRACKED_PRODUCTS}) AS leaders"
+    tracked = math.ceil(4 * SKETCH_ERROR / min_share)
+    leaders = f"approx_top_k(prod_key, {int(2 / min_share)}, {tracked}) AS leaders"
     return (
         sales.where(filled(*PAIR_KEY))
         .groupBy("store_key")

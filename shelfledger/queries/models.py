@@ -60,6 +60,9 @@ SELECT prod_key, store_key, count(*) AS weeks,
        coalesce(['smooth', 'erratic', 'intermittent', 'lumpy']
          [1 + (size_variation >= 0.49)::INT + 2 * (weeks_per_sale >= 1.32)::INT], 'none') AS pattern
 FROM weeks WHERE NOT had_stockout GROUP BY 1, 2
+UNION ALL
+SELECT prod_key, store_key, 0, NULL, NULL, 'unknown' FROM weeks GROUP BY 1, 2
+HAVING bool_and(had_stockout)
 """
 
 
@@ -143,9 +146,11 @@ def product_season_clusters(spark: SparkSession, data_dir: str, clusters: int =
     return seasons.product_season_clusters(RetailTables(spark, data_dir).sales, clusters)
 
 
-def assortment_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def assortment_recommendations(
+    spark: SparkSession, data_dir: str, count: int = 10, peer_groups: int = 5
+) -> DataFrame:
     """The products that each store does not carry but that sell well in stores like it."""
     tables = RetailTables(spark, data_dir)
     return assortment.recommend_assortment(
-        tables.sales, tables.inventory, tables.product, tables.store, count
+        tables.sales, tables.inventory, tables.product, tables.store, count, peer_groups
     )

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.models.assortment import recommend_assortment
+from shelfledger.models.assortment import category_profiles, recommend_assortment
 from shelfledger.models.demand import backtest_forecast, weekly_demand
+from shelfledger.models.fitting import fit_linear
 from shelfledger.models.seasons import product_season_clusters
 from shelfledger.models.stockout_risk import backtest_stockout_risk
 from shelfledger.queries import models
@@ -176,6 +177,39 @@ def test_advice_finds_the_held_out_product_that_suits_the_kind_of_store(spark, e
         table(spark, "product_dim", "prod_key category_name", *categories),
         spark.range(24).toDF("store_key"),
         count=1,
+        peer_groups=2,
     )
     found = {row.store_key: (row.prod_key, row.expected_weekly_amt) for row in advice.collect()}
     assert found == held_out
+
+
+def test_ten_stores_of_two_kinds_form_two_peer_groups(spark, empty):
+    lines = [
+        (store, product, 90 if product % 2 == store % 2 else 10)
+        for store in range(10)
+        for product in range(10)
+        if product != store
+    ]
+    advice = recommend_assortment(
+        table(spark, "sales_txn", "store_key prod_key sales_amt", *lines, trans_dt="2024-01-01"),
+        empty.inventory,
+        table(spark, "product_dim", "prod_key category_name", *[(n, str(n % 2)) for n in range(10)]),
+        spark.range(10).toDF("store_key"),
+        peer_groups=2,
+    )
+    kinds = {(row.store_key % 2, row.peer_group) for row in advice.collect()}
+    assert kinds in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
+def test_every_category_has_a_dimension_of_its_own(spark):
+    shelves = spark.range(300).selectExpr(
+        "id AS store_key", "nullif(string(id), '0') AS category_name", "1D AS revenue"
+    )
+    profiles = [row.profile for row in category_profiles(shelves).collect()]
+    assert sorted(index for profile in profiles for index in profile.indices) == list(range(300))
+
+
+def test_a_regression_recovers_large_labels_from_large_features(spark):
+    rows = spark.range(1000).selectExpr("id AS units", "3 * id + 200 AS revenue")
+    fitted = fit_linear(rows, "revenue", ["units"], weight="1D")
+    assert rows.agg(F.max(F.abs(fitted - F.col("revenue")))).first()[0] < 0.01
