@@ -19,7 +19,7 @@ from shelfledger.functions.values import filled
 from shelfledger.operators.graph import both_directions, connected_components
 from shelfledger.operators.joins import lookup, spread
 from shelfledger.operators.ranking import top_per_group
-from shelfledger.sources.workspace import materialize
+from shelfledger.sources.workspace import discard, materialize
 
 NARROW_WIDTH = 32
 ITEMS_PER_LANE = 256
@@ -46,6 +46,12 @@ def basket_contents(sales: DataFrame, narrow_width: int = NARROW_WIDTH) -> DataF
     return materialize(short.unionByName(long.withColumn("copies", F.lit(1))), "baskets")
 
 
+def frequent_members(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """The contents whose product is in ``min_baskets`` ``baskets``. No other can be in a pair."""
+    frequent = _baskets_per_item(contents).where(F.col("baskets") >= min_baskets)
+    return lookup(contents, frequent, ["item"], "inner")
+
+
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 20, narrow_width: int = NARROW_WIDTH
 ) -> DataFrame:
@@ -55,21 +61,19 @@ def frequent_product_sets(
     in their last product. ``narrow_width`` selects a method and never changes the result.
     """
     contents = basket_contents(sales, narrow_width)
-    wide_count = _count_wide_baskets(contents, narrow_width)
-    members = contents.selectExpr("*", "cast(array() AS array<bigint>) AS stem")
-    levels = []
+    members = frequent_members(contents, min_baskets)
+    members = members.selectExpr(*_BASKET, "cast(array() AS array<bigint>) AS stem", "item")
+    levels, stored = [], None
     while not levels or not levels[-1].isEmpty():
-        members = members.withColumn("needed", F.lit(min_baskets))
-        pairs = _shared_baskets(members, min_baskets, narrow_width, wide_count)
-        pairs = materialize(pairs, "basket-pairs")
-        frequent = materialize(_count_pairs(pairs, min_baskets), "frequent-sets")
-        levels.append(frequent)
-        members = pairs.join(frequent, _PAIR, "left_semi").selectExpr(
+        earlier, stored = stored, materialize(members, "basket-members")
+        if earlier is not None:
+            discard(earlier)
+        members = stored.withColumn("needed", F.lit(min_baskets))
+        pairs = shared_baskets(members, min_baskets, narrow_width)
+        levels.append(materialize(_count_pairs(pairs, min_baskets), "frequent-sets"))
+        members = pairs.join(levels[-1], _PAIR, "left_semi").selectExpr(
             *_BASKET, "array_append(stem, low) AS stem", "high AS item"
         )
-        if wide_count:
-            members = _narrowed(members, narrow_width)
-            wide_count = _count_wide_baskets(members, narrow_width)
     sets = reduce(DataFrame.unionByName, levels).selectExpr(
         "concat(stem, array(low, high)) AS prod_keys", "shared AS basket_count"
     )
@@ -85,12 +89,10 @@ def product_affinity_groups(
     the baskets of each, so a carrier bag does not tie everything together.
     """
     contents = basket_contents(sales, narrow_width)
-    products = _baskets_per_item(contents).selectExpr(
-        "item", f"greatest({min_baskets}, (baskets * {min_percent} + 99) DIV 100) AS needed"
-    )
-    members = lookup(contents, products, ["item"]).selectExpr("*", "0 AS stem")
-    wide_count = _count_wide_baskets(contents, narrow_width)
-    pairs = _shared_baskets(members, min_baskets, narrow_width, wide_count)
+    needed = f"greatest({min_baskets}, (baskets * {min_percent} + 99) DIV 100) AS needed"
+    products = _baskets_per_item(contents).selectExpr("item", needed)
+    members = frequent_members(contents, min_baskets).selectExpr(*_BASKET, "0 AS stem", "item", needed)
+    pairs = shared_baskets(members, min_baskets, narrow_width)
     links = _count_pairs(pairs, min_baskets)
     for end in ("low", "high"):
         links = lookup(links, products.toDF(end, "needed"), [end], "inner")
@@ -123,7 +125,7 @@ def _with_width(members: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _narrowed(members: DataFrame, narrow_width: int) -> DataFrame:
-    """Measure wide baskets again per stem. Few of their products are left beside a longer stem."""
+    """Measure wide baskets again per stem, now that only their frequent products are left."""
     is_wide = F.col("width") > narrow_width
     measured = _with_width(members.where(is_wide).drop("width"), ["basket", "stem"])
     return members.where(~is_wide).unionByName(materialize(measured, "narrowed-baskets"))
@@ -142,10 +144,15 @@ def _count_pairs(pairs: DataFrame, min_baskets: int) -> DataFrame:
     return counted.where(F.col("shared") >= min_baskets)
 
 
-def _shared_baskets(
-    members: DataFrame, min_baskets: int, narrow_width: int, wide_count: int
-) -> DataFrame:
-    """One row per pair and basket that holds it; complete for every pair that meets its need."""
+def shared_baskets(members: DataFrame, min_baskets: int, narrow_width: int) -> DataFrame:
+    """One row per pair and basket that holds it; complete for every pair that meets its need.
+
+    The rows are counted as they are made, and never stored.
+    """
+    wide_count = _count_wide_baskets(members, narrow_width)
+    if wide_count:
+        members = _narrowed(members, narrow_width)
+        wide_count = _count_wide_baskets(members, narrow_width)
     pairs = (
         members.where(F.col("width").between(2, narrow_width))
         .groupBy(*_BASKET, "stem")

@@ -7,7 +7,13 @@ from itertools import combinations
 
 import pytest
 
-from shelfledger.operators.baskets import frequent_product_sets, product_affinity_groups
+from shelfledger.operators.baskets import (
+    basket_contents,
+    frequent_members,
+    frequent_product_sets,
+    product_affinity_groups,
+    shared_baskets,
+)
 from shelfledger.operators.graph import connected_components
 from shelfledger.sources.workspace import side_by_side, small_table
 from tests.support import rows_of, table
@@ -86,6 +92,13 @@ def test_giant_baskets_count_without_being_paired_out(spark):
     assert rows_of(frequent_product_sets(sales, 5), "prod_keys", "basket_count") == [([7, 8], 5)]
 
 
+def test_rare_products_make_no_pair_rows(spark):
+    baskets = [[1, 2, *range(start, start + 25)] for start in range(100, 700, 100)]
+    members = frequent_members(basket_contents(sales_of(spark, baskets)), 5)
+    pairs = shared_baskets(members.selectExpr("*", "0 AS stem", "5 AS needed"), 5, 32)
+    assert rows_of(pairs, "low", "high") == [(1, 2)] * 6
+
+
 def test_components_of_a_chain_a_star_and_random_edges(spark):
     chance = random.Random(9)
     edges = [(node, node + 1) for node in range(150)]
