@@ -39,6 +39,11 @@ def stock_pressure() -> dict[str, Column]:
     }
 
 
+def daily_measures(week_end_day: int = WEEK_END_DAY) -> dict[str, Column]:
+    """The six measures of a daily position, in published order."""
+    return week_end_stock(week_end_day) | stock_pressure()
+
+
 def weighted_total(name: str) -> Column:
     """Aggregate: the sum over positions that each stand for ``copies`` equal counts."""
     # Most counts occur once, and multiplying wide decimals is slow.

@@ -6,15 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.measures import weekly_aggregates
-from shelfledger.functions.values import as_money, filled, money_sum, ratio, sum_or_zero
+from shelfledger.functions.measures import daily_measures, weekly_aggregates
+from shelfledger.functions.values import as_money, filled, is_missing, money_sum, ratio, sum_or_zero
 from shelfledger.operators.calendar import attach_calendar, on_weekday
 from shelfledger.operators.coverage import grid_size, row_count
-from shelfledger.operators.fact import STOCK_COLUMNS
+from shelfledger.operators.fact import (
+    STOCK_COLUMNS,
+    fill_missing_price,
+    fill_missing_sales,
+    join_sales,
+)
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.ledger import day_ledger, product_days, stack_feeds
 from shelfledger.schemas import (
     DAY_KEY,
+    FACT_COLUMNS,
     FACT_KEY,
     FEED_COLUMNS,
     PAIR_KEY,
@@ -46,26 +52,39 @@ def reconcile(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     """Daily sales beside stock counts, with the unmatched rows and the keys of both sides.
 
     This is a full outer join. It is written as a left and an anti join because Spark cannot split
-    a hot key of a full outer join. Totals with a null key bypass both joins, which lets the two
-    share one aggregation of the sales.
+    a hot key of a full outer join. The two share one scan and aggregation of the sales.
     """
-    is_keyed = filled(*SALES_DAY_KEY)
-    keyed = daily.where(is_keyed)
-    totals = keyed.selectExpr("trans_dt AS cal_dt", *SALES_DAY_KEY, *SALES_MEASURES)
-    counted = lookup(inventory.select(*DAY_KEY, *STOCK_COLUMNS), totals, DAY_KEY).selectExpr(
-        "trans_dt",
-        *[f"if(trans_dt IS NULL, NULL, {name}) AS {name}" for name in PAIR_KEY],
-        "cal_dt",
-        *[f"{name} AS inventory_{name}" for name in PAIR_KEY],
-        *SALES_MEASURES,
-        *STOCK_COLUMNS,
+    counts = inventory.selectExpr(
+        "cal_dt", *[f"{name} AS inventory_{name}" for name in PAIR_KEY], *STOCK_COLUMNS
+    )
+    # A plain equality would make Spark filter out null keys for this join, in a scan of its own.
+    same_day = F.expr(
+        """xxhash64(cal_dt, bigint(inventory_prod_key), bigint(inventory_store_key))
+             = xxhash64(trans_dt, bigint(prod_key), bigint(store_key))
+           AND (cal_dt = trans_dt AND inventory_prod_key = prod_key
+                AND inventory_store_key = store_key) <=> true"""
+    )
+    counted = counts.join(daily, same_day, "left").select(
+        *SALES_DAY_KEY, *counts.columns[:3], *SALES_MEASURES, *STOCK_COLUMNS
     )
     counted_keys = inventory.select(DAY_KEY).distinct().toDF(*SALES_DAY_KEY)
-    uncounted = keyed.join(counted_keys, SALES_DAY_KEY, "left_anti")
-    uncounted = uncounted.unionByName(daily.where(~is_keyed))
+    uncounted = daily.join(counted_keys, SALES_DAY_KEY, "left_anti")
     return counted.unionByName(uncounted, allowMissingColumns=True)
 
 
+def resent_lines(sales: DataFrame) -> DataFrame:
+    """The lines that came more than once with all their values equal, and what the copies add.
+
+    Two lines that merely share their receipt and number are different lines.
+    """
+    return (
+        sales.groupBy(*FEED_COLUMNS["sales"])
+        .agg(F.count("*").alias("copies"))
+        .where("copies > 1")
+        .withColumn("excess_amt", as_money("coalesce(sales_amt, 0) * (copies - 1)"))
+    )
+
+
 def missing_sales_rate(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row: the reconciliation's rows without a sales quantity, per stock count."""
     return (
@@ -157,6 +176,48 @@ def derived_missing_rates(positions: DataFrame) -> DataFrame:
     return weeks.agg(F.array(*map(F.expr, reports)).alias("reports")).select(F.inline("reports"))
 
 
+def zero_fill_audit(daily: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Missing values in every column of the daily position and the fact, around each zero fill.
+
+    The stages are ``joined`` and ``filled`` for the sales totals, ``position`` with the daily
+    measures, and ``fact_unfilled`` and ``fact`` for the price. Each stage leaves one flag per column
+    on the rows, which are summed along with the fact, so all five take a single pass.
+    """
+    flags: dict[str, dict[str, str]] = {}
+
+    def observe(rows: DataFrame, stage: str, names: list[str]) -> DataFrame:
+        flags[stage] = {name: f"missing_{stage}_{name}" for name in names}
+        marks = {flag: is_missing(rows.schema[name]) for name, flag in flags[stage].items()}
+        return rows.withColumns({flag: mark.cast("int") for flag, mark in marks.items()})
+
+    joined = [*DAY_KEY, *SALES_MEASURES, *STOCK_COLUMNS, "day_of_wk_num", "yr_wk_num"]
+    days = observe(attach_calendar(join_sales(inventory, daily), calendar), "joined", joined)
+    days = observe(fill_missing_sales(days), "filled", joined)
+    days = observe(days.withColumns(daily_measures()), "position", [*joined, *daily_measures()])
+    row_counts = dict.fromkeys(flags, sum_or_zero("positions"))
+
+    weeks = days.withColumn("copies", F.lit(1)).groupBy(FACT_KEY).agg(
+        F.count("*").alias("positions"),
+        *[F.sum(flag).alias(flag) for stage in flags.values() for flag in stage.values()],
+        *[measure.alias(name) for name, measure in weekly_aggregates().items()],
+    )
+    weeks = observe(weeks, "fact_unfilled", list(FACT_COLUMNS))
+    weeks = observe(fill_missing_price(weeks), "fact", list(FACT_COLUMNS))
+
+    reports = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(name).alias("column_name"),
+            row_counts.get(stage, F.count("*")).alias("row_count"),
+            sum_or_zero(flag).alias("missing_count"),
+        )
+        for stage, own in flags.items()
+        for name, flag in own.items()
+    ]
+    report = weeks.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return report.withColumn("missing_rate", ratio("missing_count", "row_count"))
+
+
 def _is_unknown(name: str) -> str:
     return f"int(nanvl({name}, NULL) IS NULL)"
 

@@ -39,7 +39,17 @@ def combine_copies(inventory: DataFrame) -> DataFrame:
 
 
 def attach_sales(counts: DataFrame, daily: DataFrame) -> DataFrame:
-    """Give every count its day's totals. An absent, null or NaN total becomes 0.
+    """Give every count its day's totals. An absent, null or NaN total becomes 0."""
+    return fill_missing_sales(join_sales(counts, daily))
+
+
+def fill_missing_sales(rows: DataFrame) -> DataFrame:
+    """Take a day without known sales to have sold nothing."""
+    return rows.fillna(0, SALES_MEASURES)
+
+
+def join_sales(counts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Give every count its day's totals as they are, or nulls.
 
     The join is keyed by product, store and Sunday-to-Saturday stretch, and picks the day among
     those seven. A week's days thus meet in one task and are combined before any weekly shuffle.
@@ -54,8 +64,7 @@ def attach_sales(counts: DataFrame, daily: DataFrame) -> DataFrame:
            AND next_day(cal_dt, 'Sunday') = next_day(trans_dt, 'Sunday')
            AND datediff(cal_dt, trans_dt) = 0"""
     )
-    joined = counts.join(totals, same_day, "left").drop("trans_dt", "sold_product", "selling_store")
-    return joined.fillna(0, SALES_MEASURES)
+    return counts.join(totals, same_day, "left").drop("trans_dt", "sold_product", "selling_store")
 
 
 def daily_position(
@@ -63,7 +72,7 @@ def daily_position(
 ) -> DataFrame:
     """Add to every count its day's sales totals, its week and the daily stock measures."""
     position = attach_calendar(attach_sales(counts, daily), calendar)
-    return position.withColumns(measures.week_end_stock(week_end_day) | measures.stock_pressure())
+    return position.withColumns(measures.daily_measures(week_end_day))
 
 
 def distinct_positions(

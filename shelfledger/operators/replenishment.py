@@ -2,7 +2,7 @@
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled, is_positive, month_start
@@ -104,21 +104,33 @@ def reorder_points(sales: DataFrame, inventory: DataFrame, service_percent: int
 
     Demand is measured on in-stock days only, since an empty shelf hides it. The safety stock covers
     the variation of both demand and lead time, taking their combined effect as normal.
+
+    Every counted shelf has a row. ``lead_source`` says whose orders gave the lead time: those of
+    the ``shelf``, else of its ``store``, else of the ``chain``. The figures are null where there is
+    no in-stock day, or no order at all.
     """
+    in_stock_units = F.expr("if(is_out, NULL, gross_units)")
     demand = (
         counted_days(sales, inventory)
-        .where("NOT is_out")
-        .groupBy(PAIR_KEY)
-        .agg(F.avg("gross_units").alias("daily_units"), F.var_pop("gross_units").alias("units_var"))
-    )
-    lead_times = (
-        promised_deliveries(inventory)
         .groupBy(PAIR_KEY)
-        .agg(F.avg("open_days").alias("lead_days"), F.var_pop("open_days").alias("lead_var"))
+        .agg(F.avg(in_stock_units).alias("daily_units"), F.var_pop(in_stock_units).alias("units_var"))
     )
+    orders = promised_deliveries(inventory)
+
+    def lead_time(source: str) -> Column:
+        return F.struct(
+            F.lit(source).alias("lead_source"),
+            F.avg("open_days").alias("lead_days"),
+            F.var_pop("open_days").alias("lead_var"),
+        )
+
+    chain = orders.agg(F.when(F.count("*") > 0, lead_time("chain"))).scalar()
+    for source, keys in {"shelf": PAIR_KEY, "store": ["store_key"]}.items():
+        demand = demand.join(orders.groupBy(keys).agg(lead_time(source).alias(source)), keys, "left")
     deviation = F.expr("sqrt(lead_days * units_var + daily_units * daily_units * lead_var)")
     return (
-        demand.join(lead_times, PAIR_KEY)
+        demand.withColumn("lead", F.coalesce("shelf", "store", chain))
+        .select(*PAIR_KEY, "daily_units", "units_var", "lead.*")
         .withColumn("safety_stock", NormalDist().inv_cdf(service_percent / 100) * deviation)
         .selectExpr("*", "daily_units * lead_days + safety_stock AS reorder_point")
         .drop("units_var", "lead_var")

@@ -7,7 +7,8 @@ from shelfledger.operators.calendar import attach_calendar
 from shelfledger.operators.profiling import missing_counts, stack_reports
 from shelfledger.plans.loads import quarantine_counts
 from shelfledger.queries.common_sql import COUNTED_DAYS, DAY_TOTALS, FACT
-from shelfledger.schemas import DAY_KEY, FACT_KEY
+from shelfledger.queries.fact import POSITION_COLUMNS
+from shelfledger.schemas import DAY_KEY, FACT_COLUMNS, FACT_KEY
 from shelfledger.sources.tables import RetailTables
 from shelfledger.sources.workspace import output_path
 
@@ -164,6 +165,40 @@ DERIVED_MISSING_RATES_SQL = f"WITH {FACT} " + " UNION ALL ".join(
 )
 
 
+def zero_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in every column of the daily position and the fact, around each zero fill."""
+    tables = RetailTables(spark, data_dir)
+    return audits.zero_fill_audit(fact.daily_sales(tables.sales), tables.inventory, tables.calendar)
+
+
+_FILL_STAGES = {
+    "joined": ("joined", POSITION_COLUMNS[:12]),
+    "filled": ("counts_with_sales", POSITION_COLUMNS[:12]),
+    "position": ("positions", POSITION_COLUMNS),
+    "fact_unfilled": ("fact_unfilled", FACT_COLUMNS),
+    "fact": ("fact", FACT_COLUMNS),
+}
+
+ZERO_FILL_AUDIT_SQL = f"""
+WITH {FACT},
+joined AS (
+  FROM inventory LEFT JOIN (SELECT trans_dt AS cal_dt, * FROM day_totals)
+    USING (cal_dt, prod_key, store_key)
+  LEFT JOIN calendar_dim USING (cal_dt)
+),
+fact_unfilled AS (
+  SELECT * REPLACE (if(total_sales_qty = 0, NULL, avg_sales_price) AS avg_sales_price) FROM fact
+)
+""" + " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, '{name}' AS column_name, count(*) AS row_count,
+               count(*) FILTER ({name} IS NULL OR {name}::VARCHAR LIKE '%nan') AS missing_count,
+               missing_count / nullif(row_count, 0) AS missing_rate
+        FROM {table}"""
+    for stage, (table, names) in _FILL_STAGES.items()
+    for name in names
+)
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates, products and stores that the feeds use and the dimensions lack."""
     tables = RetailTables(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators import profiling
+from shelfledger.operators.audits import resent_lines
 from shelfledger.schemas import DAY_KEY, DAYS_PER_WEEK, TABLE_COLUMNS, TABLE_OF_FEED
 from shelfledger.sources.tables import RetailTables
 
@@ -107,11 +108,13 @@ FROM inventory GROUP BY 1, 2, 3 HAVING count(*) > 1
 
 def repeated_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt lines that were sent more than once and so inflate revenue."""
-    return profiling.duplicate_keys(RetailTables(spark, data_dir).sales, ["trans_id", "line_no"])
+    return resent_lines(RetailTables(spark, data_dir).sales)
 
 
 REPEATED_RECEIPT_LINES_SQL = """
-SELECT trans_id, line_no, count(*) AS unique_entries FROM sales_txn GROUP BY ALL HAVING count(*) > 1
+SELECT * EXCLUDE (load_dt), count(*) AS copies,
+       coalesce(sum(sales_amt) - max(sales_amt), 0) AS excess_amt
+FROM sales_txn GROUP BY ALL HAVING count(*) > 1
 """
 
 

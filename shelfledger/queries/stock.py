@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.operators import replenishment, stock
+from shelfledger.operators import replenishment, stock, valuation
 from shelfledger.queries.common_sql import COUNTED_DAYS, POSITIONS
 from shelfledger.sources.tables import RetailTables
 
@@ -271,15 +271,22 @@ orders AS (
     AND next_delivery_dt IS NOT NULL
   GROUP BY ALL
 ),
+shelves AS (
+  SELECT prod_key, store_key, avg(gross_units) FILTER (NOT is_out) AS daily_units,
+         var_pop(gross_units) FILTER (NOT is_out) AS units_var
+  FROM counted_days GROUP BY ALL
+),
 leads AS (
-  SELECT prod_key, store_key, avg(days) AS lead_days, var_pop(days) AS v FROM orders GROUP BY ALL
+  SELECT prod_key, store_key, avg(days) AS lead_days, var_pop(days) AS lead_var,
+         ['shelf', 'store', NULL, 'chain'][1 + grouping(store_key, prod_key)] AS lead_source
+  FROM orders GROUP BY ROLLUP (store_key, prod_key) HAVING count(*) > 0
 )
-SELECT prod_key, store_key, avg(gross_units) AS daily_units, lead_days,
-       1.644853626951 * sqrt(lead_days * var_pop(gross_units) + daily_units ^ 2 * v)
-         AS safety_stock,
+SELECT s.prod_key, s.store_key, daily_units, lead_source, lead_days,
+       1.644853626951 * sqrt(lead_days * units_var + daily_units ^ 2 * lead_var) AS safety_stock,
        daily_units * lead_days + safety_stock AS reorder_point
-FROM counted_days JOIN leads USING (prod_key, store_key) WHERE NOT is_out
-GROUP BY prod_key, store_key, lead_days, v
+FROM shelves s LEFT JOIN leads l
+  ON coalesce(l.store_key = s.store_key, true) AND coalesce(l.prod_key = s.prod_key, true)
+QUALIFY row_number() OVER (PARTITION BY s.prod_key, s.store_key ORDER BY l.prod_key, l.store_key) = 1
 """
 
 
@@ -301,3 +308,76 @@ FROM stocked d ASOF LEFT JOIN (FROM stocked WHERE gross_units > 0) sale
   ON sale.prod_key = d.prod_key AND sale.store_key = d.store_key AND d.cal_dt > sale.cal_dt
 WHERE d.gross_units = 0 GROUP BY 1, 2, sale.cal_dt HAVING chance < 0.0005
 """
+
+
+def month_end_stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's closing stock at the cost known by then, per store and category."""
+    tables = RetailTables(spark, data_dir)
+    return valuation.month_end_valuation(tables.sales, tables.inventory, tables.product)
+
+
+MONTH_END_STOCK_VALUATION_SQL = f"""
+WITH {COUNTED_DAYS},
+closing AS (
+  SELECT date_trunc('month', cal_dt)::DATE AS month_start, prod_key, store_key,
+         greatest(stock, 0) AS closing_stock
+  FROM counted_days WHERE stock IS NOT NULL
+  QUALIFY cal_dt = max(cal_dt) OVER (PARTITION BY month_start, prod_key, store_key)
+),
+costs AS (
+  SELECT prod_key, date_trunc('month', trans_dt)::DATE AS month_start,
+         sum(sales_cost)::DOUBLE / sum(sales_qty) AS unit_cost
+  FROM sales_txn
+  WHERE sales_qty > 0 AND NOT isnan(sales_qty) AND sales_cost > 0 AND trans_dt IS NOT NULL
+  GROUP BY ALL
+)
+SELECT month_start, store_key, category_name, count(*) AS product_count,
+       sum(closing_stock) AS stock_qty, coalesce(sum(closing_stock * unit_cost), 0) AS stock_value,
+       coalesce(sum(closing_stock) FILTER (unit_cost IS NULL), 0) AS unvalued_qty
+FROM closing ASOF LEFT JOIN costs USING (prod_key, month_start)
+LEFT JOIN product_dim USING (prod_key)
+GROUP BY ALL
+"""
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's closing stock by how long it has been held, the oldest being sold first."""
+    tables = RetailTables(spark, data_dir)
+    return valuation.stock_ageing(tables.sales, tables.inventory)
+
+
+STOCK_AGEING_SQL = f"""
+WITH {COUNTED_DAYS},
+stocks AS (
+  SELECT prod_key, store_key, cal_dt, greatest(stock, 0) AS held, greatest(waste, 0) AS wasted,
+         lag(cal_dt) OVER shelf AS previous_dt, lag(held) OVER shelf AS held_before
+  FROM counted_days WHERE stock IS NOT NULL
+  WINDOW shelf AS (PARTITION BY prod_key, store_key ORDER BY cal_dt)
+),
+sold AS (
+  SELECT s.prod_key, s.store_key, s.cal_dt, greatest(sum(sales_qty), 0) AS units
+  FROM lines l ASOF JOIN stocks s
+    ON l.prod_key = s.prod_key AND l.store_key = s.store_key AND l.cal_dt <= s.cal_dt
+  GROUP BY ALL
+),
+receipts AS (
+  SELECT *, if(previous_dt IS NULL, held,
+               greatest(held - held_before + coalesce(units, 0) + wasted, 0)) AS received,
+         sum(received) OVER (PARTITION BY prod_key, store_key ORDER BY cal_dt) AS so_far
+  FROM stocks LEFT JOIN sold USING (prod_key, store_key, cal_dt)
+),
+closings AS (
+  FROM receipts
+  QUALIFY held > 0
+    AND cal_dt = max(cal_dt) OVER (PARTITION BY prod_key, store_key, last_day(cal_dt))
+),
+layers AS (
+  SELECT prod_key, store_key, c.cal_dt AS counted_dt, c.held AS stock, c.cal_dt - r.cal_dt AS age,
+         least(r.received, greatest(c.held - (c.so_far - r.so_far), 0)) AS qty
+  FROM closings c JOIN receipts r USING (prod_key, store_key) WHERE r.cal_dt <= c.cal_dt
+)
+SELECT prod_key, store_key, counted_dt, stock, sum(if(age <= 30, qty, 0)) AS fresh_qty,
+       sum(if(age BETWEEN 31 AND 90, qty, 0)) AS ageing_qty, sum(if(age > 90, qty, 0)) AS old_qty,
+       sum(qty * age) / stock AS mean_age_days
+FROM layers GROUP BY 1, 2, 3, 4
+"""

@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from shelfledger.operators.joins import spread
 from shelfledger.operators.ledger import day_ledger
 from shelfledger.operators.ranking import running_totals
 from shelfledger.queries import audits, dashboard, landing, profiling, sales, stock
-from shelfledger.sources.workspace import materialize, shared_root
+from shelfledger.sources.workspace import discard, materialize, shared_root
 from tests.support import day, physical_plan, rows_of
 
 
@@ -103,7 +104,6 @@ def test_preview_does_not_sort_the_table(spark, realistic):
     [
         audits.source_audit_report,
         audits.grid_coverage,
-        audits.week_product_store_grid,
         dashboard.state_sales_summary,
         landing.batch_completeness_gate,
         sales.sales_by_category_as_sold,
@@ -140,6 +140,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in path for path in files)
 
 
+def test_only_scratch_tables_can_be_discarded(spark, example):
+    scratch, source = materialize(spark.range(3), "numbers"), example.sales
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (scratch, source)]
+    discard(scratch)
+    discard(source)
+    assert [path.exists() for path in files] == [False, True]
+
+
+def test_reconciliation_reads_the_sales_once(spark, realistic):
+    report = audits.sales_inventory_reconciliation(spark, realistic.folder)
+    report.collect()
+    final_plan = physical_plan(report).partition("== Initial Plan")[0]
+    assert len(re.findall("FileScan.*sales_txn", final_plan)) == 1
+    assert shuffles(re.sub("ReusedExchange.*", "", final_plan)) == 4
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
