@@ -113,8 +113,9 @@ def _compressor(dictionary: Sequence[str] = ()) -> zstandard.ZstdCompressor:
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, words: Sequence[str]) -> int:
-    # Zstandard seeks no match in the last bytes of its input, so those are filler.
-    return len(compressor.compress(_packed(words) + bytes(range(8))))
+    # Zstandard seeks no match in the last bytes of its input, and in a short input its entropy
+    # coding sets in abruptly. An incompressible tail keeps both from blurring the saving.
+    return len(compressor.compress(_packed(words) + bytes(range(256))))
 
 
 @dataclass(frozen=True)

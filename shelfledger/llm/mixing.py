@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.corpus import join_decisions, row_key, whole_text
-from shelfledger.sources.workspace import materialize
+from shelfledger.sources.workspace import discard, materialize
 
 # Together these bound the broadcast weights at 64 MiB.
 WORD_SLOTS = 1 << 17
@@ -155,6 +155,7 @@ class Mixture:
         even = min(sum(targets) / sum(supply), self.max_rate)
         rated = members.withColumns({"rate": F.lit(even), "last_rate": F.lit(even)})
         expected = last_expected = [even * tokens for tokens in supply]
+        stored = members
         for step in range(self.max_steps):
             momentum = step / (step + 3)
             errors = [
@@ -168,6 +169,8 @@ class Mixture:
             rated = rated.withColumns({"rate": projected, "last_rate": F.col("rate")})
             if (step + 1) % _STEPS_PER_TABLE == 0:
                 rated = materialize(rated, "rates")
+                discard(stored)
+                stored = rated
 
             last_expected, expected = expected, self._expected_tokens(rated)
             gap = min(math.dist(expected, targets), math.dist(expected, last_expected))
