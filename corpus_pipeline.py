@@ -11,7 +11,7 @@ from shelfledger.llm import queries
 from shelfledger.llm.corpus import read_table
 from shelfledger.llm.decontamination import drop_contaminated
 from shelfledger.llm.mixing import Mixture
-from shelfledger.sources.workspace import materialize
+from shelfledger.sources.workspace import discard, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept = materialize(stage(spark, docs, sf_dir), name)
+        discard(docs)
+        docs = kept
     return docs
