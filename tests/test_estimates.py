@@ -128,6 +128,14 @@ def test_best_sellers_stand_out_from_far_more_products_than_are_tracked(spark):
     assert abs(row.approx_lines - 4000) <= 2000
 
 
+def test_the_sketch_grows_with_a_smaller_share(spark):
+    product = "if(id % 400 = 0, -1, id) AS prod_key"
+    sales = spark.range(200_000, numPartitions=8).selectExpr("1L AS store_key", product)
+    (row,) = best_sellers(sales, min_share=0.002).collect()
+    assert row.prod_key == -1
+    assert abs(row.approx_lines - 500) <= 100
+
+
 def test_extract_holds_all_rows_of_a_tenth_of_each_stores_pairs(spark, any_tables, tmp_path):
     pairs = estimates.consistent_pair_sample(spark, any_tables.folder, str(tmp_path))
     all_pairs = """
