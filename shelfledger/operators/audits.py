@@ -180,8 +180,8 @@ def zero_fill_audit(daily: DataFrame, inventory: DataFrame, calendar: DataFrame)
     """Missing values in every column of the daily position and the fact, around each zero fill.
 
     The stages are ``joined`` and ``filled`` for the sales totals, ``position`` with the daily
-    measures, and ``fact_unfilled`` and ``fact`` for the price. Each stage leaves one flag per column
-    on the rows, which are summed along with the fact, so all five take a single pass.
+    measures, and ``fact_unfilled`` and ``fact`` for the price. Each stage leaves a flag per
+    column on the rows. These are summed along with the fact, so all five take a single pass.
     """
     flags: dict[str, dict[str, str]] = {}
 
@@ -196,7 +196,8 @@ def zero_fill_audit(daily: DataFrame, inventory: DataFrame, calendar: DataFrame)
     days = observe(days.withColumns(daily_measures()), "position", [*joined, *daily_measures()])
     row_counts = dict.fromkeys(flags, sum_or_zero("positions"))
 
-    weeks = days.withColumn("copies", F.lit(1)).groupBy(FACT_KEY).agg(
+    days = days.withColumn("copies", F.lit(1))
+    weeks = days.groupBy(FACT_KEY).agg(
         F.count("*").alias("positions"),
         *[F.sum(flag).alias(flag) for stage in flags.values() for flag in stage.values()],
         *[measure.alias(name) for name, measure in weekly_aggregates().items()],

@@ -91,7 +91,8 @@ def product_affinity_groups(
     contents = basket_contents(sales, narrow_width)
     needed = f"greatest({min_baskets}, (baskets * {min_percent} + 99) DIV 100) AS needed"
     products = _baskets_per_item(contents).selectExpr("item", needed)
-    members = frequent_members(contents, min_baskets).selectExpr(*_BASKET, "0 AS stem", "item", needed)
+    members = frequent_members(contents, min_baskets)
+    members = members.selectExpr(*_BASKET, "0 AS stem", "item", needed)
     pairs = shared_baskets(members, min_baskets, narrow_width)
     links = _count_pairs(pairs, min_baskets)
     for end in ("low", "high"):

@@ -42,7 +42,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 def with_inferred_types(
     rows: DataFrame, names: Sequence[str], patterns: Patterns = WRITER_PATTERNS
 ) -> DataFrame:
-    """Give the text columns ``names`` of any table their narrowest types, as ``infer_schemas`` would.
+    """Give the text columns ``names`` of any table the types that ``infer_schemas`` would.
 
     This reads those columns once, unless there are none.
     """

@@ -109,11 +109,11 @@ def reorder_points(sales: DataFrame, inventory: DataFrame, service_percent: int
     the ``shelf``, else of its ``store``, else of the ``chain``. The figures are null where there is
     no in-stock day, or no order at all.
     """
-    in_stock_units = F.expr("if(is_out, NULL, gross_units)")
+    units = F.expr("if(is_out, NULL, gross_units)")
     demand = (
         counted_days(sales, inventory)
         .groupBy(PAIR_KEY)
-        .agg(F.avg(in_stock_units).alias("daily_units"), F.var_pop(in_stock_units).alias("units_var"))
+        .agg(F.avg(units).alias("daily_units"), F.var_pop(units).alias("units_var"))
     )
     orders = promised_deliveries(inventory)
 
@@ -126,7 +126,8 @@ def reorder_points(sales: DataFrame, inventory: DataFrame, service_percent: int
 
     chain = orders.agg(F.when(F.count("*") > 0, lead_time("chain"))).scalar()
     for source, keys in {"shelf": PAIR_KEY, "store": ["store_key"]}.items():
-        demand = demand.join(orders.groupBy(keys).agg(lead_time(source).alias(source)), keys, "left")
+        observed = orders.groupBy(keys).agg(lead_time(source).alias(source))
+        demand = demand.join(observed, keys, "left")
     deviation = F.expr("sqrt(lead_days * units_var + daily_units * daily_units * lead_var)")
     return (
         demand.withColumn("lead", F.coalesce("shelf", "store", chain))

@@ -96,7 +96,7 @@ def stock_ageing(
 
 
 def _receipts(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per count: its ``stock`` and the units that it must have ``received`` since the one before."""
+    """Per count: its ``stock`` and the units it must have ``received`` since the one before."""
     earlier = shelf_timeline().rowsBetween(Window.unboundedPreceding, -1)
     counts = (
         product_days(sales, inventory)

@@ -21,6 +21,7 @@ from shelfledger.sources.workspace import side_by_side, small_table
 BATCH_DATE = "_batch_date"
 BATCHES_TABLE = "landed_batches"
 
+_BATCH_COLUMNS = {"table_name": "string", BATCH_DATE: "date"}
 _REPORT_COLUMNS = {
     "table_name": "string",
     "batch_date": "date",
@@ -55,7 +56,7 @@ def publish_feeds(landing: LandingArea, warehouse: Warehouse) -> None:
 
     tables = side_by_side(spark, typed_rows, FEEDS)
     batches = [(feed, day) for feed, own in snapshots.items() for day in own]
-    tables[BATCHES_TABLE] = small_table(spark, batches, {"table_name": "string", BATCH_DATE: "date"})
+    tables[BATCHES_TABLE] = small_table(spark, batches, _BATCH_COLUMNS)
     warehouse.publish({name: rows for name, rows in tables.items() if rows is not None})
 
 

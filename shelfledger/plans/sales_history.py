@@ -25,6 +25,10 @@ class SalesHistory:
         """Replace the history with ``sales``, in separate files for every month and load."""
         self._table.replace_all(sales.select("*", month_start("trans_dt")), files_per="load_dt")
 
+    def add_load(self, lines: DataFrame) -> None:
+        """Add the lines of one more load as files of their own."""
+        self._table.append(lines.select("*", month_start("trans_dt")))
+
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Bring each month to files of about ``file_bytes``, and report what it holds then.
 
@@ -47,6 +51,8 @@ class SalesHistory:
                 F.sum("row_count").alias("row_count"),
                 F.count("load_dt").alias("load_count"),
                 money_sum("sales_amt").alias("sales_amt"),
-                *[F.sum(name).alias(name) for name in ("files_before", "files_after", "bytes_after")],
+                F.sum("files_before").alias("files_before"),
+                F.sum("files_after").alias("files_after"),
+                F.sum("bytes_after").alias("bytes_after"),
             )
         )

@@ -286,7 +286,8 @@ SELECT s.prod_key, s.store_key, daily_units, lead_source, lead_days,
        daily_units * lead_days + safety_stock AS reorder_point
 FROM shelves s LEFT JOIN leads l
   ON coalesce(l.store_key = s.store_key, true) AND coalesce(l.prod_key = s.prod_key, true)
-QUALIFY row_number() OVER (PARTITION BY s.prod_key, s.store_key ORDER BY l.prod_key, l.store_key) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY s.prod_key, s.store_key ORDER BY l.prod_key, l.store_key) = 1
 """
 
 

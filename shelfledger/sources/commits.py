@@ -56,11 +56,12 @@ class CommitLog:
                 stride //= 2
         if not known:
             return Commit()
-        return Commit(**json.loads(filesystem.read_text(self.spark, self._file(known))))
+        return Commit(**json.loads(filesystem.read_file(self.spark, self._file(known))))
 
     def append(self, commit: Commit) -> None:
         """Make ``commit`` the current one. This fails if another writer came first."""
-        filesystem.create_text(self.spark, self._file(commit.number), json.dumps(asdict(commit)))
+        content = json.dumps(asdict(commit)).encode()
+        filesystem.create_file(self.spark, self._file(commit.number), content)
 
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never committed. Ask only while no job is writing."""

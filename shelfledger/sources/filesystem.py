@@ -1,4 +1,4 @@
-"""Folder listings and commit files, on any file system that the session can reach.
+"""Folder listings and small files, on any file system that the session can reach.
 
 Only metadata passes through here. Rows are always read and written by Spark tasks.
 """
@@ -80,23 +80,23 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(visible, key=lambda entry: entry.name)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole of a small UTF-8 file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
     file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small new file, which appears whole or not at all."""
     file_system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfledger.functions.file_names import DATA_FOLDER, batch_file_name
 from shelfledger.operators.landing import chosen_files, complete_batches

@@ -103,13 +103,14 @@ class PartitionedTable:
         return listed.select(value, "files", "bytes")
 
     def compact(self, file_bytes: int, order_by: Sequence[str] = ()) -> None:
-        """Rewrite the partitions whose files are not from half to twice ``file_bytes`` on average."""
+        """Rewrite the partitions whose mean file size is not from half to twice ``file_bytes``."""
         for _ in range(_COMPACTION_PASSES):
             current, wanted = self._log.current(), {}
             for name, folders in current.folders.items():
                 files, size = self._size(folders)
-                if not math.ceil(size / file_bytes / 2) <= files <= math.ceil(2 * size / file_bytes):
-                    wanted[name] = math.ceil(size / file_bytes)
+                ideal = size / file_bytes
+                if not math.ceil(ideal / 2) <= files <= math.ceil(2 * ideal):
+                    wanted[name] = math.ceil(ideal)
             if not wanted:
                 return
             old = {name: current.folders[name] for name in wanted}

@@ -4,7 +4,6 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from shelfledger.cli import EXIT_INCOMPLETE_BATCH, main
 from shelfledger.plans.product_dimension import StoredProducts
@@ -68,7 +67,8 @@ def test_commands_that_update_stored_tables(spark, example, tmp_path):
 
 def test_history_is_compacted_and_its_old_folders_are_listed(spark, example, tmp_path, capsys):
     history = SalesHistory(spark, str(tmp_path / "sales_history"))
-    history.store(example.sales.withColumn("load_dt", F.col("trans_dt")))
+    history.store(example.sales)
+    history.add_load(example.sales.where("sales_qty = 5"))
     assert run("compact-sales", output=tmp_path) == 0
     assert len(history.read().inputFiles()) == 3
     capsys.readouterr()

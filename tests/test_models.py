@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -193,7 +194,7 @@ def test_ten_stores_of_two_kinds_form_two_peer_groups(spark, empty):
     advice = recommend_assortment(
         table(spark, "sales_txn", "store_key prod_key sales_amt", *lines, trans_dt="2024-01-01"),
         empty.inventory,
-        table(spark, "product_dim", "prod_key category_name", *[(n, str(n % 2)) for n in range(10)]),
+        table(spark, "product_dim", "prod_key category_name", *enumerate("ab" * 5)),
         spark.range(10).toDF("store_key"),
         peer_groups=2,
     )
@@ -213,3 +214,24 @@ def test_a_regression_recovers_large_labels_from_large_features(spark):
     rows = spark.range(1000).selectExpr("id AS units", "3 * id + 200 AS revenue")
     fitted = fit_linear(rows, "revenue", ["units"], weight="1D")
     assert rows.agg(F.max(F.abs(fitted - F.col("revenue")))).first()[0] < 0.01
+
+
+def test_advice_recovers_more_held_out_revenue_than_the_most_widely_carried_products(realistic):
+    is_hidden = F.expr("pmod(hash(prod_key, store_key), 5) = 0")
+    sales, inventory = realistic.sales.where(~is_hidden), realistic.inventory.where(~is_hidden)
+    hidden = realistic.sales.where(is_hidden).groupBy(PAIR_KEY).agg(F.sum("sales_amt"))
+    revenue = {(product, store): amount or 0 for product, store, amount in hidden.collect()}
+
+    carried = set(rows_of(sales.dropna(subset=PAIR_KEY), *PAIR_KEY))
+    popular = [product for product, _ in Counter(pair[0] for pair in sorted(carried)).most_common()]
+    by_popularity = [
+        pair
+        for (store,) in rows_of(realistic.store, "store_key")
+        for pair in [(each, store) for each in popular if (each, store) not in carried][:10]
+    ]
+    advice = recommend_assortment(sales, inventory, realistic.product, realistic.store)
+
+    def recovered(pairs):
+        return sum(revenue.get(pair, 0) for pair in pairs)
+
+    assert recovered(rows_of(advice, *PAIR_KEY)) > recovered(by_popularity)

@@ -145,7 +145,8 @@ def test_stop_leaves_the_published_tables_and_a_restart_equals_a_clean_run(
     assert published_rows(warehouse) == {**dimensions, "fact": FACT}
     unused = CommitLog(warehouse.spark, warehouse.root).unused_folders()
     unused = {folder.removeprefix("file:") for folder in unused}
-    assert len(unused) == 7 and old_folders < unused and unused.isdisjoint(warehouse.paths().values())
+    assert len(unused) == 7 and old_folders < unused
+    assert unused.isdisjoint(warehouse.paths().values())
 
 
 def test_only_the_newest_batches_are_checked_for_completeness(landing, monkeypatch):

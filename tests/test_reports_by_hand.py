@@ -71,7 +71,8 @@ class TestLandedFiles:
         feeds = ("calendar", "inventory", "product", "sales", "store", "a/store")
         paths = [f"data/{feed}_2025-02-01.csv" for feed in feeds] + ["data/b/store_2025-02-03.csv"]
         files = ["file_path", *zip(paths)]
-        assert report("batch_completeness_gate", where="table_name = 'store'", landing_files=files) == [
+        found = report("batch_completeness_gate", where="table_name = 'store'", landing_files=files)
+        assert found == [
             ("2025-02-01", "store", True, "data/store_2025-02-01.csv", True),
             ("2025-02-02", "store", False, None, False),
             ("2025-02-03", "store", True, "data/b/store_2025-02-03.csv", False),
@@ -157,11 +158,12 @@ class TestProfiles:
         assert found == [(0, None, 1), (6, "SAT", 1), (6, "Sat", 2)]
 
     def test_only_zero_and_one_are_allowed_flags(self, report):
-        found = report("flag_domain_check", inventory=["out_of_stock_flg", (1,), (1,), (9,), (None,)])
+        found = report("flag_domain_check", inventory=["out_of_stock_flg", *zip([1, 1, 9, None])])
         assert found == [(1, 2, True), (9, 1, False), (None, 1, False)]
 
     def test_date_ranges_keep_implausible_dates(self, report):
-        assert report("date_ranges", sales_txn=["trans_dt", ("2035-01-01",), (jan(1),), (None,)]) == [
+        sales = ["trans_dt", ("2035-01-01",), (jan(1),), (None,)]
+        assert report("date_ranges", sales_txn=sales) == [
             ("inventory", None, None, 0, 0),
             ("sales_txn", jan(1), "2035-01-01", 3, 1),
         ]
@@ -241,8 +243,9 @@ class TestAudits:
         assert report("store_data_gaps") == gaps
 
     def test_repeats_on_both_sides_multiply_revenue(self, report):
+        lines = [(jan(8), 10), (jan(8), 10), (jan(8), 3), (jan(9), 7)]
         tables = {
-            "sales_txn": ["trans_dt sales_amt", (jan(8), 10), (jan(8), 10), (jan(8), 3), (jan(9), 7)],
+            "sales_txn": ["trans_dt sales_amt", *lines],
             "inventory": ["cal_dt", (jan(8),), (jan(8),)],
         }
         assert report("revenue_tie_out", **tables) == [(202401, 30, 7, 23, 46)]
@@ -261,7 +264,8 @@ class TestAudits:
     def test_one_late_row_in_a_hundred_is_beyond_the_percentile(self, report):
         loads = [jan(11)] * 97 + [jan(9), jan(12), jan(50)]
         sales = ["trans_dt load_dt", *[(jan(10), load) for load in loads], (None, jan(1))]
-        assert report("late_arrival_profile", sales_txn=sales) == [("sales_txn", 1, 100, 2, 1, 2, 40)]
+        found = report("late_arrival_profile", sales_txn=sales)
+        assert found == [("sales_txn", 1, 100, 2, 1, 2, 40)]
 
     def test_a_week_is_first_published_on_its_sunday_after(self, report):
         sales = ["trans_dt sales_amt load_dt", (jan(8), 5, jan(14)), (jan(8), 2, jan(15))]
@@ -415,10 +419,11 @@ class TestStock:
         ) == [(1, 1, jan(57), 3, jan(1), 56)]
 
     def test_waste_without_a_cost_is_shown_apart(self, report):
+        counts = [(jan(1), 1, 2), (jan(2), 2, 1), (jan(3), 1, NAN)]
         assert report(
             "waste_cost",
             sales_txn=["sales_qty sales_cost", (1, 4), (3, 6), (-1, -9)],
-            inventory=["cal_dt prod_key waste_qty", (jan(1), 1, 2), (jan(2), 2, 1), (jan(3), 1, NAN)],
+            inventory=["cal_dt prod_key waste_qty", *counts],
         ) == [(1, JANUARY, None, 3, 5, 1)]
 
     def test_only_consecutive_days_are_balanced(self, report):
