@@ -5,12 +5,16 @@ tables, which holds the labels and the benchmark. All but the last return docume
 that they were given. Null texts count as empty; the operators state how they treat other odd rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.llm import queries
 from shelfledger.llm.corpus import read_table
 from shelfledger.llm.decontamination import drop_contaminated
 from shelfledger.llm.mixing import Mixture
+from shelfledger.session import open_session
 from shelfledger.sources.workspace import discard, materialize
 
 
@@ -35,9 +39,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return Mixture(classifier, queries.LANGUAGE_WEIGHTS, max_rate=1).sample(docs)
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store every row as token ids, an empty text as the end id alone, and list what is stored."""
-    return queries.store_tokens(docs)
+    return queries.store_tokens(docs, output)
 
 
 STAGES = [
@@ -49,11 +55,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The shards go to ``<output>/tokens``, or to a scratch folder that ends with the application.
+    """
+    *selections, (_, encode) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in selections:
         kept = materialize(stage(spark, docs, sf_dir), name)
         discard(docs)
         docs = kept
-    return docs
+    listing = encode(spark, docs, sf_dir, output)
+    discard(docs)
+    return listing
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and show how much it has stored."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder in which to make tokens/")
+    args = parser.parse_args(argv)
+    listing = run(open_session("corpus pipeline"), args.data, args.output)
+    listing.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
