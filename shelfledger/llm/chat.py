@@ -56,7 +56,7 @@ class ChatTemplate:
 
         A null text or role is empty. Null turn numbers come last, in a null part; ties go by role
         and text, and repeated rows are repeated turns. Null ids are one conversation. An empty
-        table gives no records.
+        table gives no records. Rows that share a turn number always share a record.
         """
         source = F.struct(
             "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
@@ -105,14 +105,14 @@ class ChatTemplate:
         parts = F.array_sort(
             F.collect_list(F.struct(F.col("part").isNull(), "part", "text", "loss_spans"))
         )
-        turns = F.flatten(F.transform("parts", lambda part: self.parse(part["text"])))
-        losses = F.transform("parts", lambda part: self.loss_texts(part["text"], part["loss_spans"]))
+        turns = F.flatten(F.transform("parts", lambda part: self.parse(part.text)))
+        losses = F.transform("parts", lambda part: self.loss_texts(part.text, part.loss_spans))
         recovered = (
             records.groupBy("conv_id")
             .agg(parts.alias("parts"))
             .withColumns({"turns": turns, "loss": F.array_join(F.flatten(losses), "")})
         )
-        lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+        lines = F.transform("turns", lambda own: F.format_string("%s\n%s\n", own.role, own.text))
         return recovered.select(
             "conv_id",
             F.size("turns").cast("bigint").alias("n_turns"),

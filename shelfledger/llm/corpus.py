@@ -46,6 +46,15 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return keyed(docs).join(broadcast_if_small(stored, MAX_BROADCAST_KEYS), "key", how)
 
 
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that are ``kept``, given each row's verdict by ``key``; repeated rows once."""
+    keys = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(keys.where("NOT kept OR rows > 1"), "duplicates")
+    single = join_decisions(docs, affected.select("key"), "left_anti")
+    repeated = join_decisions(docs, affected.where("kept").select("key"), "left_semi")
+    return single.union(repeated.dropDuplicates(["key"])).select("row.*")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` of the ``labels``, drawn by a hash of the id.
 

@@ -112,7 +112,8 @@ def flag_contaminated(
     overlaps; the three are null for a clean row. Null and empty texts are clean, as is everything
     under an empty benchmark. Null ids and repeated rows come back, each judged by its own text.
     """
-    overlaps = find_overlaps(docs, benchmark, rule).groupBy("key").agg(
+    by_document = find_overlaps(docs, benchmark, rule).groupBy("key")
+    overlaps = by_document.agg(
         F.count("*").alias("n_items"),
         F.min("item_id").alias("first_item"),
         F.min("first_word").alias("first_word"),

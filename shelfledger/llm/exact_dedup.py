@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.corpus import whole_text
+from shelfledger.llm.corpus import keep_once, row_key, whole_text
 from shelfledger.operators.joins import task_count
 from shelfledger.sources.workspace import materialize
 
@@ -45,23 +45,35 @@ def exact_duplicates(
     A null text is empty. Exactly one row of a group is kept, also among repeated rows, and one
     with a null id only if the group has no other. An empty table gives an empty result.
     """
+    return _groups(docs, normalise, keep, ranges).drop("key")
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, normalise: Normaliser | None = None, keep: str = "smallest"
+) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, with all their columns and their own texts."""
+    return keep_once(docs, _groups(docs, normalise, keep, None))
+
+
+def _groups(
+    docs: DataFrame, normalise: Normaliser | None, keep: str, ranges: int | None
+) -> DataFrame:
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'.")
     best, preferred = (F.min, F.asc_nulls_last) if keep == "smallest" else (F.max, F.desc)
     text = normalise(whole_text()) if normalise else whole_text()
-    rows = docs.select("doc_id", text.cast("binary").alias("content")).withColumn("place", _place())
+    rows = docs.select(row_key(), "doc_id", text.cast("binary").alias("content"))
+    rows = rows.withColumn("place", _place())
 
     splitters = _sample_splitters(rows, ranges or task_count(docs))
     dealt = _with_range(rows, splitters).repartitionById(len(splitters) + 1, "range_no")
     runs = materialize(_runs_of_equals(dealt, preferred("doc_id")), "sorted-runs")
 
-    columns = ["doc_id", "keep_id", "group_size", "is_first", "text_sha256"]
+    kept = "is_first AND doc_id <=> keep_id AS kept"
+    columns = ["key", "doc_id", "keep_id", "group_size", kept, "text_sha256"]
     divided = runs.where("at_splitter").drop("keep_id", "group_size")
     rejoined = divided.join(_join_runs(runs, best), ["range_no", "run_no"])
-    groups = runs.where("NOT at_splitter").select(columns).union(rejoined.select(columns))
-    return groups.selectExpr(
-        "doc_id", "keep_id", "group_size", "is_first AND doc_id <=> keep_id AS kept", "text_sha256"
-    )
+    return runs.where("NOT at_splitter").selectExpr(columns).union(rejoined.selectExpr(columns))
 
 
 def _place() -> Column:
@@ -80,20 +92,25 @@ def _sample_splitters(rows: DataFrame, ranges: int) -> list[str]:
 def _with_range(rows: DataFrame, splitters: list[str]) -> DataFrame:
     """Find each row's range by binary search, and whether its copies may lie in other ranges."""
     bounds = F.split(F.lit(" ".join(splitters)), " ")
-    rows = rows.withColumn("range_no", F.lit(0))
-    range_no = F.col("range_no")
-    for bit in reversed(range(len(splitters).bit_length())):
-        further = range_no + (1 << bit)
-        passed = F.get(bounds, further - 1) < F.col("place")
-        rows = rows.withColumn("range_no", F.when(passed, further).otherwise(range_no))
+    steps = [1 << bit for bit in range(len(splitters).bit_length(), -1, -1)]
     stem = F.substring("place", 1, _STEM_DIGITS)
-    shared = F.get(bounds, range_no - 1).startswith(stem) | F.get(bounds, range_no).startswith(stem)
-    return rows.withColumn("at_splitter", F.coalesce(shared, F.lit(False))).drop("place")
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(bounds, passed + step - 1) < F.col("place")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    neighbours = F.array(F.col("range_no") - 1, "range_no")
+    shares_stem = F.exists(neighbours, lambda number: F.get(bounds, number).startswith(stem))
+    return (
+        rows.withColumn("range_no", F.aggregate(F.lit(steps), F.lit(0), advance))
+        .withColumn("at_splitter", F.coalesce(shares_stem, F.lit(False)))
+        .drop("place")
+    )
 
 
 def _runs_of_equals(dealt: DataFrame, preferred: Column) -> DataFrame:
     """Sort each range and number its runs of equal texts. All windows share one partitioning."""
-    in_order = Window.partitionBy("range_no").orderBy("content", preferred)
+    in_order = Window.partitionBy("range_no").orderBy("content", preferred, "key")
     compared = dealt.withColumns(
         {
             "position": F.row_number().over(in_order),

@@ -28,6 +28,7 @@ from shelfledger.llm.license_templates import (
     TERMS,
     Template,
 )
+from shelfledger.llm.shipping import ship_library
 
 NOTICES = pa.list_(
     pa.struct(
@@ -73,14 +74,17 @@ def scan_licenses(
         has_cue = any(word.startswith(tuple(cues)) for word in _words(template.text)[0])
         if not has_cue or template.terms not in TERMS:
             raise ValueError(f"A template of {template.license} lacks a cue word or known terms.")
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(NOTICES))
     def find_notices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(templates, tuple(cues), min_saving, max_changes)
         any_cue = "|".join(map(re.escape, cues))
         for texts in columns:
-            cued = pc.match_substring_regex(texts, any_cue, ignore_case=True).to_pylist()
-            found = [list(scanner.scan(text.as_py())) if cue else [] for text, cue in zip(texts, cued)]
+            cued = pc.match_substring_regex(texts, any_cue, ignore_case=True)
+            found = [[] for _ in range(len(texts))]
+            for row in pc.indices_nonzero(cued).to_pylist():
+                found[row].extend(scanner.scan(texts[row].as_py()))
             yield pa.array(found, NOTICES)
 
     confirmed = F.filter("notices", lambda notice: notice["wording"] != "altered")

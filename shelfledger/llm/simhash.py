@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfledger.llm.corpus import join_decisions, row_key, whole_text
+from shelfledger.llm.corpus import keep_once, row_key, whole_text
+from shelfledger.llm.shipping import ship_library
 from shelfledger.operators.graph import connected_components
 from shelfledger.operators.joins import lookup, task_count
 from shelfledger.sources.workspace import materialize
@@ -46,19 +47,20 @@ class SimHash:
         if self.shingle_words < 1 or not 0 <= self.radius < 64:
             raise ValueError("A shingle needs a word, and the radius must be from 0 to 63.")
 
-    def fingerprint(self, text: Column) -> Column:
-        """The 64 bits, as a signed number, that are set in over half of a text's shingle hashes.
+    def fingerprints(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``key`` and ``fingerprint``: the bits set in over half its shingle hashes.
 
         Words are parted by ASCII white space and have A to Z in lower case. A text with too few
         words is one shingle, and one without words has the fingerprint zero.
         """
+        ship_library(docs.sparkSession)
 
         @F.arrow_udf("bigint")
-        def fingerprints(texts: pa.Array) -> pa.Array:
+        def simhash(texts: pa.Array) -> pa.Array:
             found = [_fingerprint(each.as_py(), self.shingle_words) for each in texts]
             return pa.array(found, pa.int64())
 
-        return fingerprints(text.cast("binary"))
+        return docs.select(row_key(), simhash(whole_text().cast("binary")).alias("fingerprint"))
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``fingerprint`` in hex and ``component_id``.
@@ -78,11 +80,7 @@ class SimHash:
 
         Ties between rows of one id go by a hash of the text, and a repeated row stays once.
         """
-        rows = self._with_leaders(docs).groupBy("key", "leader").count()
-        affected = materialize(rows.where("key <> leader OR count > 1"), "near-duplicates")
-        single = join_decisions(docs, affected.select("key"), "left_anti")
-        repeated = join_decisions(docs, affected.where("key = leader").select("key"), "left_semi")
-        return single.union(repeated.dropDuplicates(["key"])).select("row.*")
+        return keep_once(docs, self._with_leaders(docs).selectExpr("key", "key = leader AS kept"))
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges ``low`` - ``high`` that connect all distinct fingerprints within the radius.
@@ -90,6 +88,7 @@ class SimHash:
         Each pair of tiles yields a spanning forest of its links, so a large family of near copies
         costs edges in proportion to its size. ``fingerprints`` is read more than once.
         """
+        ship_library(fingerprints.sparkSession)
         tiles = self._tiles(fingerprints)
         reach = F.sequence(F.col("ones"), F.col("ones") + self.radius)
         lighter = tiles.select("lane", F.explode(reach).alias("ones"), F.col("tile").alias("left"))
@@ -104,8 +103,7 @@ class SimHash:
 
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Each row's ``key`` and ``fingerprint``, and the key of its component's ``leader``."""
-        fingerprint = self.fingerprint(whole_text()).alias("fingerprint")
-        rows = materialize(docs.select(row_key(), fingerprint), "fingerprints")
+        rows = materialize(self.fingerprints(docs), "fingerprints")
         edges = materialize(self.links(rows.select("fingerprint").distinct()), "links")
         labels = connected_components(edges).toDF("fingerprint", "component")
         labelled = lookup(rows, labels, ["fingerprint"]).withColumn(
@@ -169,7 +167,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
 
 
 def _near_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of all pairs within the radius, found in strips that fit the processor's cache."""
+    """The indexes of all pairs within the radius, found in strips that fit the cache."""
     found = []
     for first in range(0, len(left), _ROWS_AT_ONCE):
         distances = np.bitwise_count(left[first : first + _ROWS_AT_ONCE, None] ^ right)

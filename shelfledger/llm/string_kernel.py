@@ -31,7 +31,9 @@ class SubsequenceKernel:
     max_gaps: int = 2
     power: int = 4
 
-    def features(self, strings: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    def features(
+        self, strings: Sequence[str]
+    ) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
         """For groups of equally long strings: their indexes, subsequence codes and unit weights."""
         by_length = defaultdict(list)
         for index, string in enumerate(strings):

@@ -2,6 +2,7 @@
 
 import os
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -16,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from shelfledger.llm.batches import WordMemo
+from shelfledger.llm.shipping import ship_library
 from shelfledger.sources import filesystem
 
 MAX_FILE_BYTES = 128 << 20
@@ -28,20 +30,18 @@ _WORDS_PER_CALL = 256
 _PROBE = " One of the  best, in a\tway\n\nisn't it ΟΔΟΣ été 12 345 in New York 你好 世界 \r\n end "
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> "Broadcast[TextEncoder]":
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast["TextEncoder"]:
     """Broadcast a tokenizers ``.json`` or sentencepiece ``.model`` file of at most 128 MiB.
 
     ``path`` is a local path or any URI that Spark can read.
     """
-    if "://" in path:
-        content = bytes(spark.read.format("binaryFile").load(path).first().content)
-    else:
-        content = Path(path).read_bytes()
+    content = filesystem.read_file(spark, path) if "://" in path else Path(path).read_bytes()
     if len(content) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer.")
     kinds = {".json": TokenizersEncoder, ".model": SentencePieceEncoder}
     if (suffix := Path(path).suffix) not in kinds:
         raise ValueError(f"{path} is neither a .json nor a .model tokenizer.")
+    ship_library(spark)
     return spark.sparkContext.broadcast(kinds[suffix](content))
 
 
@@ -50,15 +50,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return filesystem.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
+class TextEncoder(ABC):
     """A tokenizer that adds no special tokens and neither truncates nor pads."""
 
     def __init__(self, content: bytes):
         self._content = content
 
+    @abstractmethod
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, from one call of the library."""
-        raise NotImplementedError
 
     def count_batch(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
@@ -92,9 +92,9 @@ class TextEncoder:
                 return skip
         return None
 
+    @abstractmethod
     def _has_phrase_tokens(self) -> bool:
         """Whether any token can span two words."""
-        raise NotImplementedError
 
 
 class SentencePieceEncoder(TextEncoder):

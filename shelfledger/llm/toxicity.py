@@ -2,8 +2,8 @@
 
 A labelled sentence, or longer text, says only whether it holds an insult somewhere. So it is
 treated as a bag of words, as in multiple-instance learning (Andrews, Tsochantaridis and Hofmann,
-2002): every word of a clean text is harmless, and a toxic text has at least one witness. The machine
-is trained on those words, and a text scores as high as its worst word, however long it is.
+2002): every word of a clean text is harmless, and a toxic text has at least one witness. The
+machine is trained on those words, and a text scores as high as its worst word, however long it is.
 
 The kernel forgives inserted letters. Letters that punctuation or spaces hold apart, as in
 ``w.o.r.d`` and ``w o r d``, are also read as one word.
@@ -12,7 +12,7 @@ The kernel forgives inserted letters. Letters that punctuation or spaces hold ap
 import math
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.batches import WordMemo, balanced_slices, by_bytes
 from shelfledger.llm.corpus import decodable_text
+from shelfledger.llm.shipping import ship_library
 from shelfledger.llm.string_kernel import Landmarks, StringMachine, SubsequenceKernel
-from shelfledger.sources.workspace import materialize
+from shelfledger.sources.workspace import discard, materialize
 
 BATCH_BYTES = 8 << 20
 # A score is the logistic function of this times the margin: 0.02 and 0.98 at the margins.
@@ -64,19 +65,21 @@ class ToxicityModel:
     def train(cls, labelled: DataFrame, settings: Training | None = None) -> "ToxicityModel":
         """Learn from a bounded sample of ``text`` and ``label`` (1: toxic); nulls are not used."""
         settings = settings or Training()
+        ship_library(labelled.sparkSession)
         words = materialize(_word_statistics(labelled, settings.min_toxic_share), "labelled-words")
         witnesses = _choose_witnesses(words, settings)
         if not witnesses:
             return cls(None)
         clean = _clean_examples(words, Landmarks(settings.kernel, tuple(witnesses)), settings)
+        discard(words)
         return cls(_fit_machine(witnesses, clean, settings))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` and the word that ``trigger``s.
 
-        ``predicted`` is 1 from ``threshold`` up; otherwise it is 0 and ``trigger`` is null. Only the
-        text counts, all of it, and nothing is shuffled. Null and empty texts get the lowest score.
-        Null ids and repeated rows come back as they are; an empty table gives no rows.
+        ``predicted`` is 1 from ``threshold`` up; otherwise it is 0 and ``trigger`` is null. Only
+        the text counts, all of it, and nothing is shuffled. Null and empty texts get the lowest
+        score. Null ids and repeated rows come back as they are; an empty table gives no rows.
         """
         toxic = F.col("worst.score") >= threshold
         return self._with_worst_word(docs.select("doc_id", "text")).select(
@@ -91,6 +94,7 @@ class ToxicityModel:
         return self._with_worst_word(docs).where(F.col("worst.score") < threshold).select("row.*")
 
     def _with_worst_word(self, docs: DataFrame) -> DataFrame:
+        ship_library(docs.sparkSession)
         # A broadcast value lives as long as a Python worker, and with it the words it has judged.
         shared = docs.sparkSession.sparkContext.broadcast(ToxicityModel(self.machine))
 
@@ -120,7 +124,7 @@ class ToxicityModel:
 
     def _word_margins(self, words: list[str]) -> pa.Array:
         margins = np.full(len(words), -1, np.float32)
-        pairs = [(place, reading) for place, word in enumerate(words) for reading in _readings(word)]
+        pairs = [(place, each) for place, word in enumerate(words) for each in _readings(word)]
         if pairs and self.machine is not None:
             places, readings = zip(*pairs, strict=True)
             np.maximum.at(margins, np.array(places), self.machine.margins(readings))
@@ -162,17 +166,23 @@ def _word_statistics(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
             uses = pa.table({"word": words, "owner": owners}).filter(pc.utf8_is_alpha(words))
             uses = uses.group_by(["word", "owner"], use_threads=False).aggregate([])
             uses = uses.append_column("bag", batch["bag"].take(uses["owner"]))
-            counted = uses.group_by(["word", "bag"], use_threads=False).aggregate([("owner", "count")])
-            yield from counted.select(["word", "bag", "owner_count"]).to_batches()
+            by_bag = uses.group_by(["word", "bag"], use_threads=False)
+            counts = by_bag.aggregate([("owner", "count")])
+            yield from counts.select(["word", "bag", "owner_count"]).to_batches()
 
+    # Each distinct toxic text is a bag. Clean texts share the null bag, and are summed in the task.
     texts = labelled.where("label IS NOT NULL").select(decodable_text().alias("text"), "label")
     bags = texts.select("text", F.when(F.col("label") == 1, F.xxhash64("text")).alias("bag"))
-    counts = bags.mapInArrow(count_words, "word string, bag bigint, owner_count bigint")
-    counts = counts.repartition("word")
-    words = counts.groupBy("word").agg(
-        F.expr("sum(IF(bag IS NULL, owner_count, 0)) AS clean"),
-        F.collect_set("bag").alias("bags"),
-    ).withColumn("toxic", F.size("bags"))
+    words = (
+        bags.mapInArrow(count_words, "word string, bag bigint, owner_count bigint")
+        .repartition("word")
+        .groupBy("word")
+        .agg(
+            F.expr("sum(IF(bag IS NULL, owner_count, 0)) AS clean"),
+            F.collect_set("bag").alias("bags"),
+        )
+        .withColumn("toxic", F.size("bags"))
+    )
     suspect = (F.col("toxic") >= 2) & F.expr(f"toxic >= {min_toxic_share} * (toxic + clean)")
     return words.withColumn("bags", F.when(suspect, F.col("bags")))
 
@@ -192,20 +202,23 @@ def _choose_witnesses(words: DataFrame, settings: Training) -> list[str]:
 
     vocabulary, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     beyond_chance = math.log(10 * vocabulary) / math.log((toxic + clean + 1) / toxic)
-    witnesses_of = {}
-    for word in cover:
-        for bag in bags[word]:
-            witnesses_of[bag] = (*witnesses_of.get(bag, ()), word)
-    certain = [word for word in bags if len(set(map(witnesses_of.get, bags[word]))) >= beyond_chance]
+    witnesses_of = _words_by_bag({word: bags[word] for word in cover})
+    support = {word: len({tuple(witnesses_of[bag]) for bag in own}) for word, own in bags.items()}
+    certain = [word for word in bags if support[word] >= beyond_chance]
     return list(dict.fromkeys(cover + certain))[: settings.witnesses]
 
 
-def _greedy_cover(bags: Mapping[str, set[int]], limit: int) -> list[str]:
-    """Again and again the word in most unexplained texts, while those are at least two."""
-    words_of = {}
+def _words_by_bag(bags: Mapping[str, set[int]]) -> dict[int, list[str]]:
+    words_of = defaultdict(list)
     for word, own in bags.items():
         for bag in own:
-            words_of.setdefault(bag, []).append(word)
+            words_of[bag].append(word)
+    return words_of
+
+
+def _greedy_cover(bags: Mapping[str, set[int]], limit: int) -> list[str]:
+    """Again and again the word in most unexplained texts, while those are at least two."""
+    words_of = _words_by_bag(bags)
     gains = Counter({word: len(own) for word, own in bags.items()})
     cover = []
     while len(cover) < limit and (best := gains.most_common(1)[0])[1] >= 2:

@@ -39,7 +39,7 @@ ODD_ROWS = [
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A table of ``doc_id`` and ``text`` over several tasks, with a column of every clashing name."""
+    """A table of ``doc_id`` and ``text`` in several parts, with every clashing column."""
     table = small_table(spark, list(rows), {"doc_id": "bigint", "text": "string"})
     return with_clashing_columns(table).coalesce(3)
 

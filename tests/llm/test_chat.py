@@ -12,7 +12,7 @@ from tests.llm.support import with_clashing_columns
 from tests.support import physical_plan, rows_of
 
 TEMPLATE = ChatTemplate()
-PIECES = [*"\\\\<[]>/s\n🙂$", "</s>", "<s>", "[INST]", "[/INST]", "/s>", "INST]", "[TURN]", "[REPLY]"]
+PIECES = [*"\\\\<[]>/s\n🙂$", *"</s> <s> [INST] [/INST] /s> INST] [TURN] [REPLY]".split()]
 
 
 def turns_of(spark, rows):
@@ -95,7 +95,7 @@ def test_an_endless_conversation_is_cut_into_records_inside_the_jvm(spark):
     turns = spark.range(1000).selectExpr("7 conv_id", "id turn", "'assistant' role", "hex(id) text")
     records = TEMPLATE.format(turns, turns_per_record=100)
     parts = [row.losses for row in sorted(recovered(records).collect())]
-    assert parts == [[f"{no:X}" for no in range(first, first + 100)] for first in range(0, 1000, 100)]
+    assert parts == [[f"{100 * part + no:X}" for no in range(100)] for part in range(10)]
     assert "Python" not in physical_plan(records)
 
 

@@ -20,14 +20,15 @@ def benchmark_of(spark, *texts):
 
 
 def flagged(spark, texts, benchmark, **settings):
-    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark, OverlapRule(**settings))
+    docs = documents(spark, enumerate(texts))
+    found = flag_contaminated(docs, benchmark, OverlapRule(**settings))
     return [contaminated for _, contaminated in rows_of(found, "doc_id", "contaminated")]
 
 
 def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     texts = [
-        " ".join(["before", *["x" if no in places else word for no, word in enumerate(ITEM)], "after"])
+        " ".join(["so", *["x" if no in places else word for no, word in enumerate(ITEM)], "end"])
         for places in changes
     ]
     found = flagged(spark, texts, benchmark_of(spark, " ".join(ITEM)))

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.llm import exact_dedup, queries
-from shelfledger.llm.exact_dedup import exact_duplicates, fold_case_and_space
-from tests.llm.support import ODD_ROWS, documents, in_order
+from shelfledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fold_case_and_space
+from tests.llm.support import ODD_ROWS, assert_selected, documents, in_order
 from tests.support import assert_same_table, connect, data_folder, rows_of
 
 ROWS = [
@@ -62,6 +62,12 @@ def test_texts_can_be_normalised_first(spark):
     assert rows_of(found, "doc_id", "keep_id") == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_the_kept_rows_come_back_once_with_their_own_text(spark):
+    docs = documents(spark, [*ODD_ROWS, (7, "TWICE the same row.")])
+    blank = {(2, ""), (3, " \t\r\n "), (None, None)}
+    assert_selected(drop_exact_duplicates(docs, fold_case_and_space), set(ODD_ROWS) - blank)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 

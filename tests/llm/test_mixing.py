@@ -31,8 +31,9 @@ def classifier(spark):
 
 def expected_tokens(rates):
     rows = rates.collect()
-    tokens = {name: [row.rate * row.n_tokens * row.posterior[name] for row in rows] for name in WORDS}
-    return {name: sum(own) for name, own in tokens.items()}
+    return {
+        name: sum(row.rate * row.n_tokens * row.posterior[name] for row in rows) for name in WORDS
+    }
 
 
 def test_mixed_documents_count_towards_each_of_their_domains(spark, classifier):

@@ -1,11 +1,14 @@
 """Every stage acts on what the stage before it kept."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfledger.llm.corpus import read_table
 from shelfledger.llm.queries import LANGUAGE_WEIGHTS
+from shelfledger.llm.token_store import TokenStore
 from shelfledger.sources.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import data_folder, rows_of
@@ -18,7 +21,7 @@ def stage_by_stage(spark, docs, folder):
     return results
 
 
-def test_each_stage_removes_its_own_kind_of_document(spark):
+def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     folder = data_folder("sf0.01")
     docs = read_table(spark, folder, "documents")
     *tables, listing = stage_by_stage(spark, docs, folder).values()
@@ -35,12 +38,15 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
     items = [row.text for row in read_table(spark, folder, "benchmark").collect()]
     assert clean == {row for row in distinct if not any(item in row.text for item in items)}
 
-    words = {name: sum(len(r.text.split()) for r in mixed if r.lang == name) for name in LANGUAGE_WEIGHTS}
-    shares = {name: count / sum(words.values()) for name, count in words.items()}
+    words = Counter(row.lang for row in mixed for _ in row.text.split())
+    shares = {name: count / words.total() for name, count in words.items()}
     assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.03)
 
     assert rows_of(listing, "doc_id") == sorted((row.doc_id,) for row in mixed)
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(listing)
+
+    corpus_pipeline.main(["--data", folder, "--output", str(tmp_path)])
+    stored = TokenStore(spark, str(tmp_path / "tokens")).documents()
+    assert rows_of(stored, "doc_id", "n_tokens") == rows_of(listing, "doc_id", "n_tokens")
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])

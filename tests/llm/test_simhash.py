@@ -60,14 +60,16 @@ def test_chains_of_links_and_odd_rows_get_their_groups(spark):
 
 
 @pytest.mark.parametrize(
-    ("radius", "tile_rows", "lane_rows"), [(3, 2048, 32_768), (3, 16, 1), (6, 50, 200), (0, 50, 200)]
+    ("radius", "tile_rows", "lane_rows"),
+    [(3, 2048, 32_768), (3, 16, 1), (6, 50, 200), (0, 50, 200)],
 )
 def test_tiles_and_lanes_lose_no_link(spark, radius, tile_rows, lane_rows):
     chance = random.Random(radius)
     values = {0, 2**64 - 1, 1 << 63}
     for centre in [0, *[chance.getrandbits(64) for _ in range(300)]]:
         for _ in range(3):
-            values.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))))
+            flipped = chance.sample(range(64), chance.randint(0, 4))
+            values.add(centre ^ sum(1 << bit for bit in flipped))
     signed = np.array(list(values), np.uint64).view(np.int64)[:, None].tolist()
     table = small_table(spark, signed, {"fingerprint": "bigint"})
     links = SimHash(3, radius, tile_rows, lane_rows).links(table).collect()

@@ -48,7 +48,8 @@ def test_no_shortcut_changes_an_id(spark, name):
     texts = ["".join(chance.choices(PIECES, k=chance.randint(0, 30))) for _ in range(2000)]
     expected = list(map(encode, texts))
     assert len(list(encoder.split("one two three", 1))) == 3
-    assert [sum(encoder.encode_batch(list(encoder.split(text, 1))), []) for text in texts] == expected
+    in_parts = [encoder.encode_batch(list(encoder.split(text, 1))) for text in texts]
+    assert [sum(parts, []) for parts in in_parts] == expected
     assert encoder.encode_column(pa.array(texts)[3:]).to_pylist() == expected[3:]
 
 

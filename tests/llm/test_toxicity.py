@@ -88,7 +88,8 @@ def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     scores = model.score(documents(spark, rows))
     expected = [*[(doc_id, None) for doc_id, _ in ODD_ROWS], (5, "wurstwit"), (None, "squoyster")]
     assert rows_of(scores, "doc_id", "trigger") == in_order(expected)
-    assert all(0 < row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.collect())
+    for row in scores.collect():
+        assert 0 < row.score <= 1 and row.predicted == (row.score >= 0.3)
     assert_selected(model.drop_toxic(documents(spark, rows)), ODD_ROWS)
     assert physical_plan(scores).count("worst_word(") == 1
     assert model.score(documents(spark, [])).collect() == []

@@ -15,7 +15,8 @@ from tests.support import data_folder, rows_of
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(small_table(spark, list(rows), {"page_id": "long", "url": "string"}))
+    pages = small_table(spark, list(rows), {"page_id": "long", "url": "string"})
+    return with_clashing_columns(pages)
 
 
 def test_the_longest_rule_wins_on_hosts_and_their_subdomains(spark):
@@ -41,7 +42,8 @@ def test_the_longest_rule_wins_on_hosts_and_their_subdomains(spark):
 def test_scores_are_those_of_two_interpolated_models(spark):
     chance, order = random.Random(2), 3
     urls = {prose(seed, 2, "ab/🙂"): chance.choice(["allow", "block", None]) for seed in range(60)}
-    examples = small_table(spark, [*urls.items(), ("", None)], {"url": "string", "verdict": "string"})
+    urls[""] = None
+    examples = small_table(spark, list(urls.items()), {"url": "string", "verdict": "string"})
     training = examples.where(F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) != 0).collect()
 
     def steps(url):
@@ -57,13 +59,15 @@ def test_scores_are_those_of_two_interpolated_models(spark):
     def likelihood(verdict, context, character):
         shorter = likelihood(verdict, context[1:], character) if context else 1 / 256
         seen = followers[verdict, context]
-        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        if not seen:
+            return shorter
+        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen))
 
     scores = score_urls(examples, order).collect()
-    assert len(scores) == len(urls) + 1
-    for row in scores:
-        ratios = [likelihood("block", *step) / likelihood("allow", *step) for step in steps(row.url)]
-        assert row.log_ratio == pytest.approx(sum(map(math.log, ratios)) / len(ratios))
+    assert len(scores) == len(urls)
+    for url, log_ratio, _ in scores:
+        ratios = [likelihood("block", *step) / likelihood("allow", *step) for step in steps(url)]
+        assert log_ratio == pytest.approx(sum(map(math.log, ratios)) / len(ratios))
 
 
 def test_unruled_hosts_are_judged_by_their_likeness_to_ruled_ones(spark):
