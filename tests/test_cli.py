@@ -73,8 +73,8 @@ def test_history_is_compacted_and_its_old_folders_are_listed(spark, example, tmp
     assert len(history.read().inputFiles()) == 3
     capsys.readouterr()
     assert run("unused", output=tmp_path / "sales_history") == 0
-    (folder,) = capsys.readouterr().out.split()
-    assert folder.endswith("part=2024-01-01")
+    months = [folder.rpartition("=")[2] for folder in capsys.readouterr().out.split()]
+    assert months == ["2024-01-01"] * 2
 
 
 def test_stream_catches_up_and_ends(example, tmp_path):
