@@ -83,7 +83,7 @@ def distinct_positions(
 
 
 def weekly_measures(positions: DataFrame, days_per_week: int = DAYS_PER_WEEK) -> DataFrame:
-    """The thirteen measures of ``distinct_positions``; the price is null at zero units."""
+    """The thirteen measures of positions with their ``copies``; the price is null without units."""
     aggregates = measures.weekly_aggregates(days_per_week)
     return positions.groupBy(FACT_KEY).agg(*[agg.alias(name) for name, agg in aggregates.items()])
 
@@ -100,6 +100,9 @@ def weekly_fact(
 
     Dates that the calendar does not list share a null week. The fact stays sparse, because stock
     that was not counted is unknown and not zero.
+
+    Counts go to the join as they are. Nearly all are distinct, so combining them first would only
+    add a shuffle; a hot key is split by the join and summed in each task before the weekly shuffle.
     """
-    positions = distinct_positions(sales, inventory, calendar, week_end_day)
-    return fill_missing_price(weekly_measures(positions))
+    positions = daily_position(daily_sales(sales), inventory, calendar, week_end_day)
+    return fill_missing_price(weekly_measures(positions.withColumn("copies", F.lit(1))))

@@ -88,6 +88,32 @@ def test_a_hot_daily_key_is_split_over_tasks(spark, example, configure):
     assert max(hot_rows) <= 50_000 / 4
 
 
+@pytest.mark.parametrize("stock_level", ["double(hash(id))", "3D"], ids=["recounts", "repeats"])
+def test_the_fact_splits_a_daily_key_with_a_third_of_all_counts(
+    spark, example, configure, stock_level
+):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "5k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+            "spark.sql.shuffle.partitions": "500",
+        }
+    )
+    inventory = spark.range(150_000, numPartitions=8).selectExpr(
+        "DATE '2024-01-22' AS cal_dt",
+        "if(id % 3 = 0, 10, id + 100) AS prod_key",
+        "1L AS store_key",
+        f"{stock_level} AS inventory_on_hand_qty",
+        "0D AS inventory_on_order_qty",
+        "0 AS out_of_stock_flg",
+    )
+    stored = materialize(inventory, "counts")
+    fact = weekly_fact(example.sales, stored, example.calendar).where("total_sales_qty > 0")
+    assert shuffles(physical_plan(fact)) == 4
+    assert [row.total_sales_qty for row in fact.collect()] == [8 * 50_000]
+    assert "skew=true" in physical_plan(fact)
+
+
 @pytest.mark.parametrize("report", [sales.top_products_per_store, stock.low_stock_hotspots])
 def test_rankings_are_cut_before_their_shuffle(spark, realistic, report):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(report(spark, realistic.folder)))
