@@ -79,7 +79,7 @@ def scan_licenses(
     @F.arrow_udf(from_arrow_type(NOTICES))
     def find_notices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(templates, tuple(cues), min_saving, max_changes)
-        any_cue = "|".join(map(re.escape, cues))
+        any_cue = f"(?:^|[^a-z0-9])(?:{'|'.join(map(re.escape, cues))})"
         for texts in columns:
             cued = pc.match_substring_regex(texts, any_cue, ignore_case=True)
             found = [[] for _ in range(len(texts))]

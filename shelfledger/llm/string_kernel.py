@@ -103,13 +103,11 @@ class Landmarks:
 
 def _weighted_rows(table: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weighted sum of the table's ``rows`` for each string, a few hundred rows at a time."""
-    sums = np.zeros((len(rows), table.shape[1]), np.float32)
+    sums = np.empty((len(rows), table.shape[1]), np.float32)
     strings_at_once = 512 // rows.shape[1] + 1
     for first in range(0, len(rows), strings_at_once):
         some = slice(first, first + strings_at_once)
-        for start in range(0, rows.shape[1], 512):
-            part = slice(start, start + 512)
-            sums[some] += (weights[some, None, part] @ table.take(rows[some, part], axis=0))[:, 0]
+        sums[some] = (weights[some, None] @ table.take(rows[some], axis=0))[:, 0]
     return sums
 
 

@@ -33,7 +33,9 @@ BATCH_BYTES = 8 << 20
 # A score is the logistic function of this times the margin: 0.02 and 0.98 at the margins.
 SCORE_SLOPE = 4.0
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# A longer run of letters is judged piece by piece, which bounds the kernel's memory.
+_MAX_LETTERS = 64
+_LETTERS = re.compile(rf"[^\W\d_]{{1,{_MAX_LETTERS}}}")
 _MIN_SPACED_LETTERS = 4
 
 
@@ -151,10 +153,8 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _readings(word: str) -> list[str]:
     """A word's runs of letters, and all of them put together."""
-    if word.isalpha():
-        return [word]
     runs = _LETTERS.findall(word)
-    return [*runs, "".join(runs)] if len(runs) > 1 else runs
+    return runs + _LETTERS.findall("".join(runs)) if len(runs) > 1 else runs
 
 
 def _word_statistics(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
@@ -163,7 +163,9 @@ def _word_statistics(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, BATCH_BYTES):
             words, owners = _split_words(batch["text"])
-            uses = pa.table({"word": words, "owner": owners}).filter(pc.utf8_is_alpha(words))
+            is_short = pc.less_equal(pc.utf8_length(words), _MAX_LETTERS)
+            uses = pa.table({"word": words, "owner": owners})
+            uses = uses.filter(pc.and_(pc.utf8_is_alpha(words), is_short))
             uses = uses.group_by(["word", "owner"], use_threads=False).aggregate([])
             uses = uses.append_column("bag", batch["bag"].take(uses["owner"]))
             by_bag = uses.group_by(["word", "bag"], use_threads=False)

@@ -74,6 +74,7 @@ def test_disguised_insults_are_caught(spark, model):
         "wurstwits",
         "abc/trusvyx",
         f"{prose(3, 50_000)} trusvyx",
+        f"{'ab' * 250_000}/trusvyx",
     ]
     assert predictions(spark, model, texts) == dict.fromkeys(texts, 1)
 
