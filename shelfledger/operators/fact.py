@@ -104,5 +104,6 @@ def weekly_fact(
     Counts go to the join as they are. Nearly all are distinct, so combining them first would only
     add a shuffle; a hot key is split by the join and summed in each task before the weekly shuffle.
     """
-    positions = daily_position(daily_sales(sales), inventory, calendar, week_end_day)
-    return fill_missing_price(weekly_measures(positions.withColumn("copies", F.lit(1))))
+    counts = inventory.select(*DAY_KEY, *COUNTED_VALUES, F.lit(1).alias("copies"))
+    positions = daily_position(daily_sales(sales), counts, calendar, week_end_day)
+    return fill_missing_price(weekly_measures(positions))
