@@ -59,7 +59,9 @@ class DomainClassifier:
         Words are not independent, so a text weighs like ``evidence_words`` of its average words.
         That keeps the posterior of a mixed text soft. Without a known word it is the prior.
         """
-        words = docs.select(row_key(), F.posexplode_outer(_words()).alias("position", "word"))
+        # The key is a step of its own; beside the generator it would be computed for every word.
+        texts = docs.select(row_key(), "text")
+        words = texts.select("key", F.posexplode_outer(_words()).alias("position", "word"))
         weighted = words.select("key.*", "position", _slot()).join(
             F.broadcast(self.weights), "slot", "left"
         )

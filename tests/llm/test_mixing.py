@@ -80,6 +80,12 @@ def test_every_odd_row_gets_a_rate(spark, classifier):
         assert sum(row.posterior.values()) == pytest.approx(1)
 
 
+def test_a_text_of_millions_of_words_costs_time_in_proportion(spark, classifier):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('def ', int(id) + 3000000) AS text")
+    (row,) = classifier.posteriors(docs).collect()
+    assert (row.n_tokens, row.posterior[0]) == (3_000_000, pytest.approx(1))
+
+
 def test_without_labels_nothing_changes_and_without_rows_nothing_is_drawn(spark, classifier):
     untrained = Mixture(DomainClassifier.train(labelled_table(spark, [])), {"code": 1})
     assert_selected(untrained.sample(documents(spark, ODD_ROWS)), ODD_ROWS)
