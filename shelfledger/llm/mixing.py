@@ -178,7 +178,10 @@ class Mixture:
             gap = min(math.dist(expected, targets), math.dist(expected, last_expected))
             if gap <= self.tolerance * sum(targets):
                 break
-        return rated.drop("last_rate")
+        # Each step uses the rate before it thrice, so a filter pushed through them would explode.
+        fitted = materialize(rated.drop("last_rate"), "rates")
+        discard(stored)
+        return fitted
 
     def _targets(self, supply: Sequence[float]) -> list[float] | None:
         """The tokens wanted of each domain. One with less than a token to offer is left out."""

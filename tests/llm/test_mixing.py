@@ -10,7 +10,7 @@ from shelfledger.llm.corpus import read_table
 from shelfledger.llm.mixing import DomainClassifier, Mixture
 from shelfledger.sources.workspace import small_table
 from tests.llm.support import ODD_ROWS, assert_selected, documents, in_order
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, physical_plan, rows_of
 
 WORDS = {"code": "def return class".split(), "law": "court clause".split(), "web": ["click"]}
 
@@ -46,6 +46,12 @@ def test_mixed_documents_count_towards_each_of_their_domains(spark, classifier):
     assert 0.1 < mixed["code"] < 0.9 and mixed["code"] + mixed["law"] == pytest.approx(1)
 
 
+def test_a_filter_on_the_rates_is_not_pushed_through_the_gradient_steps(spark, classifier):
+    docs = documents(spark, [(1, "def court " * 50), (2, "court " * 100)])
+    rates = Mixture(classifier, {"code": 1}, tolerance=0, max_steps=9).rates(docs)
+    assert "greatest" not in physical_plan(rates.where("copies <> 1"))
+
+
 def test_unreachable_targets_get_the_best_rates_within_the_bounds(spark, classifier):
     """Code comes only along with law, so some law must be taken although none is wanted."""
     docs = documents(spark, [(1, "def court " * 50), (2, "court " * 100), (3, "click " * 100)])
