@@ -150,7 +150,7 @@ class Mixture:
         """
         rated = members.withColumn("rate", F.lit(1.0))
         supply = self._expected_tokens(rated)
-        targets = self._targets(supply)
+        targets = self._targets(rated, supply)
         if targets is None:
             return rated
 
@@ -183,7 +183,7 @@ class Mixture:
         discard(stored)
         return fitted
 
-    def _targets(self, supply: Sequence[float]) -> list[float] | None:
+    def _targets(self, rated: DataFrame, supply: Sequence[float]) -> list[float] | None:
         """The tokens wanted of each domain. One with less than a token to offer is left out."""
         weights = [
             self.weights.get(domain, 0.0) if tokens >= 1 else 0.0
@@ -192,7 +192,10 @@ class Mixture:
         if not any(weights):
             return None
         shares = [weight / sum(weights) for weight in weights]
-        reach = [self.max_rate * tokens / share for tokens, share in zip(supply, shares) if share]
+        # Traces of a domain in other documents cannot be drawn on freely; squaring discounts them.
+        squared = F.transform("posterior", lambda share: share * share)
+        usable = self._expected_tokens(rated.withColumn("posterior", squared))
+        reach = [self.max_rate * tokens / share for tokens, share in zip(usable, shares) if share]
         total = min(sum(supply), *reach) if self.total_tokens is None else self.total_tokens
         return [total * share for share in shares]
 

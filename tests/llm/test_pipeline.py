@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfledger.llm.corpus import read_table
-from shelfledger.llm.queries import LANGUAGE_WEIGHTS
+from shelfledger.llm.mixing import Mixture
+from shelfledger.llm.queries import LANGUAGE_WEIGHTS, language_classifier
 from shelfledger.llm.token_store import TokenStore
 from shelfledger.sources.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents
@@ -38,9 +39,14 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     items = [row.text for row in read_table(spark, folder, "benchmark").collect()]
     assert clean == {row for row in distinct if not any(item in row.text for item in items)}
 
-    words = Counter(row.lang for row in mixed for _ in row.text.split())
-    shares = {name: count / words.total() for name, count in words.items()}
-    assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.03)
+    # A draw of a few hundred texts strays by several points, so the rates are held to the weights.
+    mixture = Mixture(language_classifier(spark, folder), LANGUAGE_WEIGHTS, max_rate=1)
+    rates, tokens = mixture.rates(tables[2]).collect(), Counter()
+    for row in rates:
+        tokens.update({name: row.rate * row.n_tokens * own for name, own in row.posterior.items()})
+    shares = {name: count / tokens.total() for name, count in tokens.items()}
+    assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.001)
+    assert {row.doc_id for row in mixed} == {row.doc_id for row in rates if row.copies}
 
     assert rows_of(listing, "doc_id") == sorted((row.doc_id,) for row in mixed)
 
