@@ -68,9 +68,12 @@ def required_value(name: str, sql_type: str, patterns: Patterns = VALUE_PATTERNS
     text = F.col(quoted(name))
     if sql_type == "string":
         return text
-    complaint = F.concat(F.lit(f"Not a value of {name} {sql_type}: "), text)
-    refusal = F.when(text != "", F.raise_error(complaint))
-    return F.coalesce(typed_value(quoted(name), sql_type, patterns), refusal).alias(name)
+    refusal = F.raise_error(F.concat(F.lit(f"Not a value of {name} {sql_type}: "), text))
+    # This constant is never reached. It shows Spark that only an empty field gives null, so a
+    # join's null filter tests the text and does not convert it a second time.
+    unreached = F.lit("1970-01-01" if sql_type == "date" else "0").cast(sql_type)
+    value = F.coalesce(typed_value(quoted(name), sql_type, patterns), refusal, unreached)
+    return F.when(text != "", value).alias(name)
 
 
 def narrowest_type(text: str, patterns: Patterns = VALUE_PATTERNS) -> Column:
