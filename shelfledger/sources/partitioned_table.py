@@ -13,6 +13,7 @@ from itertools import accumulate, chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.joins import task_count
 from shelfledger.schemas import ddl, quoted
 from shelfledger.sources import filesystem
 from shelfledger.sources.commits import Commit, CommitLog
@@ -29,6 +30,7 @@ BUCKETS = 8
 MAX_FOLDERS = 16
 
 _PART = "part"
+_PIECE = "piece"
 _NULL_PART = "none"
 # The first pass learns how much small files shrink, and the second corrects for it.
 _COMPACTION_PASSES = 2
@@ -61,7 +63,14 @@ class PartitionedTable:
     def replace_all(self, rows: DataFrame, files_per: str | None = None) -> None:
         """Replace the whole table. No file mixes values of the column ``files_per``."""
         current = self._log.current()
-        self._commit(current, self._write(self._balanced(rows), files_per), current.folders)
+        if files_per is None:
+            arranged = self._balanced(rows)
+        else:
+            # Ranges spread many small pieces over all tasks, and a large one over several.
+            pieces = self._typed(rows).withColumn(_PIECE, F.col(files_per))
+            row_hash = F.hash(*map(quoted, self.columns))
+            arranged = pieces.repartitionByRange(task_count(rows), _PART, _PIECE, row_hash)
+        self._commit(current, self._write(arranged), current.folders)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Let ``partitions`` hold just ``rows``; the files of all others stay."""
@@ -141,10 +150,13 @@ class PartitionedTable:
     def _part(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PART)).alias(_PART)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        typed = [F.col(quoted(name)).cast(sql_type) for name, sql_type in self.columns.items()]
+        return rows.select(*typed, self._part())
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        typed = [F.col(quoted(name)).cast(sql_type) for name, sql_type in self.columns.items()]
-        return rows.select(*typed, self._part()).hint("rebalance", _PART)
+        return self._typed(rows).hint("rebalance", _PART)
 
     def _dealt_to_files(self, stored: DataFrame, files: Mapping[str, int]) -> DataFrame:
         """One task per new file. Rows go by their old place, which is the same on a retry."""
@@ -155,11 +167,10 @@ class PartitionedTable:
         numbered = stored.select("*", self._part(), (first + F.pmod(place, count)).alias("_file"))
         return numbered.repartitionById(sum(counts), "_file").drop("_file")
 
-    def _write(self, rows: DataFrame, files_per: str | None = None) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows into a new run, and return the folder that each partition got there."""
-        run, layout = self._log.new_run(), [_PART]
-        if files_per is not None:
-            rows, layout = rows.withColumn("piece", F.col(files_per)), [_PART, "piece"]
+        run = self._log.new_run()
+        layout = [name for name in (_PART, _PIECE) if name in rows.columns]
         folder = filesystem.join(self.path, run)
         rows.write.partitionBy(layout).parquet(folder)
         entries = filesystem.list_folder(self.spark, folder)
