@@ -141,8 +141,8 @@ def drop_contaminated(
 def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int) -> DataFrame:
     """A ``seed`` for every word ``position`` and ``mask_no``, beside the text's word hashes.
 
-    The hashes are padded so that every seed has a full context. Generated code passes them on by
-    reference, so they are copied only for the seeds that survive.
+    The hashes are padded so that every seed has a full context. Generated code shares them among
+    a text's seeds, so they are copied only for those that survive.
     """
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
     hashed = texts.select(owner, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))

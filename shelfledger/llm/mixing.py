@@ -145,7 +145,7 @@ class Mixture:
         """Add the ``rate`` that minimises the sum of (expected - target)² / supply over domains.
 
         Per token, a document's gradient is its posterior times the domains' relative errors, and
-        a step of 1 is safe. A step is thus one aggregation, of which the driver sees one number
+        a step of 1 is safe. A step is thus one aggregation, which returns a single number
         per domain. Nesterov's momentum helps where domains overlap.
         """
         rated = members.withColumn("rate", F.lit(1.0))
