@@ -4,18 +4,20 @@ Distinct fingerprints are packed into tiles of one population count. Two tiles a
 exclusive-or and bit counts, unless their population counts alone differ by more than the radius.
 
 That skip only halves the work, so tiles are formed within lanes. Fingerprints that differ in at
-most ``radius`` bits agree in one of ``radius + 1`` bands, and a lane holds those that agree in a
-few bits of a band. No link is lost, and each fingerprint meets a bounded number of others.
+most ``radius`` bits agree in k of ``radius + k`` blocks (Manku, Jain and Das Sarma, 2007), and a
+lane holds those that agree in one choice of k blocks. No link is lost. A larger corpus gets wider
+blocks and then a larger k, so that its lanes stay about as long.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -101,6 +103,28 @@ class SimHash:
         compare = partial(_link_tiles, radius=self.radius)
         return pairs.mapInArrow(compare, "low bigint, high bigint").distinct()
 
+    def lane_masks(self, count: int) -> list[int]:
+        """Bit masks that part ``count`` fingerprints into lanes of about ``lane_rows``.
+
+        Any two fingerprints within the radius are equal under at least one mask. Each mask places
+        every fingerprint once more, so more of them are taken only if shorter lanes repay it.
+        """
+        wanted_bits = (count // self.lane_rows).bit_length()
+        if not wanted_bits:
+            return [0]
+
+        def block_width(agreeing: int) -> int:
+            return min(64 // (self.radius + agreeing), math.ceil(wanted_bits / agreeing))
+
+        def comparisons(agreeing: int) -> int:
+            lane = max(self.lane_rows, count >> (agreeing * block_width(agreeing)))
+            return math.comb(self.radius + agreeing, agreeing) * lane
+
+        agreeing = min(range(1, 65 - self.radius), key=comparisons)
+        width = block_width(agreeing)
+        blocks = [((1 << width) - 1) << (width * place) for place in range(self.radius + agreeing)]
+        return [sum(chosen) for chosen in combinations(blocks, agreeing)]
+
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         """Each row's ``key`` and ``fingerprint``, and the key of its component's ``leader``."""
         rows = materialize(self.fingerprints(docs), "fingerprints")
@@ -116,14 +140,12 @@ class SimHash:
 
     def _tiles(self, fingerprints: DataFrame) -> DataFrame:
         """Each ``lane``'s fingerprints with that many ``ones``, in tiles of about ``tile_rows``."""
-        lanes = [
-            F.struct(mask.alias("mask"), mask.bitwiseAND(F.col("fingerprint")).alias("bits"))
-            for mask in self._lane_masks(fingerprints.count())
-        ]
-        placed = fingerprints.select(
+        signed = np.array(self.lane_masks(fingerprints.count()), np.uint64).view(np.int64)
+        masks = F.lit(signed.tolist()).cast("array<bigint>")
+        placed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
             "fingerprint",
-            F.bit_count("fingerprint").alias("ones"),
-            F.explode(F.array(*lanes)).alias("lane"),
+            "bit_count(fingerprint) AS ones",
+            "struct(mask, mask & fingerprint AS bits) AS lane",
         )
         slots = F.ceil(F.count("*") / self.tile_rows).alias("slots")
         slot = F.pmod(F.xxhash64("fingerprint"), F.col("slots")).alias("slot")
@@ -134,13 +156,6 @@ class SimHash:
         sized = lookup(placed, placed.groupBy("lane", "ones").agg(slots), ["lane", "ones"])
         return sized.select("*", slot).groupBy("lane", "ones", "slot").agg(tile.alias("tile"))
 
-    def _lane_masks(self, count: int) -> list[Column]:
-        """The bits of each band that part ``count`` fingerprints into lanes of ``lane_rows``."""
-        band_width = 64 // (self.radius + 1)
-        width = min(band_width, (count // self.lane_rows).bit_length())
-        shifts = range(0, band_width * (self.radius + 1), band_width) if width else [0]
-        return [F.shiftleft(F.lit((1 << width) - 1).cast("bigint"), shift) for shift in shifts]
-
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -61,7 +62,7 @@ def test_chains_of_links_and_odd_rows_get_their_groups(spark):
 
 @pytest.mark.parametrize(
     ("radius", "tile_rows", "lane_rows"),
-    [(3, 2048, 32_768), (3, 16, 1), (6, 50, 200), (0, 50, 200)],
+    [(3, 2048, 32_768), (3, 16, 1), (6, 50, 200), (0, 50, 200), (9, 16, 1)],
 )
 def test_tiles_and_lanes_lose_no_link(spark, radius, tile_rows, lane_rows):
     chance = random.Random(radius)
@@ -77,6 +78,28 @@ def test_tiles_and_lanes_lose_no_link(spark, radius, tile_rows, lane_rows):
     assert found == components(values, all_links(values, radius))
 
 
+@pytest.mark.parametrize("count", [10**6, 10**9, 10**10, 10**11, 10**12])
+def test_lanes_stay_short_and_lossless_for_any_corpus(count):
+    simhash = SimHash()
+    masks = simhash.lane_masks(count)
+    assert len(masks) <= 10
+    assert max(count >> mask.bit_count() for mask in masks) <= 2 * simhash.lane_rows
+    for bits in combinations([1 << bit for bit in range(64)], simhash.radius):
+        assert any(not mask & sum(bits) for mask in masks)
+
+
+def test_lanes_of_two_blocks_link_at_the_radius_and_not_beyond(spark):
+    simhash, chance = SimHash(radius=9, tile_rows=16, lane_rows=1), random.Random(9)
+    values = set()
+    for distance in [9, 10] * 300:
+        centre = chance.getrandbits(64)
+        values |= {centre, centre ^ sum(1 << bit for bit in chance.sample(range(64), distance))}
+    assert len(simhash.lane_masks(len(values))) == 55
+    signed = np.array(list(values), np.uint64).view(np.int64)[:, None].tolist()
+    links = simhash.links(small_table(spark, signed, {"fingerprint": "bigint"})).collect()
+    assert [((low ^ high) % 2**64).bit_count() for low, high in links] == [9] * 300
+
+
 def test_a_dense_family_is_connected_without_listing_its_pairs(spark):
     family = {(1 << first) | (1 << second) for first in range(60) for second in range(60)}
     table = small_table(spark, [(value,) for value in family], {"fingerprint": "bigint"})
