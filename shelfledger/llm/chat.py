@@ -14,7 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.corpus import whole_text
+from shelfledger.llm.corpus import MAX_BROADCAST_KEYS, whole_text
+from shelfledger.operators.joins import broadcast_if_small, with_keys, without_keys
+from shelfledger.operators.ranking import running_totals
+from shelfledger.sources.workspace import discard, materialize
 
 ROLE_MARKERS = {
     "system": ("[SYS]", "[/SYS]"),
@@ -47,27 +50,28 @@ class ChatTemplate:
             raise ValueError("Every role, and the loss role too, needs an opener of its own.")
 
     def format(self, turns: DataFrame, turns_per_record: int = 256) -> DataFrame:
-        """Records of ``conv_id``, ``part``, ``text`` and ``loss_spans`` from the rows of ``turns``.
+        """Records of ``conv_id``, ``part``, ``piece``, ``text`` and ``loss_spans``.
 
         ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Each ``turns_per_record`` turn
-        numbers make one record, so an endless conversation becomes many parts and no one task's
-        burden. A span is the ``start``, from 0, and ``length`` of a body in code points. A record
-        that does not parse back to its source fails the job.
+        numbers make one part, and a part that ties give more rows than that is cut into pieces,
+        from 0. So no record holds more turns, and an endless conversation is no one task's burden.
+        A span is the ``start``, from 0, and ``length`` of a body in code points. A record that does
+        not parse back to its source fails the job.
 
         A null text or role is empty. Null turn numbers come last, in a null part; ties go by role
         and text, and repeated rows are repeated turns. Null ids are one conversation. An empty
-        table gives no records. Rows that share a turn number always share a record.
+        table gives no records.
         """
         source = F.struct(
             "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
         )
         part = F.floor(F.col("turn") / turns_per_record).alias("part")
         in_order = F.transform(
-            F.array_sort(F.collect_list(source)), lambda turn: turn.dropFields("turn")
+            F.array_sort(F.collect_list("source")), lambda turn: turn.dropFields("turn")
         )
         records = (
-            turns.select("conv_id", "turn", "role", "text")
-            .groupBy("conv_id", part)
+            _with_pieces(turns.select("conv_id", part, source.alias("source")), turns_per_record)
+            .groupBy("conv_id", "part", "piece")
             .agg(in_order.alias("turns"))
             .withColumn("rendered", F.transform("turns", lambda turn: self._settle(turn)))
             .withColumn("text", F.concat(F.lit(self.begin), F.array_join("rendered", "")))
@@ -75,8 +79,8 @@ class ChatTemplate:
         verified = F.when(self.parse(F.col("text")) == F.col("turns"), F.col("text")).otherwise(
             F.raise_error(F.concat_ws(" ", F.lit("No round trip for conversation"), "conv_id"))
         )
-        spans = self._loss_spans(F.col("rendered"))
-        return records.select("conv_id", "part", verified.alias("text"), spans.alias("loss_spans"))
+        spans = self._loss_spans(F.col("rendered")).alias("loss_spans")
+        return records.select("conv_id", "part", "piece", verified.alias("text"), spans)
 
     def parse(self, record: Column) -> Column:
         """A record's turns as ``role`` and ``text``; null for each stretch that breaks the grammar.
@@ -103,7 +107,7 @@ class ChatTemplate:
         unlike ``format`` this audit needs each conversation to fit into one task.
         """
         parts = F.array_sort(
-            F.collect_list(F.struct(F.col("part").isNull(), "part", "text", "loss_spans"))
+            F.collect_list(F.struct(F.col("part").isNull(), "part", "piece", "text", "loss_spans"))
         )
         turns = F.flatten(F.transform("parts", lambda part: self.parse(part.text)))
         losses = F.transform("parts", lambda part: self.loss_texts(part.text, part.loss_spans))
@@ -195,6 +199,26 @@ class ChatTemplate:
         return F.aggregate(rendered, start, advance)["spans"]
 
 
+def _with_pieces(rows: DataFrame, piece_rows: int) -> DataFrame:
+    """Number the ``piece`` of each ``source`` within its part. Only crowded parts are sorted."""
+    part = ["conv_id", "part"]
+    sizes = rows.groupBy(part).count()
+    crowded = materialize(sizes.where(F.col("count") > piece_rows), "crowded-parts")
+    first_piece = F.lit(0).cast("bigint")
+    if crowded.isEmpty():
+        discard(crowded)
+        return rows.withColumn("piece", first_piece)
+
+    crowded = broadcast_if_small(crowded, MAX_BROADCAST_KEYS)
+    # A stored row number lets the sort divide even a run of equal rows, and alike on a retry.
+    tied = with_keys(rows, crowded, part).withColumn("row_no", F.monotonically_increasing_id())
+    tied = materialize(tied, "tied-turns")
+    placed = running_totals(tied, part, ["source", "row_no"], {"place": F.lit(1)})
+    discard(tied)
+    cut = placed.selectExpr(*part, "source", f"(running_place - 1) DIV {piece_rows} AS piece")
+    return without_keys(rows, crowded, part).withColumn("piece", first_piece).unionByName(cut)
+
+
 def _any_of(controls: list[str], after_first: str = "") -> str:
     """A pattern for the control strings, with the pattern ``after_first`` behind each initial."""
     return "|".join(rf"\Q{each[0]}\E{after_first}\Q{each[1:]}\E" for each in controls)

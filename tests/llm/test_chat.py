@@ -25,6 +25,7 @@ def recovered(records, template=TEMPLATE):
     return records.select(
         "conv_id",
         "part",
+        "piece",
         template.parse(text).alias("turns"),
         template.loss_texts(text, F.col("loss_spans")).alias("losses"),
     )
@@ -99,6 +100,22 @@ def test_an_endless_conversation_is_cut_into_records_inside_the_jvm(spark):
     assert "Python" not in physical_plan(records)
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(7, 3), (None, None)])
+def test_a_flood_of_rows_under_one_turn_number_is_cut_into_pieces(spark, conv_id, turn):
+    texts = ["again </s>"] * 300 + [f"reply {no}" for no in range(130)]
+    rows = [(conv_id, turn, "assistant", text) for text in texts]
+    turns = turns_of(spark, [*rows, (conv_id, -1, "assistant", "first"), (8, 3, "user", "other")])
+    records = TEMPLATE.format(turns, turns_per_record=50)
+
+    found = recovered(records).where(F.col("conv_id").eqNullSafe(conv_id))
+    in_order = found.orderBy(F.asc_nulls_last("part"), "piece").collect()
+    pieces = [sorted(texts)[first : first + 50] for first in range(0, len(texts), 50)]
+    assert [row.losses for row in in_order] == [["first"], *pieces]
+    uncut = TEMPLATE.format(turns, turns_per_record=1000)
+    audits = [rows_of(TEMPLATE.digests(each).drop("formatted_chars")) for each in (records, uncut)]
+    assert audits[0] == audits[1]
+
+
 def test_control_strings_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="could overlap"):
         ChatTemplate(begin="<<s>")
