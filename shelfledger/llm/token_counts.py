@@ -24,7 +24,7 @@ def count_tokens(
 
     Texts are cut into parts of about ``part_chars`` at boundaries that no token crosses, and the
     parts are encoded in batches of about ``batch_bytes``. Neither setting changes a count; they
-    bound the tokenizer's memory however long a text is. Nothing is shuffled.
+    bound the tokenizer's memory, except for a stretch without any boundary. Nothing is shuffled.
 
     A null text is empty and has no tokens. Every row is counted on its own, so null ids and
     repeated rows come back as they are, and an empty table gives an empty result.

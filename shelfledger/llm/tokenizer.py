@@ -5,7 +5,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +26,12 @@ IDS = pa.large_list(pa.uint32())
 # A single space between two letters: no merge, normalisation or special token reaches across it.
 _WORD_GAP = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 _WORDS_PER_CALL = 256
+_STRETCH_CHARS = 8192
 # A shortcut is taken only if the tokenizer gives the same ids for this text with and without it.
-_PROBE = " One of the  best, in a\tway\n\nisn't it ΟΔΟΣ été 12 345 in New York 你好 世界 \r\n end "
+_PROBE = (
+    " One of the  best, in a\tway\n\nisn't it ΟΔΟΣ été 12 345 in New York 你好 世界 \r\n "
+    "cafe\u0301 \U00013000\U00013001 end "
+)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast["TextEncoder"]:
@@ -107,9 +111,44 @@ class SentencePieceEncoder(TextEncoder):
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
 
+    def count_batch(self, texts: list[str]) -> list[int]:
+        """Long texts without word gaps, such as Chinese or lists of numbers, are cut as well."""
+        if all(len(text) <= _STRETCH_CHARS for text in texts) or not self._stretches_add_up:
+            return super().count_batch(texts)
+        return [self._count_in_stretches(text, _STRETCH_CHARS) for text in texts]
+
+    def _count_in_stretches(self, text: str, stretch_chars: int) -> int:
+        """Cut between characters that no piece holds side by side.
+
+        A stretch begins with the last character of the one before. That character takes the space
+        which the model puts before a text, and its tokens are taken off again.
+        """
+        total, start, place = 0, 0, stretch_chars
+        while place < len(text):
+            if text[place - 1 : place + 1].replace(" ", "▁") in self._joined_pairs:
+                place += 1
+                continue
+            stretch, overlap = self.encode_batch([text[start:place], text[place - 1]])
+            total += len(stretch) - len(overlap)
+            start, place = place - 1, place + stretch_chars
+        return total + len(self.encode_batch([text[start:]])[0])
+
+    @cached_property
+    def _stretches_add_up(self) -> bool:
+        """They do not if the model merges spaces, accents or unknown characters."""
+        beginnings = [_PROBE[:end] for end in range(1, len(_PROBE) + 1)]
+        whole = [len(ids) for ids in self.encode_batch(beginnings)]
+        return [self._count_in_stretches(text, 1) for text in beginnings] == whole
+
+    @cached_property
+    def _joined_pairs(self) -> set[str]:
+        return {first + second for piece in self._pieces() for first, second in pairwise(piece)}
+
     def _has_phrase_tokens(self) -> bool:
-        pieces = map(self._model.id_to_piece, range(len(self._model)))
-        return any("▁" in piece.lstrip("▁") for piece in pieces)
+        return any("▁" in piece.lstrip("▁") for piece in self._pieces())
+
+    def _pieces(self) -> Iterator[str]:
+        return map(self._model.id_to_piece, range(len(self._model)))
 
 
 class TokenizersEncoder(TextEncoder):

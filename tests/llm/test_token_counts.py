@@ -53,6 +53,22 @@ def test_no_shortcut_changes_an_id(spark, name):
     assert encoder.encode_column(pa.array(texts)[3:]).to_pylist() == expected[3:]
 
 
+@pytest.mark.parametrize("alphabet", ["你好世界的一是。", "0123456789, \n", "abcXYZ019+/=", PIECES])
+def test_a_long_text_without_word_gaps_is_counted_in_stretches(spark, monkeypatch, alphabet):
+    text = "".join(random.Random(2).choices(alphabet, k=200_000))
+    encoder, sizes = share_tokenizer(spark, tokenizer_path(FILES[0])).value, []
+    encode_batch = encoder.encode_batch
+
+    def measured(texts):
+        sizes.extend(map(len, texts))
+        return encode_batch(texts)
+
+    monkeypatch.setattr(encoder, "encode_batch", measured)
+    texts = [text, "", "a short one"]
+    assert encoder.count_batch(texts) == list(map(len, library_encoder(FILES[0])(texts)))
+    assert max(sizes) < 10_000
+
+
 def test_a_tokenizer_with_phrases_is_given_whole_texts():
     model = tokenizers.Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     model.add_tokens(["ice cream"])
