@@ -6,6 +6,7 @@ give null instead, so that the line can be quarantined. Arguments are SQL expres
 """
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,18 @@ def split_record(text: str) -> Column:
     )
 
 
+def header_names(text: str) -> Column:
+    """The lower-case names of a few headers, or null where the quoting is broken.
+
+    Spark's ``lower`` first loads its Unicode tables, which takes over a second in each JVM. Plain
+    ASCII headers do without them.
+    """
+    return split_record(
+        f"""IF(octet_length({text}) = length({text}),
+               translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), lower({text}))"""
+    )
+
+
 def typed_value(text: str, sql_type: str, patterns: Patterns = VALUE_PATTERNS) -> Column:
     """A field as ``sql_type``, or null if the feed would not write such a value that way."""
     if sql_type == "string":

@@ -12,6 +12,7 @@ from shelfledger.functions.csv_text import (
     WRITER_PATTERNS,
     Patterns,
     common_type,
+    header_names,
     narrowest_type,
     split_record,
 )
@@ -27,7 +28,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_id").alias("first_line"))
         .groupBy("file_name")
         .agg(F.min_by("header_text", "first_line").alias("header_text"))
-        .select("file_name", split_record("lower(header_text)").alias("names"))
+        .select("file_name", header_names("header_text").alias("names"))
     )
 
 

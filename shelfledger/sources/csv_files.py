@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.csv_text import WRITER_PATTERNS, required_value, split_record
+from shelfledger.functions.csv_text import WRITER_PATTERNS, header_names, required_value
 from shelfledger.operators.csv_lines import parse_lines
 from shelfledger.operators.csv_schemas import with_inferred_types
 from shelfledger.schemas import DIMENSIONS, TABLE_COLUMNS, TABLE_OF_FEED, quoted
@@ -76,6 +76,7 @@ def find_layouts(spark: SparkSession, snapshots: Iterable[str]) -> list[Layout]:
     # With a set among its aggregates Spark groups in a hash map; otherwise it would sort the lines.
     files = (
         reduce(DataFrame.union, scans)
+        .where("place IS NOT NULL OR ends_in_quotes")
         .groupBy("snapshot_no", "file_id")
         .agg(
             F.min_by("value", "place").alias("header_text"),
@@ -85,7 +86,7 @@ def find_layouts(spark: SparkSession, snapshots: Iterable[str]) -> list[Layout]:
     groups = (
         files.groupBy("snapshot_no", "header_text", "has_line_breaks")
         .agg(F.collect_list("file_id").alias("file_ids"))
-        .withColumn("names", split_record("lower(header_text)"))
+        .withColumn("names", header_names("header_text"))
     )
     by_snapshot = defaultdict(list)
     for group in sorted(groups.collect()):

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.functions.csv_text import split_record, typed_value
+from shelfledger.functions.csv_text import header_names, split_record, typed_value
 from shelfledger.operators.csv_lines import accepted_records, rejected_lines
 from shelfledger.plans.evolving_feeds import feed_columns_report, publish_feeds
 from shelfledger.plans.loads import load_sales
@@ -104,6 +104,20 @@ def test_typed_read_fails_on_bad_values_and_wrong_field_counts(spark, landing, l
         read_csv(spark, f"{landing.root}/data/store.csv", STORE).select("store_key").collect()
 
 
+def test_header_names_are_lowered_in_any_script(spark):
+    headers = ['PROD_KEY,"A,b",', "GRÖSSE,Код", '"OPEN', "", None]
+    expected = [["prod_key", "a,b", ""], ["grösse", "код"], None, [""], None]
+    assert evaluate(spark, header_names("text"), headers) == expected
+
+
+def test_a_quoted_line_break_is_found_in_any_split_of_a_file(spark, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    body = "".join(f"{key},s{key}\n" for key in range(200))
+    path = land_text(landing.root, "s.csv", f'store_key,store_name\n{body}200,"two\nlines"\n')
+    expected = [*[(key, f"s{key}") for key in range(200)], (200, "two\nlines")]
+    assert rows_of(read_csv(spark, path, STORE)) == expected
+
+
 def test_every_part_is_read_under_its_own_header(spark, landing):
     parts = [
         "prod_key,store_key\n10,1\n",
