@@ -115,7 +115,12 @@ class SentencePieceEncoder(TextEncoder):
         """Long texts without word gaps, such as Chinese or lists of numbers, are cut as well."""
         if all(len(text) <= _STRETCH_CHARS for text in texts) or not self._stretches_add_up:
             return super().count_batch(texts)
-        return [self._count_in_stretches(text, _STRETCH_CHARS) for text in texts]
+        short = [text if len(text) <= _STRETCH_CHARS else "" for text in texts]
+        counts = super().count_batch(short)
+        for place, text in enumerate(texts):
+            if len(text) > _STRETCH_CHARS:
+                counts[place] = self._count_in_stretches(text, _STRETCH_CHARS)
+        return counts
 
     def _count_in_stretches(self, text: str, stretch_chars: int) -> int:
         """Cut between characters that no piece holds side by side.
