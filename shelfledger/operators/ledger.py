@@ -1,15 +1,17 @@
 """The day ledger: what was sold and what was counted, per day, product and store.
 
-Stacking both feeds and grouping once replaces two aggregations and a join with one shuffle. Every
-measure combines before that shuffle, so a hot key sends one row per task. Catalyst drops the
-measures that a caller does not use, along with the columns they would read.
+Stacking both feeds and grouping once replaces two aggregations and a join with one shuffle. Large
+feeds are dealt out by product and store, so a shelf's weeks and windows need no further shuffle,
+and a hot shelf's days are combined before they are sent. Catalyst drops the measures that a caller
+does not use, along with the columns they would read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import filled
-from shelfledger.schemas import DAY_KEY
+from shelfledger.operators.grouping import summarize_by
+from shelfledger.schemas import DAY_KEY, PAIR_KEY
 
 _DAY_MEASURES = {
     # Receipt lines, their plain sums, and units with NaN skipped (net, and without returns).
@@ -50,12 +52,11 @@ def day_ledger(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     ``matches`` is how often the fact takes the day's sales: once per count, and never if part of
     the key is null.
     """
-    return (
-        stack_feeds(sales, inventory)
-        .groupBy(DAY_KEY)
-        .agg(*[F.expr(f"{measure} AS {name}") for name, measure in _DAY_MEASURES.items()])
-        .withColumn("matches", F.when(filled(*DAY_KEY), F.col("counts")).otherwise(0))
+    measures = [F.expr(f"{measure} AS {name}") for name, measure in _DAY_MEASURES.items()]
+    days = summarize_by(
+        stack_feeds(sales, inventory), PAIR_KEY, lambda rows: rows.groupBy(DAY_KEY).agg(*measures)
     )
+    return days.withColumn("matches", F.when(filled(*DAY_KEY), F.col("counts")).otherwise(0))
 
 
 def product_days(sales: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def stock_ageing(
 
     def take(so_far: Column, receipt: Column) -> Column:
         age = F.datediff("counted_dt", receipt.cal_dt)
-        units = F.when(age >= 0, F.least(receipt.received, so_far.rest)).otherwise(0.0)
+        units = F.least(receipt.received, so_far.rest)
         band_no = (age > fresh_days).cast("int") + (age > old_after_days).cast("int")
-        return F.struct(
+        taken = F.struct(
             (so_far.rest - units).alias("rest"),
             (so_far.unit_days + units * age).alias("unit_days"),
             *[
@@ -83,6 +83,7 @@ def stock_ageing(
                 for number, band in enumerate(bands)
             ],
         )
+        return F.when((so_far.rest > 0) & (age >= 0), taken).otherwise(so_far)
 
     zeros = [F.lit(0.0).alias(name) for name in ("unit_days", *bands)]
     aged = F.aggregate("receipts", F.struct(F.col("stock").alias("rest"), *zeros), take)
