@@ -147,10 +147,12 @@ def read_validated(
     once into a scratch table that serves both the accepted and the rejected side, and keeps raw
     text only for the latter.
     """
+    # Opening a snapshot lists all its files, so its layouts share one listing.
+    opened = {path: _text(spark, path) for path in {layout.snapshot for layout in layouts}}
     scans = defaultdict(list)
     for layout in layouts:
         scans[layout.names].append(
-            layout.own_rows(_text(spark, layout.snapshot)).select(
+            layout.own_rows(opened[layout.snapshot]).select(
                 F.expr(f"{_FILE_ID} AS file_id"),
                 F.lit(filesystem.base_name(layout.snapshot)).alias("file_name"),
                 F.lit(layout.header_text).alias("header_text"),

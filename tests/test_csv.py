@@ -203,6 +203,17 @@ def test_validated_read_follows_each_files_header_across_splits(spark, landing,
     assert rows_of(rejected_lines(parsed), "line_text") == [("ZONE,STORE_KEY",)]
 
 
+def test_the_layouts_of_a_snapshot_share_one_listing(spark, landing, monkeypatch):
+    for key in range(3):
+        land_text(landing.root, f"s.csv/part-{key}.csv", f"store_key,extra_{key}\n{key},x\n")
+    layouts = find_layouts(spark, [f"{landing.root}/data/s.csv"])
+    opened, open_text = [], csv_files._text
+    monkeypatch.setattr(csv_files, "_text", lambda *args: opened.append(args) or open_text(*args))
+    records = accepted_records(read_validated(spark, layouts, STORE))
+    assert rows_of(records, "store_key") == [(0,), (1,), (2,)]
+    assert len(opened) == 1
+
+
 def test_sales_load_keeps_every_line_as_a_row_or_in_quarantine(landing, tmp_path):
     first = 'TRANS_ID,SALES_QTY\n1,2\n1,2\n\n2,n/a\nx,y\n"3,1\n4\n \n'
     land_text(landing.root, "sales_2025-02-01.csv", first)
