@@ -64,7 +64,8 @@ _OPTION_TYPES = {int: int, str: str, date: date.fromisoformat, type(None): str}
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Write the five source tables to the landing folder as one day's CSV batch."""
     feeds = RetailTables(spark, args.data).feeds()
-    print(json.dumps(LandingArea(spark, args.landing).stage(feeds, args.run_date)))
+    landing = LandingArea(spark, args.landing)
+    print(json.dumps(landing.stage(feeds, args.run_date, compress=not args.plain)))
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
@@ -237,7 +238,8 @@ def _add_command(commands, name: str, job: Callable, *required: str, about=None)
 
 
 def _add_batch_commands(commands) -> None:
-    _add_command(commands, "stage", _stage, "data", "landing", "run-date")
+    stage = _add_command(commands, "stage", _stage, "data", "landing", "run-date")
+    stage.add_argument("--plain", action="store_true", help="do not gzip the parts")
     check = _add_command(commands, "check", _check, "landing", "run-date")
     check.add_argument("--key-types", action="store_true", help="also compare join key types")
 

@@ -28,6 +28,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzip file cannot be split between tasks, so the parts are kept short.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 125_000,
+}
+
 _FILE_ID = "xxhash64(_metadata.file_path)"
 
 
@@ -52,9 +59,11 @@ class Layout:
         return scan.where(f"{_FILE_ID} IN ({', '.join(f'{each}L' for each in self.file_ids)})")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
     """Replace the snapshot at ``path``. A success marker, written last, shows that it is whole."""
     writer = rows.write.mode("overwrite").options(**DIALECT, emptyValue="")
+    if compress:
+        writer = writer.options(**_COMPRESSED)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(path)
 
 

@@ -25,13 +25,18 @@ class LandingArea:
         """Where a table's snapshot of one date is staged."""
         return filesystem.join(self.root, DATA_FOLDER, batch_file_name(table, run_date))
 
-    def stage(self, tables: Mapping[str, DataFrame], run_date: date) -> dict[str, str]:
+    def stage(
+        self, tables: Mapping[str, DataFrame], run_date: date, compress: bool = True
+    ) -> dict[str, str]:
         """Write the tables as the snapshots of ``run_date`` and return their manifest.
 
-        Staging a date again replaces it and leaves other dates alone.
+        Staging a date again replaces it and leaves other dates alone. Every batch repeats the whole
+        history, so its parts are gzipped unless ``compress`` is off.
         """
         manifest = {name: self.path(name, run_date) for name in tables}
-        side_by_side(self.spark, lambda name: write_csv(tables[name], manifest[name]), tables)
+        side_by_side(
+            self.spark, lambda name: write_csv(tables[name], manifest[name], compress), tables
+        )
         return manifest
 
     def listing(self, name_part: str = "") -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import math
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,21 @@ def test_staged_tables_come_back_unchanged(spark, awkward, landing):
         assert_same_rows(staged[name], expected)
 
 
+def test_staged_parts_are_compressed_and_short_enough_to_share_out(spark, landing):
+    sales = spark.range(300_000, numPartitions=1).selectExpr(
+        "id AS trans_id", "date_add(DATE '2024-01-01', int(id div 1000)) AS trans_dt"
+    )
+    packed = landing.stage({"sales": sales}, RUN_DATE)["sales"]
+    parts = [gzip.decompress(part.read_bytes()).split() for part in Path(packed).glob("part-*")]
+    assert {part[0] for part in parts} == {b"trans_id,trans_dt"}
+    assert sorted(len(part) - 1 for part in parts) == [50_000, 125_000, 125_000]
+
+    plain = landing.stage({"sales": sales}, day("2025-03-02"), compress=False)["sales"]
+    assert 3 * filesystem.folder_size(spark, packed)[1] < filesystem.folder_size(spark, plain)[1]
+    for path in (packed, plain):
+        assert_same_rows(read_csv(spark, path, FEED_COLUMNS["sales"]), sales)
+
+
 def test_columns_bind_by_name_and_extra_ones_get_inferred_types(spark, landing):
     text = "\N{BYTE ORDER MARK}POSTAL_CD,Floor.No,Store_Key,store_key\r\n02134,01,7,junk\r\n"
     rows = read_csv(spark, land_text(landing.root, "store.csv", text), STORE)
