@@ -16,6 +16,7 @@ from shelfledger.operators.fact import (
     fill_missing_sales,
     join_sales,
 )
+from shelfledger.operators.grouping import summarize_by
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.ledger import day_ledger, product_days, stack_feeds
 from shelfledger.schemas import (
@@ -77,12 +78,15 @@ def resent_lines(sales: DataFrame) -> DataFrame:
 
     Two lines that merely share their receipt and number are different lines.
     """
-    return (
-        sales.groupBy(*FEED_COLUMNS["sales"])
-        .agg(F.count("*").alias("copies"))
-        .where("copies > 1")
-        .withColumn("excess_amt", as_money("coalesce(sales_amt, 0) * (copies - 1)"))
-    )
+    columns = FEED_COLUMNS["sales"]
+
+    def repeats(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*columns).agg(F.count("*").alias("copies")).where("copies > 1")
+
+    # Spark groups by doubles in a normalised form, so dealing by one would cost a second shuffle.
+    exact = [name for name, sql_type in columns.items() if sql_type != "double"]
+    excess = as_money("coalesce(sales_amt, 0) * (copies - 1)")
+    return summarize_by(sales, exact, repeats).withColumn("excess_amt", excess)
 
 
 def missing_sales_rate(sales: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators import grouping
 from shelfledger.operators.ledger import day_ledger
 from shelfledger.operators.valuation import stock_ageing
-from shelfledger.queries import stock
+from shelfledger.queries import profiling, stock
 from tests.support import assert_matches_sql, physical_plan, rows_of
 
 
@@ -58,3 +58,9 @@ def test_a_hot_shelf_is_combined_before_it_is_shuffled(spark, empty):
 def test_stock_ages_do_not_depend_on_the_task_size(spark, awkward, tiny_tasks):
     aged = stock.stock_ageing(spark, awkward.folder)
     assert_matches_sql(aged, stock.STOCK_AGEING_SQL, awkward.folder)
+
+
+def test_resent_lines_are_found_in_tasks_of_a_bounded_size(spark, awkward, tiny_tasks):
+    resent = profiling.repeated_receipt_lines(spark, awkward.folder)
+    assert_matches_sql(resent, profiling.REPEATED_RECEIPT_LINES_SQL, awkward.folder)
+    assert max(rows_per_task(resent)) <= 50
