@@ -67,6 +67,17 @@ def test_incomplete_batch_changes_nothing(example, landing, warehouse):
     assert rows_of(absent, "table_name", "batch_complete") == [("sales", False), ("store", False)]
 
 
+def test_a_skipped_batch_leaves_only_its_compressed_files(spark, awkward, landing, warehouse):
+    landing.stage(awkward.feeds(FEEDS[:-1]), TODAY)
+
+    assert refresh_warehouse(landing, warehouse, TODAY).missing == ("store",)
+
+    assert not Path(warehouse.root).exists()
+    lines = spark.read.text(landing.root, recursiveFileLookup=True)
+    text_bytes = lines.selectExpr("sum(octet_length(value))").first()[0]
+    assert filesystem.folder_size(spark, landing.root)[1] < text_bytes / 2
+
+
 def test_absent_landing_folder_publishes_nothing(spark, landing, warehouse):
     assert refresh_warehouse(landing, warehouse, TODAY).missing == FEEDS
     assert refresh_from_newest_batch(landing, warehouse).published == ()
