@@ -126,7 +126,10 @@ def source_audit(
     product: DataFrame,
     store: DataFrame,
 ) -> DataFrame:
-    """One row with the figures behind the fact's design, from a single pass over each feed."""
+    """One row with the figures behind the fact's design, all from the day ledger.
+
+    Large feeds are shuffled once: the ledger's tasks hold whole shelves and also tally their weeks.
+    """
     tallies = {
         "sales_rows": "sum(sales_lines)",
         "inventory_rows": "sum(counts)",

@@ -1,12 +1,14 @@
 """Large tables are grouped in tasks of a bounded size. All rows are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.operators import grouping
 from shelfledger.operators.ledger import day_ledger
 from shelfledger.operators.valuation import stock_ageing
-from shelfledger.queries import profiling, stock
+from shelfledger.queries import audits, profiling, stock
 from tests.support import assert_matches_sql, physical_plan, rows_of
 
 
@@ -64,3 +66,12 @@ def test_resent_lines_are_found_in_tasks_of_a_bounded_size(spark, awkward, tiny_
     resent = profiling.repeated_receipt_lines(spark, awkward.folder)
     assert_matches_sql(resent, profiling.REPEATED_RECEIPT_LINES_SQL, awkward.folder)
     assert max(rows_per_task(resent)) <= 50
+
+
+def test_the_source_audit_tallies_weeks_in_the_ledgers_own_tasks(spark, awkward, tiny_tasks):
+    report = audits.source_audit_report(spark, awkward.folder)
+    assert_matches_sql(report, audits.SOURCE_AUDIT_REPORT_SQL, awkward.folder)
+    plan = physical_plan(report)
+    (tasks,) = set(re.findall(r"hashpartitioning\(prod_key#\w+, store_key#\w+, (\d+)\)", plan))
+    assert int(tasks) * 100 >= awkward.sales.count() + awkward.inventory.count()
+    assert not re.search(r"hashpartitioning\(yr_wk_num#\d+, prod_key", plan)
