@@ -1,4 +1,7 @@
-"""A first look at any table. Every profile takes one pass and stays a DataFrame."""
+"""A first look at any table. Every profile takes one pass and stays a DataFrame.
+
+The searches for repeated keys first read the keys once more, to size their tasks.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.values import is_missing, ratio
+from shelfledger.operators.grouping import summarize_by
 from shelfledger.schemas import quoted
 from shelfledger.sources.workspace import small_table
 
@@ -124,18 +128,18 @@ def date_range(rows: DataFrame, date: str) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of rows as ``unique_entries``."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("unique_entries"))
+    entries = F.count("*").alias("unique_entries")
+    counted = summarize_by(rows, keys, lambda part: part.groupBy(*keys).agg(entries))
     return counted.where("unique_entries > 1")
 
 
 def conflicting_keys(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``duplicate_keys`` with the ``distinct_values`` of one column; null counts as a value."""
-    return (
-        value_counts(rows, *keys, value)
-        .groupBy(*keys)
-        .agg(F.sum("row_count").alias("unique_entries"), F.count("*").alias("distinct_values"))
-        .where("unique_entries > 1")
+    tallies = [F.sum("row_count").alias("unique_entries"), F.count("*").alias("distinct_values")]
+    counted = summarize_by(
+        rows, keys, lambda part: value_counts(part, *keys, value).groupBy(*keys).agg(*tallies)
     )
+    return counted.where("unique_entries > 1")
 
 
 def key_types(tables: Mapping[str, DataFrame], links: Iterable[tuple[str, str]]) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators import grouping
 from shelfledger.operators.ledger import day_ledger
+from shelfledger.operators.profiling import duplicate_keys
 from shelfledger.operators.valuation import stock_ageing
 from shelfledger.queries import audits, profiling, stock
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from shelfledger.schemas import DAY_KEY
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -75,3 +77,11 @@ def test_the_source_audit_tallies_weeks_in_the_ledgers_own_tasks(spark, awkward,
     (tasks,) = set(re.findall(r"hashpartitioning\(prod_key#\w+, store_key#\w+, (\d+)\)", plan))
     assert int(tasks) * 100 >= awkward.sales.count() + awkward.inventory.count()
     assert not re.search(r"hashpartitioning\(yr_wk_num#\d+, prod_key", plan)
+
+
+def test_repeated_keys_are_found_in_tasks_of_a_bounded_size(spark, awkward, tiny_tasks):
+    conflicts = profiling.duplicate_daily_keys(spark, awkward.folder)
+    assert_matches_sql(conflicts, profiling.DUPLICATE_DAILY_KEYS_SQL, awkward.folder)
+    repeats = duplicate_keys(awkward.inventory, DAY_KEY)
+    assert_same_rows(repeats, conflicts.drop("stock_values"))
+    assert max(rows_per_task(conflicts) + rows_per_task(repeats)) <= 50
