Read sales and inventory once per refresh in refresh_restart_after_stop

Symptom: Every refresh, even one that stopped before its fact, read all of sales and inventory as text just to find headers and quoted line breaks.
Evidence: On ten times sf0.1, those three passes were 27.2 of the 62.8 million rows that refresh_restart_after_stop read, and 324 of its 529 MB.
Fix: Take the layout from one header and verify every file's header, and the absence of quotes, while parsing; an irregular part makes the same run skim the feeds and build the fact again. A part with blank lines above a matching header, refused until now, can be read as a result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2308 -> 2091 s, shuffle 3.69 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 3.20 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 11242 -> 10150 s, shuffle 22.28 -> 22.28 GB, spill 0.00 -> 0.00 GB, read 39.03 -> 19.16 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 2150 -> 2008 s, shuffle 3.44 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 3.22 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +20,19 @@ from shelfledger.operators.fact import weekly_fact
 from shelfledger.operators.joins import broadcast_if_small
 from shelfledger.schemas import DIMENSIONS, FEED_COLUMNS, FEEDS
 from shelfledger.sources.catalog import Warehouse
-from shelfledger.sources.csv_files import column_names, find_layouts, load_tables, read_validated
+from shelfledger.sources.csv_files import (
+    column_names,
+    find_layouts,
+    is_read_error,
+    load_tables,
+    read_validated,
+)
 from shelfledger.sources.landing_area import LandingArea
 from shelfledger.sources.workspace import side_by_side
 
 PUBLISHED_TABLES = (*DIMENSIONS, "fact")
 QUARANTINE_TABLE = "rejected_lines"
+FACT_FEEDS = ("sales", "inventory")
 
 # A landed calendar may repeat its dates, so its size is checked before it is broadcast.
 MAX_BROADCAST_DAYS = 100_000
@@ -62,8 +69,10 @@ def refresh_warehouse(
     if missing:
         log.warning("The batch of %s lacks %s; nothing is published", run_date, ", ".join(missing))
         return RefreshOutcome(run_date, missing=missing)
-    tables = load_tables(landing.spark, manifest, infer_types)
-    publish_batch(tables, warehouse, by_week=by_week, on_written=on_written)
+    presume = {} if infer_types else {feed: manifest[feed] for feed in FACT_FEEDS}
+    tables = load_tables(landing.spark, manifest, infer_types, presume)
+    reload = partial(load_tables, landing.spark, presume) if presume else None
+    publish_batch(tables, warehouse, by_week=by_week, on_written=on_written, reload=reload)
     return RefreshOutcome(run_date, published=PUBLISHED_TABLES)
 
 
@@ -96,11 +105,13 @@ def publish_batch(
     rejected: DataFrame | None = None,
     by_week: bool = False,
     on_written: Callable[[str], None] = log_written,
+    reload: Callable[[], Mapping[str, DataFrame]] | None = None,
 ) -> None:
     """Write the dimensions and the fact of one loaded batch, then switch to and register all four.
 
     Any ``rejected`` lines are stored with them. ``by_week`` partitions the fact, so that a query on
-    a few weeks reads only those.
+    a few weeks reads only those. If sales or inventory cannot be read as they were loaded, the
+    fact is built from what ``reload`` gives instead.
     """
     draft = warehouse.draft()
     small_tables = {name: tables[name] for name in DIMENSIONS}
@@ -110,8 +121,18 @@ def publish_batch(
     for name in written:
         on_written(name)
     calendar = broadcast_if_small(written["calendar"], MAX_BROADCAST_DAYS)
-    fact = weekly_fact(tables["sales"], tables["inventory"], calendar)
-    draft.write("fact", fact, partition_by="yr_wk_num" if by_week else None)
+
+    def write_fact(feeds: Mapping[str, DataFrame]) -> None:
+        fact = weekly_fact(feeds["sales"], feeds["inventory"], calendar)
+        draft.write("fact", fact, partition_by="yr_wk_num" if by_week else None)
+
+    try:
+        write_fact(tables)
+    except Exception as error:
+        if reload is None or not is_read_error(error):
+            raise
+        log.warning("Sales or inventory are irregular; reading each file by its own layout")
+        write_fact(reload())
     on_written("fact")
     draft.commit()
     warehouse.register(PUBLISHED_TABLES)

@@ -1,11 +1,12 @@
 """CSV snapshots. A snapshot is one file, or a folder of files that each start with a header.
 
 The files of a snapshot need not agree in their header. One Spark job first skims them as plain
-text and groups them by layout; each group is then read under its own column names.
+text and groups them by layout; each group is then read under its own column names. A caller that
+can try again may spare the large feeds that pass, by presuming their layout from one header.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.csv_text import WRITER_PATTERNS, header_names, required_value
 from shelfledger.operators.csv_lines import parse_lines
 from shelfledger.operators.csv_schemas import with_inferred_types
-from shelfledger.schemas import DIMENSIONS, TABLE_COLUMNS, TABLE_OF_FEED, quoted
+from shelfledger.schemas import DIMENSIONS, FEED_COLUMNS, TABLE_COLUMNS, TABLE_OF_FEED, ddl, quoted
 from shelfledger.sources import filesystem
 from shelfledger.sources.parquet_tables import no_rows
 from shelfledger.sources.workspace import materialize
@@ -37,6 +38,9 @@ _COMPRESSED = {
 
 _FILE_ID = "xxhash64(_metadata.file_path)"
 
+# Spark's error conditions for a refused header or record, and for a refused value.
+_READ_ERRORS = ("FAILED_READ_FILE", "USER_RAISED_EXCEPTION")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,6 +48,7 @@ class Layout:
 
     ``names`` are in lower case, and there are none if the header's quoting is broken.
     ``has_line_breaks`` says that a quoted field runs on over the end of a line.
+    ``is_presumed`` says that only one header was seen, so the read has to verify the rest.
     """
 
     snapshot: str
@@ -51,6 +56,7 @@ class Layout:
     names: tuple[str, ...]
     has_line_breaks: bool
     file_ids: tuple[int, ...] | None
+    is_presumed: bool = False
 
     def own_rows(self, scan: DataFrame) -> DataFrame:
         """Restrict a scan of the snapshot to these files. Spark does not open the others."""
@@ -67,21 +73,26 @@ def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(path)
 
 
-def find_layouts(spark: SparkSession, snapshots: Iterable[str]) -> list[Layout]:
-    """Group the non-empty files of each snapshot. Only one row per file is shuffled."""
+def find_layouts(
+    spark: SparkSession, snapshots: Iterable[str], presumed: Collection[str] = ()
+) -> list[Layout]:
+    """Group the non-empty files of each snapshot. Only one row per file is shuffled.
+
+    Of a snapshot that is among the ``presumed``, just the first line is read.
+    """
     snapshots = list(dict.fromkeys(snapshots))
     if not snapshots:
         return []
-    scans = [
-        _text(spark, path).selectExpr(
+    scans = []
+    for number, path in enumerate(snapshots):
+        lines = _text(spark, path).selectExpr(
             f"{number} AS snapshot_no",
             f"{_FILE_ID} AS file_id",
             "value",
             "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
             """contains(value, '"') AND regexp_count(value, '"') % 2 = 1 AS ends_in_quotes""",
         )
-        for number, path in enumerate(snapshots)
-    ]
+        scans.append(lines.coalesce(1).limit(1) if path in presumed else lines)
     # With a set among its aggregates Spark groups in a hash map; otherwise it would sort the lines.
     files = (
         reduce(DataFrame.union, scans)
@@ -107,6 +118,7 @@ def find_layouts(spark: SparkSession, snapshots: Iterable[str]) -> list[Layout]:
             tuple(group.names or ()),
             group.has_line_breaks,
             tuple(group.file_ids) if len(own) > 1 else None,
+            snapshot in presumed,
         )
         for snapshot, own in by_snapshot.items()
         for group in own
@@ -130,14 +142,21 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None =
 
 
 def load_tables(
-    spark: SparkSession, manifest: Mapping[str, str], infer_types: bool = False
+    spark: SparkSession,
+    manifest: Mapping[str, str],
+    infer_types: bool = False,
+    presume: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Read every snapshot of a manifest, which maps feed names to locations, as ``read_csv`` does.
 
     Undeclared columns of the two large feeds are not published, so they stay text and cost no pass.
     With ``infer_types`` no type is taken as declared.
+
+    A feed named in ``presume`` is not skimmed if its first header is complete and has neither
+    quotes nor text columns. Reading it then also fails at any other header and at any quote, so
+    after an error that ``is_read_error`` accepts it has to be loaded again without ``presume``.
     """
-    layouts, tables = find_layouts(spark, manifest.values()), {}
+    layouts, tables = _feed_layouts(spark, manifest, presume), {}
     for feed, path in manifest.items():
         columns = {} if infer_types else TABLE_COLUMNS[TABLE_OF_FEED[feed]]
         rows = _read_declared(spark, path, layouts, columns)
@@ -147,6 +166,11 @@ def load_tables(
     return tables
 
 
+def is_read_error(error: Exception) -> bool:
+    """Whether a job failed on the files that it read, and not for lack of memory, say."""
+    return any(condition in str(error) for condition in _READ_ERRORS)
+
+
 def read_validated(
     spark: SparkSession, layouts: Sequence[Layout], columns: Mapping[str, str]
 ) -> DataFrame:
@@ -187,6 +211,31 @@ def _text(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.read.text(snapshot, recursiveFileLookup=True)
 
 
+def _feed_layouts(
+    spark: SparkSession, manifest: Mapping[str, str], presume: Collection[str]
+) -> list[Layout]:
+    """The layouts of all feeds. One whose first header is not regular is skimmed after all."""
+    feed_at = {manifest[feed]: feed for feed in presume}
+    layouts = [
+        layout
+        for layout in find_layouts(spark, manifest.values(), presumed=feed_at)
+        if not layout.is_presumed or _is_regular(layout, feed_at[layout.snapshot])
+    ]
+    settled = {layout.snapshot for layout in layouts}
+    return layouts + find_layouts(spark, [path for path in feed_at if path not in settled])
+
+
+def _is_regular(layout: Layout, feed: str) -> bool:
+    """Whether a header names all columns of its feed once, and gives no cause to expect quotes."""
+    declared = TABLE_COLUMNS[TABLE_OF_FEED[feed]]
+    not_text = {name for name in layout.names if declared.get(name, "string") != "string"}
+    return (
+        not_text.issuperset(FEED_COLUMNS[feed])
+        and len(not_text) == len(layout.names)
+        and '"' not in layout.header_text
+    )
+
+
 def _read_declared(
     spark: SparkSession, path: str, layouts: Iterable[Layout], columns: Mapping[str, str]
 ) -> DataFrame:
@@ -203,6 +252,8 @@ def _read_declared(
 
 def _read_fields(spark: SparkSession, layout: Layout, names: Sequence[str]) -> DataFrame:
     """The fields of ``names`` as text. Only files with line breaks in quotes cannot be split."""
+    if layout.is_presumed:
+        return _read_presumed(spark, layout)
     scan = spark.read.options(**DIALECT, columnPruning=False).csv(
         layout.snapshot,
         schema=", ".join(f"field_{position} string" for position in range(len(layout.names))),
@@ -216,6 +267,23 @@ def _read_fields(spark: SparkSession, layout: Layout, names: Sequence[str]) -> D
     )
 
 
+def _read_presumed(spark: SparkSession, layout: Layout) -> DataFrame:
+    """All fields as text, failing unless every file has this header and no line has a quote."""
+    # A session that ignores corrupt files would otherwise skip a file with another header.
+    scan = spark.read.options(**DIALECT, columnPruning=False, ignoreCorruptFiles=False).csv(
+        layout.snapshot,
+        schema=ddl(dict.fromkeys(layout.header_text.split(","), "string")),
+        mode="FAILFAST",
+        enforceSchema=False,
+        # No line holds this character, so nothing is unquoted. An empty string would stand for NUL.
+        quote="\r",
+        recursiveFileLookup=True,
+    )
+    has_quote = F.expr(" OR ".join(f"""contains({quoted(name)}, '"')""" for name in layout.names))
+    refusal = F.raise_error(F.lit(f"Unexpected quote in {layout.snapshot}"))
+    return scan.toDF(*layout.names).where(F.when(has_quote, refusal).otherwise(True))
+
+
 def _without_header_lines(parsed: DataFrame) -> DataFrame:
     """Drop one header per file. A header that recurs further down is a line like any other."""
     copy_no = F.row_number().over(Window.partitionBy("header_of").orderBy("file_name"))

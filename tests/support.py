@@ -1,7 +1,7 @@
 """Building small tables, and comparing Spark's results with DuckDB's."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -140,6 +140,20 @@ def land_text(landing_root: str, relative_path: str, text: str) -> str:
     return str(path)
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and return the number of rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return int(str(context.dagScheduler().nextStageId()))
+
+    first = next_stage()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as text. After ``collect`` it is the plan that adaptive execution settled on."""
     return result._jdf.queryExecution().executedPlan().toString()
