Reuse what a batch added to the history in stream_weekly_fact

Symptom: Each batch's files were scanned four times, and weeks seen for the first time were searched for their own keys and had their daily sales summed again.
Evidence: On ten times sf0.1, the batch scans were 39.7 of the 68.6 million rows that stream_weekly_fact read, and the two key joins of the first batch removed no row.
Fix: Work from the files that the batch added to the history: build new weeks straight from them, and find weeks and keys only among rows added to known weeks. A batch offered again after a stop is handled as before.
Effect: at 1 GB of input CPU 1562 -> 1061 s, shuffle 6.11 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.48 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6429 -> 4536 s, shuffle 37.06 -> 22.97 GB, spill 1.22 -> 1.22 GB, read 21.49 -> 14.98 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1364 -> 1067 s, shuffle 5.72 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -94,7 +94,12 @@ def fill_missing_price(fact: DataFrame) -> DataFrame:
 
 
 def weekly_fact(
-    sales: DataFrame, inventory: DataFrame, calendar: DataFrame, week_end_day: int = WEEK_END_DAY
+    sales: DataFrame,
+    inventory: DataFrame,
+    calendar: DataFrame,
+    week_end_day: int = WEEK_END_DAY,
+    *,
+    sales_are_daily: bool = False,
 ) -> DataFrame:
     """The weekly sales and inventory fact: one row per week, product and store with a count.
 
@@ -103,7 +108,10 @@ def weekly_fact(
 
     Counts go to the join as they are. Nearly all are distinct, so combining them first would only
     add a shuffle; a hot key is split by the join and summed in each task before the weekly shuffle.
+
+    ``sales_are_daily`` promises one sales row per day, product and store, so none are summed again.
     """
+    daily = sales if sales_are_daily else daily_sales(sales)
     counts = inventory.select(*DAY_KEY, *COUNTED_VALUES, F.lit(1).alias("copies"))
-    positions = daily_position(daily_sales(sales), counts, calendar, week_end_day)
+    positions = daily_position(daily, counts, calendar, week_end_day)
     return fill_missing_price(weekly_measures(positions))

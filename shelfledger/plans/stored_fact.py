@@ -63,14 +63,26 @@ class StoredFact:
         sales, inventory = sales.where(is_known), inventory.where(is_known)
         self.merge(sales.where(is_new), inventory.where(is_new), sales, inventory)
 
-    def recompute(self, new_rows: DataFrame, history: DataFrame, weeks: Weeks) -> None:
-        """Recompute the fact rows of ``new_rows`` from all ``source_rows`` of their ``weeks``."""
-        if not weeks:
+    def recompute(
+        self,
+        new_rows: DataFrame,
+        history: DataFrame,
+        weeks: Weeks,
+        new_weeks: DataFrame | None = None,
+    ) -> None:
+        """Recompute the fact rows of ``new_rows`` from all ``source_rows`` of their ``weeks``.
+
+        ``new_weeks`` holds the counts and daily sales totals of further weeks, which the table does
+        not have yet. All their fact rows are added, so they need no search for keys.
+        """
+        if not weeks and new_weeks is None:
             return
         keys = new_rows.select(FACT_KEY).distinct()
         affected = with_keys(history, keys, FACT_KEY)
-        lines = affected.where("NOT is_count").withColumnRenamed("cal_dt", "trans_dt")
-        recomputed = weekly_fact(lines, affected.where("is_count"), self._calendar)
+        recomputed = weekly_fact(*_unstacked(affected), self._calendar)
+        if new_weeks is not None:
+            added = weekly_fact(*_unstacked(new_weeks), self._calendar, sales_are_daily=True)
+            recomputed = recomputed.unionByName(added)
         unchanged = without_keys(self._table.read(weeks), keys, FACT_KEY)
         self._table.replace_partitions(unchanged.unionByName(recomputed), weeks)
 
@@ -97,3 +109,9 @@ class StoredFact:
         # The null week holds every date that is not in another week.
         elsewhere = [day for day, week in listed if week not in weeks]
         return F.col(name).isNull() | ~on_days(name, elsewhere)
+
+
+def _unstacked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales and the counts among ``source_rows``."""
+    lines = rows.where("NOT is_count").withColumnRenamed("cal_dt", "trans_dt")
+    return lines, rows.where("is_count")

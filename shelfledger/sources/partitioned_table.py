@@ -60,6 +60,20 @@ class PartitionedTable:
         names = stored if partitions is None else set(map(_part_name, partitions))
         return self._scan([folder for name in names for folder in stored.get(name, [])])
 
+    def version(self) -> Commit:
+        """The table's present state, for ``added_since``."""
+        return self._log.current()
+
+    def added_since(self, version: Commit) -> tuple[DataFrame | None, DataFrame]:
+        """Scan the files newer than ``version``: those of new partitions, if any, and the rest."""
+        in_new, in_old = [], []
+        for name, folders in self._log.current().folders.items():
+            if name in version.folders:
+                in_old += [folder for folder in folders if folder not in version.folders[name]]
+            else:
+                in_new += folders
+        return (self._scan(in_new) if in_new else None), self._scan(in_old)
+
     def replace_all(self, rows: DataFrame, files_per: str | None = None) -> None:
         """Replace the whole table. No file mixes values of the column ``files_per``."""
         current = self._log.current()
@@ -78,11 +92,13 @@ class PartitionedTable:
         old = {name: current.folders.get(name, []) for name in map(_part_name, partitions)}
         self._commit(current, self._write(self._balanced(rows)), old)
 
-    def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Add rows as new files. A stream's batch is added once, however often it is offered."""
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> bool:
+        """Add rows as new files. A stream's batch is added once; a repeated offer returns False."""
         current = self._log.current()
-        if batch_no is None or batch_no > current.last_batch:
+        is_new = batch_no is None or batch_no > current.last_batch
+        if is_new:
             self._commit(current, self._write(self._balanced(rows)), {}, batch_no)
+        return is_new
 
     def merge_appends(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge the latest folders of partitions that have many, reducing rows by ``combine``.

@@ -43,10 +43,19 @@ class WeeklyFactStream(StreamingJob):
         return [self._apply_to_batches(rows, "fact")]
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Record one batch in the history and merge it into the fact."""
-        self._history.append(_with_sales_summed(batch), batch_no)
-        weeks = self._history.touched_by(batch)
-        self._fact.recompute(batch, self._history.read(weeks), weeks)
+        """Record one batch in the history and merge it into the fact.
+
+        Each use of ``batch`` scans both feeds' new files again, so its weeks and keys are taken
+        from what it added to the history.
+        """
+        before = self._history.version()
+        if self._history.append(_with_sales_summed(batch), batch_no):
+            new_weeks, changes = self._history.added_since(before)
+        else:
+            # It was recorded before a stop, and its files may have been merged with older ones.
+            new_weeks, changes = None, batch
+        weeks = self._history.touched_by(changes)
+        self._fact.recompute(changes, self._history.read(weeks), weeks, new_weeks)
         self._history.merge_appends(_with_sales_summed)
 
     def read(self) -> DataFrame:

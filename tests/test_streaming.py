@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfledger.operators.fact import weekly_fact
 from shelfledger.operators.landing import batch_files
+from shelfledger.plans.stored_fact import StoredFact
 from shelfledger.schemas import DAY_KEY, FEEDS
 from shelfledger.sources import partitioned_table
 from shelfledger.streaming.batch_ready import BatchReadyStream
@@ -18,7 +19,7 @@ from shelfledger.streaming.rolling_revenue import RollingRevenueStream
 from shelfledger.streaming.sales_lines import SalesLineStream
 from shelfledger.streaming.stockout_alerts import StockoutAlertStream
 from shelfledger.streaming.weekly_fact import WeeklyFactStream
-from tests.support import assert_same_rows, file_states, rows_of, table
+from tests.support import assert_same_rows, file_states, physical_plan, rows_of, table
 from tests.worked_example import FACT
 
 IN_LOAD_ORDER = [
@@ -74,6 +75,55 @@ def test_fact_is_right_whichever_feed_arrives_first(spark, awkward, tmp_path):
     assert_same_rows(job.read(), weekly_fact(awkward.sales, awkward.inventory, awkward.calendar))
 
 
+def test_a_fact_batch_is_scanned_only_to_record_its_sales_and_counts(spark, awkward, tmp_path):
+    job, inbox = WeeklyFactStream(spark, str(tmp_path), awkward.calendar), str(tmp_path / "inbox")
+    # Only new weeks, new weeks beside late rows, no rows at all, and repeats in known weeks.
+    old, resent = "load_dt < '2024-12-15'", "prod_key IS NULL OR prod_key % 2 = 0"
+    for condition in (old, f"NOT {old}", "false", resent):
+        for name in job.inputs:
+            deliver(awkward, inbox, name, condition)
+        (query,) = job.watch(inbox)
+        wait_for([query])
+        delivered = sum(awkward.read(name).where(condition).count() for name in job.inputs)
+        assert sum(progress.numInputRows for progress in query.recentProgress) <= 2 * delivered
+
+    feeds = [rows.union(rows.where(resent)) for rows in (awkward.sales, awkward.inventory)]
+    assert_same_rows(job.read(), weekly_fact(*feeds, awkward.calendar))
+
+
+def test_new_weeks_are_built_without_a_search_for_keys(spark, example, tmp_path, monkeypatch):
+    job, inbox = WeeklyFactStream(spark, str(tmp_path), example.calendar), str(tmp_path / "inbox")
+    plans, replace = [], partitioned_table.PartitionedTable.replace_partitions
+
+    def record_plan(stored, rows, weeks):
+        plans.append(physical_plan(rows))
+        replace(stored, rows, weeks)
+
+    monkeypatch.setattr(partitioned_table.PartitionedTable, "replace_partitions", record_plan)
+    for name in job.inputs:
+        deliver(example, inbox, name, "true")
+    wait_for(job.watch(inbox))
+
+    assert len(plans) == 1 and "LeftSemi" not in plans[0]
+    assert rows_of(job.read()) == FACT
+
+
+def test_new_weeks_survive_a_stop_between_history_and_fact(spark, example, tmp_path):
+    job, inbox = WeeklyFactStream(spark, str(tmp_path), example.calendar), str(tmp_path / "inbox")
+    for name in job.inputs:
+        deliver(example, inbox, name, "true")
+
+    def die(*_):
+        raise RuntimeError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredFact, "recompute", die)
+        wait_for(job.watch(inbox))
+    wait_for(job.watch(inbox))
+
+    assert rows_of(job.read()) == FACT
+
+
 def test_each_line_is_stored_once(spark, awkward, tmp_path):
     stored = run_with_a_crash(SalesLineStream(spark, str(tmp_path)), awkward, IN_ANY_ORDER)
     assert_same_rows(stored, awkward.sales.drop("load_dt").distinct())
