@@ -48,6 +48,13 @@ def test_a_stopped_run_reads_no_sales_and_its_restart_reads_them_once(spark, lan
     assert rows_of(warehouse.table("fact"), "total_sales_amt") == [(5000,)]
 
 
+def test_a_refresh_reads_compressed_sales_and_counts_once(spark, realistic, landing, warehouse):
+    landing.stage(realistic.feeds(), TODAY)
+    feed_rows = realistic.sales.count() + realistic.inventory.count()
+    read = rows_read(spark, lambda: refresh_warehouse(landing, warehouse, TODAY))
+    assert feed_rows < read < 1.1 * feed_rows
+
+
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_nulls_repeats_and_empty_feeds_give_the_fact_of_their_tables(
     request, landing, warehouse, name
